@@ -1 +1,6 @@
-"""Column expressions built from Spark's own functions: strict parsing, UTC time, distance and row ids."""
+"""Column expressions built from Spark's own functions: strict parsing, UTC time, distance and row ids.
+
+Arguments typed `str` are column names or SQL expressions. Each function hands Spark its whole expression as one
+piece of SQL, because streaming jobs build their plans anew for every micro-batch and each separate Column
+operation costs a dozen calls into the JVM.
+"""

@@ -1,29 +1,38 @@
 """Distance and speed over the earth's surface."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import LARGEST_DOUBLE
+from tillwatch.functions.numbers import LARGEST_DOUBLE, sql_double
 
 # One degree of arc: 60 nautical miles, at 1.1515 miles each, at 1.609344 kilometres each.
 KM_PER_DEGREE = 111.18957696
+EARTH_RADIUS_KM = math.degrees(KM_PER_DEGREE)
+
+# The columns `latitude` and `longitude` as a point in space, in kilometres from the centre of the earth.
+POINT_IN_SPACE = {
+    "x": f"{sql_double(EARTH_RADIUS_KM)} * cos(radians(latitude)) * cos(radians(longitude))",
+    "y": f"{sql_double(EARTH_RADIUS_KM)} * cos(radians(latitude)) * sin(radians(longitude))",
+    "z": f"{sql_double(EARTH_RADIUS_KM)} * sin(radians(latitude))",
+}
 
 
 def great_circle_km(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> Column:
-    """Distance between two points given as columns of degrees; null if a coordinate is null.
+    """Distance between two points given in degrees; null if a coordinate is null.
 
     The haversine form stays accurate at short range, is symmetric and gives exactly 0 for equal points.
     """
-    north = F.sin(F.radians(F.col(latitude_a) - F.col(latitude_b)) / 2)
-    east = F.sin(F.radians(F.col(longitude_a) - F.col(longitude_b)) / 2)
-    narrowing = F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b))
-    haversine = F.pow(north, 2) + narrowing * F.pow(east, 2)
+    north, east = f"sin(radians({latitude_a} - {latitude_b}) / 2)", f"sin(radians({longitude_a} - {longitude_b}) / 2)"
+    haversine = f"pow({north}, 2) + cos(radians({latitude_a})) * cos(radians({latitude_b})) * pow({east}, 2)"
     # Floating-point noise can push the haversine just past 1 for opposite points, where asin gives NaN.
-    half_arc = F.nanvl(F.degrees(F.asin(F.sqrt(F.abs(haversine)))), F.lit(90.0))
-    return half_arc * (2 * KM_PER_DEGREE)
+    return F.expr(f"{sql_double(2 * EARTH_RADIUS_KM)} * nanvl(asin(sqrt(abs({haversine}))), pi() / 2)")
 
 
 def speed_kmps(distance_km: str, elapsed_s: str) -> Column:
     """Distance over time; the largest double when no time has passed, and null if either is null."""
-    distance, elapsed = F.col(distance_km), F.col(elapsed_s)
-    return F.when(elapsed > 0, distance / elapsed).when((elapsed <= 0) & F.isnotnull(distance), LARGEST_DOUBLE)
+    return F.expr(
+        f"""CASE WHEN {elapsed_s} > 0 THEN {distance_km} / {elapsed_s}
+                 WHEN {elapsed_s} <= 0 AND {distance_km} IS NOT NULL THEN {LARGEST_DOUBLE} END"""
+    )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import EPOCH
+
 
 def surrogate_row_id(*identity: Column | str) -> Column:
     """A row id of 32 lower-case hexadecimal characters.
@@ -15,8 +17,7 @@ def surrogate_row_id(*identity: Column | str) -> Column:
     return F.substring(F.sha2(F.concat_ws("\n", F.lit("ledger row"), *identity), 256), 1, 32)
 
 
-def composite_row_key(card_id: Column | str, txn_ts: Column | str) -> Column:
+def composite_row_key(card_id: str, txn_ts: str) -> Column:
     """The natural key `<card>_<yyyyMMddHHmmss>` in UTC. Two uses of a card in one second share it."""
-    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=F.unix_seconds(txn_ts))
-    digits = F.translate(wall_clock.cast("string"), "-: ", "")
-    return F.concat(card_id, F.lit("_"), digits)
+    wall_clock = f"{EPOCH} + unix_seconds({txn_ts}) * INTERVAL 1 SECOND"
+    return F.expr(f"concat({card_id}, '_', translate(CAST({wall_clock} AS STRING), '-: ', ''))")

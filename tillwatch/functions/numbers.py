@@ -5,50 +5,52 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LARGEST_DOUBLE = sys.float_info.max
-
 # Spark's casts also accept padding, "NaN", "12d" and hexadecimal, so the shape is checked first.
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-_SHAPES = {"INT": _INTEGER, "BIGINT": _INTEGER, "DOUBLE": _DECIMAL}
 
 
-def finite(value: Column | str) -> Column:
+def sql_double(value: float) -> str:
+    """A finite number as an SQL literal of type DOUBLE, exact to the last bit."""
+    return f"{float(value)!r}D"
+
+
+LARGEST_DOUBLE = sql_double(sys.float_info.max)
+
+
+def finite(value: str) -> Column:
     """`value`, or null where it is NaN or infinite."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(value) <= LARGEST_DOUBLE, value)
+    return F.expr(f"if(abs({value}) <= {LARGEST_DOUBLE}, {value}, NULL)")
 
 
-def positive(value: Column | str) -> Column:
+def positive(value: str) -> Column:
     """`value` where it is finite and above zero, else null. For amounts this is spending without refunds."""
-    value = finite(value)
-    return F.when(value > 0, value)
+    return F.expr(f"if({value} > 0 AND {value} <= {LARGEST_DOUBLE}, {value}, NULL)")
 
 
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of `value`, 0 when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.zeroifnull(F.sum(value))
 
 
-def parse_as(text: Column, sql_type: str) -> Column:
+def parse_as(text: str, sql_type: str) -> Column:
     """Read `text` as a STRING, INT, BIGINT or finite DOUBLE; null unless the whole text is one."""
     if sql_type == "STRING":
-        return text
-    value = F.when(text.rlike(_SHAPES[sql_type]), text.try_cast(sql_type))
-    return finite(value) if sql_type == "DOUBLE" else value
+        return F.expr(text)
+    if sql_type == "DOUBLE":
+        return F.when(F.expr(f"{text} RLIKE r'{_DECIMAL}'"), finite(f"try_cast({text} AS DOUBLE)"))
+    return F.expr(f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS {sql_type}), NULL)")
 
 
-def shortest_text(value: Column) -> Column:
+def shortest_text(value: str) -> Column:
     """A double in the fewest digits that identify it: 12.0, 12.35, 1.25E7, 5.0E-4.
 
     The cast does this by itself from Java 19 on. Older runtimes print surplus digits for some values
     in scientific form (2.0E23 as 1.9999999999999998E23), so long results are shortened here.
     """
-    text = value.cast("string")
-    spellings = F.transform(
-        F.sequence(F.lit(1), F.lit(16)),
-        lambda digits: F.printf(F.concat(F.lit("%."), digits.cast("string"), F.lit("E")), value),
+    text = f"CAST({value} AS STRING)"
+    spellings = f"transform(sequence(1, 16), digits -> printf(concat('%.', digits, 'E'), {value}))"
+    shortest = f"get(filter({spellings}, spelling -> CAST(spelling AS DOUBLE) = {value}), 0)"
+    return F.expr(
+        rf"if(length({text}) > 17 AND contains({text}, 'E'), regexp_replace({shortest}, r'E\+?(-?)0*', 'E$1'), {text})"
     )
-    shortest = F.get(F.filter(spellings, lambda spelling: spelling.cast("double") == value), 0)
-    plain_exponent = F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")
-    return F.when(text.contains("E") & (F.length(text) > 17), plain_exponent).otherwise(text)

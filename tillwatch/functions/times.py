@@ -1,54 +1,49 @@
 """Event time. Every function works in UTC, whatever the session's time zone is."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR = 3_600
 DAY = 86_400
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # History files write yyyy-MM-dd HH:mm:ss and terminals dd-MM-yyyy HH:mm:ss; the ledger holds both.
-_TIME_SHAPE = r"\A((?!0000)\d{4}-\d\d-\d\d|\d\d-\d\d-(?!0000)\d{4}) ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-
-
-def _is_day_first(text: Column | str) -> Column:
-    return F.substring(text, 3, 1) == "-"
+_TIME_SHAPE = r"\A(?:(?!0000)\d{4}-\d\d-\d\d|\d\d-\d\d-(?!0000)\d{4}) [0-2]\d:[0-5]\d:[0-5]\d\z"
 
 
-def epoch_seconds(text: Column | str) -> Column:
+def epoch_seconds(text: str) -> Column:
     """Seconds since 1970 for text that is exactly a real time in either format, else null."""
-    year_first = F.when(
-        _is_day_first(text),
-        F.concat(*(F.substring(text, start, length) for start, length in ((7, 4), (3, 4), (1, 2), (11, 9)))),
-    )
-    wall_clock = F.coalesce(year_first, text).try_cast("timestamp_ntz")
-    since_epoch = wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.when(F.rlike(text, F.lit(_TIME_SHAPE)), since_epoch.cast("bigint"))
+    reordered = f"concat(substr({text}, 7, 4), substr({text}, 3, 4), substr({text}, 1, 2), substr({text}, 11))"
+    wall_clock = f"try_cast(if({_is_day_first(text)}, {reordered}, {text}) AS TIMESTAMP_NTZ)"
+    return F.expr(f"if({text} RLIKE r'{_TIME_SHAPE}', CAST({wall_clock} - {EPOCH} AS BIGINT), NULL)")
 
 
-def valid_time(text: Column | str) -> Column:
+def valid_time(text: str) -> Column:
     """The timestamp that `text` names, or null. Nothing is trimmed or rolled over."""
     return F.timestamp_seconds(epoch_seconds(text))
 
 
-def time_format(text: Column | str, parsed: Column | str) -> Column:
+def time_format(text: str, parsed: str) -> Column:
     """How `text`, whose valid time is `parsed`, was written: year_first, day_first, missing or invalid."""
-    return (
-        F.when(F.isnull(text), "missing")
-        .when(F.isnull(parsed), "invalid")
-        .when(_is_day_first(text), "day_first")
-        .otherwise("year_first")
+    return F.expr(
+        f"""CASE WHEN {text} IS NULL THEN 'missing'
+                 WHEN {parsed} IS NULL THEN 'invalid'
+                 WHEN {_is_day_first(text)} THEN 'day_first'
+                 ELSE 'year_first' END"""
     )
 
 
 def utc(moment: str) -> Column:
     """A timestamp literal from UTC text such as '2024-05-01' or '2024-05-01 04:00:00'."""
-    return F.to_timestamp(F.lit(f"{moment}Z" if ":" in moment else f"{moment} 00:00:00Z"))
+    parsed = datetime.fromisoformat(moment)
+    return F.expr(f"TIMESTAMP_LTZ '{parsed.replace(tzinfo=parsed.tzinfo or UTC).isoformat()}'")
 
 
-def period_start(seconds: Column | str, length: int) -> Column:
+def period_start(seconds: str, length: int) -> Column:
     """The start, in epoch seconds, of the period of `length` seconds that holds `seconds`."""
-    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    return seconds - F.pmod(seconds, F.lit(length))
+    return F.expr(f"{seconds} - pmod({seconds}, {length})")
 
 
 def utc_date(seconds: Column | str) -> Column:
@@ -59,3 +54,7 @@ def utc_date(seconds: Column | str) -> Column:
 def month_label(date: Column | str) -> Column:
     """A date's month as yyyy-MM."""
     return F.date_format(date, "yyyy-MM")
+
+
+def _is_day_first(text: str) -> str:
+    return f"substr({text}, 3, 1) = '-'"

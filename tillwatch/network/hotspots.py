@@ -1,14 +1,12 @@
 """Areas with far more fraud than average, and the regions they form."""
 
-import math
 from fractions import Fraction
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.geo import KM_PER_DEGREE, great_circle_km
-from tillwatch.functions.numbers import total
+from tillwatch.functions.geo import POINT_IN_SPACE, great_circle_km
+from tillwatch.functions.numbers import sql_double, total
 from tillwatch.functions.verdicts import has_verdict
 from tillwatch.network.components import connected_components
 from tillwatch.operators.postcodes import COORDINATES
@@ -16,8 +14,6 @@ from tillwatch.operators.shaping import splittable
 from tillwatch.reports.measures import fraud_rows, txn_rows
 from tillwatch.session import checkpoint
 
-_EARTH_RADIUS_KM = math.degrees(KM_PER_DEGREE)
-
 
 def within_radius(sites: DataFrame, radius_km: float) -> DataFrame:
     """Every ordered pair of `sites` at most `radius_km` apart, as the structs `site` and `near`; itself included.
@@ -25,19 +21,15 @@ def within_radius(sites: DataFrame, radius_km: float) -> DataFrame:
     Sites are placed in a three-dimensional grid around the globe, which has no seam at longitude 180 or at the
     poles. Its cubes are two radii wide, so a site's neighbours lie in the eight cubes nearest to it.
     """
-    scale = _EARTH_RADIUS_KM / (2 * radius_km * (1 + 1e-9))
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    axes = {"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}
-    placed = sites.select(F.struct("*").alias("site"), *((unit * scale).alias(axis) for axis, unit in axes.items()))
-
-    def cube(offsets: tuple[float, ...]) -> str:
-        return f"struct({', '.join(f'floor({axis} + {offset}) AS {axis}' for axis, offset in zip(axes, offsets))})"
-
-    nearest_cubes = ", ".join(cube(offsets) for offsets in product((-0.5, 0.5), repeat=3))
-    searching = placed.selectExpr("site", f"inline(array({nearest_cubes}))")
+    cube_km = sql_double(2 * radius_km * (1 + 1e-9))
+    axes = list(POINT_IN_SPACE)
+    placed = sites.selectExpr("struct(*) AS site", *(f"{km} / {cube_km} AS {axis}" for axis, km in POINT_IN_SPACE.items()))
     settled = placed.selectExpr("site AS near", *(f"floor({axis}) AS {axis}" for axis in axes))
+    searching = placed
+    for axis in axes:
+        searching = searching.withColumn(axis, F.expr(f"explode(array(floor({axis} - 0.5D), floor({axis} - 0.5D) + 1))"))
     distance = great_circle_km("site.latitude", "site.longitude", "near.latitude", "near.longitude")
-    return searching.join(settled, list(axes)).where(distance <= radius_km).select("site", "near")
+    return searching.join(settled, axes).where(distance <= radius_km).select("site", "near")
 
 
 def fraud_hotspots(

@@ -21,26 +21,22 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
     No message is lost. One that is not exactly one valid JSON object keeps its row with every field null, and
     one bad field never spoils another.
     """
-    kept = [name for name in messages.columns if name != "payload"]
-    bound = with_costly_column(messages, "_envelope", _parse_in_envelope("payload"))
+    bound = with_costly_column(messages, "_envelope", _parse_in_envelope())
     whole_object = F.expr(
         """CASE WHEN _envelope.broken IS NULL AND size(_envelope.items) = 2
                  AND get(_envelope.items, 1).card_id = CAST(xxhash64(payload) AS STRING)
                 THEN get(_envelope.items, 0) END"""
     )
-    typed = bound.withColumn("_text", whole_object).select(
-        *kept,
-        F.isnotnull("_text").alias("well_formed"),
-        *(parse_as(F.col(f"_text.{name}"), sql_type).alias(name) for name, sql_type in _FIELDS.items()),
-    )
-    return with_costly_column(typed, "txn_ts", valid_time("transaction_dt"))
+    fields = {name: parse_as(f"_text.{name}", sql_type) for name, sql_type in _FIELDS.items()}
+    typed = bound.withColumn("_text", whole_object).withColumns({"well_formed": F.isnotnull("_text"), **fields})
+    return with_costly_column(typed.drop("payload", "_envelope", "_text"), "txn_ts", valid_time("transaction_dt"))
 
 
-def _parse_in_envelope(payload: str) -> Column:
+def _parse_in_envelope() -> Column:
     """Parse `{"items": [<payload>, <seal>]}`, where the seal is an object holding the payload's hash.
 
     `from_json` stops after the first value and ignores what follows. Only a payload that is exactly one value
     leaves the seal as the second of two items.
     """
-    seal = F.concat(F.lit(',{"card_id":'), F.xxhash64(payload), F.lit("}]}"))
-    return F.from_json(F.concat(F.lit('{"items":['), payload, seal), _ENVELOPE, _STRICT_JSON)
+    sealed = F.expr("""concat('{"items":[', payload, ',{"card_id":', xxhash64(payload), '}]}')""")
+    return F.from_json(sealed, _ENVELOPE, _STRICT_JSON)

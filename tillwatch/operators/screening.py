@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.geo import great_circle_km, speed_kmps
-from tillwatch.functions.numbers import finite
+from tillwatch.functions.numbers import LARGEST_DOUBLE, sql_double
 from tillwatch.functions.times import valid_time
 from tillwatch.operators.postcodes import with_place
 from tillwatch.rules import FRAUD, GENUINE, STANDARD_RULES, UNSCORED, Rules
@@ -56,28 +56,29 @@ def with_evidence(transactions: DataFrame, lookup: DataFrame, postcodes: DataFra
 
 def unscored_reason() -> Column:
     """Why a geocoded transaction cannot be judged, or null if it can."""
-    no_limit = F.isnull(finite("ucl"))
-    return (
-        F.when(F.expr("card_id IS NULL OR amount IS NULL OR postcode IS NULL"), "bad_payload")
-        .when(no_limit | F.expr("score IS NULL OR last_postcode IS NULL OR last_ts IS NULL"), "no_profile")
-        .when(F.expr("latitude IS NULL OR last_latitude IS NULL"), "unknown_postcode")
-        .when(F.isnull("txn_ts"), "bad_timestamp")
+    return F.expr(
+        f"""CASE WHEN card_id IS NULL OR amount IS NULL OR postcode IS NULL THEN 'bad_payload'
+                 WHEN ucl IS NULL OR abs(ucl) > {LARGEST_DOUBLE} OR score IS NULL
+                      OR last_postcode IS NULL OR last_ts IS NULL THEN 'no_profile'
+                 WHEN latitude IS NULL OR last_latitude IS NULL THEN 'unknown_postcode'
+                 WHEN txn_ts IS NULL THEN 'bad_timestamp' END"""
     )
 
 
 def rule_low_score(rules: Rules = STANDARD_RULES) -> Column:
     """True where the holder's credit score is too low."""
-    return F.col("score") < rules.min_score
+    return F.expr(f"score < {sql_double(rules.min_score)}")
 
 
 def rule_over_ucl(rules: Rules = STANDARD_RULES) -> Column:
-    """True where the amount exceeds the card's upper control limit."""
-    return F.col("amount") - finite("ucl") * rules.ucl_factor > rules.ucl_margin
+    """True where the amount exceeds the card's upper control limit; null if that is not finite."""
+    exceeds = f"amount - ucl * {sql_double(rules.ucl_factor)} > {sql_double(rules.ucl_margin)}"
+    return F.expr(f"if(abs(ucl) <= {LARGEST_DOUBLE}, {exceeds}, NULL)")
 
 
 def rule_impossible_travel(rules: Rules = STANDARD_RULES) -> Column:
     """True where the card cannot have come from its last trusted position in time, or went back in time."""
-    return F.col("speed_kmps") > rules.max_kmps
+    return F.expr(f"speed_kmps > {sql_double(rules.max_kmps)}")
 
 
 def classify(evidence: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -90,5 +91,6 @@ def classify(evidence: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
         evidence = evidence.withColumn("reason", unscored_reason())
     checks = (rule_low_score, rule_over_ucl, rule_impossible_travel)
     flags = {flag: F.when(F.isnull("reason"), check(rules)) for flag, check in zip(FLAGS, checks)}
-    status = F.when(F.isnotnull("reason"), UNSCORED).when(F.expr(" OR ".join(FLAGS)), FRAUD).otherwise(GENUINE)
-    return evidence.withColumns(flags).withColumn("status", status)
+    any_flag = " OR ".join(FLAGS)
+    status = f"CASE WHEN reason IS NOT NULL THEN '{UNSCORED}' WHEN {any_flag} THEN '{FRAUD}' ELSE '{GENUINE}' END"
+    return evidence.withColumns(flags).withColumn("status", F.expr(status))

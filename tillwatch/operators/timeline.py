@@ -1,15 +1,17 @@
 """What the rules would have known at each past transaction, going by the statuses in the ledger."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.geo import great_circle_km
-from tillwatch.functions.numbers import finite
+from tillwatch.functions.numbers import finite, sql_double
 from tillwatch.functions.verdicts import is_genuine
 from tillwatch.operators.event_time import card_uses
-from tillwatch.operators.postcodes import with_place
+from tillwatch.operators.postcodes import COORDINATES, with_place
 from tillwatch.operators.slices import Slices
 from tillwatch.rules import NOISE_MARGIN
 
@@ -19,34 +21,72 @@ def look_back(
     history_sizes: Sequence[int] = (),
     postcodes: DataFrame | None = None,
     card_facts: DataFrame | None = None,
+    latest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Every ledger row with a card and a valid time, beside its card's genuine past. One shuffle serves it all.
+    """Every ledger row with a card and a valid time, beside its card's past. One shuffle serves it all.
 
     Args:
-        history_sizes: for each size n, adds `history_<n>` with the `rows`, `mean` and `deviation` of the n
-            newest genuine rows of strictly earlier time; null if there is no such row.
-        postcodes: adds `previous_row_id`, `elapsed_s` and `distance_km` from the nearest preceding genuine row,
-            by time and then `row_id`. Rows with an unknown postcode neither get nor give these.
+        history_sizes: the sizes for `with_histories`.
+        postcodes: adds coordinates, and `previous_row_id`, `elapsed_s` and `distance_km` from the nearest
+            preceding genuine row by time and `row_id`. Rows with an unknown postcode neither get nor give these.
         card_facts: one row per `card_id`, whose columns are added.
+        latest: the conditions for `with_latest`.
     """
+    latest = latest or {}
     slices = Slices.fit(ledger, "card_id", ["txn_s", "row_id"], card_uses)
     rows = card_uses(ledger)
+    looked_for = [is_genuine(), *latest.values()]
+    kinds = looked_for
     if postcodes is not None:
-        rows = with_place(rows, postcodes)
-    located = [] if postcodes is None else [F.isnotnull("latitude")]
-    rows = slices.with_lead_in(rows, is_genuine(), max(history_sizes, default=1), located).repartition(*slices.group)
+        rows, kinds = with_place(rows, postcodes), [*looked_for, F.isnotnull("latitude")]
+    rows = slices.with_lead_in(rows, reduce(or_, looked_for), max(history_sizes, default=1), kinds)
+    rows = rows.repartition(*slices.group)
     if postcodes is not None:
         rows = _with_previous_position(rows, slices)
+    rows = with_latest(rows, slices, latest)
     if history_sizes:
-        rows = _with_histories(rows, slices, history_sizes)
+        rows = with_histories(rows, slices, history_sizes)
     if card_facts is not None:
         rows = rows.join(slices.replicate(card_facts), slices.group, "left")
     return rows.where("NOT lead_in").drop("slice", "lead_in")
 
 
+def with_histories(rows: DataFrame, slices: Slices, sizes: Sequence[int]) -> DataFrame:
+    """For each size n, add `history_<n>`: the `rows`, `mean` and `deviation` of the last n genuine amounts.
+
+    Only rows that are strictly earlier in the first column of the slices' order count; the column is null if
+    there is none. The last genuine row of each moment sums up those so far, and later moments read its summary.
+    """
+    moment = slices.order[0]
+    rows = rows.withColumns({"_genuine": is_genuine(), "_amount": finite("amount")})
+    among_genuine = slices.window("_genuine")
+    summaries = []
+    for size in sizes:
+        recent = among_genuine.rowsBetween(1 - size, Window.currentRow)
+        summary = F.struct(
+            F.least(F.row_number().over(among_genuine), F.lit(size)).alias("rows"),
+            F.avg("_amount").over(recent).alias("mean"),
+            F.stddev_pop("_amount").over(recent).alias("deviation"),
+        )
+        summaries.append(summary.alias(f"history_{size}"))
+    ends_moment = ~F.equal_null(F.lead(moment).over(among_genuine), moment)
+    rows = rows.withColumn("_after", F.when(F.col("_genuine") & ends_moment, F.struct(*summaries)))
+    rows = rows.withColumn("_before", F.last("_after", ignorenulls=True).over(_strictly_earlier(slices)))
+    return rows.select("*", "_before.*").drop("_genuine", "_amount", "_after", "_before")
+
+
+def with_latest(rows: DataFrame, slices: Slices, conditions: Mapping[str, Column]) -> DataFrame:
+    """For each name, add the time and any coordinates of the last strictly earlier row that meets its condition."""
+    if not conditions:
+        return rows
+    kept = F.struct(*dict.fromkeys([*slices.order, "txn_s", *(name for name in COORDINATES if name in rows.columns)]))
+    earlier = _strictly_earlier(slices)
+    return rows.withColumns({name: F.max(F.when(meets, kept)).over(earlier) for name, meets in conditions.items()})
+
+
 def moving_limit(history_size: int, sigmas: float) -> Column:
     """The upper control limit just before a row of `look_back`; null without a finite amount."""
-    return F.expr(f"history_{history_size}.mean + {float(sigmas)!r}D * history_{history_size}.deviation")
+    return F.expr(f"history_{history_size}.mean + {sql_double(sigmas)} * history_{history_size}.deviation")
 
 
 def over_moving_limit(history_size: int, sigmas: float) -> Column:
@@ -56,38 +96,22 @@ def over_moving_limit(history_size: int, sigmas: float) -> Column:
 
 def faster_than(max_kmps: float) -> Column:
     """Whether a row of `look_back` came too soon after the previous genuine one; null if there is none."""
-    return F.expr(f"elapsed_s = 0 OR try_divide(distance_km, elapsed_s) > {float(max_kmps)!r}D")
+    return F.expr(f"elapsed_s = 0 OR try_divide(distance_km, elapsed_s) > {sql_double(max_kmps)}")
+
+
+def _strictly_earlier(slices: Slices) -> WindowSpec:
+    return Window.partitionBy(*slices.group).orderBy(slices.order[0]).rangeBetween(Window.unboundedPreceding, -1)
 
 
 def _with_previous_position(rows: DataFrame, slices: Slices) -> DataFrame:
     located = F.isnotnull("latitude")
-    position = F.when(is_genuine() & located, F.struct("row_id", "txn_s", "latitude", "longitude"))
+    position = F.when(is_genuine() & located, F.struct("row_id", "txn_s", *COORDINATES))
     before = slices.window().rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_previous", F.when(located, F.last(position, ignorenulls=True).over(before)))
     return rows.withColumns(
         {
             "previous_row_id": F.col("_previous.row_id"),
             "elapsed_s": F.expr("txn_s - _previous.txn_s"),
-            "distance_km": great_circle_km("latitude", "longitude", "_previous.latitude", "_previous.longitude"),
+            "distance_km": great_circle_km(*COORDINATES, "_previous.latitude", "_previous.longitude"),
         }
     ).drop("_previous")
-
-
-def _with_histories(rows: DataFrame, slices: Slices, sizes: Sequence[int]) -> DataFrame:
-    """The last genuine row of each second sums up the genuine rows so far, and later seconds read its summary."""
-    rows = rows.withColumns({"_genuine": is_genuine(), "_amount": finite("amount")})
-    among_genuine = slices.window("_genuine")
-    summaries = []
-    for size in sizes:
-        recent = among_genuine.rowsBetween(1 - size, Window.currentRow)
-        summary = F.struct(
-            F.least(F.row_number().over(among_genuine), F.lit(size)).alias("rows"),
-            F.avg("_amount").over(recent).alias("mean"),
-            F.stddev_pop("_amount").over(recent).alias("deviation"),
-        )
-        summaries.append(summary.alias(f"history_{size}"))
-    ends_second = ~F.equal_null(F.lead("txn_s").over(among_genuine), "txn_s")
-    rows = rows.withColumn("_after", F.when(F.col("_genuine") & ends_second, F.struct(*summaries)))
-    earlier = Window.partitionBy(*slices.group).orderBy("txn_s").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_before", F.last("_after", ignorenulls=True).over(earlier))
-    return rows.select("*", "_before.*").drop("_genuine", "_amount", "_after", "_before")

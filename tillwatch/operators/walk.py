@@ -12,11 +12,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from tillwatch.functions.geo import KM_PER_DEGREE
+from tillwatch.functions.geo import EARTH_RADIUS_KM
 from tillwatch.rules import Rules
 
-_EARTH_DIAMETER_KM = math.degrees(2 * KM_PER_DEGREE)
-
 
 class Walk:
     """Follows sorted messages across batches.
@@ -55,7 +53,7 @@ class Walk:
                 math.sin(north[row] - north[at]) ** 2
                 + narrowing[row] * narrowing[at] * math.sin(east[row] - east[at]) ** 2
             )
-            km = _EARTH_DIAMETER_KM * math.asin(math.sqrt(min(abs(haversine), 1.0)))
+            km = 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(abs(haversine), 1.0)))
             against[row], distance[row] = at, km
             elapsed = second[row] - second[at]
             too_fast = elapsed <= 0 or km / elapsed > rules.max_kmps

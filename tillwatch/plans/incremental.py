@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import valid_time
+from tillwatch.functions.times import utc, valid_time
 from tillwatch.operators.changes import newest_change
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import AppendTable, KeyedTable, no_rows, schema_of
@@ -96,10 +96,7 @@ class _Mark:
             return int(saved) if saved else None
         if not self.is_time:
             return int(last_value)
-        given = self.spark.range(1).select(F.unix_micros(valid_time(F.lit(last_value)))).first()[0]
-        if given is None:
-            raise ValueError(f"the last value must be a UTC time such as 2024-05-01 00:00:00, got {last_value!r}")
-        return given
+        return self.spark.sql("SELECT 1").select(F.unix_micros(utc(last_value))).first()[0]
 
     def literal(self, mark: int) -> Column:
         """`mark` in the check column's own type, so that the comparison can be pushed to the source."""

@@ -19,8 +19,8 @@ def bind_fields(lines: DataFrame, schema: str, null_texts: tuple[str, ...] = (""
     """Add the fields of `line_text` as the typed columns of `schema`, by position, and their `field_count`."""
     columns = {"field_count": F.size("_fields")}
     for position, (name, sql_type) in enumerate(schemas.fields(schema).items()):
-        text = F.get("_fields", position)
-        columns[name] = F.when(~text.isin(*null_texts), text) if sql_type == "STRING" else parse_as(text, sql_type)
+        value = parse_as(f"get(_fields, {position})", sql_type)
+        columns[name] = F.when(~value.isin(*null_texts), value) if sql_type == "STRING" else value
     return lines.withColumn("_fields", F.split("line_text", ",")).withColumns(columns).drop("_fields")
 
 

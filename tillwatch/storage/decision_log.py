@@ -15,11 +15,8 @@ _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 
 def log_line() -> Column:
     """`card_id,amount,member_id,pos_id,postcode,transaction_dt --> STATUS`, with `null` for missing values."""
-    values = F.array(
-        F.col("card_id").cast("string"),
-        shortest_text(F.col("amount")),
-        *(F.col(name).cast("string") for name in ("member_id", "pos_id", "postcode", "transaction_dt")),
-    )
+    names = ("card_id", "amount", "member_id", "pos_id", "postcode", "transaction_dt")
+    values = F.array(*(shortest_text(name) if name == "amount" else F.expr(f"string({name})") for name in names))
     return F.concat(F.array_join(values, ",", "null"), F.lit(" --> "), "status")
 
 

@@ -32,7 +32,7 @@ class TerminalBursts(StreamingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(has_verdict() & F.isnotnull("pos_id")).select(
             "pos_id",
-            period_start(F.unix_seconds("txn_ts"), self.slide_s).alias("step_s"),
+            period_start("unix_seconds(txn_ts)", self.slide_s).alias("step_s"),
             F.when(is_fraud(), F.col("card_id")).alias("declined_card"),
         )
 

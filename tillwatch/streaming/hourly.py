@@ -88,4 +88,4 @@ class VerdictWindows(_HourlyFigures):
 
 
 def _hour_start(time: str) -> Column:
-    return F.timestamp_seconds(period_start(F.unix_seconds(time), HOUR)).alias("hour_start")
+    return F.timestamp_seconds(period_start(f"unix_seconds({time})", HOUR)).alias("hour_start")

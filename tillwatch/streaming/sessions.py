@@ -33,7 +33,7 @@ class CardSessions(StreamingJob):
         uses = parse_transactions(spread(batch)).dropna(subset=["card_id", "txn_ts"]).select(
             "card_id",
             "pos_id",
-            period_start(second, self.gap_s).alias("cell"),
+            period_start("unix_seconds(txn_ts)", self.gap_s).alias("cell"),
             second.alias("start_s"),
             second.alias("end_s"),
             F.lit(1).alias("messages"),
