@@ -38,14 +38,16 @@ def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """Check column names, column types and rows against a statement over the same data folder."""
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """Check column names, types and rows against a statement over the same data folder; returns the row count."""
     with duck(data_dir) as connection:
         relation = connection.sql(sql)
         spark_names = {"VARCHAR": "string", "INTEGER": "int"}
         types = [spark_names.get(str(kind), str(kind).lower()) for kind in relation.types]
         assert actual.dtypes == list(zip(relation.columns, types))
-        assert_rows(actual, rows_of(relation.to_arrow_table()))
+        expected = rows_of(relation.to_arrow_table())
+    assert_rows(actual, expected)
+    return len(expected)
 
 
 def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.models import anomalies, classifier, rule_learning, segments
 from tillwatch.models.classifier import FraudModel
 from tillwatch.models.live import ModelScorer
-from tillwatch.plans.queries import scratch_warehouse
 from tillwatch.session import checkpoint, scratch_folder
 from tillwatch.sources.tables import Tables
 
@@ -27,7 +26,7 @@ def stream_model_score(spark: SparkSession, data_dir: str, model_dir: str | None
         model_dir = scratch_folder(spark, "model")
         examples = classifier.labelled_examples(tables.ledger, tables.cards, tables.scores, tables.postcodes)
         FraudModel.train(checkpoint(examples.select("label", "features"))).save(model_dir)
-    scorer = ModelScorer(scratch_warehouse(tables), tables.postcodes, FraudModel.load(model_dir))
+    scorer = ModelScorer(tables.scratch_warehouse(), tables.postcodes, FraudModel.load(model_dir))
     return scorer.drain(tables.stream("pos_messages")).assessments.read()
 
 

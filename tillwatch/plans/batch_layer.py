@@ -8,6 +8,7 @@ from tillwatch.plans.ingest import load_member_files
 from tillwatch.rules import STANDARD_RULES, Rules
 from tillwatch.session import side_by_side
 from tillwatch.sources.delimited import history_csv_scan
+from tillwatch.sources.tables import read_table
 from tillwatch.storage.lookup import Lookup
 from tillwatch.storage.tables import stage_columnar
 from tillwatch.storage.warehouse import Warehouse
@@ -45,6 +46,24 @@ def run_batch_layer(
     return warehouse.lookup.read().select(*profiles.PROFILE_COLUMNS)
 
 
+def build_profiles(
+    spark: SparkSession,
+    ledger_path: str,
+    cards_path: str,
+    scores_path: str,
+    target_dir: str,
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
+    """Overwrite `<target_dir>/card_profile` with the profiles built from three Parquet tables, and return them."""
+    built = profiles.card_profile(
+        read_table(spark, "card_transactions", ledger_path),
+        read_table(spark, "card_member", cards_path),
+        read_table(spark, "member_score", scores_path),
+        rules,
+    )
+    return stage_columnar(built, f"{target_dir}/card_profile", "parquet")
+
+
 def profile_upsert(lookup: Lookup, rebuilt: DataFrame) -> DataFrame:
     """Publish `rebuilt` profiles and return the lookup with each card's `outcome`: inserted, replaced or kept."""
     listed_before = lookup.profiles.read().selectExpr("card_id", "true AS was_listed")

@@ -10,7 +10,6 @@ from tillwatch.plans import batch_layer, incremental, maintenance, replay
 from tillwatch.session import scratch_folder
 from tillwatch.sources.tables import Tables
 from tillwatch.storage import tables as storage
-from tillwatch.storage.warehouse import Warehouse
 
 FULL_IMPORT_TIME = "2024-05-01 00:00:00"
 WEEKLY_REBUILDS = ("2024-05-08", "2024-05-15", "2024-05-22")
@@ -19,14 +18,6 @@ ARCHIVE_CUTOFF = "2024-03-01"
 _CARD_COLUMNS = tuple(schemas.fields(schemas.CARD_MEMBER))
 
 
-def scratch_warehouse(tables: Tables) -> Warehouse:
-    """A new warehouse that starts from a data folder's ledger and lookup, and changes neither."""
-    warehouse = Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"))
-    warehouse.ledger.attach(tables.path("card_transactions"))
-    warehouse.lookup.publish(tables.lookup, "opening")
-    return warehouse
-
-
 def stage_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the ledger as ORC with Snappy, for tools that read that format."""
     return _staged(Tables(spark, data_dir).ledger, "ledger")
@@ -57,16 +48,16 @@ def last_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store each card's profile: spending limit, last trusted position and credit score."""
-    tables = Tables(spark, data_dir)
-    built = profiles.card_profile(tables.ledger, tables.cards, tables.scores)
-    return _staged(built.select(*profiles.PROFILE_COLUMNS), "card_profile", "parquet")
+    inputs = map(Tables(spark, data_dir).path, ("card_transactions", "card_member", "member_score"))
+    built = batch_layer.build_profiles(spark, *inputs, scratch_folder(spark, "profiles"))
+    return built.select(*profiles.PROFILE_COLUMNS)
 
 
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the profiles and publish them into the stored lookup, showing what became of each card."""
     tables = Tables(spark, data_dir)
     rebuilt = profiles.card_profile(tables.ledger, tables.cards, tables.scores)
-    return batch_layer.profile_upsert(scratch_warehouse(tables).lookup, rebuilt)
+    return batch_layer.profile_upsert(tables.scratch_warehouse().lookup, rebuilt)
 
 
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +78,8 @@ def incremental_lastmodified(spark: SparkSession, data_dir: str, last_value: str
 
 def replay_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the stored messages in arrival order as one batch job, with the evidence behind each verdict."""
-    tables = Tables(spark, data_dir)
-    verdicts = replay.replay_backlog(tables.messages, tables.lookup, tables.postcodes, scratch_folder(spark, "replay"))
+    inputs = map(Tables(spark, data_dir).path, ("pos_messages", "card_lookup", "zip_codes"))
+    verdicts = replay.replay_backlog(spark, *inputs, scratch_folder(spark, "replay"))
     evidence = ("last_postcode", "last_ts", "distance_km", "elapsed_s", "speed_kmps")
     return verdicts.select("seq", "card_id", *evidence, *OUTCOME)
 
@@ -97,7 +88,7 @@ def feedback_replay(spark: SparkSession, data_dir: str, rebuild_times: tuple[str
     """Replay weeks of operation, each profile rebuild feeding the scorer and its verdicts the next rebuild."""
     tables = Tables(spark, data_dir)
     verdicts = replay.feedback_replay(
-        scratch_warehouse(tables), tables.messages, tables.cards, tables.scores, tables.postcodes, rebuild_times
+        tables.scratch_warehouse(), tables.messages, tables.cards, tables.scores, tables.postcodes, rebuild_times
     )
     return verdicts.select("seq", "cycle_no", "card_id", "ucl", "status", "reason")
 
@@ -113,5 +104,5 @@ def ledger_archive(spark: SparkSession, data_dir: str, cutoff: str = ARCHIVE_CUT
     return tiers.select("row_id", "tier", "card_id", "amount", valid_time("transaction_dt").alias("txn_ts"), "status")
 
 
-def _staged(rows: DataFrame, table: str, file_format: str = "orc") -> DataFrame:
-    return storage.stage_columnar(rows, f"{scratch_folder(rows.sparkSession, 'staging')}/{table}", file_format)
+def _staged(rows: DataFrame, table: str) -> DataFrame:
+    return storage.stage_columnar(rows, f"{scratch_folder(rows.sparkSession, 'staging')}/{table}")

@@ -1,24 +1,35 @@
 """Judge stored messages in batch: one backlog, or weeks of operation with profile rebuilds in between."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc
 from tillwatch.operators.profiles import last_n_genuine, limit_and_position, lowest_card_score
 from tillwatch.operators.scoring import replay_score
+from tillwatch.operators.screening import stored_lookup
 from tillwatch.rules import COMPUTED_LIMIT_RULES, STANDARD_RULES, Rules
 from tillwatch.session import checkpoint
+from tillwatch.sources.tables import read_postcodes, read_table
 from tillwatch.storage.tables import stage_columnar
 from tillwatch.storage.warehouse import Warehouse
 
 
 def replay_backlog(
-    messages: DataFrame, lookup: DataFrame, postcodes: DataFrame, target_dir: str, rules: Rules = STANDARD_RULES
+    spark: SparkSession,
+    backlog_path: str,
+    lookup_path: str,
+    postcode_path: str,
+    target_dir: str,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
-    """Overwrite `<target_dir>/verdicts` with the verdicts on `messages` and return them. The lookup is not changed."""
-    return stage_columnar(replay_score(messages, lookup, postcodes, rules), f"{target_dir}/verdicts", "parquet")
+    """Overwrite `<target_dir>/verdicts` with the verdicts on a backlog and return them. The lookup is only read."""
+    messages = read_table(spark, "pos_messages", backlog_path)
+    lookup = stored_lookup(read_table(spark, "card_lookup", lookup_path))
+    verdicts = replay_score(messages, lookup, read_postcodes(spark, postcode_path), rules)
+    return stage_columnar(verdicts, f"{target_dir}/verdicts", "parquet")
 
 
 def feedback_replay(
@@ -40,25 +51,24 @@ def feedback_replay(
     cycle's verdicts, so later rebuilds rank only those.
     """
     ledger, lookup = warehouse.ledger, warehouse.lookup
-    received = F.col("received_at")
-    starts = [received >= utc(moment) for moment in rebuild_times]
     card_scores = checkpoint(lowest_card_score(cards, scores))
     history = ledger.read().drop("member_id", "pos_id")
-    columns = history.columns
-    verdicts = None
-    for cycle_no, (begun, ended) in enumerate(zip([F.lit(True), *starts], [*starts, F.lit(False)]), start=1):
+    cycles = []
+    for cycle_no, received_in_cycle in enumerate(_cycle_filters(rebuild_times), start=1):
         label = f"cycle-{cycle_no}"
         if not ledger.verdicts.has(label):
             recent = checkpoint(last_n_genuine(history, rules.history_size))
             lookup.publish(limit_and_position(recent, rules.sigmas).join(card_scores, "card_id"), label)
-            judged = replay_score(messages.where(begun & ~ended), lookup.read(), postcodes, rules)
-            history = recent.select(*columns).unionByName(
-                ledger.record(judged, "replay", label), allowMissingColumns=True
-            )
-            history = history.select(*columns)
-        cycle = ledger.verdicts.batch(label)
+            judged = replay_score(messages.where(received_in_cycle), lookup.read(), postcodes, rules)
+            recorded = ledger.record(judged, "replay", label)
+            history = recent.unionByName(recorded, allowMissingColumns=True).select(*history.columns)
+        verdicts = ledger.verdicts.batch(label)
         if not ledger.verdicts.has(f"cycle-{cycle_no + 1}"):
-            lookup.move_positions(cycle, label)
-        cycle = cycle.withColumn("cycle_no", F.lit(cycle_no))
-        verdicts = cycle if verdicts is None else verdicts.union(cycle)
-    return verdicts
+            lookup.move_positions(verdicts, label)
+        cycles.append(verdicts.withColumn("cycle_no", F.lit(cycle_no)))
+    return reduce(DataFrame.union, cycles)
+
+
+def _cycle_filters(rebuild_times: Sequence[str]) -> list[Column]:
+    rebuilt = [F.col("received_at") >= utc(moment) for moment in rebuild_times]
+    return [begun & ~ended for begun, ended in zip([F.lit(True), *rebuilt], [*rebuilt, F.lit(False)])]

@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch import schemas
 from tillwatch.operators.postcodes import postcode_dimension
 from tillwatch.operators.screening import stored_lookup
+from tillwatch.session import scratch_folder
+from tillwatch.sources.delimited import postcode_csv_scan
+from tillwatch.storage.warehouse import Warehouse
+
+
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet file or folder at `path`, read under the declared schema of the table `name`."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+
+
+def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
+    """The postcode dimension from the postcode file, or from its lines as Parquet if `path` ends in `.parquet`."""
+    is_parquet = path.rstrip("/").endswith(".parquet")
+    return postcode_dimension(read_table(spark, "zip_codes", path) if is_parquet else postcode_csv_scan(spark, path))
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,12 +48,17 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table `name`."""
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        return read_table(self.spark, name, self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table `name` as a stream. Its files are in no order, so those present form one micro-batch."""
         return parquet_stream(self.spark, self.path(name), schemas.TABLES[name])
 
+    def scratch_warehouse(self) -> Warehouse:
+        """A new warehouse in the scratch space that starts from this folder's ledger and lookup."""
+        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+        return warehouse.open_from(self.path("card_transactions"), self.lookup)
+
     @property
     def ledger(self) -> DataFrame:
         """Past transactions with their recorded verdicts."""

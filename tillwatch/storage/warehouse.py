@@ -1,6 +1,8 @@
 """The folder that the batch layer and the streaming jobs share."""
 
-from pyspark.sql import SparkSession
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.storage.decision_log import DecisionLog
 from tillwatch.storage.folders import Folder
@@ -18,6 +20,13 @@ class Warehouse:
         self.lookup = Lookup(self.folder / "lookup")
         self.log = DecisionLog(self.folder / "decision_log")
 
+    def open_from(self, ledger_path: str, lookup: DataFrame) -> Self:
+        """Start from an existing Parquet ledger and lookup, changing neither. Doing it again has no effect."""
+        self.ledger.attach(ledger_path)
+        if self.lookup.profiles.version() == 0:
+            self.lookup.publish(lookup, "opening")
+        return self
+
     def staging(self, table: str) -> str:
         """The path of one of the batch layer's staging tables."""
         return f"{self.folder.path}/staging/{table}"

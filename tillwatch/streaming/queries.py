@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.profiles import PROFILE_COLUMNS
 from tillwatch.operators.screening import OUTCOME
 from tillwatch.plans import batch_layer
-from tillwatch.plans.queries import scratch_warehouse
 from tillwatch.reports import verdicts as verdict_reports
 from tillwatch.session import scratch_folder
 from tillwatch.sources.tables import Tables
@@ -63,7 +62,7 @@ def profile_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both layers: build profiles from the ledger, publish them, and judge the live messages against them."""
     tables = Tables(spark, data_dir)
-    warehouse = scratch_warehouse(tables)
+    warehouse = tables.scratch_warehouse()
     scorer_on_fresh_profiles(warehouse, tables.cards, tables.scores, tables.postcodes).drain(_messages(spark, data_dir))
     return warehouse.ledger.verdicts.read().select("seq", "card_id", "ucl", "score", *OUTCOME)
 
@@ -71,7 +70,7 @@ def build_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the credit score imports into the score table and the lookup, and return the lookup."""
     tables = Tables(spark, data_dir)
-    warehouse = scratch_warehouse(tables)
+    warehouse = tables.scratch_warehouse()
     ScoreRefresh(warehouse, tables.cards, tables.scores).drain(tables.stream("member_score_changes"))
     return warehouse.lookup.read().select("card_id", "ucl", "postcode", "transaction_dt", "score", "score_modified_at")
 
@@ -79,7 +78,7 @@ def lookup_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge live messages while credit score imports reach the running scorer."""
     tables = Tables(spark, data_dir)
-    scorer = RefreshingScorer(scratch_warehouse(tables), tables.postcodes, tables.cards)
+    scorer = RefreshingScorer(tables.scratch_warehouse(), tables.postcodes, tables.cards)
     scorer.drain(scorer.merge(_messages(spark, data_dir), tables.stream("member_score_changes")))
     return scorer.warehouse.ledger.verdicts.read().select("seq", "card_id", "score", *OUTCOME)
 
@@ -87,7 +86,7 @@ def stream_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each live transaction once, and answer its redeliveries with the first verdict."""
     tables = Tables(spark, data_dir)
-    scorer = DedupScorer(scratch_warehouse(tables), tables.postcodes)
+    scorer = DedupScorer(tables.scratch_warehouse(), tables.postcodes)
     scorer.drain(_messages(spark, data_dir))
     return scorer.answers.read()
 
@@ -95,7 +94,7 @@ def stream_dedup_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_adaptive_ucl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge live messages against a spending limit that moves with every genuine verdict."""
     tables = Tables(spark, data_dir)
-    warehouse = scratch_warehouse(tables)
+    warehouse = tables.scratch_warehouse()
     AdaptiveScorer(warehouse, tables.postcodes).drain(_messages(spark, data_dir))
     return warehouse.ledger.verdicts.read().selectExpr(
         "seq", "card_id", "if(reason IS NULL, ucl, NULL) AS ucl", "over_ucl", "status", "reason"
@@ -152,4 +151,4 @@ def _job_folder(spark: SparkSession) -> Folder:
 
 def _after_scoring(spark: SparkSession, data_dir: str) -> Warehouse:
     tables = Tables(spark, data_dir)
-    return Scorer(scratch_warehouse(tables), tables.postcodes).drain(_messages(spark, data_dir)).warehouse
+    return Scorer(tables.scratch_warehouse(), tables.postcodes).drain(_messages(spark, data_dir)).warehouse
