@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.awkward import DAY_FIRST, arrow_table
 from tillwatch import schemas
 from tillwatch.operators.postcodes import postcode_dimension
+from tillwatch.operators.slices import MIN_ROWS_SETTING, PER_PARTITION_SETTING
 from tillwatch.sources.tables import Tables, parquet_stream
 from tillwatch.storage.folders import Folder
 
@@ -24,6 +25,8 @@ ZIP_CODES = [
     (2, str(AWAY), 41.0, -74.0, "Away", "North", "2"),
     (3, str(SOUTH), 25.22, -80.0, "Far", "South", "3"),
 ]
+# Makes a key with a few dozen rows count as busy, and lets Arrow batches end in the middle of a card.
+TINY_SLICES = {MIN_ROWS_SETTING: 7, PER_PARTITION_SETTING: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 11}
 _STOPPED = "stopped by the test"
 
 

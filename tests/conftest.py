@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
-from tillwatch.operators.slices import MIN_ROWS_SETTING, PER_PARTITION_SETTING
+from tests.building import TINY_SLICES
 from tillwatch.session import build_session
 
 
@@ -19,7 +19,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "2",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -63,5 +63,5 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def tiny_slices(configure) -> None:
-    """Makes a key with a few dozen rows count as busy, and lets Arrow batches end in the middle of a card."""
-    configure({MIN_ROWS_SETTING: 12, PER_PARTITION_SETTING: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    """Cuts even the small tables of a test into slices."""
+    configure(TINY_SLICES)

@@ -12,7 +12,7 @@ from tillwatch.models import queries
 from tillwatch.models.anomalies import transaction_anomaly_score
 from tillwatch.models.classifier import FraudModel, labelled_examples, train_and_score
 from tillwatch.models.live import ModelScorer
-from tillwatch.models.rule_learning import MEASURES
+from tillwatch.models.rule_learning import THRESHOLDS
 from tillwatch.models.segments import TRAITS, card_segments
 from tillwatch.plain_sql import statement
 from tillwatch.sources.tables import Tables
@@ -105,7 +105,7 @@ def test_learned_rules_cover_every_row_once_and_beat_the_fixed_ones(spark, sampl
     covering, flagged = np.zeros(len(rows)), np.zeros(len(rows), bool)
     for rule in rules:
         covers = np.ones(len(rows), bool)
-        for measure in MEASURES:
+        for measure in THRESHOLDS:
             low, high = rule[f"{measure}_low"], rule[f"{measure}_high"]
             covers &= rows[measure].between(-np.inf if low is None else low, np.inf if high is None else high, "right")
         parts = [rows.train, rows.train & rows.fraud, ~rows.train, ~rows.train & rows.fraud]

@@ -4,6 +4,8 @@ import math
 import random
 from itertools import combinations
 
+import pytest
+
 from tests.building import frame, ledger_row
 from tests.comparing import assert_rows
 from tillwatch import schemas
@@ -19,7 +21,9 @@ def frauds(spark, pairs):
     return frame(spark, schemas.LEDGER, rows)
 
 
-def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
+@pytest.mark.parametrize("links_per_batch", [3, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, configure, links_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
     chain = [(node, node + 1) for node in range(300)]
     star = [(2000, leaf) for leaf in range(1000, 1200)]
     components = connected_components(frame(spark, "a BIGINT, b BIGINT", [*chain, *star, *star, (-7, -7)]))

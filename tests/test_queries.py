@@ -1,9 +1,13 @@
 """Every query that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.building import TINY_SLICES
 from tests.comparing import assert_matches_sql
 from tillwatch.cli import QUERIES
+from tillwatch.operators import velocity
 from tillwatch.plain_sql import statement
 
 ESTIMATED_OR_LEARNED = {
@@ -26,19 +30,35 @@ CUTTING_BUSY_KEYS = [
     "threshold_sweep",
 ]
 MAIN_JOBS = ["card_profile", "card_velocity", "classify", "fraud_hotspots", "rule_backtest", "stream_score"]
+CASES = [
+    *(("sliced", name) for name in CUTTING_BUSY_KEYS),
+    *(("sample", name) for name in MAIN_JOBS),
+    *(("awkward", name) for name in sorted(set(QUERIES) - ESTIMATED_OR_LEARNED)),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir):
+    """The selected cases, run several at a time: on tables this small a query mostly keeps one core busy."""
+    slicing = spark.newSession()
+    for setting, value in TINY_SLICES.items():
+        slicing.conf.set(setting, value)
+    setups = {"awkward": (spark, awkward_dir), "sliced": (slicing, awkward_dir), "sample": (spark, sample_dir)}
 
+    def compare(tables: str, name: str) -> int:
+        session, data_dir = setups[tables]
+        return assert_matches_sql(QUERIES[name](session, data_dir), statement(name), data_dir)
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - ESTIMATED_OR_LEARNED))
-def test_on_awkward_tables(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert assert_matches_sql(result, statement(name), awkward_dir) > 0
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
 
 
-@pytest.mark.parametrize("name", CUTTING_BUSY_KEYS)
-def test_with_busy_keys_cut_into_slices(spark, awkward_dir, tiny_slices, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_matches_its_statement(comparisons, tables, name):
+    assert comparisons[tables, name].result() > 0
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_on_the_sample_issuer(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), statement(name), sample_dir)
+def test_velocity_is_the_same_for_busy_cards(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(velocity, "MAX_ROWS_FOR_FRAMES", 30)
+    assert_matches_sql(QUERIES["card_velocity"](spark, awkward_dir), statement("card_velocity"), awkward_dir)

@@ -38,7 +38,7 @@ def test_limits_and_positions_take_one_shuffle_of_trimmed_rows(spark, sample_dir
 
 def test_payloads_are_parsed_once_and_screening_stays_in_the_jvm(spark, sample_dir):
     plan = plan_of(QUERIES["classify"](spark, sample_dir))
-    assert plan.count("from_json(") == 1
+    assert sum("from_json(" in operator for operator in plan.splitlines()) == 1
     assert not re.search("Python|Arrow", plan)
 
 
@@ -53,7 +53,7 @@ def test_looking_back_reads_and_shuffles_the_ledger_once(spark, sample_dir):
     assert len(re.findall(r"FileScan parquet \[row_id", plan_of(QUERIES["threshold_sweep"](spark, sample_dir)))) == 1
 
 
-@pytest.mark.parametrize("name", ["card_velocity", "fraud_hotspots", "shared_victim_terminals", "ledger_quality_report"])
+@pytest.mark.parametrize("name", ["fraud_rings", "fraud_hotspots", "shared_victim_terminals", "ledger_quality_report"])
 def test_no_cross_joins_and_no_forced_broadcasts(spark, awkward_dir, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert not re.search("Cartesian|Broadcast", plan_of(QUERIES[name](spark, awkward_dir)))
@@ -71,8 +71,8 @@ def test_busy_keys_are_cut_into_even_consecutive_slices(skewed, configure):
 
 
 def test_the_number_of_cuts_follows_the_partitions_and_not_the_data(skewed, configure):
-    configure({MIN_ROWS_SETTING: 1, PER_PARTITION_SETTING: 4, "spark.sql.shuffle.partitions": 4})
-    assert 0 < Slices.fit(skewed, "key", ["id"]).most_cuts <= 16
+    configure({MIN_ROWS_SETTING: 1, PER_PARTITION_SETTING: 4, "spark.sql.shuffle.partitions": 10})
+    assert 0 < Slices.fit(skewed, "key", ["id"]).most_cuts <= 40
 
 
 def test_a_join_with_a_per_key_aggregate_is_split_on_its_busy_key(skewed, configure):
@@ -84,6 +84,6 @@ def test_a_join_with_a_per_key_aggregate_is_split_on_its_busy_key(skewed, config
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
         }
     )
-    joined = skewed.join(splittable(skewed.groupBy("key").count()), "key", "left")
+    joined = skewed.join(splittable(skewed.groupBy("key").count(), "key"), "key", "left")
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)

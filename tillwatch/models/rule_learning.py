@@ -1,24 +1,37 @@
-"""Readable rules over credit score, excess amount and speed, learned as the leaves of a small decision tree."""
+"""Readable rules over credit score, excess amount and speed, learned as the leaves of a small decision tree.
 
+Rules may only use the plain thresholds listed here. One Spark pass can therefore reduce any ledger to counts on
+a grid of fixed size, and the tree is grown from those counts.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, sql_double
 from tillwatch.functions.times import utc
 from tillwatch.functions.verdicts import is_fraud
 from tillwatch.operators.timeline import moving_limit
-from tillwatch.reports.backtest import judged_past, past_flags
+from tillwatch.reports.backtest import judged_past
 from tillwatch.rules import STANDARD_RULES
-from tillwatch.session import checkpoint
 
-MEASURES = ("score", "excess", "speed")
 NEUTRAL_SCORE = 500
 SPEED_IN_NO_TIME = 1000
 
-_BOUNDS = tuple(f"{measure}_{side}" for measure in MEASURES for side in ("low", "high"))
+# The thresholds to choose from, in points, money and km/s. They include those of the hand-set rules.
+THRESHOLDS = {
+    "score": (0, 99, 149, 199, 249, 299, 399, 499, 599, 699, 799, 900),
+    "excess": (-1000, -300, -100, -30, -10, -1, 0, 1, 10, 20, 30, 50, 75, 100, 150, 200, 300, 500, 1000, 10_000),
+    "speed": (0, 0.001, 0.003, 0.01, 0.03, 0.1, 0.25, 0.5, 1, 2, 5, 10, 100, 999),
+}
+# A split must separate fraud this clearly, as a chi-squared value; chance reaches it about once in 1,000 tries.
+MIN_EVIDENCE = 11.0
+
 _COUNTS = {
     "train_rows": "train",
     "train_fraud": "train AND fraud",
@@ -28,7 +41,7 @@ _COUNTS = {
 _RULE = pa.schema(
     [
         ("rule_no", pa.int32()),
-        *((name, pa.float64()) for name in _BOUNDS),
+        *((f"{measure}_{side}", pa.float64()) for measure in THRESHOLDS for side in ("low", "high")),
         ("flags_fraud", pa.bool_()),
         *((name, pa.int64()) for name in _COUNTS),
     ]
@@ -38,79 +51,72 @@ _RULE = pa.schema(
 def rule_measures(
     ledger: DataFrame, cards: DataFrame, scores: DataFrame, postcodes: DataFrame, train_until: str
 ) -> DataFrame:
-    """For each judged past transaction: the three measures, `fraud`, `train`, and `flagged` by today's rules."""
+    """For each judged past transaction: `score`, `excess` over its limit, `speed`, `fraud` and `train`."""
     size = STANDARD_RULES.history_size
     past = judged_past(ledger, cards, scores, postcodes, [size])
     return past.withColumn("excess", F.col("amount") - moving_limit(size, STANDARD_RULES.sigmas)).select(
-        F.expr(f"double(coalesce(score, {NEUTRAL_SCORE})) AS score"),
+        F.expr(f"coalesce(score, {NEUTRAL_SCORE}) AS score"),
         F.zeroifnull(F.round(finite("excess"), 6)).alias("excess"),
         F.expr(f"coalesce(if(elapsed_s = 0, {SPEED_IN_NO_TIME}, try_divide(distance_km, elapsed_s)), 0) AS speed"),
         is_fraud().alias("fraud"),
         (F.timestamp_seconds("txn_s") < utc(train_until)).alias("train"),
-        F.greatest(*past_flags(STANDARD_RULES).values()).alias("flagged"),
     )
 
 
-def learned_rules(measures: DataFrame, depth: int = 4) -> DataFrame:
-    """Up to 2 ** `depth` rules learned from the training rows of `rule_measures`, with the rows each covers.
+def learned_rules(measures: DataFrame, max_rules: int = 16) -> DataFrame:
+    """Up to `max_rules` rules learned from the training rows of `rule_measures`, with the rows each covers.
 
     A rule covers a row if `<measure>_low` < measure <= `<measure>_high` for all three measures, a null bound
     being open. Every possible row falls under exactly one rule.
     """
-    measures = checkpoint(measures)
-    rules = [
-        {"rule_no": number, **bounds, **dict.fromkeys(_COUNTS, 0)}
-        for number, bounds in enumerate(_grow_tree(measures.where("train"), depth), start=1)
-    ]
-    rule_no = F.coalesce(*(F.when(_covers(rule), rule["rule_no"]) for rule in rules)).alias("rule_no")
-    covered = measures.groupBy(rule_no).agg(*(F.expr(f"count_if({rows}) AS {name}") for name, rows in _COUNTS.items()))
-    for counts in covered.collect():
-        rules[counts.rule_no - 1].update(counts.asDict())
+    leaves = [_Leaf(grid_counts(measures).toArrow().to_pandas())]
+    while len(leaves) < max_rules and (clearest := max(leaves, key=lambda leaf: leaf.evidence)).evidence > MIN_EVIDENCE:
+        place = leaves.index(clearest)
+        leaves[place : place + 1] = clearest.halves()
+    rules = [{"rule_no": number, **leaf.bounds, **leaf.counts} for number, leaf in enumerate(leaves, start=1)]
     _choose_flags(rules)
     return measures.sparkSession.createDataFrame(pa.Table.from_pylist(rules, _RULE))
 
 
-def _grow_tree(training: DataFrame, depth: int) -> list[dict[str, float]]:
-    """The bounds of each leaf.
-
-    Flagging a group of rows raises an F1 score of f exactly if more than f / 2 of them are fraud. Fraud is
-    weighted so that the tree draws that line for the score of today's rules.
-    """
-    rows, frauds, flagged, caught = training.selectExpr(
-        "count(*)", "count_if(fraud)", "count_if(flagged)", "count_if(fraud AND flagged)"
-    ).first()
-    if frauds in (0, rows):
-        return [{}]
-    worthwhile_share = max(caught / (frauds + flagged), frauds / (frauds + rows))
-    examples = training.select(
-        F.col("fraud").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}}),
-        F.when(F.col("fraud"), 1 / worthwhile_share - 1).otherwise(1.0).alias("weight"),
-        array_to_vector(F.array(*MEASURES)).alias("features"),
-    )
-    learner = DecisionTreeClassifier(
-        maxDepth=depth, maxBins=1024, minInstancesPerNode=max(5, rows // 1000), weightCol="weight", seed=0
-    )
-    return _leaves(learner.fit(examples)._java_obj.rootNode(), {})
-
-
-def _leaves(node, bounds: dict[str, float]) -> list[dict[str, float]]:
-    if node.numDescendants() == 0:
-        return [bounds]
-    measure, threshold = MEASURES[node.split().featureIndex()], node.split().threshold()
-    return [
-        *_leaves(node.leftChild(), bounds | {f"{measure}_high": threshold}),
-        *_leaves(node.rightChild(), bounds | {f"{measure}_low": threshold}),
-    ]
-
-
-def _covers(rule: dict) -> Column:
-    tests = [
-        f"{measure} {comparison} {sql_double(rule[f'{measure}_{side}'])}"
-        for measure in MEASURES
-        for side, comparison in (("low", ">"), ("high", "<="))
-        if f"{measure}_{side}" in rule
+def grid_counts(measures: DataFrame) -> DataFrame:
+    """Rows and frauds per grid cell, a cell being how many thresholds each measure exceeds. At most 4,095 rows."""
+    cell = [
+        F.expr(" + ".join(f"int({measure} > {sql_double(threshold)})" for threshold in thresholds)).alias(measure)
+        for measure, thresholds in THRESHOLDS.items()
     ]
-    return F.expr(" AND ".join(tests) or "true")
+    return measures.groupBy(*cell).agg(*(F.expr(f"count_if({rows}) AS {name}") for name, rows in _COUNTS.items()))
+
+
+@dataclass(eq=False)
+class _Leaf:
+    """A box of grid cells, with the split that best separates its training fraud."""
+
+    cells: pd.DataFrame
+    bounds: dict[str, float] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.counts = {name: int(self.cells[name].sum()) for name in _COUNTS}
+        splits = [
+            (evidence, measure, index) for measure in THRESHOLDS for index, evidence in self._chi_squared(measure).items()
+        ]
+        self.evidence, self.measure, self.index = max(splits, default=(0, None, None))
+
+    def halves(self) -> list[_Leaf]:
+        threshold, below = THRESHOLDS[self.measure][self.index], self.cells[self.measure] <= self.index
+        return [
+            _Leaf(self.cells[below], self.bounds | {f"{self.measure}_high": threshold}),
+            _Leaf(self.cells[~below], self.bounds | {f"{self.measure}_low": threshold}),
+        ]
+
+    def _chi_squared(self, measure: str) -> pd.Series:
+        rows, frauds = self.counts["train_rows"], self.counts["train_fraud"]
+        if frauds in (0, rows):
+            return pd.Series()
+        rate = frauds / rows
+        below = self.cells.groupby(measure)[["train_rows", "train_fraud"]].sum().cumsum()
+        below = below[below.train_rows.between(0, rows, inclusive="neither")]
+        chance_variance = below.train_rows * (1 - below.train_rows / rows) * rate * (1 - rate)
+        return (below.train_fraud - rate * below.train_rows) ** 2 / chance_variance
 
 
 def _choose_flags(rules: list[dict]) -> None:

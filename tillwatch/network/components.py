@@ -3,11 +3,14 @@
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020): each node
 merges into the neighbour with the smallest random priority, and the smaller graph is treated the same way.
 Every step is an aggregate and two joins over the remaining links, so long chains and very busy nodes are
-both cheap, and no component is ever gathered in one place.
+both cheap, and no step gathers a component.
 """
 
+from collections.abc import Iterable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,32 +21,56 @@ from tillwatch.session import checkpoint
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it is connected to, for every node of the undirected `links`.
 
-    `links` has the two ends of a link as its two columns. A link from a node to itself lists a lone node.
+    `links` has two whole-number columns, the ends of a link. A link from a node to itself lists a lone node.
     """
-    remaining = checkpoint(links.toDF("a", "b"))
+    remaining = _with_shortcuts(links.toDF("a", "b"), 0)
     merges = []
     for step in count():
         merges.append(_leaders(remaining, step))
-        remaining = checkpoint(_contracted(remaining, merges[-1]))
+        remaining = _with_shortcuts(_contracted(remaining, merges[-1]), step + 1)
         if remaining.isEmpty():
             break
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = splittable(labels.toDF("leader", "final"))
-        labels = earlier.join(later, "leader", "left").selectExpr("node", "coalesce(final, leader) AS leader")
-    labels = checkpoint(labels)
+        merged = earlier.join(splittable(labels.toDF("leader", "final"), "leader"), "leader", "left")
+        labels = checkpoint(merged.selectExpr("node", "coalesce(final, leader) AS leader"))
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return labels.join(splittable(smallest), "leader").select("node", "component")
+    return labels.join(splittable(smallest, "leader"), "leader").select("node", "component")
+
+
+def _priority(node: str, step: int) -> str:
+    """A fresh shuffling of the nodes for each step. The hash of one whole number is one-to-one, so there are no ties."""
+    return f"xxhash64({step}, {node})"
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     neighbours = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
-    return neighbours.groupBy("node").agg(F.expr(f"min_by(neighbour, xxhash64({step}, neighbour)) AS leader"))
+    return neighbours.groupBy("node").agg(F.expr(f"min_by(neighbour, {_priority('neighbour', step)}) AS leader"))
 
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    leaders = splittable(leaders)
-    merged = links.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
-    between = merged.where("leader_a != leader_b")
+    for end in ("a", "b"):
+        links = links.join(splittable(leaders.toDF(end, f"leader_{end}"), end), end)
+    between = links.where("leader_a != leader_b")
     return between.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
+
+
+def _with_shortcuts(links: DataFrame, step: int) -> DataFrame:
+    """The same connections, with the paths inside each Arrow batch flattened. This saves steps and costs no shuffle."""
+    ranked = links.selectExpr("a", "b", _priority("a", step), _priority("b", step))
+    return checkpoint(ranked.mapInArrow(_flatten_paths, links.schema))
+
+
+def _flatten_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every node of a batch to the node of smallest priority that the batch connects it with."""
+    for batch in batches:
+        ends, priorities = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
+        _, first_seen, ranks = np.unique(priorities, return_index=True, return_inverse=True)
+        a, b = ranks.reshape(2, -1)
+        root = np.arange(len(first_seen))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"a": ends[first_seen], "b": ends[first_seen[root]]})

@@ -72,4 +72,4 @@ def hotspot_clusters(hotspots: DataFrame, radius_km: float = 10.0) -> DataFrame:
     clusters = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_postcodes"), F.sum("own_fraud_rows").alias("cluster_fraud_rows")
     )
-    return members.join(splittable(clusters), "cluster_id").select("postcode", *clusters.columns)
+    return members.join(splittable(clusters, "cluster_id"), "cluster_id").select("postcode", *clusters.columns)

@@ -19,7 +19,7 @@ def fraud_rings(ledger: DataFrame, min_frauds: int = 2) -> DataFrame:
     links = checkpoint(frauds.groupBy("card_id", "pos_id").count().where(F.col("count") >= min_frauds))
     # A terminal is represented by its smallest card. That leaves a graph of cards only, with as many links.
     anchors = links.groupBy("pos_id").agg(F.min("card_id").alias("node"))
-    rings = connected_components(links.join(splittable(anchors), "pos_id").select("card_id", "node"))
+    rings = connected_components(links.join(splittable(anchors, "pos_id"), "pos_id").select("card_id", "node"))
     nodes = rings.selectExpr("'card' AS node_type", "node AS node_id", "component AS ring_id").union(
         anchors.join(rings, "node").selectExpr("'terminal'", "pos_id", "component")
     )
@@ -27,7 +27,7 @@ def fraud_rings(ledger: DataFrame, min_frauds: int = 2) -> DataFrame:
     sizes = nodes.groupBy("ring_id").agg(
         F.expr("count_if(node_type = 'card') AS ring_cards"), F.expr("count_if(node_type = 'terminal') AS ring_terminals")
     )
-    return nodes.join(splittable(sizes), "ring_id").select(*nodes.columns, "ring_cards", "ring_terminals")
+    return nodes.join(splittable(sizes, "ring_id"), "ring_id").select(*nodes.columns, "ring_cards", "ring_terminals")
 
 
 def fraud_risk_propagation(ledger: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:

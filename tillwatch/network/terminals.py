@@ -21,7 +21,7 @@ def common_point_of_purchase(ledger: DataFrame, window_days: int = 14, min_victi
     first_frauds = card_uses(ledger.where(is_fraud())).groupBy("card_id").agg(F.min("txn_s").alias("first_fraud_s"))
     visits = card_uses(ledger.where(is_genuine() & F.isnotnull("pos_id")))
     suspect_s = F.expr(f"if(first_fraud_s - txn_s BETWEEN 1 AND {window_days * DAY}, txn_s, NULL)")
-    customers = visits.join(splittable(first_frauds), "card_id", "left").groupBy("pos_id", "card_id").agg(
+    customers = visits.join(splittable(first_frauds, "card_id"), "card_id", "left").groupBy("pos_id", "card_id").agg(
         F.min(suspect_s).alias("first_s"), F.max(suspect_s).alias("last_s")
     )
     terminals = customers.groupBy("pos_id").agg(
@@ -44,9 +44,9 @@ def shared_victim_terminals(ledger: DataFrame) -> DataFrame:
     """
     victims = checkpoint(ledger.where(is_fraud()).select("pos_id", "card_id").dropna().distinct())
     reach = victims.groupBy("card_id").agg(F.count("*").alias("reach"))
-    ranked = victims.join(splittable(reach), "card_id")
+    ranked = victims.join(splittable(reach, "card_id"), "card_id")
     terminals = ranked.groupBy("pos_id").agg(F.count("*").alias("victims"), F.expr("max(struct(reach, card_id)) AS busiest"))
-    prefixes = ranked.where("reach > 1").join(splittable(terminals), "pos_id").where("card_id != busiest.card_id")
+    prefixes = ranked.where("reach > 1").join(splittable(terminals, "pos_id"), "pos_id").where("card_id != busiest.card_id")
 
     pairs = _matched(checkpoint(prefixes.selectExpr("card_id", "struct(pos_id, victims, busiest) AS terminal")))
     # The busier of the two victims set aside cannot be at the other terminal, unless both are the same card.
@@ -67,7 +67,7 @@ def shared_victim_terminals(ledger: DataFrame) -> DataFrame:
 def _matched(prefixes: DataFrame) -> DataFrame:
     """Terminals `a` and `b`, with the `count` of cards on which `prefixes` lists both."""
     sizes = prefixes.groupBy("card_id").agg(F.ceil(F.count("*") / TERMINALS_PER_SHARE).alias("shares"))
-    sized = prefixes.join(splittable(sizes), "card_id")
+    sized = prefixes.join(splittable(sizes, "card_id"), "card_id")
     left = sized.selectExpr("card_id", "pmod(xxhash64(terminal.pos_id), shares) AS share", "terminal AS a")
     right = sized.selectExpr("card_id", "explode(sequence(0L, shares - 1)) AS share", "terminal AS b")
     return left.join(right, ["card_id", "share"]).where("a.pos_id < b.pos_id").groupBy("a", "b").count()

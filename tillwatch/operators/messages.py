@@ -1,6 +1,6 @@
 """Raw terminal messages to typed transactions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
@@ -11,7 +11,8 @@ from tillwatch.operators.shaping import with_costly_column
 _FIELDS = schemas.fields(schemas.PAYLOAD)
 
 # Terminals send numbers both bare and quoted, so every field is bound as text and converted afterwards.
-_ENVELOPE = f"items ARRAY<STRUCT<{', '.join(f'{name}: STRING' for name in _FIELDS)}>>, broken STRING"
+_OBJECT = f"STRUCT<{', '.join(f'{name}: STRING' for name in _FIELDS)}, broken: STRING>"
+_ENVELOPE = f"STRUCT<items: ARRAY<{_OBJECT}>, broken: STRING>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -21,22 +22,28 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
     No message is lost. One that is not exactly one valid JSON object keeps its row with every field null, and
     one bad field never spoils another.
     """
-    bound = with_costly_column(messages, "_envelope", _parse_in_envelope())
-    whole_object = F.expr(
-        """CASE WHEN _envelope.broken IS NULL AND size(_envelope.items) = 2
-                 AND get(_envelope.items, 1).card_id = CAST(xxhash64(payload) AS STRING)
-                THEN get(_envelope.items, 0) END"""
-    )
-    fields = {name: parse_as(f"_text.{name}", sql_type) for name, sql_type in _FIELDS.items()}
-    typed = bound.withColumn("_text", whole_object).withColumns({"well_formed": F.isnotnull("_text"), **fields})
-    return with_costly_column(typed.drop("payload", "_envelope", "_text"), "txn_ts", valid_time("transaction_dt"))
+    fields = {name: parse_as(f"_texts.{name}", sql_type) for name, sql_type in _FIELDS.items()}
+    typed = _with_field_texts(messages).withColumns({"well_formed": F.isnotnull("_texts"), **fields})
+    return with_costly_column(typed.drop("payload", "_texts"), "txn_ts", valid_time("transaction_dt"))
 
 
-def _parse_in_envelope() -> Column:
-    """Parse `{"items": [<payload>, <seal>]}`, where the seal is an object holding the payload's hash.
+def _with_field_texts(messages: DataFrame) -> DataFrame:
+    """Add `_texts`, the payload's fields as text, or null if it is not exactly one object.
 
-    `from_json` stops after the first value and ignores what follows. Only a payload that is exactly one value
-    leaves the seal as the second of two items.
+    `from_json` stops after the first value and ignores what follows. Nothing can follow if the payload's only
+    closing brace is its last character, which is the usual case. Any other payload is parsed inside an envelope,
+    `{"items": [<payload>, <seal>]}`, where only a single value leaves its hash, the seal, as the second of two items.
     """
-    sealed = F.expr("""concat('{"items":[', payload, ',{"card_id":', xxhash64(payload), '}]}')""")
-    return F.from_json(sealed, _ENVELOPE, _STRICT_JSON)
+    ends_at_first_brace = F.expr("octet_length(substring_index(payload, '}', 1)) + 1 >= octet_length(payload)")
+    envelope = F.expr("""concat('{"items":[', payload, ',{"card_id":', xxhash64(payload), '}]}')""")
+    parsed = F.struct(
+        F.when(ends_at_first_brace, F.from_json("payload", _OBJECT, _STRICT_JSON)).alias("plain"),
+        F.when(~ends_at_first_brace, F.from_json(envelope, _ENVELOPE, _STRICT_JSON)).alias("sealed"),
+    )
+    texts = F.expr(
+        """CASE WHEN _json.sealed IS NULL AND _json.plain.broken IS NULL THEN _json.plain
+                WHEN _json.sealed.broken IS NULL AND size(_json.sealed.items) = 2
+                     AND get(_json.sealed.items, 1).card_id = CAST(xxhash64(payload) AS STRING)
+                THEN get(_json.sealed.items, 0) END"""
+    )
+    return with_costly_column(messages, "_json", parsed).withColumn("_texts", texts).drop("_json")

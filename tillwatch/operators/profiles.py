@@ -29,7 +29,7 @@ def lowest_member_score(scores: DataFrame) -> DataFrame:
 
 def lowest_card_score(cards: DataFrame, scores: DataFrame) -> DataFrame:
     """One `score` per card that reaches a score row: the lowest among all its members, or null."""
-    pairs = card_score(cards.where("card_id IS NOT NULL"), splittable(lowest_member_score(scores)))
+    pairs = card_score(cards.where("card_id IS NOT NULL"), splittable(lowest_member_score(scores), "member_id"))
     return pairs.groupBy("card_id").agg(F.min("score").alias("score"))
 
 

@@ -64,7 +64,7 @@ def score_in_order(
         contenders = _contenders(slices.busy(rows), rules, limit_moves=recent_amounts is not None)
         rows = _entering(rows, _settled_entries(checkpoint(contenders), slices, rules))
     rows = _in_walking_order(rows)
-    walked = rows.mapInArrow(partial(walk_messages, rules), rows.schema.toNullable()).withColumns(
+    walked = rows.mapInArrow(partial(walk_messages, rules), rows.drop("amounts").schema.toNullable()).withColumns(
         {
             "last_postcode": F.col("trusted.postcode"),
             "last_ts": F.timestamp_seconds("trusted.second"),
@@ -84,9 +84,10 @@ def _with_starting_state(
 ) -> DataFrame:
     """The rows that the walk takes, each with its card's state as the lookup holds it."""
     profiles = profile_columns(lookup).withColumn("listed", F.lit(True))
-    amounts = "NULL"
+    amounts = []
     if recent_amounts is not None:
-        profiles, amounts = profiles.join(recent_amounts, "card_id", "left"), "coalesce(amounts, array())"
+        profiles = profiles.join(recent_amounts, "card_id", "left")
+        amounts = [F.expr("coalesce(amounts, array()) AS amounts")]
     rows = slices.assign(transactions).join(slices.replicate(profiles), slices.group, "left")
     if "imported_score" in transactions.columns:
         rows = rows.withColumn("score", F.expr("if(listed, coalesce(imported_score, score), NULL)"))
@@ -105,7 +106,7 @@ def _with_starting_state(
         rule_low_score(rules).alias("low_score"),
         _position("txn_ts").alias("here"),
         _position("last_ts", "last_").alias("trusted"),
-        F.expr(f"CAST({amounts} AS ARRAY<DOUBLE>) AS amounts"),
+        *amounts,
         F.expr("CAST(NULL AS DOUBLE) AS distance_km"),
     )
 
@@ -142,7 +143,8 @@ def _settled_entries(contenders: DataFrame, slices: Slices, rules: Rules) -> Dat
     agree from the first message that both accept, so two or three passes are usual. If a card keeps depending
     on its distant past, each further pass walks stretches twice as long, which bounds the number of passes.
     """
-    entries = contenders.select("card_id", "slice", "trusted", "amounts").limit(0)
+    state = _state_columns(contenders)
+    entries = contenders.select("card_id", "slice", *state).limit(0)
     exit_schema = entries.schema.toNullable()
     every_slice = slices.replicate(slices.cuts.selectExpr("busy_key AS card_id"))
     earlier_slices = Window.partitionBy("card_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -151,10 +153,10 @@ def _settled_entries(contenders: DataFrame, slices: Slices, rules: Rules) -> Dat
         walking = _in_walking_order(_entering(contenders, entries), width)
         exits = walking.mapInArrow(partial(walk_to_slice_ends, rules), exit_schema)
         # A card's time only rises, so the latest earlier exit is the one that reaches a slice.
-        latest_exit = F.expr("max(struct(trusted.second, -slice AS earliness, trusted, amounts)) AS state")
+        latest_exit = F.max(F.struct("trusted.second", -F.col("slice"), F.struct(*state).alias("state"))).alias("exit")
         states = every_slice.join(exits.groupBy("card_id", "slice").agg(latest_exit), ["card_id", "slice"], "left")
-        states = states.withColumn("state", F.max("state").over(earlier_slices)).where("state IS NOT NULL")
-        guess, entries = entries, checkpoint(states.select("card_id", "slice", "state.trusted", "state.amounts"))
+        states = states.withColumn("exit", F.max("exit").over(earlier_slices)).where("exit IS NOT NULL")
+        guess, entries = entries, checkpoint(states.select("card_id", "slice", "exit.state.*"))
         unconfirmed = guess.union(entries).groupBy(*entries.columns).count().where("count = 1")
         if width > slices.most_cuts or unconfirmed.isEmpty():
             return entries
@@ -162,6 +164,10 @@ def _settled_entries(contenders: DataFrame, slices: Slices, rules: Rules) -> Dat
 
 def _entering(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Let the slices listed in `entries` start from that state. There is at most one entry for each cut."""
-    entries = entries.selectExpr("card_id", "slice", "struct(trusted, amounts) AS entry")
-    state = {name: F.coalesce(f"entry.{name}", name) for name in ("trusted", "amounts")}
+    state = {name: F.coalesce(f"entry.{name}", name) for name in _state_columns(rows)}
+    entries = entries.select("card_id", "slice", F.struct(*state).alias("entry"))
     return rows.join(F.broadcast(entries), ["card_id", "slice"], "left").withColumns(state).drop("entry")
+
+
+def _state_columns(rows: DataFrame) -> list[str]:
+    return [name for name in ("trusted", "amounts") if name in rows.columns]

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import checkpoint
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share out a table that has fewer partitions than the cluster has cores, ahead of costly per-row work."""
@@ -19,10 +21,20 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate for a join with rows of which one key may hold a large share.
+def splittable(per_key: DataFrame, key: str) -> DataFrame:
+    """Prepare an aggregate per `key` for a join with rows of which one key may hold a large share.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate on
-    the join key is already partitioned, gets no shuffle of its own, and would keep the hot key in one task.
+    the join key is already partitioned, gets no shuffle of its own, and would keep the busy key in one task.
+    Passing the key through an expression makes Spark forget that partitioning.
+    """
+    return per_key.withColumn(key, F.expr(f"least({key}, {key})"))
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Compute and count `rows`, and mark them for broadcast if there are at most `max_rows`.
+
+    For a table that is usually far smaller than Spark can estimate. Beyond the bound, joins with it shuffle.
     """
-    return per_key.hint("rebalance")
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows

@@ -20,6 +20,8 @@ from tillwatch.session import checkpoint
 MIN_ROWS_SETTING = "spark.tillwatch.slices.minRows"
 PER_PARTITION_SETTING = "spark.tillwatch.slices.perPartition"
 _SAMPLES_PER_SLICE = 16
+# A key is busy, and worth cutting, if it has rows for more slices than this: by default one and a half partitions.
+_BUSY_SLICES = 6
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,8 @@ class Slices:
         settings = source.sparkSession.conf
         max_cuts = int(settings.get("spark.sql.shuffle.partitions")) * int(settings.get(PER_PARTITION_SETTING, "4"))
         row_count = source.count()
-        slice_rows = max(int(settings.get(MIN_ROWS_SETTING, "100000")), row_count // max_cuts)
-        if row_count <= 2 * slice_rows:
+        slice_rows = max(int(settings.get(MIN_ROWS_SETTING, "20000")), row_count // max_cuts)
+        if row_count <= 2 * _BUSY_SLICES * slice_rows:
             return cls(key, tuple(order))
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -60,7 +62,7 @@ class Slices:
             F.row_number().over(by_key.orderBy(*order)).alias("place"),
             F.count("*").over(by_key).alias("sampled"),
         )
-        chosen = points.where(f"sampled > {2 * stride} AND pmod(place, {stride}) = 0")
+        chosen = points.where(f"sampled > {_BUSY_SLICES * stride} AND pmod(place, {stride}) = 0")
         cuts = chosen.groupBy(F.col(key).alias("busy_key")).agg(F.sort_array(F.collect_set("point")).alias("cuts"))
         cuts = checkpoint(cuts)
         most_cuts = cuts.agg(F.max(F.size("cuts"))).first()[0]

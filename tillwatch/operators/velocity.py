@@ -1,32 +1,56 @@
 """A card's pace just before each transaction."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import positive
 from tillwatch.functions.times import DAY, HOUR, period_start
 from tillwatch.operators.event_time import card_uses
+from tillwatch.operators.shaping import broadcast_if_small
 from tillwatch.operators.trailing import sweep
 
+# Range frames cost a card's rows times those in the frame, so cards with more rows than this are swept instead.
+MAX_ROWS_FOR_FRAMES = 2_000
+_MAX_BROADCAST_CARDS = 5_000_000
+_TOTALS = ("uses_1h", "uses_24h", "spend_24h", "terminals_24h")
+
 
 def card_velocity(ledger: DataFrame) -> DataFrame:
     """For every row with a card and a valid time, the card's activity strictly before that second.
 
-    Gives `uses_1h`, `uses_24h`, `spend_24h`, `terminals_24h` (distinct) and `since_previous_s`. No step
-    groups a card's rows: they are merged per second, or per terminal and day, before any window sees them.
+    Gives `uses_1h`, `uses_24h`, `spend_24h`, `terminals_24h` (distinct) and `since_previous_s`. Ordinary cards
+    take one shuffle and range frames. The rows of a busy card are merged per second, or per terminal and day,
+    before any window sees them.
     """
-    uses = card_uses(ledger)
-    marks = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True), [_use_marks(uses), *_daily_marks(uses)]
+    sizes = ledger.groupBy("card_id").count()
+    busy = broadcast_if_small(sizes.where(f"count > {MAX_ROWS_FOR_FRAMES}").select("card_id"), _MAX_BROADCAST_CARDS)
+    paces = _by_frames(card_uses(ledger.join(busy, "card_id", "left_anti"))).unionByName(
+        _by_sweep(card_uses(ledger.join(busy, "card_id", "left_semi")))
     )
-    pace = sweep(marks, "card_id", DAY, ["uses_1h", "uses_24h", "spend_24h", "terminals_24h"], ["previous_s"])
-    return uses.join(pace, ["card_id", "txn_s"]).selectExpr(
-        "row_id", "card_id", "uses_1h", "uses_24h", "spend_24h", "terminals_24h", "txn_s - previous_s AS since_previous_s"
+    return paces.selectExpr("row_id", "card_id", *_TOTALS, "txn_s - previous_s AS since_previous_s")
+
+
+def _by_frames(uses: DataFrame) -> DataFrame:
+    timeline = Window.partitionBy("card_id").orderBy("txn_s")
+    hour, day, ever = (timeline.rangeBetween(start, -1) for start in (-HOUR, -DAY, Window.unboundedPreceding))
+    return uses.withColumns(
+        {
+            "uses_1h": F.count("*").over(hour),
+            "uses_24h": F.count("*").over(day),
+            "spend_24h": F.zeroifnull(F.sum(positive("amount")).over(day)),
+            "terminals_24h": F.size(F.collect_set("pos_id").over(day)),
+            "previous_s": F.max("txn_s").over(ever),
+        }
     )
 
 
+def _by_sweep(uses: DataFrame) -> DataFrame:
+    marks = _use_marks(uses)
+    for more in _daily_marks(uses):
+        marks = marks.unionByName(more, allowMissingColumns=True)
+    return uses.join(sweep(marks, "card_id", DAY, _TOTALS, ["previous_s"]), ["card_id", "txn_s"])
+
+
 def _use_marks(uses: DataFrame) -> DataFrame:
     """Three marks per use: when it happens, when its hour runs out and when its day runs out."""
     hour_ends_today = f"pmod(txn_s, {DAY}) + {HOUR} < {DAY}"

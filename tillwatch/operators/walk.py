@@ -1,13 +1,14 @@
 """The one step of scoring that no window can express, run on Arrow batches inside Spark tasks.
 
 A message is compared with its card's last *accepted* message, so each verdict depends on those before it.
-Spark sorts the rows by `lane`, `stretch` and `seq`; the walk follows them, holding only the current card's
-state, and notes what each message was judged against. The verdicts are then written by the ordinary rules.
+Spark sorts the rows by `lane` and `seq`; the walk follows them, holding only the current card's state, and
+notes what each message was judged against. The verdicts are then written by the ordinary rules.
 """
 
-import math
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from math import asin, dist, sin, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +20,20 @@ from tillwatch.rules import Rules
 class Walk:
     """Follows sorted messages across batches.
 
-    Rows hold the message's position, `here`, and the state their stretch starts from: the position `trusted`
-    and `amounts`, the recent genuine amounts behind a moving limit (null for a fixed limit).
+    A row holds the message's position, `here`, and the state that its `stretch` of the lane starts from: the
+    position `trusted` and, if the limit moves, the recent genuine `amounts`.
     """
 
     def __init__(self, rules: Rules):
         self.rules = rules
         self.stretch: tuple[int, int] | None = None
         self.position: pa.StructArray | None = None
-        self.amounts: deque[float] | None = None
+        self.amounts: deque[float] = deque()
         self.moved = False
 
     def advance(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Set each row's `trusted`, `ucl` and `distance_km` to what was in force when its turn came."""
-        rules, size = self.rules, batch.num_rows
+        rules, size, limit_moves = self.rules, batch.num_rows, "amounts" in batch.schema.names
         carried = [] if self.position is None else [self.position]
         places = pa.concat_arrays([batch["here"], batch["trusted"], *carried])
         second = _numbers(places.field("second")).tolist()
@@ -45,21 +46,20 @@ class Walk:
         at, limit = 2 * size, self._moving_limit()
         for row in np.flatnonzero(_numbers(batch["reason"].is_null())).tolist():
             if stretch[row] != self.stretch:
-                self._begin(stretch[row], batch["amounts"][row].as_py())
-                at, limit = size + row, self._moving_limit()
+                self.stretch, at = stretch[row], size + row
+                if limit_moves:
+                    self.amounts = deque(batch["amounts"][row].as_py(), rules.history_size)
+                    limit = self._moving_limit()
             if limit is not None:
                 ucl[row] = limit
-            haversine = (
-                math.sin(north[row] - north[at]) ** 2
-                + narrowing[row] * narrowing[at] * math.sin(east[row] - east[at]) ** 2
-            )
-            km = 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(abs(haversine), 1.0)))
+            across = narrowing[row] * narrowing[at] * sin(east[row] - east[at]) ** 2
+            km = 2 * EARTH_RADIUS_KM * asin(sqrt(min(abs(sin(north[row] - north[at]) ** 2 + across), 1.0)))
             against[row], distance[row] = at, km
             elapsed = second[row] - second[at]
             too_fast = elapsed <= 0 or km / elapsed > rules.max_kmps
             if not (too_fast or low_score[row] or amount[row] - ucl[row] * rules.ucl_factor > rules.ucl_margin):
                 at = row
-                if self.amounts is not None:
+                if limit_moves:
                     self.amounts.append(amount[row])
                     limit = self._moving_limit()
 
@@ -69,18 +69,14 @@ class Walk:
             "ucl": pa.array(ucl, pa.float64(), mask=_numbers(batch["ucl"].is_null())),
             "distance_km": pa.array(distance, pa.float64()),
         }
-        return pa.record_batch([found.get(name, batch[name]) for name in batch.schema.names], schema=batch.schema)
-
-    def _begin(self, stretch: tuple[int, int], amounts: list[float] | None) -> None:
-        self.stretch = stretch
-        self.amounts = None if amounts is None else deque(amounts, self.rules.history_size)
+        return pa.record_batch({name: found.get(name, batch[name]) for name in batch.schema.names if name != "amounts"})
 
     def _moving_limit(self) -> float | None:
         if not self.amounts:
             return None
         count = len(self.amounts)
         mean = sum(self.amounts) / count
-        return mean + self.rules.sigmas * math.dist(self.amounts, [mean] * count) / math.sqrt(count)
+        return mean + self.rules.sigmas * dist(self.amounts, [mean] * count) / sqrt(count)
 
 
 def walk_messages(rules: Rules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,13 +89,11 @@ def walk_to_slice_ends(rules: Rules, batches: Iterable[pa.RecordBatch]) -> Itera
     walk = Walk(rules)
     for batch in batches:
         changes = np.diff(_numbers(batch["lane"])) | np.diff(_numbers(batch["slice"]))
-        edges = [0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]
-        for start, end in zip(edges, edges[1:]):
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]):
             walk.advance(batch.slice(start, end - start))
             if walk.moved:
-                amounts = pa.array([None if walk.amounts is None else list(walk.amounts)], pa.list_(pa.float64()))
-                name = batch.slice(start, 1).select(["card_id", "slice"])
-                yield name.append_column("trusted", walk.position).append_column("amounts", amounts)
+                state = batch.slice(start, 1).select(["card_id", "slice"]).append_column("trusted", walk.position)
+                yield state.append_column("amounts", pa.array([list(walk.amounts)])) if walk.amounts else state
 
 
 def _numbers(column: pa.Array) -> np.ndarray:

@@ -35,9 +35,9 @@ def ledger_quality_report(ledger: DataFrame, cards: DataFrame, scores: DataFrame
         F.count("*").alias("total_rows"), *(F.count_if(fault).alias(name) for name, fault in row_faults.items())
     )
     checked = (
-        counts.join(splittable(cards.selectExpr("card_id", "true AS known_card").distinct()), "card_id", "left")
+        counts.join(splittable(cards.selectExpr("card_id", "true AS known_card").distinct(), "card_id"), "card_id", "left")
         .join(card_holders(cards).withColumn("known_holder", F.lit(True)), ["card_id", "member_id"], "left")
-        .join(splittable(lowest_member_score(scores)), "member_id", "left")
+        .join(splittable(lowest_member_score(scores), "member_id"), "member_id", "left")
     )
     return checked.groupBy("txn_month").agg(
         *(F.sum(name).alias(name) for name in ("total_rows", *row_faults)),

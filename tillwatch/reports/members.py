@@ -23,7 +23,8 @@ def member_exposure(ledger: DataFrame, cards: DataFrame, scores: DataFrame, look
         total(F.when(is_genuine(), finite("amount"))).alias("genuine_amount"), fraud_amount(), fraud_rows()
     )
     held = cards.where("member_id IS NOT NULL").select("member_id", "card_id").distinct()
-    held = held.join(lookup.select("card_id", "ucl"), "card_id", "left").join(spending, "card_id", "left")
+    per_card = lookup.select("card_id", "ucl").join(spending, "card_id", "full")
+    held = held.join(splittable(per_card, "card_id"), "card_id", "left")
     members = held.groupBy("member_id").agg(
         F.count("card_id").alias("cards"),
         total(finite("ucl")).alias("total_ucl"),
@@ -36,11 +37,11 @@ def member_exposure(ledger: DataFrame, cards: DataFrame, scores: DataFrame, look
 
 def fraud_by_score_and_tenure(ledger: DataFrame, cards: DataFrame, scores: DataFrame) -> DataFrame:
     """The fraud rate for each band of credit score and of the card's age at the time of use."""
-    listed = cards.join(splittable(lowest_member_score(scores)), "member_id", "left")
+    listed = cards.join(splittable(lowest_member_score(scores), "member_id"), "member_id", "left")
     facts = listed.groupBy("card_id").agg(
         F.min("score").alias("score"), F.min(epoch_seconds("card_purchase_dt")).alias("issued_s")
     )
-    rows = ledger.where(has_verdict()).join(splittable(facts), "card_id", "left")
+    rows = ledger.where(has_verdict()).join(splittable(facts, "card_id"), "card_id", "left")
     rows = rows.withColumn("age_days", (epoch_seconds("transaction_dt") - F.col("issued_s")) / DAY)
     return rows.groupBy(
         _band("score", SCORE_BANDS).alias("score_band"), _band("age_days", TENURE_BANDS).alias("tenure_band")

@@ -52,7 +52,7 @@ def profile_coverage_gaps(
     traffic = sightings.where("card_id IS NOT NULL").groupBy("card_id").agg(
         F.sum("ledger_rows").alias("ledger_rows"), F.sum("messages").alias("messages")
     )
-    holders = card_holders(cards).join(splittable(lowest_member_score(scores)), "member_id", "left")
+    holders = card_holders(cards).join(splittable(lowest_member_score(scores), "member_id"), "member_id", "left")
     standing = holders.groupBy("card_id").agg(F.bool_or(F.isnotnull("score")).alias("has_score"))
     history = limit_and_position(last_n_genuine(ledger, rules.history_size), rules.sigmas, F.count("*").alias("trusted"))
     gap = (

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.shaping import broadcast_if_small
 from tillwatch.session import checkpoint
 from tillwatch.storage.folders import Folder
 
@@ -32,10 +33,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
     blocks = blocks.withColumn("file_name", _file_name("file_path", Folder(spark, path).depth()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*block))
-    shifts = checkpoint(blocks.select(*block, "file_name", (lines_so_far - F.col("last_position")).alias("shift")))
-    if shifts.count() <= MAX_BROADCAST_BLOCKS:
-        shifts = F.broadcast(shifts)
-    return lines.join(shifts, block).selectExpr("file_name", "position + shift AS line_no", "line_text")
+    shifts = blocks.select(*block, "file_name", (lines_so_far - F.col("last_position")).alias("shift"))
+    numbered = lines.join(broadcast_if_small(shifts, MAX_BROADCAST_BLOCKS), block)
+    return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
 
 
 def _file_name(uri: str, root_depth: int) -> Column:
