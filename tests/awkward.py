@@ -131,15 +131,14 @@ def _messages(draw: random.Random, size: int) -> list[tuple]:
         payloads.append(draw.choice([text] * 50 + [again] * 6 + [text[:-9], f"[{text}]", text.replace('"', "'"), None]))
     start = datetime(2024, 5, 1, tzinfo=UTC)
     # Arrival times run over four weeks, and not quite in step with `seq`.
-    received = (start + timedelta(hours=place + draw.choice([0, 0, 0, -30]), microseconds=place % 2) for place in range(size))
-    return [(3 * place - 10, moment, payload) for place, (moment, payload) in enumerate(zip(received, payloads))]
+    delays = (timedelta(hours=place + draw.choice([0, 0, 0, -30]), microseconds=place % 2) for place in range(size))
+    return [(3 * place - 10, start + delay, payload) for place, (delay, payload) in enumerate(zip(delays, payloads))]
 
 
 def _lookup(draw: random.Random) -> list[tuple]:
     april = "30-04-2024 23:00:00"
-    usable = [(card, draw.choice([100.0, 100.0, 150.0]), 501, april, draw.choice([200, 240, 700])) for card in CARDS[:15]]
     return [
-        *usable,
+        *((card, draw.choice([100.0, 100.0, 150.0]), 501, april, draw.choice([200, 240, 700])) for card in CARDS[:15]),
         (13, 100.0, 502, "2024-05-01 06:00:00", 700),
         (14, 100.0, 501, april, 199),
         (15, 100.0, 501, april, None),
@@ -177,7 +176,7 @@ def _history_lines(draw: random.Random) -> list[tuple]:
     draw.shuffle(lines)
     names = ("history/a b+%20.csv", "history/B.csv", "history/é.csv")
     files = {name: [header, *lines[place::3]] for place, name in enumerate(names)}
-    return [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1) if number != 9]
+    return [line for line in _numbered(files) if line[1] != 9]
 
 
 def _export_lines(cards: list[tuple], scores: list[tuple]) -> list[tuple]:
@@ -188,4 +187,8 @@ def _export_lines(cards: list[tuple], scores: list[tuple]) -> list[tuple]:
         "member_score/part-m-00000": [_as_line(row, "null") for row in scores] + ["101,99999999999", "x,1"],
         "member_score/old-part-0": ["100,1"],
     }
+    return _numbered(files)
+
+
+def _numbered(files: dict[str, list[str]]) -> list[tuple]:
     return [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]

@@ -72,7 +72,8 @@ def test_the_batch_layer_gives_the_same_lookup_twice(spark, history_dir, tmp_pat
         (tmp_path / "exports" / table / "part-0").write_text(text)
     expected = [(1, 20 + 3 * 200**0.5, 10002, datetime(2024, 1, 1, 10), 300)]
     for _ in range(2):
-        assert_rows(run_batch_layer(spark, str(history_dir), str(tmp_path / "exports"), str(tmp_path / "store")), expected)
+        lookup = run_batch_layer(spark, str(history_dir), str(tmp_path / "exports"), str(tmp_path / "store"))
+        assert_rows(lookup, expected)
     staged = {file.parent.name for file in (tmp_path / "store" / "staging").glob("*/*.snappy.orc")}
     assert staged == {"card_score", "last_n_genuine", "card_ucl", "last_location"}
 
@@ -118,9 +119,8 @@ def test_merging_keeps_the_newest_version_across_runs_and_stops(spark, tmp_path)
 def test_feedback_replay_resumes_after_any_write(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     warehouse = tables.scratch_warehouse()
-    verdicts = despite_stops(
-        lambda: feedback_replay(warehouse, tables.messages, tables.cards, tables.scores, tables.postcodes, WEEKLY_REBUILDS)
-    )
+    inputs = (tables.messages, tables.cards, tables.scores, tables.postcodes)
+    verdicts = despite_stops(lambda: feedback_replay(warehouse, *inputs, WEEKLY_REBUILDS))
     verdicts = verdicts.select("seq", "cycle_no", "card_id", "ucl", "status", "reason")
     assert_matches_sql(verdicts, statement("feedback_replay"), awkward_dir)
 

@@ -47,7 +47,8 @@ def test_files_to_lookup_to_verdicts_and_back(spark, tmp_path, capsys):
     run("rebuild-profiles", store / "members/card_member", store / "members/member_score", store, "--sigmas", 1)
 
     warehouse = Warehouse(spark, str(store))
-    assert_rows(warehouse.ledger.read().select("seq", "status"), [(None, "GENUINE"), (None, None), (1, "GENUINE"), (2, "FRAUD")])
+    ledger = warehouse.ledger.read().select("seq", "status")
+    assert_rows(ledger, [(None, "GENUINE"), (None, None), (1, "GENUINE"), (2, "FRAUD")])
     assert_rows(warehouse.lookup.read().select("ucl", "transaction_dt"), [(75.0 + 25.0, time_text(60))])
 
 
@@ -59,7 +60,8 @@ def test_full_and_incremental_imports_from_a_database(spark, tmp_path):
     reading = ("--full-copy", tmp_path / "member_score", "--jdbc-options", tmp_path / "login")
 
     run("import-table", url, "member_score", tmp_path)
-    run("append-changes", url, "score_changes", tmp_path / "appended", "--check-column", "import_seq", "--last-value", 2, *reading)
+    after_second = ("--check-column", "import_seq", "--last-value", 2)
+    run("append-changes", url, "score_changes", tmp_path / "appended", *after_second, *reading)
     since_may = ("--check-column", "modified_at", "--last-value", "2024-05-01")
     run("merge-changes", url, "score_changes", tmp_path / "merged", "--key", "member_id", *since_may, *reading)
 

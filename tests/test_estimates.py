@@ -35,7 +35,8 @@ def test_active_cards_for_a_range_of_days(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     sketches = estimates.daily_card_sketches(tables.ledger, tables.postcodes)
     found = estimates.active_cards_between(sketches, date(2024, 2, 20), date(2024, 3, 5))
-    exact = f"SELECT state_name, {CARD_COUNTS} {PLACED_USES} AND txn_ts::DATE BETWEEN '2024-02-20' AND '2024-03-05' GROUP BY 1"
+    in_range = "txn_ts::DATE BETWEEN '2024-02-20' AND '2024-03-05'"
+    exact = f"SELECT state_name, {CARD_COUNTS} {PLACED_USES} AND {in_range} GROUP BY 1"
     assert_close_card_counts(rows_of(found), duck(sample_dir).sql(exact).fetchall())
 
 
@@ -61,7 +62,7 @@ def test_heavy_hitters_include_every_heavy_key_and_no_light_one(spark, sample_di
         SELECT * FROM (
             SELECT unnest(['card', 'terminal', 'postcode']) AS key_type, unnest([card_id, pos_id, postcode]) AS key_id
             FROM ({statement("parse_transactions")})) WHERE key_id IS NOT NULL"""
-    counts = f"SELECT key_type, key_id, count(*), sum(count(*)) OVER (PARTITION BY key_type) FROM ({keys}) GROUP BY 1, 2"
+    counts = f"SELECT *, count(*), sum(count(*)) OVER (PARTITION BY key_type) FROM ({keys}) GROUP BY 1, 2"
     exact = {(kind, key): (count, total) for kind, key, count, total in duck(sample_dir).sql(counts).fetchall()}
     found = {row[:2]: row[2:] for row in rows_of(approx_heavy_hitters(spark, sample_dir))}
     assert found.keys() >= {key for key, (count, total) in exact.items() if count >= 0.005 * total}

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tests.building import AWAY, Inbox, frame, ledger_row, three_postcodes
 from tests.comparing import assert_matches_sql, assert_rows, duck, rows_of
 from tillwatch import schemas
+from tillwatch.functions.times import utc
 from tillwatch.models import queries
 from tillwatch.models.anomalies import transaction_anomaly_score
 from tillwatch.models.classifier import FraudModel, labelled_examples, train_and_score
 from tillwatch.models.live import ModelScorer
 from tillwatch.models.rule_learning import THRESHOLDS
-from tillwatch.models.segments import TRAITS, card_segments
+from tillwatch.models.segments import TRAITS, card_segments, peer_limits
+from tillwatch.operators.event_time import card_uses
+from tillwatch.operators.profiles import card_ucl, last_n_genuine
 from tillwatch.plain_sql import statement
 from tillwatch.sources.tables import Tables
 
@@ -51,10 +54,8 @@ def test_features_ignore_the_own_status_and_rows_of_the_same_or_a_later_time(spa
         examples = labelled_examples(frame(spark, schemas.LEDGER, [*earlier, *rows]), *without_members(spark))
         return examples.where("row_id = 'm'").first().features
 
-    others = [
-        ledger_row(row_id, second, 900.0, status, postcode=AWAY)
-        for row_id, second, status in [("c", 9000, "GENUINE"), ("d", 9000, "FRAUD"), ("z", 9000, "FRAUD"), ("e", 9001, "FRAUD")]
-    ]
+    unseen = [("c", 9000, "GENUINE"), ("d", 9000, "FRAUD"), ("z", 9000, "FRAUD"), ("e", 9001, "FRAUD")]
+    others = [ledger_row(row_id, second, 900.0, status, postcode=AWAY) for row_id, second, status in unseen]
     assert features_of_m(ledger_row("m", 9000, status="FRAUD"), *others) == features_of_m(ledger_row("m", 9000))
 
 
@@ -85,7 +86,9 @@ def test_the_saved_model_gives_the_same_opinions_across_restarts_and_slices(spar
     request.getfixturevalue("tiny_slices")
     warehouse, inbox = tables.scratch_warehouse(), Inbox(spark, tmp_path / "messages", "pos_messages")
     model = FraudModel.load(model_dir)
-    scorer = inbox.deliver_in_parts(tables, lambda: ModelScorer(warehouse, tables.postcodes, model).drain(inbox.stream()))
+    scorer = inbox.deliver_in_parts(
+        tables, lambda: ModelScorer(warehouse, tables.postcodes, model).drain(inbox.stream())
+    )
     assert_rows(scorer.assessments.read(), rows_of(at_once))
 
 
@@ -124,9 +127,11 @@ def test_learned_rules_cover_every_row_once_and_beat_the_fixed_ones(spark, sampl
 def test_segments_are_tight_and_cards_sit_with_their_nearest_one(spark, sample_dir):
     segmented = queries.card_segments(spark, sample_dir)
     traits = """
-        SELECT card_id, avg(ln(amount)) AS log_amount, ln(count(*)) AS log_uses, max(at_postcode) / count(*) AS home_share
+        SELECT card_id, avg(ln(amount)) AS log_amount, ln(count(*)) AS log_uses,
+               max(at_postcode) / count(*) AS home_share
         FROM (SELECT *, count(*) OVER (PARTITION BY card_id, postcode) AS at_postcode FROM card_transactions
-              WHERE status = 'GENUINE' AND card_id IS NOT NULL AND postcode IS NOT NULL AND isfinite(amount) AND amount > 0)
+              WHERE status = 'GENUINE' AND card_id IS NOT NULL AND postcode IS NOT NULL
+                AND isfinite(amount) AND amount > 0)
         GROUP BY card_id"""
     assert_matches_sql(segmented.drop("segment"), traits, sample_dir)
 
@@ -148,6 +153,24 @@ def test_segments_of_fewer_cards_than_segments(spark, amounts, segments):
     assert (len(found), len({row.segment for row in found})) == (len(amounts), segments)
 
 
+def test_thin_limits_are_raised_towards_the_median_of_their_peers(spark):
+    cards = [(1, 0, 10, 100.0), (2, 0, 10, 200.0), (3, 0, 10, 900.0)]
+    cards += [(4, 0, 2, 50.0), (5, 0, 5, 700.0), (6, 0, 0, None), (7, 1, 1, 5.0)]
+    cards = frame(spark, "card_id BIGINT, segment INT, amount_count INT, ucl DOUBLE", cards)
+    suggested = peer_limits(cards.drop("segment"), cards).select("card_id", "peer_ucl", "suggested_ucl")
+    assert_rows(suggested, [(4, 200.0, 170.0), (5, 200.0, 700.0), (6, 200.0, 200.0), (7, None, 5.0)])
+
+
+def test_peer_limits_decline_fewer_of_the_next_genuine_purchases(spark, sample_dir):
+    rows = card_uses(Tables(spark, sample_dir).ledger)
+    rows = rows.withColumn("known", F.timestamp_seconds("txn_s") < utc("2024-03-01"))
+    known = rows.where("known")
+    suggested = peer_limits(card_ucl(last_n_genuine(known)), card_segments(known))
+    later = rows.where("NOT known AND status = 'GENUINE'").join(suggested, "card_id")
+    by_own, by_suggested = later.selectExpr("count_if(amount > ucl)", "count_if(amount > suggested_ucl)").first()
+    assert by_suggested < 0.8 * by_own
+
+
 def test_anomaly_scores_find_fraud_better_than_the_amount(spark, sample_dir):
     usable = "card_id IS NOT NULL AND isfinite(amount) AND txn_ts IS NOT NULL"
     rows = duck(sample_dir).sql(f"SELECT row_id, amount, status FROM ({statement('timed_ledger')}) WHERE {usable}").df()

@@ -63,7 +63,7 @@ def test_risk_is_zero_without_seeds_and_a_fraud_without_terminal_still_seeds(spa
     clean = [ledger_row("a", 0, card_id=1, pos_id=1)]
     risks = fraud_risk_propagation(frame(spark, schemas.LEDGER, clean), steps=1)
     assert_rows(risks, [("card", 1, 1, False, 0.0), ("terminal", 1, 1, False, 0.0)])
-    seeded = [*clean, ledger_row("b", 0, status="FRAUD", pos_id=None), ledger_row("c", 0, status="FRAUD", card_id=2, pos_id=None)]
+    seeded = clean + [ledger_row(f"b{card}", 0, status="FRAUD", card_id=card, pos_id=None) for card in (1, 2)]
     risks = fraud_risk_propagation(frame(spark, schemas.LEDGER, seeded), steps=1)
     assert_rows(risks, [("card", 1, 1, True, 0.15), ("terminal", 1, 1, False, 0.85)])
 

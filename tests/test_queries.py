@@ -17,6 +17,7 @@ ESTIMATED_OR_LEARNED = {
     "card_segments",
     "fraud_classifier",
     "learned_rules",
+    "peer_limits",
     "stream_model_score",
     "transaction_anomaly_score",
 }

@@ -1,4 +1,4 @@
-"""The properties of the plans that matter on a cluster: few shuffles, little read, and no task with a whole busy key."""
+"""What matters in a plan on a cluster: few shuffles, little read, and no task with a whole busy key."""
 
 import re
 

@@ -4,6 +4,7 @@ import gzip
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import START, frame, load_database_table
 from tests.comparing import assert_rows
@@ -43,7 +44,8 @@ def test_a_file_in_pieces_is_numbered_through(spark, tmp_path):
     pieces.mkdir()
     (pieces / "part-1").write_text("c\n")
     (pieces / "part-0").write_text("a\nb\n")
-    assert_rows(read_lines(spark, str(tmp_path)), [("history/big.csv", number, text) for number, text in enumerate("abc", 1)])
+    expected = [("history/big.csv", number, text) for number, text in enumerate("abc", 1)]
+    assert_rows(read_lines(spark, str(tmp_path)), expected)
 
 
 def test_history_lines_split_at_every_comma(spark, tmp_path):
@@ -97,7 +99,14 @@ def test_a_faulty_postcode_line_stops_the_load(spark, tmp_path, line):
 @pytest.mark.parametrize("connections", [1, 3, 16])
 def test_a_database_table_reads_the_same_however_it_is_divided(spark, connections):
     url = load_database_table(frame(spark, schemas.CARD_MEMBER, CARD_ROWS), "card_member")
-    assert_rows(jdbc_import(spark, url, "card_member", connections=connections), CARD_ROWS)
+    assert_rows(jdbc_import(spark, url, "card_member", "member_id", connections), CARD_ROWS)
+
+
+def test_ids_in_narrow_bands_are_shared_evenly_among_connections(spark):
+    rows = [(band + member, 700) for member in range(40) for band in (10**15, 5)] + [(2**62, 700)]
+    url = load_database_table(frame(spark, schemas.MEMBER_SCORE, rows), "member_score")
+    shares = jdbc_import(spark, url, "member_score", connections=4).groupBy(F.spark_partition_id()).count()
+    assert_rows(shares, [(0, 20), (1, 20), (2, 20), (3, 21)])
 
 
 def test_an_import_replaces_the_earlier_copy(spark, tmp_path):

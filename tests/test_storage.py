@@ -46,22 +46,26 @@ def test_a_failed_append_leaves_nothing_and_can_be_repeated(spark, folder, faili
     assert_rows(table.read(), [(1, "kept"), (2, "second try")])
 
 
-def test_upserts_behave_like_a_dictionary_across_full_copies(spark, folder):
-    table, expected = KeyedTable(folder, PAIR, ["key"], max_upserts=2), {}
-    for step, keys in enumerate([[1, 2, None], [2, 3], [None, 3], [4], [], [1, 4], [None]]):
-        rows = [(key, f"step {step}") for key in keys]
+def test_upserts_behave_like_a_dictionary_while_parts_are_merged(spark, folder):
+    expected = {}
+    for step in range(1, 18):
+        table = KeyedTable(folder, PAIR, ["key"])
+        rows = [(key, f"step {step}") for key in {step % 3 or None, step % 7, step}] if step != 5 else []
         table.upsert(frame(spark, PAIR, rows), f"step-{step}")
-        table.upsert(frame(spark, PAIR, [(9, "retry")]), f"step-{step}")
+        table.upsert(frame(spark, PAIR, [(99, "retry")]), f"step-{step}")
         expected.update(rows)
-        assert_rows(table.read(), list(expected.items()))
-    assert table.version() == 7
-    assert_rows(table.read(among=frame(spark, "key BIGINT", [(1,), (1,), (2,), (8,)])), [(1, "step 5"), (2, "step 1")])
-
-
-@pytest.mark.parametrize("max_upserts", [0, 5])
-def test_a_failed_upsert_loses_no_row(spark, folder, failing_rows, max_upserts):
-    table = KeyedTable(folder, PAIR, ["key"], max_upserts)
-    table.upsert(frame(spark, PAIR, [(1, "kept"), (7, "kept")]))
+        if step in (3, 4, 11, 15, 17):
+            assert_rows(table.read(), list(expected.items()))
+    assert [int(part.name) for part in table.live_parts()] == [16, 17]
+    among = frame(spark, "key BIGINT", [(1,), (1,), (8,), (50,)])
+    assert_rows(table.read(among), [(1, "step 16"), (8, "step 8")])
+
+
+@pytest.mark.parametrize("earlier_writes", [1, 3])
+def test_a_failed_upsert_loses_no_row(spark, folder, failing_rows, earlier_writes):
+    table = KeyedTable(folder, PAIR, ["key"])
+    for _ in range(earlier_writes):
+        table.upsert(frame(spark, PAIR, [(1, "kept"), (7, "kept")]))
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing_rows, "publish")
     assert_rows(table.read(), [(1, "kept"), (7, "kept")])
@@ -77,7 +81,8 @@ def test_labels_that_are_no_plain_folder_name_are_refused(spark, folder, label):
 
 def test_staging_overwrites_with_snappy_orc(spark, tmp_path):
     stage_columnar(frame(spark, PAIR, [(1, "old")]), str(tmp_path / "staged"))
-    assert_rows(stage_columnar(frame(spark, PAIR, [(2, ""), (3, None)]), str(tmp_path / "staged")), [(2, ""), (3, None)])
+    rows = [(2, ""), (3, None)]
+    assert_rows(stage_columnar(frame(spark, PAIR, rows), str(tmp_path / "staged")), rows)
     assert {file.name.split(".", 1)[1] for file in (tmp_path / "staged").glob("part-*")} == {"snappy.orc"}
 
 

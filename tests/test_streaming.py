@@ -12,7 +12,7 @@ from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tillwatch import schemas
 from tillwatch.operators.screening import OUTCOME, stored_lookup
 from tillwatch.plain_sql import statement
-from tillwatch.sources.tables import Tables, parquet_stream
+from tillwatch.sources.tables import Tables
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.warehouse import Warehouse
 from tillwatch.streaming.adaptive import AdaptiveScorer
@@ -25,6 +25,7 @@ from tillwatch.streaming.profile_updates import ProfileUpdater
 from tillwatch.streaming.score_imports import RefreshingScorer, ScoreRefresh
 from tillwatch.streaming.scorer import Scorer, scorer_on_fresh_profiles
 from tillwatch.streaming.sessions import CardSessions
+from tillwatch.streaming.state_store import StateStoreScorer
 
 
 @pytest.fixture
@@ -67,7 +68,8 @@ def test_scorer_and_the_monitors_that_follow_it(tables, inbox):
 
     inbox.deliver_in_parts(tables, run)
 
-    verdicts = ledger.verdicts.read().select("seq", "card_id", "member_id", "amount", "postcode", "pos_id", "txn_ts", *OUTCOME)
+    message = ("seq", "card_id", "member_id", "amount", "postcode", "pos_id", "txn_ts")
+    verdicts = ledger.verdicts.read().select(*message, *OUTCOME)
     assert_is_result_of("stream_score", verdicts, tables)
     state = warehouse.lookup.read().select("card_id", "ucl", "postcode", "txn_ts", "score", "last_seq")
     assert_is_result_of("stream_card_state", state, tables)
@@ -79,12 +81,18 @@ def test_scorer_and_the_monitors_that_follow_it(tables, inbox):
     assert all(re.fullmatch("[0-9a-f]{32}", row_id) for row_id in row_ids)
 
 
+def test_the_state_store_scorer_gives_the_same_verdicts_and_evidence(tables, inbox):
+    warehouse = tables.scratch_warehouse()
+    inbox.deliver_in_parts(tables, lambda: StateStoreScorer(warehouse, tables.postcodes).drain(inbox.stream()))
+    evidence = ("last_postcode", "last_ts", "distance_km", "elapsed_s", "speed_kmps")
+    verdicts = warehouse.ledger.verdicts.read().select("seq", "card_id", *evidence, *OUTCOME)
+    assert_is_result_of("replay_score", verdicts, tables)
+
+
 def test_a_restart_of_both_layers_does_not_publish_again(tables, inbox):
     warehouse = tables.scratch_warehouse()
-    inbox.deliver_in_parts(
-        tables,
-        lambda: scorer_on_fresh_profiles(warehouse, tables.cards, tables.scores, tables.postcodes).drain(inbox.stream()),
-    )
+    inputs = (tables.cards, tables.scores, tables.postcodes)
+    inbox.deliver_in_parts(tables, lambda: scorer_on_fresh_profiles(warehouse, *inputs).drain(inbox.stream()))
     verdicts = warehouse.ledger.verdicts.read().select("seq", "card_id", "ucl", "score", *OUTCOME)
     assert_is_result_of("build_publish_score", verdicts, tables)
 
@@ -130,7 +138,7 @@ def test_late_score_imports_never_replace_newer_scores(spark, tables, tmp_path):
     job = imports.deliver_in_parts(
         tables, lambda: ScoreRefresh(warehouse, tables.cards, tables.scores).drain(imports.stream())
     )
-    lookup = warehouse.lookup.read().select("card_id", "ucl", "postcode", "transaction_dt", "score", "score_modified_at")
+    lookup = warehouse.lookup.read().select(*schemas.fields(schemas.LOOKUP), "score_modified_at")
     assert_is_result_of("lookup_score_refresh", lookup, tables)
     merged_scores = """
         WITH newest AS (
@@ -142,7 +150,9 @@ def test_late_score_imports_never_replace_newer_scores(spark, tables, tmp_path):
 
 def test_profiles_follow_ledger_rows_that_arrive_in_any_order(spark, tables, tmp_path, job_folder):
     rows = Inbox(spark, tmp_path / "ledger", "card_transactions")
-    job = rows.deliver_in_parts(tables, lambda: ProfileUpdater(job_folder, tables.cards, tables.scores).drain(rows.stream()))
+    job = rows.deliver_in_parts(
+        tables, lambda: ProfileUpdater(job_folder, tables.cards, tables.scores).drain(rows.stream())
+    )
     assert_is_result_of("stream_profile_update", job.result(), tables)
 
 
@@ -169,17 +179,23 @@ def test_a_late_message_joins_two_sessions(inbox, job_folder):
 
 def test_heavy_hitters_stay_within_their_bounds_with_few_counters(inbox, job_folder):
     size, share = 10, 0.2
-    batches = [[1] * 3 + [*range(100, 130)] * 4, [1] * 60 + [2] * 40 + [*range(200, 240)], [1] * 25 + [*range(100, 150)]]
+    batches = [
+        [1] * 3 + [*range(100, 130)] * 4,
+        [1] * 60 + [2] * 40 + [*range(200, 240)],
+        [1] * 25 + [*range(100, 150)],
+    ]
     for place, cards in enumerate(batches):
         inbox.deliver(message_rows([payload(0, card_id=card) for card in cards] + [None], first_seq=1000 * place))
         job = despite_stops(lambda: HeavyHitters(job_folder, size).drain(inbox.stream()))
     truth = Counter(card for cards in batches for card in cards)
     messages = truth.total()
     reported = job.result(share).where("key_type = 'card'").collect()
-    assert {row.key_id for row in reported} >= {card for card, count in truth.items() if count >= share * messages} == {1}
+    assert [card for card, count in truth.items() if count >= share * messages] == [1]
+    assert 1 in {row.key_id for row in reported}
     for row in reported:
         assert row.total_messages == messages
-        assert (share - 1 / size) * messages <= row.est_messages <= truth[row.key_id] <= row.est_messages + messages / size
+        assert (share - 1 / size) * messages <= row.est_messages <= truth[row.key_id]
+        assert truth[row.key_id] - row.est_messages <= messages / size
     assert all(len(row.counters) < size for row in job.summaries.read().collect())
 
 

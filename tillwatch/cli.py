@@ -37,6 +37,7 @@ from tillwatch.streaming.profile_updates import ProfileUpdater
 from tillwatch.streaming.score_imports import RefreshingScorer, ScoreRefresh
 from tillwatch.streaming.scorer import Scorer, scorer_on_fresh_profiles
 from tillwatch.streaming.sessions import CardSessions
+from tillwatch.streaming.state_store import StateStoreScorer
 
 Args = argparse.Namespace
 
@@ -78,7 +79,7 @@ _ARGUMENTS = {
     "data": {"help": "data folder holding the tables as <table>.parquet"},
     "--output": {"help": "folder to write <query>/ to as Parquet; without it the first rows are printed"},
     "--format": {"choices": ["parquet", "orc"], "default": "parquet"},
-    "--split-column": {"default": "member_id", "help": "whole-number column by which the read is divided"},
+    "--split-column": {"help": "whole-number column by which the read is divided (default: the first column)"},
     "--connections": {"type": int, "default": 8, "help": "parallel database connections"},
     "--jdbc-options": {"type": Path, "help": "file of name=value lines, such as user and password"},
     "--key": {"nargs": "+", "required": True, "help": "columns that identify a row"},
@@ -95,6 +96,7 @@ _ARGUMENTS = {
     "--sigmas": {"type": float, "help": f"deviations of a limit above the mean (default {STANDARD_RULES.sigmas})"},
     "--dedup": {"action": "store_true", "help": "answer a redelivered message with its first verdict"},
     "--adaptive": {"action": "store_true", "help": "move each card's limit with every genuine verdict"},
+    "--state-store": {"action": "store_true", "help": "keep profiles in Spark's state store; needs --batch-limit"},
     "--model": {"help": "folder of a saved fraud model to run beside the rules"},
     "--score-imports": {"nargs": 2, "metavar": ("IMPORTS", "CARDS"), "help": "apply score imports as they arrive"},
 }
@@ -199,7 +201,7 @@ def rebuild_profiles(spark: SparkSession, args: Args) -> None:
     batch_layer.profile_upsert(warehouse.lookup, rebuilt).groupBy("outcome").count().show()
 
 
-@_command(*_SCORER, one_of=("--dedup", "--adaptive", "--model", "--score-imports"))
+@_command(*_SCORER, one_of=("--dedup", "--adaptive", "--model", "--score-imports", "--state-store"))
 def score(spark: SparkSession, args: Args) -> None:
     """Judge live messages, append the verdicts to the ledger, move positions and write the log."""
     warehouse, postcodes = Warehouse(spark, args.store), read_postcodes(spark, args.postcodes)
@@ -213,6 +215,10 @@ def score(spark: SparkSession, args: Args) -> None:
         cards = read_table(spark, "card_member", cards_path)
         scorer = RefreshingScorer(warehouse, postcodes, cards, _rules(args), args.group)
         stream = scorer.merge(stream, parquet_stream(spark, imports, schemas.MEMBER_SCORE_CHANGE))
+    elif args.state_store:
+        if args.batch_limit is None:
+            _parser.error("--state-store needs --batch-limit")
+        scorer = StateStoreScorer(warehouse, postcodes, _rules(args), args.group)
     else:
         scorer = (DedupScorer if args.dedup else Scorer)(warehouse, postcodes, _rules(args), args.group)
     _run(scorer, stream, args)

@@ -48,7 +48,9 @@ def _habits(rows: DataFrame) -> DataFrame:
     """For each card and hour, the `uses` in that hour beside the card's habits over all time."""
     sums = {"rows": "1", "logs": "log_amount", "squares": "pow(log_amount, 2)", "placed": "int(x IS NOT NULL)"}
     sums |= {axis: axis for axis in POINT_IN_SPACE}
-    hours = rows.groupBy("card_id", "hour").agg(*(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()))
+    # Multiples of 1/1024 add up exactly, so the scores do not depend on the order in which rows are read.
+    exact_sums = (F.expr(f"sum(rint({value} * 1024) / 1024) AS {name}") for name, value in sums.items())
+    hours = rows.groupBy("card_id", "hour").agg(*exact_sums)
     card = Window.partitionBy("card_id")
     totals = hours.select(
         "card_id",

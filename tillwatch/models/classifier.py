@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.geo import great_circle_km
-from tillwatch.functions.numbers import finite
+from tillwatch.functions.numbers import finite, sql_double
 from tillwatch.functions.times import DAY, HOUR, utc
 from tillwatch.functions.verdicts import has_verdict, is_fraud, is_genuine
 from tillwatch.operators.postcodes import COORDINATES
@@ -81,10 +81,11 @@ class FraudModel:
         self.regression.write().overwrite().save(f"{model_dir}/fraud_model")
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Replace `features` by the `probability` of fraud."""
-        scored = self.regression.transform(rows.withColumn("features", array_to_vector("features")))
-        kept = [name for name in rows.columns if name != "features"]
-        return scored.select(*kept, F.get(vector_to_array("probability"), 1).alias("probability"))
+        """Replace `features` by the `probability` of fraud, as a plain expression that compiles with the query."""
+        weights = self.regression.coefficients.toArray()
+        terms = [f"{sql_double(weight)} * features[{place}]" for place, weight in enumerate(weights)]
+        log_odds = " + ".join([sql_double(self.regression.intercept), *terms])
+        return rows.withColumn("probability", F.expr(f"1 / (1 + exp(-({log_odds})))")).drop("features")
 
 
 def train_and_score(

@@ -68,4 +68,5 @@ def _remembered(events: DataFrame, *order: str) -> DataFrame:
     newest_first = [F.desc(name) for name in order]
     newest = top_per_group(events.where(has_verdict()), ["card_id", "status"], newest_first, HISTORY_SIZE, "recency")
     kept = F.expr(f"struct({_BEFORE_ALL_MESSAGES} - recency AS seq, amount, txn_s, status)")
-    return newest.where(is_genuine() | F.expr("recency = 1")).groupBy("card_id").agg(F.collect_list(kept).alias("recent"))
+    needed = newest.where(is_genuine() | F.expr("recency = 1"))
+    return needed.groupBy("card_id").agg(F.collect_list(kept).alias("recent"))

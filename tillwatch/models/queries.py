@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.models import anomalies, classifier, rule_learning, segments
 from tillwatch.models.classifier import FraudModel
 from tillwatch.models.live import ModelScorer
+from tillwatch.operators.profiles import card_ucl, last_n_genuine
 from tillwatch.session import checkpoint, scratch_folder
 from tillwatch.sources.tables import Tables
 
@@ -42,6 +43,12 @@ def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.card_segments(Tables(spark, data_dir).ledger)
 
 
+def peer_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest spending limits for cards with little history, from the limits of the cards in their segment."""
+    ledger = Tables(spark, data_dir).ledger
+    return segments.peer_limits(card_ucl(last_n_genuine(ledger)), segments.card_segments(ledger))
+
+
 def transaction_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each transaction is for its card, without using any recorded verdict."""
     tables = Tables(spark, data_dir)

@@ -97,7 +97,9 @@ class _Leaf:
     def __post_init__(self) -> None:
         self.counts = {name: int(self.cells[name].sum()) for name in _COUNTS}
         splits = [
-            (evidence, measure, index) for measure in THRESHOLDS for index, evidence in self._chi_squared(measure).items()
+            (evidence, measure, index)
+            for measure in THRESHOLDS
+            for index, evidence in self._chi_squared(measure).items()
         ]
         self.evidence, self.measure, self.index = max(splits, default=(0, None, None))
 

@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _priority(node: str, step: int) -> str:
-    """A fresh shuffling of the nodes for each step. The hash of one whole number is one-to-one, so there are no ties."""
+    """A new order of the nodes for each step. The hash of one whole number is one-to-one, so it has no ties."""
     return f"xxhash64({step}, {node})"
 
 

@@ -23,11 +23,13 @@ def within_radius(sites: DataFrame, radius_km: float) -> DataFrame:
     """
     cube_km = sql_double(2 * radius_km * (1 + 1e-9))
     axes = list(POINT_IN_SPACE)
-    placed = sites.selectExpr("struct(*) AS site", *(f"{km} / {cube_km} AS {axis}" for axis, km in POINT_IN_SPACE.items()))
+    in_cubes = (f"{km} / {cube_km} AS {axis}" for axis, km in POINT_IN_SPACE.items())
+    placed = sites.selectExpr("struct(*) AS site", *in_cubes)
     settled = placed.selectExpr("site AS near", *(f"floor({axis}) AS {axis}" for axis in axes))
     searching = placed
     for axis in axes:
-        searching = searching.withColumn(axis, F.expr(f"explode(array(floor({axis} - 0.5D), floor({axis} - 0.5D) + 1))"))
+        lower = f"floor({axis} - 0.5D)"
+        searching = searching.withColumn(axis, F.expr(f"explode(array({lower}, {lower} + 1))"))
     distance = great_circle_km("site.latitude", "site.longitude", "near.latitude", "near.longitude")
     return searching.join(settled, axes).where(distance <= radius_km).select("site", "near")
 
@@ -56,10 +58,9 @@ def fraud_hotspots(
     above_average = F.expr(
         f"fraud_rows * {all_rows * ratio.denominator}BD >= txn_rows * {all_frauds * ratio.numerator}BD"
     )
-    own = places.selectExpr("postcode", *COORDINATES, "fraud_rows AS own_fraud_rows")
-    return own.join(areas, list(COORDINATES)).withColumns(
-        {"fraud_rate": F.try_divide("fraud_rows", "txn_rows"), "hot": (F.col("fraud_rows") >= min_frauds) & above_average}
-    )
+    hot = (F.col("fraud_rows") >= min_frauds) & above_average
+    areas = areas.withColumns({"fraud_rate": F.try_divide("fraud_rows", "txn_rows"), "hot": hot})
+    return places.selectExpr("postcode", *COORDINATES, "fraud_rows AS own_fraud_rows").join(areas, list(COORDINATES))
 
 
 def hotspot_clusters(hotspots: DataFrame, radius_km: float = 10.0) -> DataFrame:

@@ -11,6 +11,12 @@ def common_point_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return terminals.common_point_of_purchase(Tables(spark, data_dir).ledger)
 
 
+def cards_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cards to reissue before they are abused: those used at a terminal while it was copying cards."""
+    ledger = Tables(spark, data_dir).ledger
+    return terminals.cards_at_risk(ledger, terminals.common_point_of_purchase(ledger))
+
+
 def shared_victim_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of terminals at which the same cards had fraud, a sign of one gang's outlets."""
     return terminals.shared_victim_terminals(Tables(spark, data_dir).ledger)

@@ -5,12 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import sql_double
 from tillwatch.functions.verdicts import is_fraud
 from tillwatch.network.components import connected_components
 from tillwatch.operators.shaping import splittable
 from tillwatch.session import checkpoint
 
 _NODE_TYPES = {"card_id": "card", "pos_id": "terminal"}
+_MAX_BROADCAST_NODES = 2_000_000
 
 
 def fraud_rings(ledger: DataFrame, min_frauds: int = 2) -> DataFrame:
@@ -25,7 +27,7 @@ def fraud_rings(ledger: DataFrame, min_frauds: int = 2) -> DataFrame:
     )
     nodes = checkpoint(nodes)
     sizes = nodes.groupBy("ring_id").agg(
-        F.expr("count_if(node_type = 'card') AS ring_cards"), F.expr("count_if(node_type = 'terminal') AS ring_terminals")
+        *(F.expr(f"count_if(node_type = '{kind}') AS ring_{kind}s") for kind in _NODE_TYPES.values())
     )
     return nodes.join(splittable(sizes, "ring_id"), "ring_id").select(*nodes.columns, "ring_cards", "ring_terminals")
 
@@ -42,22 +44,24 @@ def fraud_risk_propagation(ledger: DataFrame, steps: int = 10, damping: float =
     links = uses.where("pos_id IS NOT NULL").select("card_id", "pos_id")
     cards = uses.groupBy("card_id").agg(F.count("pos_id").alias("links"), F.expr("count_if(fraud) > 0 AS is_seed"))
     cards = checkpoint(cards.where("links > 0"))
-    base = 1 / max(cards.where("is_seed").count(), 1)
+    card_count, seeds = cards.selectExpr("count(*)", "count_if(is_seed)").first()
+    node_counts = {"card_id": card_count, "pos_id": links.select("pos_id").distinct().count()}
 
     here, there = _NODE_TYPES
-    wave = cards.withColumn("risk", F.when(F.col("is_seed"), base).otherwise(0.0))
+    wave = cards.withColumn("risk", F.when(F.col("is_seed"), 1 / max(seeds, 1)).otherwise(0.0))
     stops = []
     for _ in range(steps):
         stops.append(_as_nodes(wave, here, 1 - damping))
-        passed_on = wave.select(here, (F.col("risk") * damping / F.col("links")).alias("risk"))
+        passed_on = wave.selectExpr(here, f"risk * {sql_double(damping)} / links AS risk")
+        if node_counts[here] <= _MAX_BROADCAST_NODES:
+            passed_on = F.broadcast(passed_on)
         arrived = links.join(passed_on, here).groupBy(there)
-        wave = checkpoint(arrived.agg(F.count("*").alias("links"), F.lit(False).alias("is_seed"), F.sum("risk").alias("risk")))
-        here, there = there, here
-    return reduce(DataFrame.union, stops, _as_nodes(wave, here, 1.0)).groupBy("node_type", "node_id").agg(
-        F.max("links").alias("links"), F.bool_or("is_seed").alias("is_seed"), F.sum("risk").alias("risk")
-    )
+        arrived = arrived.agg(*map(F.expr, ("count(*) AS links", "false AS is_seed", "sum(risk) AS risk")))
+        wave, here, there = checkpoint(arrived), there, here
+    nodes = reduce(DataFrame.union, stops, _as_nodes(wave, here, 1.0)).groupBy("node_type", "node_id")
+    return nodes.agg(F.max("links").alias("links"), F.bool_or("is_seed").alias("is_seed"), F.sum("risk").alias("risk"))
 
 
 def _as_nodes(wave: DataFrame, id_column: str, share: float) -> DataFrame:
-    node_type = F.lit(_NODE_TYPES[id_column]).alias("node_type")
-    return wave.select(node_type, F.col(id_column).alias("node_id"), "links", "is_seed", (F.col("risk") * share).alias("risk"))
+    node = (f"'{_NODE_TYPES[id_column]}' AS node_type", f"{id_column} AS node_id")
+    return wave.selectExpr(*node, "links", "is_seed", f"risk * {sql_double(share)} AS risk")

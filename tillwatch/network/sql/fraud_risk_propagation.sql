@@ -2,10 +2,12 @@ WITH RECURSIVE
 pairs AS (
     SELECT DISTINCT {kind: 'card', id: card_id} AS card, {kind: 'terminal', id: pos_id} AS terminal
     FROM card_transactions WHERE card_id IS NOT NULL AND pos_id IS NOT NULL),
-edges AS MATERIALIZED (SELECT card AS node, terminal AS neighbour FROM pairs UNION ALL SELECT terminal, card FROM pairs),
+edges AS MATERIALIZED (
+    SELECT card AS node, terminal AS neighbour FROM pairs UNION ALL SELECT terminal, card FROM pairs),
 degrees AS (
     SELECT node, count(*) AS links,
-           node.kind = 'card' AND EXISTS (FROM card_transactions WHERE card_id = node.id AND status = 'FRAUD') AS is_seed
+           node.kind = 'card'
+               AND EXISTS (FROM card_transactions WHERE card_id = node.id AND status = 'FRAUD') AS is_seed
     FROM edges GROUP BY node),
 nodes AS MATERIALIZED (SELECT *, if(is_seed, 1 / count(*) FILTER (is_seed) OVER (), 0) AS base FROM degrees),
 steps AS (

@@ -34,6 +34,24 @@ def common_point_of_purchase(ledger: DataFrame, window_days: int = 14, min_victi
     return terminals.where(F.col("victim_cards") >= min_victims)
 
 
+def cards_at_risk(ledger: DataFrame, suspects: DataFrame, min_victim_share: float = 0.25) -> DataFrame:
+    """Cards to reissue: no fraud yet, but used at a terminal while it was probably copying cards.
+
+    `suspects` is the result of `common_point_of_purchase`. Those with `min_victim_share` count, from their first
+    suspect visit to their last. Each card comes with how many such `terminals` it used, and the worst one's share.
+    """
+    compromised = splittable(suspects.where(F.col("victim_share") >= min_victim_share), "pos_id")
+    visits = card_uses(ledger.where(is_genuine())).withColumn("txn_ts", F.timestamp_seconds("txn_s"))
+    exposures = visits.join(compromised, "pos_id").where("txn_ts BETWEEN first_suspect_ts AND last_suspect_ts")
+    exposed = exposures.groupBy("card_id").agg(
+        F.count_distinct("pos_id").alias("terminals"),
+        F.max("victim_share").alias("worst_victim_share"),
+        F.min("txn_ts").alias("first_exposed_ts"),
+        F.max("txn_ts").alias("last_exposed_ts"),
+    )
+    return exposed.join(ledger.where(is_fraud()).select("card_id").distinct(), "card_id", "left_anti")
+
+
 def shared_victim_terminals(ledger: DataFrame) -> DataFrame:
     """Pairs of terminals at which at least two of the same cards had fraud, with their Jaccard `overlap`.
 
@@ -45,13 +63,16 @@ def shared_victim_terminals(ledger: DataFrame) -> DataFrame:
     victims = checkpoint(ledger.where(is_fraud()).select("pos_id", "card_id").dropna().distinct())
     reach = victims.groupBy("card_id").agg(F.count("*").alias("reach"))
     ranked = victims.join(splittable(reach, "card_id"), "card_id")
-    terminals = ranked.groupBy("pos_id").agg(F.count("*").alias("victims"), F.expr("max(struct(reach, card_id)) AS busiest"))
-    prefixes = ranked.where("reach > 1").join(splittable(terminals, "pos_id"), "pos_id").where("card_id != busiest.card_id")
+    busiest = F.max(F.struct("reach", "card_id")).alias("busiest")
+    terminals = splittable(ranked.groupBy("pos_id").agg(F.count("*").alias("victims"), busiest), "pos_id")
+    prefixes = ranked.where("reach > 1").join(terminals, "pos_id").where("card_id != busiest.card_id")
 
     pairs = _matched(checkpoint(prefixes.selectExpr("card_id", "struct(pos_id, victims, busiest) AS terminal")))
     # The busier of the two victims set aside cannot be at the other terminal, unless both are the same card.
     pairs = pairs.selectExpr(
-        "*", "least(a.busiest, b.busiest).card_id AS card_id", "if(a.busiest <= b.busiest, b.pos_id, a.pos_id) AS pos_id"
+        "*",
+        "least(a.busiest, b.busiest).card_id AS card_id",
+        "if(a.busiest <= b.busiest, b.pos_id, a.pos_id) AS pos_id",
     )
     counted = pairs.join(victims.withColumn("also_shared", F.lit(1)), ["pos_id", "card_id"], "left").selectExpr(
         "a.pos_id AS pos_id_a",

@@ -39,5 +39,8 @@ def sweep(marks: DataFrame, key: str, span: int, sums: Sequence[str] = (), maxim
     for name, how in aggregates.items():
         opened = how(F.expr(f"if(opens, {name}, NULL)")).over(before)
         not_closed = how(F.expr(f"if(opens, NULL, {name})")).over(from_here_on)
-        in_force[name] = F.zeroifnull(opened) + F.zeroifnull(not_closed) if name in sums else F.greatest(opened, not_closed)
+        if name in sums:
+            in_force[name] = F.zeroifnull(opened) + F.zeroifnull(not_closed)
+        else:
+            in_force[name] = F.greatest(opened, not_closed)
     return merged.withColumns(in_force).where("opens").selectExpr(key, "at AS txn_s", *aggregates)

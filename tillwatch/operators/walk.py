@@ -8,7 +8,7 @@ notes what each message was judged against. The verdicts are then written by the
 from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
-from math import asin, dist, sin, sqrt
+from math import asin, cos, dist, radians, sin, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,19 @@ from tillwatch.functions.geo import EARTH_RADIUS_KM
 from tillwatch.rules import Rules
 
 
+def arc_km(latitude_a: float, longitude_a: float, latitude_b: float, longitude_b: float) -> float:
+    """`functions.geo.great_circle_km` for one pair of points."""
+    north, east = sin(radians(latitude_a - latitude_b) / 2), sin(radians(longitude_a - longitude_b) / 2)
+    haversine = north * north + cos(radians(latitude_a)) * cos(radians(latitude_b)) * east * east
+    return 2 * EARTH_RADIUS_KM * asin(sqrt(min(abs(haversine), 1.0)))
+
+
+def within_limits(rules: Rules, amount: float, ucl: float, distance_km: float, elapsed_s: int) -> bool:
+    """Whether one message passes both `screening.rule_over_ucl` and `screening.rule_impossible_travel`."""
+    too_fast = elapsed_s <= 0 or distance_km / elapsed_s > rules.max_kmps
+    return not (too_fast or amount - ucl * rules.ucl_factor > rules.ucl_margin)
+
+
 class Walk:
     """Follows sorted messages across batches.
 
@@ -36,9 +49,7 @@ class Walk:
         rules, size, limit_moves = self.rules, batch.num_rows, "amounts" in batch.schema.names
         carried = [] if self.position is None else [self.position]
         places = pa.concat_arrays([batch["here"], batch["trusted"], *carried])
-        second = _numbers(places.field("second")).tolist()
-        north, east = (np.radians(_numbers(places.field(name))) for name in ("latitude", "longitude"))
-        narrowing, north, east = np.cos(north).tolist(), (north / 2).tolist(), (east / 2).tolist()
+        second, north, east = (_numbers(places.field(name)).tolist() for name in ("second", "latitude", "longitude"))
         amount, ucl, low_score = (_numbers(batch[name]).tolist() for name in ("amount", "ucl", "low_score"))
         stretch = list(zip(_numbers(batch["lane"]).tolist(), _numbers(batch["stretch"]).tolist()))
 
@@ -52,12 +63,9 @@ class Walk:
                     limit = self._moving_limit()
             if limit is not None:
                 ucl[row] = limit
-            across = narrowing[row] * narrowing[at] * sin(east[row] - east[at]) ** 2
-            km = 2 * EARTH_RADIUS_KM * asin(sqrt(min(abs(sin(north[row] - north[at]) ** 2 + across), 1.0)))
-            against[row], distance[row] = at, km
+            against[row], distance[row] = at, arc_km(north[row], east[row], north[at], east[at])
             elapsed = second[row] - second[at]
-            too_fast = elapsed <= 0 or km / elapsed > rules.max_kmps
-            if not (too_fast or low_score[row] or amount[row] - ucl[row] * rules.ucl_factor > rules.ucl_margin):
+            if not low_score[row] and within_limits(rules, amount[row], ucl[row], distance[row], elapsed):
                 at = row
                 if limit_moves:
                     self.amounts.append(amount[row])

@@ -4,7 +4,8 @@ WITH cycled AS MATERIALIZED (
                      WHEN received_at < TIMESTAMPTZ '2024-05-22 00:00:00+00' THEN 3 ELSE 4 END AS cycle_no
     FROM ({{plain_arrivals}}) m JOIN pos_messages USING (seq)),
 at_start AS (
-    SELECT seq, cycle_no, card_id, amount, postcode, txn_ts, 0e0 AS ucl, '' AS status, '' AS reason FROM cycled LIMIT 0),
+    SELECT seq, cycle_no, card_id, amount, postcode, txn_ts, 0e0 AS ucl, '' AS status, '' AS reason
+    FROM cycled LIMIT 0),
 after_1 AS MATERIALIZED (
     WITH appended AS (FROM at_start), next_cycle AS (SELECT 1 AS cycle_no) FROM ({{verdicts_after_next_cycle}})),
 after_2 AS MATERIALIZED (

@@ -76,22 +76,21 @@ def threshold_sweep(
     Rows are first tallied by which single settings flag them. That leaves at most a few thousand tallies,
     whatever the size of the ledger, and only those are multiplied out over the grid.
     """
-    axes = {
-        ("history_size", "sigmas"): {(n, k): over_moving_limit(n, k) for n in history_sizes for k in sigmas},
-        ("min_score",): {(lowest,): F.col("score") < lowest for lowest in min_scores},
-        ("max_kmh",): {(kmh,): faster_than(kmh / HOUR) for kmh in max_kmhs},
-    }
-    flags = {
-        f"{names[0]}_{index}": _is_true(check) for names, axis in axes.items() for index, check in enumerate(axis.values())
-    }
-    grid = _tally(judged_past(ledger, cards, scores, postcodes, history_sizes), flags).withColumn("flagged", F.lit(False))
-    for names, axis in axes.items():
-        choices = [
-            F.struct(*(F.lit(value).alias(name) for name, value in zip(names, values)), F.col(f"{names[0]}_{index}").alias("hit"))
-            for index, values in enumerate(axis)
-        ]
-        grid = grid.select("*", F.inline(F.array(*choices))).withColumn("flagged", F.expr("flagged OR hit")).drop("hit")
-    return grid.groupBy(*(name for names in axes for name in names)).agg(
+    # For each rule, its variants: the settings as SQL columns, and the check they lead to.
+    variants_by_rule = (
+        {f"{n} AS history_size, {k} AS sigmas": over_moving_limit(n, k) for n in history_sizes for k in sigmas},
+        {f"{lowest} AS min_score": F.col("score") < lowest for lowest in min_scores},
+        {f"{kmh} AS max_kmh": faster_than(kmh / HOUR) for kmh in max_kmhs},
+    )
+    checks = {settings: _is_true(check) for variants in variants_by_rule for settings, check in variants.items()}
+    flag_of = {settings: f"flag_{number}" for number, settings in enumerate(checks)}
+    past = judged_past(ledger, cards, scores, postcodes, history_sizes)
+    grid = _tally(past, {flag_of[settings]: check for settings, check in checks.items()})
+    for rule, variants in enumerate(variants_by_rule):
+        choices = ", ".join(f"struct({settings}, {flag_of[settings]} AS hit_{rule})" for settings in variants)
+        grid = grid.selectExpr("*", f"inline(array({choices}))")
+    grid = grid.withColumn("flagged", F.expr("hit_0 OR hit_1 OR hit_2"))
+    return grid.groupBy("history_size", "sigmas", "min_score", "max_kmh").agg(
         *_confusion(),
         total(F.expr("if(flagged AND fraud, spend, NULL)")).alias("caught_amount"),
         total(F.expr("if(flagged AND NOT fraud, spend, NULL)")).alias("blocked_amount"),

@@ -30,7 +30,8 @@ def daily_card_sketches(ledger: DataFrame, postcodes: DataFrame) -> DataFrame:
 def active_cards_by_period(sketches: DataFrame) -> DataFrame:
     """Estimates per state for every day, every month and all time, from the daily sketches alone."""
     labels = F.array(F.col("txn_date").cast("string"), month_label("txn_date"), F.lit("all"))
-    return sketches.withColumn("period_label", F.explode(labels)).groupBy("state_name", "period_label").agg(*_combined())
+    per_period = sketches.withColumn("period_label", F.explode(labels))
+    return per_period.groupBy("state_name", "period_label").agg(*_combined())
 
 
 def active_cards_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -34,7 +34,9 @@ def fraud_geo_rollup(ledger: DataFrame, postcodes: DataFrame) -> DataFrame:
     )
 
 
-def daily_fraud_trend(ledger: DataFrame, postcodes: DataFrame, baseline_days: int = 10, sigmas: float = 3.0) -> DataFrame:
+def daily_fraud_trend(
+    ledger: DataFrame, postcodes: DataFrame, baseline_days: int = 10, sigmas: float = 3.0
+) -> DataFrame:
     """Fraud per state and day, its rate over seven days, and whether it is a `spike` above the control limit.
 
     The limit is the mean plus `sigmas` deviations of the `baseline_days` before. It is worked out from sums, so
@@ -44,6 +46,7 @@ def daily_fraud_trend(ledger: DataFrame, postcodes: DataFrame, baseline_days: in
     days = rows.groupBy("state_name", utc_date("txn_s").alias("txn_date")).agg(txn_rows(), fraud_rows())
     calendar = Window.partitionBy("state_name").orderBy(F.unix_date("txn_date"))
     week, baseline = calendar.rangeBetween(-6, 0), calendar.rangeBetween(-baseline_days, -1)
+    # Decimals keep the sums of squares exact, so that a flat baseline has a deviation of exactly zero.
     frauds = F.col("fraud_rows").cast("decimal(15, 0)")
     baseline_sum = F.zeroifnull(F.sum(frauds).over(baseline)).cast("decimal(18, 0)")
     scatter = F.zeroifnull(F.sum(frauds * frauds).over(baseline)) * baseline_days - baseline_sum * baseline_sum

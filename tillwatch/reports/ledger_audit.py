@@ -34,8 +34,9 @@ def ledger_quality_report(ledger: DataFrame, cards: DataFrame, scores: DataFrame
     counts = with_place(ledger, postcodes).groupBy(month.alias("txn_month"), "card_id", "member_id").agg(
         F.count("*").alias("total_rows"), *(F.count_if(fault).alias(name) for name, fault in row_faults.items())
     )
+    known_cards = cards.selectExpr("card_id", "true AS known_card").distinct()
     checked = (
-        counts.join(splittable(cards.selectExpr("card_id", "true AS known_card").distinct(), "card_id"), "card_id", "left")
+        counts.join(splittable(known_cards, "card_id"), "card_id", "left")
         .join(card_holders(cards).withColumn("known_holder", F.lit(True)), ["card_id", "member_id"], "left")
         .join(splittable(lowest_member_score(scores), "member_id"), "member_id", "left")
     )

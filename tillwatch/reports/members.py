@@ -32,7 +32,8 @@ def member_exposure(ledger: DataFrame, cards: DataFrame, scores: DataFrame, look
         total("fraud_amount").alias("fraud_amount"),
         F.count_if(F.col("fraud_rows") > 0).alias("fraud_cards"),
     )
-    return members.join(lowest_member_score(scores), "member_id", "left").select("member_id", "score", *members.columns[1:])
+    scored = members.join(lowest_member_score(scores), "member_id", "left")
+    return scored.select("member_id", "score", *members.columns[1:])
 
 
 def fraud_by_score_and_tenure(ledger: DataFrame, cards: DataFrame, scores: DataFrame) -> DataFrame:
@@ -69,7 +70,9 @@ def score_history(scores: DataFrame, changes: DataFrame) -> DataFrame:
         F.row_number().over(slices.window()).alias("place"),
         F.lead("modified_at").over(slices.window()).alias("next_in_slice"),
     )
-    per_slice = versions.groupBy("member_id", "slice").agg(F.count("*").alias("size"), F.min("valid_from").alias("start"))
+    per_slice = versions.groupBy("member_id", "slice").agg(
+        F.count("*").alias("size"), F.min("valid_from").alias("start")
+    )
     across = Window.partitionBy("member_id").orderBy("slice")
     neighbours = per_slice.select(
         "member_id",

@@ -54,7 +54,8 @@ def profile_coverage_gaps(
     )
     holders = card_holders(cards).join(splittable(lowest_member_score(scores), "member_id"), "member_id", "left")
     standing = holders.groupBy("card_id").agg(F.bool_or(F.isnotnull("score")).alias("has_score"))
-    history = limit_and_position(last_n_genuine(ledger, rules.history_size), rules.sigmas, F.count("*").alias("trusted"))
+    recent = last_n_genuine(ledger, rules.history_size)
+    history = limit_and_position(recent, rules.sigmas, F.count("*").alias("trusted"))
     gap = (
         F.when(F.isnull("has_score"), "no_member")
         .when(~F.col("has_score"), "no_score")

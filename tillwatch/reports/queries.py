@@ -51,6 +51,12 @@ def card_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.card_lockouts(replay_score(tables.messages, tables.lookup, tables.postcodes))
 
 
+def clock_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the terminals whose clocks run ahead, and count the good transactions that this gets declined."""
+    tables = Tables(spark, data_dir)
+    return verdicts.clock_lockouts(checkpoint(replay_score(tables.messages, tables.lookup, tables.postcodes)))
+
+
 def rule_change_impact(spark: SparkSession, data_dir: str, proposed: Rules = PROPOSED_RULES) -> DataFrame:
     """Replay the backlog under proposed thresholds and list the verdicts that would change."""
     tables = Tables(spark, data_dir)

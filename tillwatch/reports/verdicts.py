@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import total
+from tillwatch.functions.numbers import positive, total
 from tillwatch.functions.times import utc_date
 from tillwatch.functions.verdicts import has_verdict, is_fraud, is_genuine
 from tillwatch.operators.screening import FLAGS
@@ -11,9 +11,8 @@ from tillwatch.operators.screening import FLAGS
 
 def late_transactions(verdicts: DataFrame) -> DataFrame:
     """The messages dated at or before their card's last trusted use; `only_cause` if no other rule fired."""
-    return verdicts.where("elapsed_s <= 0").selectExpr(
-        "seq", "card_id", "txn_ts", "last_ts", "-elapsed_s AS behind_s", "last_seq", "NOT (low_score OR over_ucl) AS only_cause"
-    )
+    late = verdicts.where("elapsed_s <= 0").withColumn("only_cause", F.expr("NOT (low_score OR over_ucl)"))
+    return late.selectExpr("seq", "card_id", "txn_ts", "last_ts", "-elapsed_s AS behind_s", "last_seq", "only_cause")
 
 
 def rule_hit_breakdown(verdicts: DataFrame) -> DataFrame:
@@ -22,7 +21,9 @@ def rule_hit_breakdown(verdicts: DataFrame) -> DataFrame:
     cause = F.when(is_fraud(), fired).when(is_genuine(), "none").otherwise(F.col("reason"))
     received_date = utc_date(F.unix_seconds("received_at"))
     return verdicts.groupBy(received_date.alias("received_date"), cause.alias("cause"), "status").agg(
-        F.count("*").alias("messages"), F.count_distinct("card_id").alias("cards"), total("amount").alias("total_amount")
+        F.count("*").alias("messages"),
+        F.count_distinct("card_id").alias("cards"),
+        total("amount").alias("total_amount"),
     )
 
 
@@ -47,6 +48,30 @@ def card_lockouts(verdicts: DataFrame, min_declines: int = 3) -> DataFrame:
     )
 
 
+def clock_lockouts(verdicts: DataFrame, tolerance_s: int = 300) -> DataFrame:
+    """The terminals whose clocks run ahead, with the harm they do.
+
+    A genuine message dated more than `tolerance_s` after its arrival moves its card's position into the future,
+    and the card is declined everywhere until that time. `declines` counts the messages that failed for no other
+    reason, and `declined_amount` their spending.
+    """
+    locked_out = verdicts.where("elapsed_s <= 0 AND NOT low_score AND NOT over_ucl")
+    harm = locked_out.groupBy(F.col("last_seq").alias("seq")).agg(
+        F.count("*").alias("declines"), F.sum(positive("amount")).alias("declined_amount")
+    )
+    accepted = verdicts.where(is_genuine()).selectExpr(
+        "seq", "pos_id", "card_id", "unix_seconds(txn_ts) - unix_seconds(received_at) AS ahead_s"
+    )
+    ahead = accepted.where(F.col("ahead_s") > tolerance_s).join(harm, "seq", "left")
+    return ahead.groupBy("pos_id").agg(
+        F.count("*").alias("accepted_ahead"),
+        F.max("ahead_s").alias("max_ahead_s"),
+        F.expr("count(DISTINCT if(declines > 0, card_id, NULL)) AS locked_cards"),
+        total("declines").alias("declines"),
+        total("declined_amount").alias("declined_amount"),
+    )
+
+
 def changed_verdicts(old: DataFrame, new: DataFrame) -> DataFrame:
     """The messages that two replays of one backlog judged differently.
 

@@ -53,6 +53,10 @@ class AppendTable:
         """Whether the batch `label` has been appended."""
         return (self.folder / _checked(label)).exists()
 
+    def is_empty(self, without: str | None = None) -> bool:
+        """Whether no batch has been appended, other than `without`."""
+        return all(label == without for label in self.folder.names())
+
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Store `rows` as the batch `label`, unless it is already there, and return the stored batch."""
         if not self.has(label):
@@ -67,7 +71,7 @@ class AppendTable:
 
     def read(self, without: str | None = None) -> DataFrame:
         """All rows appended so far, except the batch `without`. Later appends do not show up in the result."""
-        if all(label == without for label in self.folder.names()):
+        if self.is_empty(without):
             return no_rows(self.folder.spark, self.schema)
         rows = self._load(self.folder.spark.read, self.folder)
         if without is None:
@@ -87,72 +91,71 @@ class AppendTable:
 class KeyedTable:
     """A table whose rows are replaced by key.
 
-    An upsert writes only its own rows, and readers lay them over the last full copy. After `max_upserts`
-    of them the next one writes a full copy again, which keeps reads short. Each full copy starts a new
-    folder, `<version>/`, and the writes in it are named `<version>-<label>`. Only the newest such folder
-    is ever read, so older ones can be expired.
+    Write number n goes to `<n>/<label>/` and holds only its own rows, which readers lay over the earlier ones.
+    Every 4th write also takes in the three before it, every 16th the fifteen before it, and so on. A reader thus
+    opens a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: list[str], max_upserts: int = 24):
+    def __init__(self, folder: Folder, schema: str, key: list[str]):
         self.folder = folder
         self.schema = schema
         self.key = key
-        self.max_upserts = max_upserts
+        self._seen_version = int(max(folder.names(), default=0))
 
     def version(self) -> int:
         """How many writes the table has had."""
-        return self._version(self._writes())
+        version = self._seen_version
+        while self._part(version + 1).exists():
+            version += 1
+        self._seen_version = version
+        return version
 
-    def has(self, label: str) -> bool:
-        """Whether a write since the last full copy, that copy included, carries `label`."""
-        return any(write.split("-", 1)[1] == label for write in self._writes())
+    def live_parts(self) -> list[Folder]:
+        """The folders that make up the current rows, oldest first. All others can be expired."""
+        return self._parts_between(0, self.version())
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows. `among`, which holds key columns, narrows them before anything is shuffled."""
-        writes = self._writes()
-        if not writes:
-            return no_rows(self.folder.spark, self.schema)
-
-        def stored(names: list[str]) -> DataFrame:
-            files = self.folder.spark.read.schema(self.schema).parquet(*(f"{self.folder.path}/{n}" for n in names))
-            rows = files.withColumn("_written", F.substring_index("_metadata.file_path", "/", -2))
-            return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)
-
-        full_copy = stored(writes[:1]).drop("_written")
-        if len(writes) == 1:
-            return full_copy
-        upserted = first_per_group(stored(writes[1:]), self.key, [F.desc("_written")]).drop("_written")
-        return self._overlay(full_copy, upserted)
+        return self._merged(self.live_parts(), among)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Let `rows`, one per key, replace all stored rows with those keys. A repeated `label` is ignored."""
-        if label is not None and self.has(label):
+        """Let `rows`, one per key, replace all stored rows with those keys, unless a live part has this `label`."""
+        if label is not None and any((part / _checked(label)).exists() for part in self.live_parts()):
             return
-        writes = self._writes()
-        version = f"{self._version(writes) + 1:012d}"
+        version = self.version() + 1
         rows = rows.select(*fields(self.schema))
-        if 0 < len(writes) <= self.max_upserts:
-            parent = writes[0].split("/")[0]
-        else:
-            parent = version
-            rows = self._overlay(self.read(), rows) if writes else rows
-        name = f"{version}-{_checked(label or 'write')}"
+        if taken_in := self._parts_between(version - _writes_held(version), version - 1):
+            rows = self._overlay(self._merged(taken_in), rows)
         draft = self.folder.draft()
-        rows.write.parquet((draft / name).path)
-        if parent == version:
-            draft.move_to(self.folder / parent)
-        else:
-            (draft / name).move_to(self.folder / parent / name)
+        rows.write.parquet((draft / (label or "rows")).path)
+        draft.move_to(self._part(version))
+
+    def _part(self, version: int) -> Folder:
+        return self.folder / f"{version:012d}"
+
+    def _parts_between(self, after: int, last: int) -> list[Folder]:
+        return [] if last <= after else [*self._parts_between(after, last - _writes_held(last)), self._part(last)]
+
+    def _merged(self, parts: list[Folder], among: DataFrame | None = None) -> DataFrame:
+        def stored(folders: list[Folder]) -> DataFrame:
+            files = self.folder.spark.read.schema(self.schema).parquet(*(f"{part.path}/*" for part in folders))
+            rows = files.withColumn("_version", F.expr("split_part(_metadata.file_path, '/', -3)"))
+            return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)
+
+        if not parts:
+            return no_rows(self.folder.spark, self.schema)
+        oldest = stored(parts[:1]).drop("_version")
+        if len(parts) == 1:
+            return oldest
+        later = first_per_group(stored(parts[1:]), self.key, [F.desc("_version")])
+        return self._overlay(oldest, later.drop("_version"))
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         replaced = newer.select(*(F.col(name).alias(f"_{name}") for name in self.key))
         same_key = [F.expr(f"{name} <=> _{name}") for name in self.key]
         return older.join(replaced, same_key, "left_anti").unionByName(newer)
 
-    def _writes(self) -> list[str]:
-        newest = max(self.folder.names(), default=None)
-        return [] if newest is None else sorted(f"{newest}/{name}" for name in (self.folder / newest).names())
 
-    @staticmethod
-    def _version(writes: list[str]) -> int:
-        return int(writes[-1].split("/")[1].split("-")[0]) if writes else 0
+def _writes_held(version: int) -> int:
+    """How many writes the part `version` holds: the largest power of four that divides its number."""
+    return 4 * _writes_held(version // 4) if version % 4 == 0 else 1

@@ -35,7 +35,8 @@ class AdaptiveScorer(Scorer):
 
     def _remember_amounts(self, verdicts: DataFrame, label: str) -> None:
         size = self.rules.history_size
-        added = _oldest_first(top_per_group(verdicts.where(is_genuine()), ["card_id"], [F.desc("seq")], size, "recency"))
+        accepted = verdicts.where(is_genuine())
+        added = _oldest_first(top_per_group(accepted, ["card_id"], [F.desc("seq")], size, "recency"))
         known = self.amounts.read(added.select("card_id")).withColumnRenamed("amounts", "older")
         joined = added.join(known, "card_id", "left").selectExpr(
             "card_id", "concat(coalesce(older, array()), amounts) AS amounts"

@@ -7,7 +7,7 @@ from tillwatch.functions.times import period_start
 from tillwatch.functions.verdicts import has_verdict, is_fraud
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import AppendTable, KeyedTable
-from tillwatch.streaming.job import StreamingJob, near_in_time
+from tillwatch.streaming.job import StreamingJob, earlier_rows
 
 _TALLY = "pos_id BIGINT, step_s BIGINT, declined_card BIGINT, messages BIGINT, declines BIGINT"
 _ALERT = "pos_id BIGINT, window_start TIMESTAMP, messages BIGINT, declines BIGINT, declined_cards BIGINT"
@@ -41,7 +41,7 @@ class TerminalBursts(StreamingJob):
             F.count("*").alias("messages"), F.count("declined_card").alias("declines")
         )
         fresh = self.tallies.append(counted, label)
-        earlier = near_in_time(self.tallies.read(without=label), fresh, "step_s", self.window_s)
+        earlier = earlier_rows(self.tallies, label, fresh, "step_s", self.window_s)
         key = self.alerts.key
         touched = self._per_window(fresh)
         tallies = touched.unionByName(self._per_window(earlier).join(touched.select(*key).distinct(), key, "left_semi"))

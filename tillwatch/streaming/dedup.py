@@ -10,7 +10,7 @@ from tillwatch.rules import STANDARD_RULES, Rules
 from tillwatch.session import cached
 from tillwatch.storage.tables import AppendTable
 from tillwatch.storage.warehouse import Warehouse
-from tillwatch.streaming.job import near_in_time
+from tillwatch.streaming.job import earlier_rows
 from tillwatch.streaming.scorer import Scorer
 
 _ANSWER = "seq BIGINT, first_seq BIGINT, redelivered BOOLEAN, card_id BIGINT, status STRING, reason STRING"
@@ -30,7 +30,7 @@ class DedupScorer(Scorer):
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(parse_transactions(spread(batch))) as transactions:
             deliveries = transactions.withColumn("identity", _identity())
-            earlier = near_in_time(self.warehouse.ledger.verdicts.read(without=label), transactions, "txn_ts")
+            earlier = earlier_rows(self.warehouse.ledger.verdicts, label, transactions, "txn_ts")
             firsts = first_per_group(deliveries, ["identity"], ["seq"])
             unseen = firsts.join(earlier.select(_identity().alias("identity")), "identity", "left_anti")
             with cached(unseen.drop("identity")) as new_transactions:

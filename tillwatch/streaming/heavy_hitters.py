@@ -45,14 +45,10 @@ class HeavyHitters(StreamingJob):
         return heavy.selectExpr("key_type", "key_id", "seen AS est_messages", "total_messages")
 
     def _reduced(self, counters: DataFrame) -> DataFrame:
-        merged = counters.groupBy("key_type", "key_id").agg(F.sum("weight").alias("weight"), F.sum("seen").alias("seen"))
+        sums = (F.sum(name).alias(name) for name in ("weight", "seen"))
+        merged = counters.groupBy("key_type", "key_id").agg(*sums)
         largest = top_per_group(merged, ["key_type"], [F.desc("weight"), "key_id"], self.size)
-        summaries = largest.groupBy("key_type").agg(
-            F.collect_list(F.struct("key_id", "weight", "seen")).alias("counters"),
-            F.expr(f"max(if(rank_no = {self.size}, weight, 0)) AS toll"),
-        )
-        return summaries.selectExpr(
-            "key_type",
-            """transform(filter(counters, c -> c.weight > toll),
-                         c -> named_struct('key_id', c.key_id, 'weight', c.weight - toll, 'seen', c.seen)) AS counters""",
-        )
+        toll = F.expr(f"max(if(rank_no = {self.size}, weight, 0)) OVER (PARTITION BY key_type)")
+        surviving = F.expr("if(weight > 0, struct(key_id, weight, seen), NULL)")
+        reduced = largest.withColumn("weight", F.col("weight") - toll)
+        return reduced.groupBy("key_type").agg(F.collect_list(surviving).alias("counters"))

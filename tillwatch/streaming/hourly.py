@@ -12,10 +12,9 @@ from tillwatch.functions.times import HOUR, period_start
 from tillwatch.functions.verdicts import has_verdict, is_fraud, is_genuine
 from tillwatch.operators.messages import parse_transactions
 from tillwatch.operators.postcodes import with_place
-from tillwatch.session import cached
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import KeyedTable
-from tillwatch.streaming.job import StreamingJob
+from tillwatch.streaming.job import StreamingJob, computed_batch
 
 _FEED_HOUR = (
     "hour_start TIMESTAMP, messages BIGINT, malformed BIGINT, incomplete BIGINT, late BIGINT, ahead BIGINT, "
@@ -35,9 +34,7 @@ class _HourlyFigures(StreamingJob):
         self.table = KeyedTable(folder / "hours", schema, key)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        # Spark saves the aggregate's state as the batch is computed, which must also happen on a retry.
-        with cached(batch) as changed:
-            changed.count()
+        with computed_batch(batch) as changed:
             self.table.upsert(changed, label)
 
     def result(self) -> DataFrame:

@@ -1,13 +1,17 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.session import cached
 from tillwatch.storage.folders import Folder
+from tillwatch.storage.tables import AppendTable
 
 
 class StreamingJob(ABC):
@@ -34,30 +38,40 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run until stopped, starting a micro-batch every `interval`."""
-        return self._writer(stream).trigger(processingTime=interval or self.interval).start()
+        return self._launch(stream, processingTime=interval or self.interval)
 
     def drain(self, stream: DataFrame) -> Self:
         """Process everything that has arrived so far, then stop."""
-        self._writer(stream).trigger(availableNow=True).start().awaitTermination()
+        self._launch(stream, availableNow=True).awaitTermination()
         return self
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(lambda batch, batch_id: self.process(batch, f"{self.folder.name}-{batch_id}"))
-        )
+    def _launch(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = writer.foreachBatch(lambda batch, batch_id: self.process(batch, f"{self.folder.name}-{batch_id}"))
+        return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
 
-def near_in_time(stored: DataFrame, fresh: DataFrame, time: str, reach_s: int = 0) -> DataFrame:
-    """The `stored` rows whose `time`, a timestamp or epoch seconds, is within `reach_s` of the span of `fresh`.
+@contextmanager
+def computed_batch(batch: DataFrame) -> Iterator[DataFrame]:
+    """The batch of a stateful plan, computed exactly once.
+
+    Spark saves the new state while the batch is computed. That must also happen on a retry whose writes are
+    all skipped.
+    """
+    with cached(batch):
+        batch.count()
+        yield batch
+
+
+def earlier_rows(table: AppendTable, label: str, fresh: DataFrame, time: str, reach_s: int = 0) -> DataFrame:
+    """What batches other than `label` stored in `table` within `reach_s` of the time that `fresh` spans.
 
     No message is dropped for lateness, so a job keeps its past in a table. A micro-batch usually spans little
-    time, and this filter lets the scan skip the rest by the files' statistics.
+    time, and the filter on `time`, a timestamp or epoch seconds, lets the scan skip the rest by file statistics.
     """
-    earliest, latest = fresh.selectExpr(f"CAST(min({time}) AS BIGINT)", f"CAST(max({time}) AS BIGINT)").first()
-    if earliest is None:
-        return stored.limit(0)
-    bounds = (F.lit(second).cast(stored.schema[time].dataType) for second in (earliest - reach_s, latest + reach_s))
-    return stored.where(F.col(time).between(*bounds))
+    stored = table.read(without=label)
+    if table.is_empty(without=label):
+        return stored
+    first_s, last_s = fresh.selectExpr(f"bigint(min({time})) - {reach_s}", f"bigint(max({time})) + {reach_s}").first()
+    time_type = stored.schema[time].dataType
+    return stored.where(F.col(time).between(F.lit(first_s).cast(time_type), F.lit(last_s).cast(time_type)))

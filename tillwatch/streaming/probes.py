@@ -9,7 +9,7 @@ from tillwatch.operators.shaping import spread
 from tillwatch.operators.trailing import trailing
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import AppendTable, KeyedTable
-from tillwatch.streaming.job import StreamingJob, near_in_time
+from tillwatch.streaming.job import StreamingJob, earlier_rows
 
 _CHARGE = "seq BIGINT, card_id BIGINT, amount DOUBLE, txn_s BIGINT, is_probe BOOLEAN"
 _ALERT = "seq BIGINT, card_id BIGINT, amount DOUBLE, probes BIGINT, probe_seq BIGINT, gap_s BIGINT"
@@ -34,7 +34,8 @@ class ProbeThenSpend(StreamingJob):
             {"txn_s": F.unix_seconds("txn_ts"), "is_probe": (amount > 0) & (amount <= self.max_probe)}
         )
         fresh = self.charges.append(charges.where(F.col("is_probe") | (amount >= self.min_purchase)), label)
-        earlier = near_in_time(self.charges.read(without=label), fresh, "txn_s", 3 * self.within_s)
+        # A purchase matched again lies within two periods of a new probe, and its own probes one period further.
+        earlier = earlier_rows(self.charges, label, fresh, "txn_s", 3 * self.within_s)
 
         new_probes, new_purchases = fresh.where("is_probe"), fresh.where("NOT is_probe")
         purchases = new_purchases.unionByName(self._beside(earlier.where("NOT is_probe"), new_probes, self.within_s))

@@ -25,8 +25,7 @@ class ProfileUpdater(StreamingJob):
 
     def __init__(self, folder: Folder, cards: DataFrame, scores: DataFrame, rules: Rules = STANDARD_RULES):
         super().__init__(folder)
-        self.card_scores = lowest_card_score(cards, scores).withColumn("has_score_row", F.lit(True))
-        self.rules = rules
+        self.cards, self.scores, self.rules = cards, scores, rules
         self.table = KeyedTable(folder / "profiles", _CARD, ["card_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -34,13 +33,15 @@ class ProfileUpdater(StreamingJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         added = batch.groupBy("card_id").agg(F.count("*").alias("genuine_rows"))
-        known = self.table.read(added.select("card_id"))
-        counts = added.union(known.select(*added.columns)).groupBy("card_id").agg(
-            F.sum("genuine_rows").alias("genuine_rows")
-        )
+        touched = added.select("card_id")
+        known = self.table.read(touched)
+        counts = added.union(known.select(*added.columns)).groupBy("card_id")
+        counts = counts.agg(F.sum("genuine_rows").alias("genuine_rows"))
         recent = last_n_genuine(batch.union(known.select("card_id", F.inline("recent"))), self.rules.history_size)
         changed = limit_and_position(recent, self.rules.sigmas, F.collect_list(F.struct(*_KEPT)).alias("recent"))
-        self.table.upsert(changed.join(counts, "card_id").join(self.card_scores, "card_id", "left"), label)
+        scores = lowest_card_score(self.cards.join(touched, "card_id", "left_semi"), self.scores)
+        scores = scores.withColumn("has_score_row", F.lit(True))
+        self.table.upsert(changed.join(counts, "card_id").join(scores, "card_id", "left"), label)
 
     def result(self) -> DataFrame:
         """The current profiles, each with the number of `genuine_rows` seen for its card."""

@@ -39,11 +39,14 @@ class Scorer(StreamingJob):
             self.record(transactions, label)
 
     def record(self, transactions: DataFrame, label: str) -> DataFrame:
-        """Judge one batch of parsed messages, store all that follows from it, and return the stored verdicts."""
-        cards = transactions.select("card_id").distinct()
-        verdicts = self.warehouse.ledger.record(self.judge(transactions, cards), self.folder.name, label)
-        side_by_side(self.spark, *(partial(follow_up, verdicts, label) for follow_up in self.follow_ups))
-        return verdicts
+        """Judge one batch of parsed messages and `store` the verdicts."""
+        return self.store(self.judge(transactions, transactions.select("card_id").distinct()), label)
+
+    def store(self, verdicts: DataFrame, label: str) -> DataFrame:
+        """Append verdicts to the ledger, store all that follows from them, and return them as stored."""
+        stored = self.warehouse.ledger.record(verdicts, self.folder.name, label)
+        side_by_side(self.spark, *(partial(follow_up, stored, label) for follow_up in self.follow_ups))
+        return stored
 
     def judge(self, transactions: DataFrame, cards: DataFrame) -> DataFrame:
         """The verdicts on `transactions`, whose distinct card ids are `cards`."""

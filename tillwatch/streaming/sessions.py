@@ -7,9 +7,10 @@ from tillwatch.functions.numbers import positive, total
 from tillwatch.functions.times import period_start
 from tillwatch.operators.messages import parse_transactions
 from tillwatch.operators.shaping import spread
+from tillwatch.session import cached
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import AppendTable, KeyedTable
-from tillwatch.streaming.job import StreamingJob
+from tillwatch.streaming.job import StreamingJob, earlier_rows
 
 _SPAN = "card_id BIGINT, start_s BIGINT, end_s BIGINT, messages BIGINT, spend DOUBLE"
 
@@ -29,35 +30,32 @@ class CardSessions(StreamingJob):
         self.sessions = KeyedTable(folder / "sessions", f"{_SPAN}, terminals BIGINT", ["card_id", "start_s"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        second = F.unix_seconds("txn_ts")
-        uses = parse_transactions(spread(batch)).dropna(subset=["card_id", "txn_ts"]).select(
-            "card_id",
-            "pos_id",
-            period_start("unix_seconds(txn_ts)", self.gap_s).alias("cell"),
-            second.alias("start_s"),
-            second.alias("end_s"),
-            F.lit(1).alias("messages"),
-            positive("amount").alias("spend"),
-        )
-        fresh = self.visits.append(uses.groupBy("card_id", "cell", "pos_id").agg(*_merged_span()), label)
-        spans = self._with_session_start(
-            fresh.groupBy("card_id", "cell").agg(*_merged_span()), self.sessions.read(fresh.select("card_id").distinct())
-        )
-        changed = spans.groupBy("card_id", "session_s").agg(*_merged_span(), F.count("cell").alias("new_cells"))
-        absorbed = spans.where("cell IS NULL AND start_s != session_s").selectExpr("card_id", "start_s", "0L AS messages")
-        sessions = self._with_terminals(changed.where("new_cells > 0").drop("session_s", "new_cells"))
-        self.sessions.upsert(sessions.unionByName(absorbed, allowMissingColumns=True), label)
+        fresh = self.visits.append(self._visits(parse_transactions(spread(batch))), label)
+        cells = fresh.groupBy("card_id", "cell").agg(*_merged_span())
+        stored = self.sessions.read(fresh.select("card_id").distinct()).where("messages > 0")
+        with cached(self._with_session_start(cells, stored)) as spans:
+            merged = spans.groupBy("card_id", "session_s").agg(*_merged_span(), F.count("cell").alias("new_cells"))
+            changed = self._with_terminals(merged.where("new_cells > 0").drop("session_s", "new_cells"), fresh, label)
+            absorbed = spans.where("cell IS NULL AND start_s != session_s").withColumn("messages", F.lit(0))
+            self.sessions.upsert(changed.unionByName(absorbed, allowMissingColumns=True), label)
 
     def result(self) -> DataFrame:
         """The sessions so far, those still open included."""
-        return self.sessions.read().where("messages > 0").selectExpr(
-            "card_id",
-            "timestamp_seconds(start_s) AS session_start",
-            "timestamp_seconds(end_s) AS session_end",
-            "messages",
-            "terminals",
-            "spend",
+        ends = ("timestamp_seconds(start_s) AS session_start", "timestamp_seconds(end_s) AS session_end")
+        return self.sessions.read().where("messages > 0").selectExpr("card_id", *ends, "messages", "terminals", "spend")
+
+    def _visits(self, transactions: DataFrame) -> DataFrame:
+        """The messages summed up per card, cell and terminal."""
+        uses = transactions.dropna(subset=["card_id", "txn_ts"]).withColumns(
+            {
+                "cell": period_start("unix_seconds(txn_ts)", self.gap_s),
+                "start_s": F.unix_seconds("txn_ts"),
+                "end_s": F.unix_seconds("txn_ts"),
+                "messages": F.lit(1),
+                "spend": positive("amount"),
+            }
         )
+        return uses.groupBy("card_id", "cell", "pos_id").agg(*_merged_span())
 
     def _with_session_start(self, cells: DataFrame, stored: DataFrame) -> DataFrame:
         """New cells and stored sessions together, each with the start of the session it now belongs to."""
@@ -67,11 +65,13 @@ class CardSessions(StreamingJob):
         spans = cells.unionByName(stored.drop("terminals"), allowMissingColumns=True).withColumn("session_s", opening)
         return spans.withColumn("session_s", F.max("session_s").over(in_order))
 
-    def _with_terminals(self, sessions: DataFrame) -> DataFrame:
-        cells = F.sequence(period_start("start_s", self.gap_s), "end_s", F.lit(self.gap_s))
-        visited = self.visits.read().select("card_id", "cell", "pos_id")
-        per_visit = sessions.withColumn("cell", F.explode(cells)).join(visited, ["card_id", "cell"])
-        return per_visit.groupBy(*sessions.columns).agg(F.count_distinct("pos_id").alias("terminals"))
+    def _with_terminals(self, sessions: DataFrame, fresh: DataFrame, label: str) -> DataFrame:
+        """Count each session's distinct terminals, from the visits in its cells."""
+        covered = F.sequence(period_start("start_s", self.gap_s), "end_s", F.lit(self.gap_s))
+        cells = sessions.withColumn("cell", F.explode(covered))
+        visits = fresh.union(earlier_rows(self.visits, label, cells, "cell")).select("card_id", "cell", "pos_id")
+        per_session = cells.join(visits, ["card_id", "cell"]).groupBy(*sessions.columns)
+        return per_session.agg(F.count_distinct("pos_id").alias("terminals"))
 
 
 def _merged_span() -> list[Column]:
