@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tillwatch.cli import QUERIES
 from tillwatch.operators.profiles import last_n_genuine, limit_and_position
-from tillwatch.operators.shaping import splittable
+from tillwatch.operators.shaping import skew_join
 from tillwatch.operators.slices import MIN_ROWS_SETTING, PER_PARTITION_SETTING, Slices
 from tillwatch.sources.tables import Tables
 
@@ -54,7 +54,8 @@ def test_looking_back_reads_and_shuffles_the_ledger_once(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", ["fraud_rings", "fraud_hotspots", "shared_victim_terminals", "ledger_quality_report"])
-def test_no_cross_joins_and_no_forced_broadcasts(spark, awkward_dir, configure, name):
+def test_no_cross_joins_and_no_unchecked_broadcasts(spark, awkward_dir, configure, monkeypatch, name):
+    monkeypatch.setattr("tillwatch.sources.tables.MAX_BROADCAST_POSTCODE_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert not re.search("Cartesian|Broadcast", plan_of(QUERIES[name](spark, awkward_dir)))
 
@@ -75,15 +76,24 @@ def test_the_number_of_cuts_follows_the_partitions_and_not_the_data(skewed, conf
     assert 0 < Slices.fit(skewed, "key", ["id"]).most_cuts <= 40
 
 
-def test_a_join_with_a_per_key_aggregate_is_split_on_its_busy_key(skewed, configure):
+def test_a_join_between_two_aggregates_on_its_key_is_split_on_a_busy_key(skewed, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 10_000,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
         }
     )
-    joined = skewed.join(splittable(skewed.groupBy("key").count(), "key"), "key", "left")
-    assert len(joined.collect()) == 30_000
+    joined = skew_join(skewed, skewed.groupBy("key").count(), "key", "left")
+    joined = joined.groupBy("key").agg(F.max("id"), F.max("count"))
+    assert len(joined.collect()) == 10_002
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("max_bytes", "broadcast"), [(2**20, True), (100, False)])
+def test_only_a_small_postcode_file_is_broadcast(spark, awkward_dir, configure, monkeypatch, max_bytes, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("tillwatch.sources.tables.MAX_BROADCAST_POSTCODE_BYTES", max_bytes)
+    assert ("Broadcast" in plan_of(QUERIES["travel_speed"](spark, awkward_dir))) == broadcast

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.shaping import splittable
+from tillwatch.operators.shaping import skew_join
 from tillwatch.session import checkpoint
 
 
@@ -33,10 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        merged = earlier.join(splittable(labels.toDF("leader", "final"), "leader"), "leader", "left")
+        merged = skew_join(earlier, labels.toDF("leader", "final"), "leader", "left")
         labels = checkpoint(merged.selectExpr("node", "coalesce(final, leader) AS leader"))
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return labels.join(splittable(smallest, "leader"), "leader").select("node", "component")
+    return skew_join(labels, smallest, "leader").select("node", "component")
 
 
 def _priority(node: str, step: int) -> str:
@@ -51,7 +51,7 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        links = links.join(splittable(leaders.toDF(end, f"leader_{end}"), end), end)
+        links = skew_join(links, leaders.toDF(end, f"leader_{end}"), end)
     between = links.where("leader_a != leader_b")
     return between.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
 

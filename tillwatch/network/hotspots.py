@@ -10,7 +10,7 @@ from tillwatch.functions.numbers import sql_double, total
 from tillwatch.functions.verdicts import has_verdict
 from tillwatch.network.components import connected_components
 from tillwatch.operators.postcodes import COORDINATES
-from tillwatch.operators.shaping import splittable
+from tillwatch.operators.shaping import skew_join
 from tillwatch.reports.measures import fraud_rows, txn_rows
 from tillwatch.session import checkpoint
 
@@ -73,4 +73,4 @@ def hotspot_clusters(hotspots: DataFrame, radius_km: float = 10.0) -> DataFrame:
     clusters = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_postcodes"), F.sum("own_fraud_rows").alias("cluster_fraud_rows")
     )
-    return members.join(splittable(clusters, "cluster_id"), "cluster_id").select("postcode", *clusters.columns)
+    return skew_join(members, clusters, "cluster_id").select("postcode", *clusters.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import sql_double
 from tillwatch.functions.verdicts import is_fraud
 from tillwatch.network.components import connected_components
-from tillwatch.operators.shaping import splittable
+from tillwatch.operators.shaping import skew_join
 from tillwatch.session import checkpoint
 
 _NODE_TYPES = {"card_id": "card", "pos_id": "terminal"}
@@ -21,7 +21,7 @@ def fraud_rings(ledger: DataFrame, min_frauds: int = 2) -> DataFrame:
     links = checkpoint(frauds.groupBy("card_id", "pos_id").count().where(F.col("count") >= min_frauds))
     # A terminal is represented by its smallest card. That leaves a graph of cards only, with as many links.
     anchors = links.groupBy("pos_id").agg(F.min("card_id").alias("node"))
-    rings = connected_components(links.join(splittable(anchors, "pos_id"), "pos_id").select("card_id", "node"))
+    rings = connected_components(skew_join(links, anchors, "pos_id").select("card_id", "node"))
     nodes = rings.selectExpr("'card' AS node_type", "node AS node_id", "component AS ring_id").union(
         anchors.join(rings, "node").selectExpr("'terminal'", "pos_id", "component")
     )
@@ -29,7 +29,7 @@ def fraud_rings(ledger: DataFrame, min_frauds: int = 2) -> DataFrame:
     sizes = nodes.groupBy("ring_id").agg(
         *(F.expr(f"count_if(node_type = '{kind}') AS ring_{kind}s") for kind in _NODE_TYPES.values())
     )
-    return nodes.join(splittable(sizes, "ring_id"), "ring_id").select(*nodes.columns, "ring_cards", "ring_terminals")
+    return skew_join(nodes, sizes, "ring_id").select(*nodes.columns, "ring_cards", "ring_terminals")
 
 
 def fraud_risk_propagation(ledger: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import DAY
 from tillwatch.functions.verdicts import is_fraud, is_genuine
 from tillwatch.operators.event_time import card_uses
-from tillwatch.operators.shaping import splittable
+from tillwatch.operators.shaping import skew_join
 from tillwatch.session import checkpoint
 
 # A card's terminals are matched in shares of about this many, so that one card never fills a task alone.
@@ -21,7 +21,7 @@ def common_point_of_purchase(ledger: DataFrame, window_days: int = 14, min_victi
     first_frauds = card_uses(ledger.where(is_fraud())).groupBy("card_id").agg(F.min("txn_s").alias("first_fraud_s"))
     visits = card_uses(ledger.where(is_genuine() & F.isnotnull("pos_id")))
     suspect_s = F.expr(f"if(first_fraud_s - txn_s BETWEEN 1 AND {window_days * DAY}, txn_s, NULL)")
-    customers = visits.join(splittable(first_frauds, "card_id"), "card_id", "left").groupBy("pos_id", "card_id").agg(
+    customers = skew_join(visits, first_frauds, "card_id", "left").groupBy("pos_id", "card_id").agg(
         F.min(suspect_s).alias("first_s"), F.max(suspect_s).alias("last_s")
     )
     terminals = customers.groupBy("pos_id").agg(
@@ -40,9 +40,9 @@ def cards_at_risk(ledger: DataFrame, suspects: DataFrame, min_victim_share: floa
     `suspects` is the result of `common_point_of_purchase`. Those with `min_victim_share` count, from their first
     suspect visit to their last. Each card comes with how many such `terminals` it used, and the worst one's share.
     """
-    compromised = splittable(suspects.where(F.col("victim_share") >= min_victim_share), "pos_id")
+    compromised = suspects.where(F.col("victim_share") >= min_victim_share)
     visits = card_uses(ledger.where(is_genuine())).withColumn("txn_ts", F.timestamp_seconds("txn_s"))
-    exposures = visits.join(compromised, "pos_id").where("txn_ts BETWEEN first_suspect_ts AND last_suspect_ts")
+    exposures = skew_join(visits, compromised, "pos_id").where("txn_ts BETWEEN first_suspect_ts AND last_suspect_ts")
     exposed = exposures.groupBy("card_id").agg(
         F.count_distinct("pos_id").alias("terminals"),
         F.max("victim_share").alias("worst_victim_share"),
@@ -62,10 +62,10 @@ def shared_victim_terminals(ledger: DataFrame) -> DataFrame:
     """
     victims = checkpoint(ledger.where(is_fraud()).select("pos_id", "card_id").dropna().distinct())
     reach = victims.groupBy("card_id").agg(F.count("*").alias("reach"))
-    ranked = victims.join(splittable(reach, "card_id"), "card_id")
+    ranked = skew_join(victims, reach, "card_id")
     busiest = F.max(F.struct("reach", "card_id")).alias("busiest")
-    terminals = splittable(ranked.groupBy("pos_id").agg(F.count("*").alias("victims"), busiest), "pos_id")
-    prefixes = ranked.where("reach > 1").join(terminals, "pos_id").where("card_id != busiest.card_id")
+    terminals = ranked.groupBy("pos_id").agg(F.count("*").alias("victims"), busiest)
+    prefixes = skew_join(ranked.where("reach > 1"), terminals, "pos_id").where("card_id != busiest.card_id")
 
     pairs = _matched(checkpoint(prefixes.selectExpr("card_id", "struct(pos_id, victims, busiest) AS terminal")))
     # The busier of the two victims set aside cannot be at the other terminal, unless both are the same card.
@@ -88,7 +88,7 @@ def shared_victim_terminals(ledger: DataFrame) -> DataFrame:
 def _matched(prefixes: DataFrame) -> DataFrame:
     """Terminals `a` and `b`, with the `count` of cards on which `prefixes` lists both."""
     sizes = prefixes.groupBy("card_id").agg(F.ceil(F.count("*") / TERMINALS_PER_SHARE).alias("shares"))
-    sized = prefixes.join(splittable(sizes, "card_id"), "card_id")
+    sized = skew_join(prefixes, sizes, "card_id")
     left = sized.selectExpr("card_id", "pmod(xxhash64(terminal.pos_id), shares) AS share", "terminal AS a")
     right = sized.selectExpr("card_id", "explode(sequence(0L, shares - 1)) AS share", "terminal AS b")
     return left.join(right, ["card_id", "share"]).where("a.pos_id < b.pos_id").groupBy("a", "b").count()

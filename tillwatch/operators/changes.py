@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ranking import first_per_group
-from tillwatch.operators.shaping import splittable
+from tillwatch.operators.shaping import skew_join
 from tillwatch.operators.slices import Slices
 
 
@@ -33,7 +33,7 @@ def card_holders(cards: DataFrame) -> DataFrame:
 
 def per_card(member_changes: DataFrame, holders: DataFrame) -> DataFrame:
     """Each member's changes, once for every card the member holds. Reduce them per member first."""
-    return holders.join(splittable(member_changes, "member_id"), "member_id").drop("member_id")
+    return skew_join(holders, member_changes, "member_id").drop("member_id")
 
 
 def with_imported_score(transactions: DataFrame, card_changes: DataFrame) -> DataFrame:

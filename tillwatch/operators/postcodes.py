@@ -1,13 +1,11 @@
-"""The postcode dimension behind every distance and place name.
-
-Joins with it carry no broadcast hint: Spark broadcasts it when its size allows and shuffles otherwise.
-"""
+"""The postcode dimension behind every distance and place name."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite
 from tillwatch.operators.ranking import first_per_group
+from tillwatch.operators.shaping import skew_join
 
 COORDINATES = ("latitude", "longitude")
 
@@ -32,7 +30,7 @@ def with_place(
 ) -> DataFrame:
     """Add `columns` of the dimension for each row's `<prefix>postcode`, under that prefix; null if unknown."""
     places = postcodes.selectExpr(*(f"{name} AS {prefix}{name}" for name in ("postcode", *columns)))
-    return rows.join(places, f"{prefix}postcode", "left")
+    return skew_join(rows, places, f"{prefix}postcode", "left")
 
 
 def in_named_state(rows: DataFrame, postcodes: DataFrame) -> DataFrame:

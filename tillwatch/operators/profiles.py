@@ -7,7 +7,7 @@ from tillwatch.functions.numbers import finite
 from tillwatch.functions.times import valid_time
 from tillwatch.functions.verdicts import is_genuine
 from tillwatch.operators.ranking import top_per_group
-from tillwatch.operators.shaping import splittable
+from tillwatch.operators.shaping import skew_join
 from tillwatch.rules import STANDARD_RULES, Rules
 
 PROFILE_COLUMNS = ("card_id", "ucl", "postcode", "txn_ts", "score")
@@ -19,7 +19,7 @@ _RECENCY = ("txn_ts", "seq", "file_name", "line_no", "row_id")
 
 def card_score(cards: DataFrame, scores: DataFrame) -> DataFrame:
     """`card_id` and `score` for every pair of a card row and a score row of the same member."""
-    return cards.join(scores, "member_id").select("card_id", "score")
+    return skew_join(cards, scores, "member_id").select("card_id", "score")
 
 
 def lowest_member_score(scores: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def lowest_member_score(scores: DataFrame) -> DataFrame:
 
 def lowest_card_score(cards: DataFrame, scores: DataFrame) -> DataFrame:
     """One `score` per card that reaches a score row: the lowest among all its members, or null."""
-    pairs = card_score(cards.where("card_id IS NOT NULL"), splittable(lowest_member_score(scores), "member_id"))
+    pairs = card_score(cards.where("card_id IS NOT NULL"), lowest_member_score(scores))
     return pairs.groupBy("card_id").agg(F.min("score").alias("score"))
 
 

@@ -10,6 +10,7 @@ from tillwatch.functions.geo import great_circle_km, speed_kmps
 from tillwatch.functions.numbers import LARGEST_DOUBLE, sql_double
 from tillwatch.functions.times import valid_time
 from tillwatch.operators.postcodes import with_place
+from tillwatch.operators.shaping import skew_join
 from tillwatch.rules import FRAUD, GENUINE, STANDARD_RULES, UNSCORED, Rules
 
 FLAGS = ("low_score", "over_ucl", "too_fast")
@@ -28,7 +29,7 @@ def profile_columns(lookup: DataFrame) -> DataFrame:
 
 def enrich_with_profile(transactions: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the card's `ucl`, `score`, `last_postcode`, `last_ts` and `last_seq`; all null for an unknown card."""
-    return transactions.join(profile_columns(lookup), "card_id", "left")
+    return skew_join(transactions, profile_columns(lookup), "card_id", "left")
 
 
 def geocode(enriched: DataFrame, postcodes: DataFrame) -> DataFrame:

@@ -21,14 +21,19 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def splittable(per_key: DataFrame, key: str) -> DataFrame:
-    """Prepare an aggregate per `key` for a join with rows of which one key may hold a large share.
+def skew_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows`, of which one key may hold a large share, so that adaptive execution can split that key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate on
-    the join key is already partitioned, gets no shuffle of its own, and would keep the busy key in one task.
-    Passing the key through an expression makes Spark forget that partitioning.
+    Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it relies on its
+    partitioning. An aggregate on the same key, before or after, would thus keep the busy key in one task.
+    Passing the key through an expression makes Spark forget the partitioning, and costs nothing if the join
+    turns out to be a broadcast.
     """
-    return per_key.withColumn(key, F.expr(f"least({key}, {key})"))
+
+    def unpartitioned(side: DataFrame) -> DataFrame:
+        return side.withColumn(key, F.expr(f"least({key}, {key})"))
+
+    return unpartitioned(rows.join(unpartitioned(per_key), key, how))
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:

@@ -11,7 +11,7 @@ from tillwatch.operators.event_time import dated
 from tillwatch.operators.postcodes import with_place
 from tillwatch.operators.profiles import lowest_member_score
 from tillwatch.operators.ranking import top_per_group
-from tillwatch.operators.shaping import splittable
+from tillwatch.operators.shaping import skew_join
 
 
 def ledger_quality_report(ledger: DataFrame, cards: DataFrame, scores: DataFrame, postcodes: DataFrame) -> DataFrame:
@@ -35,11 +35,9 @@ def ledger_quality_report(ledger: DataFrame, cards: DataFrame, scores: DataFrame
         F.count("*").alias("total_rows"), *(F.count_if(fault).alias(name) for name, fault in row_faults.items())
     )
     known_cards = cards.selectExpr("card_id", "true AS known_card").distinct()
-    checked = (
-        counts.join(splittable(known_cards, "card_id"), "card_id", "left")
-        .join(card_holders(cards).withColumn("known_holder", F.lit(True)), ["card_id", "member_id"], "left")
-        .join(splittable(lowest_member_score(scores), "member_id"), "member_id", "left")
-    )
+    known_holders = card_holders(cards).withColumn("known_holder", F.lit(True))
+    checked = skew_join(counts, known_cards, "card_id", "left").join(known_holders, ["card_id", "member_id"], "left")
+    checked = skew_join(checked, lowest_member_score(scores), "member_id", "left")
     return checked.groupBy("txn_month").agg(
         *(F.sum(name).alias(name) for name in ("total_rows", *row_faults)),
         *(F.expr(f"sum(if({fault}, total_rows, 0)) AS {name}") for name, fault in holder_faults.items()),

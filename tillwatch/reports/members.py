@@ -8,7 +8,7 @@ from tillwatch.functions.times import DAY, epoch_seconds
 from tillwatch.functions.verdicts import has_verdict, is_genuine
 from tillwatch.operators.changes import usable_score_changes
 from tillwatch.operators.profiles import lowest_member_score
-from tillwatch.operators.shaping import splittable
+from tillwatch.operators.shaping import skew_join
 from tillwatch.operators.slices import Slices
 from tillwatch.reports.measures import fraud_amount, fraud_rate, fraud_rows, txn_rows
 
@@ -24,7 +24,7 @@ def member_exposure(ledger: DataFrame, cards: DataFrame, scores: DataFrame, look
     )
     held = cards.where("member_id IS NOT NULL").select("member_id", "card_id").distinct()
     per_card = lookup.select("card_id", "ucl").join(spending, "card_id", "full")
-    held = held.join(splittable(per_card, "card_id"), "card_id", "left")
+    held = skew_join(held, per_card, "card_id", "left")
     members = held.groupBy("member_id").agg(
         F.count("card_id").alias("cards"),
         total(finite("ucl")).alias("total_ucl"),
@@ -38,11 +38,11 @@ def member_exposure(ledger: DataFrame, cards: DataFrame, scores: DataFrame, look
 
 def fraud_by_score_and_tenure(ledger: DataFrame, cards: DataFrame, scores: DataFrame) -> DataFrame:
     """The fraud rate for each band of credit score and of the card's age at the time of use."""
-    listed = cards.join(splittable(lowest_member_score(scores), "member_id"), "member_id", "left")
+    listed = skew_join(cards, lowest_member_score(scores), "member_id", "left")
     facts = listed.groupBy("card_id").agg(
         F.min("score").alias("score"), F.min(epoch_seconds("card_purchase_dt")).alias("issued_s")
     )
-    rows = ledger.where(has_verdict()).join(splittable(facts, "card_id"), "card_id", "left")
+    rows = skew_join(ledger.where(has_verdict()), facts, "card_id", "left")
     rows = rows.withColumn("age_days", (epoch_seconds("transaction_dt") - F.col("issued_s")) / DAY)
     return rows.groupBy(
         _band("score", SCORE_BANDS).alias("score_band"), _band("age_days", TENURE_BANDS).alias("tenure_band")

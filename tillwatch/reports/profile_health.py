@@ -8,7 +8,7 @@ from tillwatch.operators.changes import card_holders
 from tillwatch.operators.postcodes import with_place
 from tillwatch.operators.profiles import last_n_genuine, limit_and_position, lowest_member_score
 from tillwatch.operators.screening import geocode, profile_columns, travel_distance
-from tillwatch.operators.shaping import splittable
+from tillwatch.operators.shaping import skew_join
 from tillwatch.rules import STANDARD_RULES, Rules
 
 
@@ -52,7 +52,7 @@ def profile_coverage_gaps(
     traffic = sightings.where("card_id IS NOT NULL").groupBy("card_id").agg(
         F.sum("ledger_rows").alias("ledger_rows"), F.sum("messages").alias("messages")
     )
-    holders = card_holders(cards).join(splittable(lowest_member_score(scores), "member_id"), "member_id", "left")
+    holders = skew_join(card_holders(cards), lowest_member_score(scores), "member_id", "left")
     standing = holders.groupBy("card_id").agg(F.bool_or(F.isnotnull("score")).alias("has_score"))
     recent = last_n_genuine(ledger, rules.history_size)
     history = limit_and_position(recent, rules.sigmas, F.count("*").alias("trusted"))

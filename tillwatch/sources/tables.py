@@ -3,14 +3,18 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.operators.postcodes import postcode_dimension
 from tillwatch.operators.screening import stored_lookup
 from tillwatch.session import scratch_folder
 from tillwatch.sources.delimited import postcode_csv_scan
+from tillwatch.storage.folders import Folder
 from tillwatch.storage.warehouse import Warehouse
 
+MAX_BROADCAST_POSTCODE_BYTES = 16 * 2**20
+
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The Parquet file or folder at `path`, read under the declared schema of the table `name`."""
@@ -18,9 +22,14 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
-    """The postcode dimension from the postcode file, or from its lines as Parquet if `path` ends in `.parquet`."""
+    """The postcode dimension from the postcode file, or from its lines as Parquet if `path` ends in `.parquet`.
+
+    It is marked for broadcast if the file is small enough. Otherwise joins with it shuffle.
+    """
     is_parquet = path.rstrip("/").endswith(".parquet")
-    return postcode_dimension(read_table(spark, "zip_codes", path) if is_parquet else postcode_csv_scan(spark, path))
+    lines = read_table(spark, "zip_codes", path) if is_parquet else postcode_csv_scan(spark, path)
+    postcodes = postcode_dimension(lines)
+    return F.broadcast(postcodes) if Folder(spark, path).size() <= MAX_BROADCAST_POSTCODE_BYTES else postcodes
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -87,4 +96,4 @@ class Tables:
     @property
     def postcodes(self) -> DataFrame:
         """The known postcodes with their coordinates and place names."""
-        return postcode_dimension(self.read("zip_codes"))
+        return read_postcodes(self.spark, self.path("zip_codes"))

@@ -38,6 +38,10 @@ class Folder:
         """Whether a file or folder is at this path."""
         return self._files.exists(self._location)
 
+    def size(self) -> int:
+        """How many bytes the file or the folder's files hold."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self) -> Iterator[str]:
         """Names of the entries inside, in no order, without those that Spark treats as hidden."""
         if not self.exists():
