@@ -127,10 +127,13 @@ def test_feedback_replay_resumes_after_any_write(spark, awkward_dir):
 
 def test_archiving_changes_no_profile_and_loses_no_row(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
-    archive_ledger(tables.ledger, "2024-03-01", str(tmp_path))
-    tiers = archive_ledger(tables.ledger, "2025-01-01", str(tmp_path))
+    archive_ledger(spark, tables.path("card_transactions"), "2024-03-01", str(tmp_path))
+    tiers = archive_ledger(spark, tables.path("card_transactions"), "2025-01-01", str(tmp_path))
     assert_rows(tiers.drop("tier"), rows_of(tables.ledger))
-    live = spark.read.parquet(str(tmp_path / "tiered_ledger" / "tier=live"))
+    live_path = str(tmp_path / "tiered_ledger" / "tier=live")
+    with pytest.raises(ValueError, match="would overwrite"):
+        archive_ledger(spark, live_path, "2026-01-01", str(tmp_path))
+    live = spark.read.parquet(live_path)
     assert live.count() < tables.ledger.count() / 2
     whole = card_profile(tables.ledger, tables.cards, tables.scores)
     assert_rows(card_profile(live, tables.cards, tables.scores), rows_of(whole))

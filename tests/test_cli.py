@@ -9,7 +9,7 @@ from tillwatch.cli import main
 from tillwatch.plain_sql import statement
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.folders import Folder
-from tillwatch.storage.tables import AppendTable, KeyedTable
+from tillwatch.storage.tables import AppendTable, MergedCopy
 from tillwatch.storage.warehouse import Warehouse
 
 
@@ -67,7 +67,7 @@ def test_full_and_incremental_imports_from_a_database(spark, tmp_path):
 
     appended = AppendTable(Folder(spark, str(tmp_path / "appended/rows")), schemas.MEMBER_SCORE)
     assert_rows(appended.read(), [(7, 700), (8, 800), (9, 900)])
-    merged = KeyedTable(Folder(spark, str(tmp_path / "merged/rows")), schemas.MEMBER_SCORE, ["member_id"])
+    merged = MergedCopy(Folder(spark, str(tmp_path / "merged")), schemas.MEMBER_SCORE, ["member_id"])
     assert_rows(merged.read(), [(7, 700), (8, 810), (9, 900)])
 
 
@@ -79,6 +79,12 @@ def test_a_store_opened_from_tables_runs_both_layers(spark, awkward_dir, tmp_pat
     verdicts = Warehouse(spark, str(tmp_path)).ledger.verdicts.read().select("seq", "status")
     assert_matches_sql(verdicts, f"SELECT seq, status FROM ({statement('build_publish_score')})", awkward_dir)
 
+    run("export-store", tmp_path, tmp_path / "exported")
+    before, after = Tables(spark, awkward_dir), Tables(spark, tmp_path / "exported")
+    assert after.ledger.count() == before.ledger.count() + before.messages.count()
+    published = f"SELECT card_id, ucl FROM ({statement('profile_upsert')})"
+    assert_matches_sql(after.lookup.select("card_id", "ucl"), published, awkward_dir)
+
 
 def test_a_query_can_be_written_to_a_folder(spark, awkward_dir, tmp_path):
     run("run-query", "member_exposure", awkward_dir, "--output", tmp_path)

@@ -76,6 +76,18 @@ def test_the_number_of_cuts_follows_the_partitions_and_not_the_data(skewed, conf
     assert 0 < Slices.fit(skewed, "key", ["id"]).most_cuts <= 40
 
 
+def test_thousands_of_slices_each_get_only_a_few_earlier_rows(skewed, configure):
+    configure({MIN_ROWS_SETTING: 2, PER_PARTITION_SETTING: 10_000})
+    slices = Slices.fit(skewed, "key", ["id"])
+    assert slices.most_cuts == 5_000
+    rows = slices.with_lead_in(skewed, F.lit(True), 3).withColumn("third_last", F.lag("id", 3).over(slices.window()))
+    copies, wrong = rows.selectExpr(
+        "count_if(lead_in)", "count_if(NOT lead_in AND NOT third_last <=> if(key > 0 OR id < 9, NULL, id - 9))"
+    ).first()
+    assert wrong == 0
+    assert copies <= 3 * 10_000
+
+
 def test_a_join_between_two_aggregates_on_its_key_is_split_on_a_busy_key(skewed, configure):
     configure(
         {

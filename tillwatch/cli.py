@@ -286,14 +286,19 @@ def replay_cycles(spark: SparkSession, args: Args) -> None:
 @_command("ledger", "target")
 def clean_retries(spark: SparkSession, args: Args) -> None:
     """Write a ledger without the copies left by retried writes to TARGET/cleaned_ledger."""
-    maintenance.clean_retries(read_table(spark, "card_transactions", args.ledger), args.target)
+    maintenance.clean_retries(spark, args.ledger, args.target)
 
 
 @_command("ledger", "cutoff", "target", "--history-size")
 def archive_ledger(spark: SparkSession, args: Args) -> None:
     """Split a ledger into a live part and an archive under TARGET/tiered_ledger."""
-    ledger = read_table(spark, "card_transactions", args.ledger)
-    maintenance.archive_ledger(ledger, args.cutoff, args.target, _rules(args).history_size)
+    maintenance.archive_ledger(spark, args.ledger, args.cutoff, args.target, _rules(args))
+
+
+@_command("store", "data")
+def export_store(spark: SparkSession, args: Args) -> None:
+    """Write the store's ledger and lookup as plain tables into a data folder that lacks them."""
+    maintenance.export_store(Warehouse(spark, args.store), args.data)
 
 
 @_command("ledger", "cards", "scores", "postcodes", "target")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.shaping import skew_join
 from tillwatch.operators.slices import Slices
+from tillwatch.session import checkpoint
 
 
 def newest_change(changes: DataFrame, key: list[str], check_column: str = "modified_at") -> DataFrame:
@@ -55,6 +56,8 @@ def with_imported_score(transactions: DataFrame, card_changes: DataFrame) -> Dat
     imports = imports.withColumn("change", F.max("change").over(Window.partitionBy("card_id").orderBy("moment")))
 
     slices = Slices.fit(arrivals, "card_id", ["moment", "is_message", "seq"])
+    if slices.cuts is not None:
+        imports = checkpoint(imports)
     timeline = arrivals.unionByName(imports, allowMissingColumns=True)
     timeline = slices.with_lead_in(timeline, ~F.col("is_message"), 1)
     so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -21,7 +21,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def skew_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def skew_join(rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join `rows`, of which one key may hold a large share, so that adaptive execution can split that key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it relies on its
@@ -29,11 +29,9 @@ def skew_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner")
     Passing the key through an expression makes Spark forget the partitioning, and costs nothing if the join
     turns out to be a broadcast.
     """
-
-    def unpartitioned(side: DataFrame) -> DataFrame:
-        return side.withColumn(key, F.expr(f"least({key}, {key})"))
-
-    return unpartitioned(rows.join(unpartitioned(per_key), key, how))
+    name = key if isinstance(key, str) else key[0]
+    same_value = F.expr(f"least({name}, {name})")
+    return rows.join(per_key.withColumn(name, same_value), key, how).withColumn(name, same_value)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:

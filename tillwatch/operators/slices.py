@@ -81,11 +81,11 @@ class Slices:
         """Add `slice`, which counts from 0 within each key."""
         if self.cuts is None:
             return rows.withColumn("slice", F.lit(0))
-        return self._search(self._join_cuts(rows, "left")).drop("cuts")
+        return self._with_slice(self._join_cuts(rows, "left")).drop("cuts")
 
     def busy(self, rows: DataFrame) -> DataFrame:
-        """Only the rows of keys that are cut."""
-        return rows.limit(0) if self.cuts is None else self._join_cuts(rows, "left_semi")
+        """Only the rows of keys that are cut, of which there must be some."""
+        return self._join_cuts(rows, "left_semi")
 
     def replicate(self, per_key: DataFrame) -> DataFrame:
         """Copy each row once for every slice of its key, for a join on `group` that has no hot key."""
@@ -106,31 +106,35 @@ class Slices:
             return own
 
         moment = self.order[0]
-        earlier = self._search(self._join_cuts(rows.where(needed), "inner")).where("slice < size(cuts)")
-        tied_with_cut = F.expr(f"{moment} = get(cuts, slice).{moment}")
+        candidates = self._with_slice(self._join_cuts(rows.where(needed), "inner"))
+        candidates = candidates.withColumn("_at_cut", F.expr(f"{moment} = get(cuts, slice).{moment}")).drop("cuts")
         newest_first = [F.desc(name) for name in self.order]
-        tails = top_per_group(earlier, [*self.group, tied_with_cut, *each], newest_first, count, "_place")
+        tails = top_per_group(candidates, [*self.group, "_at_cut", *each], newest_first, count, "_place")
 
-        # A row is needed until `count` later ones have taken its place.
+        # A row is needed up to its heir, the `count`-th row after it, and for the rest of the heir's moment.
         in_order = Window.partitionBy(self.key, *each).orderBy(*self.order)
         tails = tails.withColumn("_heir", F.lead(F.struct(moment, "slice"), count).over(in_order))
-        last_slice = F.expr(
-            f"""CASE WHEN _heir IS NULL THEN size(cuts)
-                     WHEN _heir.{moment} = {moment} THEN _heir.slice
-                     ELSE size(filter(cuts, cut -> cut.{moment} <= _heir.{moment})) END"""
-        )
-        tails = tails.withColumn("_last_slice", last_slice).where("slice < _last_slice")
-        copies = tails.withColumn("slice", F.explode(F.expr("sequence(slice + 1, _last_slice)")))
-        return own.unionByName(copies.select(*rows.columns, "slice", F.lit(True).alias("lead_in")))
+        still_needed = f"""_heir IS NULL OR {{index}} < _heir.slice
+                           OR (_heir.{moment} > {moment} AND get(cuts, {{index}}).{moment} <= _heir.{moment})"""
+        tails = self._count_cuts(self._join_cuts(tails, "inner"), "_last_slice", still_needed)
+        later_slices = F.expr("if(slice < _last_slice, sequence(slice + 1, _last_slice), NULL)")
+        copies = tails.select(*rows.columns, F.explode(later_slices).alias("slice"), F.lit(True).alias("lead_in"))
+        return own.unionByName(copies)
 
     def _join_cuts(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.cuts), F.expr(f"{self.key} <=> busy_key"), how).drop("busy_key")
 
-    def _search(self, rows: DataFrame) -> DataFrame:
-        """Count the `cuts` at or before each row by a binary search, unrolled so that it compiles."""
-        point = f"struct({', '.join(self.order)})"
-        rows = rows.withColumn("slice", F.lit(0))
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        return self._count_cuts(rows, "slice", f"get(cuts, {{index}}) <= struct({', '.join(self.order)})")
+
+    def _count_cuts(self, rows: DataFrame, name: str, condition: str) -> DataFrame:
+        """Add `name`: how many leading `cuts` meet `condition`, in which `{index}` stands for a cut's place.
+
+        This is a binary search, unrolled into one projection per step so that it compiles with the join.
+        """
+        rows = rows.withColumn(name, F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
-            step = 1 << bit
-            rows = rows.withColumn("slice", F.expr(f"slice + if(get(cuts, slice + {step - 1}) <= {point}, {step}, 0)"))
+            index = f"{name} + {2**bit - 1}"
+            passed = f"{index} < array_size(cuts) AND ({condition.format(index=index)})"
+            rows = rows.withColumn(name, F.expr(f"{name} + if({passed}, {2**bit}, 0)"))
         return rows

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import utc, valid_time
 from tillwatch.operators.changes import newest_change
 from tillwatch.storage.folders import Folder
-from tillwatch.storage.tables import AppendTable, KeyedTable, no_rows, schema_of
+from tillwatch.storage.tables import AppendTable, MergedCopy, padded, schema_of
 
-_FULL_COPY = "full-copy"
 _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 
 
@@ -32,7 +31,7 @@ def incremental_append(
     folder = Folder(source.sparkSession, target_dir)
     table = AppendTable(folder / "rows", schema_of(source))
     if full_copy is not None:
-        table.append(_shaped_like(source, full_copy), _FULL_COPY)
+        table.append(padded(full_copy, table.schema), "full-copy")
     mark = _Mark(folder, source, check_column)
     start = mark.start(last_value)
     start = mark.latest(table.read()) if start is None else start
@@ -58,9 +57,9 @@ def incremental_lastmodified(
     are those of `incremental_append`, except that without `last_value` the first run takes every change.
     """
     folder = Folder(source.sparkSession, target_dir)
-    table = KeyedTable(folder / "rows", schema_of(source), list(key))
-    if full_copy is not None and table.version() == 0:
-        table.upsert(_shaped_like(source, full_copy), _FULL_COPY)
+    table = MergedCopy(folder, schema_of(source), list(key))
+    if full_copy is not None:
+        table.start_from(full_copy)
     mark = _Mark(folder, source, check_column)
     start = mark.start(last_value)
     changed = source.dropna(subset=list(key))
@@ -69,15 +68,11 @@ def incremental_lastmodified(
     if reached is not None:
         # The source is live, so the merge stops at the value that is about to be saved.
         changed = changed.where(mark.value <= mark.literal(reached)).withColumn("_check", mark.value)
-        table.upsert(newest_change(changed, list(key), "_check"))
+        table.changes.upsert(newest_change(changed, list(key), "_check"))
     mark.save(start, reached)
     return table.read()
 
 
-def _shaped_like(source: DataFrame, rows: DataFrame) -> DataFrame:
-    return no_rows(source.sparkSession, schema_of(source)).unionByName(rows, allowMissingColumns=True)
-
-
 class _Mark:
     """How far a table has been imported, kept as a whole number: the value itself, or a time in microseconds."""
 

@@ -1,14 +1,17 @@
-"""Housekeeping for the ledger. Both jobs write a new table and leave their input as it is."""
+"""Housekeeping for the ledger. The jobs write new tables and leave their input as it is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.times import epoch_seconds, utc, valid_time
 from tillwatch.functions.verdicts import is_genuine
 from tillwatch.operators.profiles import last_n_genuine
-from tillwatch.rules import STANDARD_RULES
+from tillwatch.rules import STANDARD_RULES, Rules
+from tillwatch.sources.tables import Tables, read_table
+from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import stage_columnar
+from tillwatch.storage.warehouse import Warehouse
 
 
 def without_retries(ledger: DataFrame) -> DataFrame:
@@ -27,21 +30,43 @@ def without_retries(ledger: DataFrame) -> DataFrame:
     return cleaned.select(*schemas.fields(schemas.LEDGER), "copies")
 
 
-def clean_retries(ledger: DataFrame, target_dir: str) -> DataFrame:
+def clean_retries(spark: SparkSession, ledger_path: str, target_dir: str) -> DataFrame:
     """Overwrite `<target_dir>/cleaned_ledger` with the ledger `without_retries` and return it."""
-    return stage_columnar(without_retries(ledger), f"{target_dir}/cleaned_ledger", "parquet")
+    target = f"{target_dir}/cleaned_ledger"
+    return stage_columnar(without_retries(_ledger_outside(spark, ledger_path, target)), target, "parquet")
+
+
+def with_tier(ledger: DataFrame, cutoff: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Add `tier`: 'archive' for rows dated before `cutoff` (UTC) on which no profile rests, else 'live'."""
+    recent = last_n_genuine(ledger, rules.history_size)
+    needed = recent.where(F.col("txn_ts") < utc(cutoff)).select("row_id", "recency")
+    tier = F.when(F.isnull("recency") & (valid_time("transaction_dt") < utc(cutoff)), "archive").otherwise("live")
+    return ledger.join(needed, "row_id", "left").select(*ledger.columns, tier.alias("tier"))
 
 
 def archive_ledger(
-    ledger: DataFrame, cutoff: str, target_dir: str, history_size: int = STANDARD_RULES.history_size
+    spark: SparkSession, ledger_path: str, cutoff: str, target_dir: str, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Split the ledger so that profile builds read less, and return the rows of both parts with their `tier`.
+    """Split the ledger `with_tier` so that profile builds read less, and return the rows of both parts.
+
+    One write fills `<target_dir>/tiered_ledger/tier=archive` and `.../tier=live`, so no row is lost or in both.
+    """
+    target = f"{target_dir}/tiered_ledger"
+    tiered = with_tier(_ledger_outside(spark, ledger_path, target), cutoff, rules)
+    return stage_columnar(tiered, target, "parquet", ["tier"])
 
-    Rows dated before `cutoff` (UTC) go to `<target_dir>/tiered_ledger/tier=archive`, unless a profile still
-    rests on them. All others go to `.../tier=live`. One write fills both, so no row is lost or in both.
+
+def export_store(warehouse: Warehouse, data_dir: str) -> None:
+    """Write a store's ledger and lookup as two plain tables of a data folder, in files of even size.
+
+    Reports read them there, and a new store opened from them is rid of the scorer's many small files.
     """
-    old = valid_time("transaction_dt") < utc(cutoff)
-    needed = last_n_genuine(ledger, history_size).where(F.col("txn_ts") < utc(cutoff)).select("row_id", "recency")
-    tier = F.when(F.isnull("recency") & old, "archive").otherwise("live")
-    tiered = ledger.join(needed, "row_id", "left").select(*ledger.columns, tier.alias("tier"))
-    return stage_columnar(tiered, f"{target_dir}/tiered_ledger", "parquet", ["tier"])
+    tables = Tables(warehouse.spark, data_dir)
+    for name, rows in (("card_transactions", warehouse.ledger.read()), ("card_lookup", warehouse.lookup.read())):
+        rows.select(*schemas.fields(schemas.TABLES[name])).hint("rebalance").write.parquet(tables.path(name))
+
+
+def _ledger_outside(spark: SparkSession, ledger_path: str, target: str) -> DataFrame:
+    if f"{Folder(spark, ledger_path).absolute()}/".startswith(f"{Folder(spark, target).absolute()}/"):
+        raise ValueError(f"writing to {target} would overwrite the ledger being read")
+    return read_table(spark, "card_transactions", ledger_path)

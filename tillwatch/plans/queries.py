@@ -95,12 +95,14 @@ def feedback_replay(spark: SparkSession, data_dir: str, rebuild_times: tuple[str
 
 def ledger_retry_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger without the copies that retried writes left in it under new ids."""
-    return maintenance.clean_retries(Tables(spark, data_dir).ledger, scratch_folder(spark, "cleanup"))
+    ledger_path = Tables(spark, data_dir).path("card_transactions")
+    return maintenance.clean_retries(spark, ledger_path, scratch_folder(spark, "cleanup"))
 
 
 def ledger_archive(spark: SparkSession, data_dir: str, cutoff: str = ARCHIVE_CUTOFF) -> DataFrame:
     """Move old ledger rows to an archive, without changing any profile."""
-    tiers = maintenance.archive_ledger(Tables(spark, data_dir).ledger, cutoff, scratch_folder(spark, "archive"))
+    ledger_path = Tables(spark, data_dir).path("card_transactions")
+    tiers = maintenance.archive_ledger(spark, ledger_path, cutoff, scratch_folder(spark, "archive"))
     return tiers.select("row_id", "tier", "card_id", "amount", valid_time("transaction_dt").alias("txn_ts"), "status")
 
 

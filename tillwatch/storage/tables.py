@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ranking import first_per_group
+from tillwatch.operators.shaping import skew_join
 from tillwatch.schemas import fields
 from tillwatch.storage.folders import Folder
 
@@ -23,6 +24,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
+def padded(rows: DataFrame, schema: str) -> DataFrame:
+    """`rows` with nulls for the columns of `schema` that they lack."""
+    return no_rows(rows.sparkSession, schema).unionByName(rows, allowMissingColumns=True)
+
+
 def schema_of(rows: DataFrame) -> str:
     """The schema of `rows`, written the way the tables here declare theirs."""
     return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
@@ -89,7 +95,7 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table whose rows are replaced by key.
+    """A table with one row per key, whose rows are replaced by key.
 
     Write number n goes to `<n>/<label>/` and holds only its own rows, which readers lay over the earlier ones.
     Every 4th write also takes in the three before it, every 16th the fifteen before it, and so on. A reader thus
@@ -116,16 +122,22 @@ class KeyedTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows. `among`, which holds key columns, narrows them before anything is shuffled."""
-        return self._merged(self.live_parts(), among)
+        parts = self.live_parts()
+        if not parts:
+            return no_rows(self.folder.spark, self.schema)
+        rows = self._load(parts)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return self._newest(rows) if len(parts) > 1 else rows.select(*fields(self.schema))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Let `rows`, one per key, replace all stored rows with those keys, unless a live part has this `label`."""
+        """Let `rows`, one per key, replace the stored rows with those keys, unless a live part has this `label`."""
         if label is not None and any((part / _checked(label)).exists() for part in self.live_parts()):
             return
         version = self.version() + 1
         rows = rows.select(*fields(self.schema))
         if taken_in := self._parts_between(version - _writes_held(version), version - 1):
-            rows = self._overlay(self._merged(taken_in), rows)
+            rows = self._newest(self._load(taken_in).union(rows.withColumn("_version", F.lit(version))))
         draft = self.folder.draft()
         rows.write.parquet((draft / (label or "rows")).path)
         draft.move_to(self._part(version))
@@ -136,24 +148,30 @@ class KeyedTable:
     def _parts_between(self, after: int, last: int) -> list[Folder]:
         return [] if last <= after else [*self._parts_between(after, last - _writes_held(last)), self._part(last)]
 
-    def _merged(self, parts: list[Folder], among: DataFrame | None = None) -> DataFrame:
-        def stored(folders: list[Folder]) -> DataFrame:
-            files = self.folder.spark.read.schema(self.schema).parquet(*(f"{part.path}/*" for part in folders))
-            rows = files.withColumn("_version", F.expr("split_part(_metadata.file_path, '/', -3)"))
-            return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)
+    def _load(self, parts: list[Folder]) -> DataFrame:
+        files = self.folder.spark.read.schema(self.schema).parquet(*(f"{part.path}/*" for part in parts))
+        return files.withColumn("_version", F.expr("bigint(split_part(_metadata.file_path, '/', -3))"))
 
-        if not parts:
-            return no_rows(self.folder.spark, self.schema)
-        oldest = stored(parts[:1]).drop("_version")
-        if len(parts) == 1:
-            return oldest
-        later = first_per_group(stored(parts[1:]), self.key, [F.desc("_version")])
-        return self._overlay(oldest, later.drop("_version"))
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        replaced = newer.select(*(F.col(name).alias(f"_{name}") for name in self.key))
-        same_key = [F.expr(f"{name} <=> _{name}") for name in self.key]
-        return older.join(replaced, same_key, "left_anti").unionByName(newer)
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.key, [F.desc("_version")]).select(*fields(self.schema))
+
+
+class MergedCopy:
+    """A full copy of a database table, in which keys may repeat, under the changes merged into it since."""
+
+    def __init__(self, folder: Folder, schema: str, key: list[str]):
+        self.full_copy = AppendTable(folder / "full_copy", schema)
+        self.changes = KeyedTable(folder / "changes", schema, key)
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the full copy, unless there is one. Columns that `rows` lack are null."""
+        self.full_copy.append(padded(rows, self.full_copy.schema), "rows")
+
+    def read(self) -> DataFrame:
+        """The current rows. A key's change replaces all its rows in the full copy."""
+        changes = self.changes.read()
+        unchanged = skew_join(self.full_copy.read(), changes, self.changes.key, "left_anti")
+        return changes.unionByName(unchanged)
 
 
 def _writes_held(version: int) -> int:

@@ -1,6 +1,6 @@
 """Judge each transaction once, however often its message is delivered."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.messages import parse_transactions
@@ -29,20 +29,21 @@ class DedupScorer(Scorer):
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(parse_transactions(spread(batch))) as transactions:
-            deliveries = transactions.withColumn("identity", _identity())
-            earlier = earlier_rows(self.warehouse.ledger.verdicts, label, transactions, "txn_ts")
-            firsts = first_per_group(deliveries, ["identity"], ["seq"])
-            unseen = firsts.join(earlier.select(_identity().alias("identity")), "identity", "left_anti")
-            with cached(unseen.drop("identity")) as new_transactions:
-                judged = earlier.union(self.record(new_transactions, label))
-            verdicts = judged.select(_identity().alias("identity"), F.col("seq").alias("first_seq"), "status", "reason")
-            answers = deliveries.join(verdicts, "identity").withColumn("redelivered", F.expr("seq != first_seq"))
-            self.answers.append(answers, label)
-
-
-def _identity() -> Column:
-    """What makes two messages the same transaction. One without a card or a time matches only itself."""
-    return F.expr(
-        """struct(card_id, member_id, amount, pos_id, postcode, txn_ts,
-                  if(card_id IS NULL OR txn_ts IS NULL, seq, NULL) AS unmatchable)"""
-    )
+            deliveries = _with_identity(transactions)
+            recorded = earlier_rows(self.warehouse.ledger.verdicts, label, transactions, "txn_ts")
+            earlier = _first(_with_identity(recorded))
+            with cached(_first(deliveries).join(earlier, "identity", "left_anti").drop("identity")) as unseen:
+                judged = earlier.union(_with_identity(self.record(unseen, label)))
+            answers = deliveries.join(judged.selectExpr("identity", "seq AS first_seq", "status", "reason"), "identity")
+            self.answers.append(answers.withColumn("redelivered", F.expr("seq != first_seq")), label)
+
+
+def _with_identity(messages: DataFrame) -> DataFrame:
+    """Add what makes two messages the same transaction. One without a card or a time matches only itself."""
+    unmatchable = F.expr("if(card_id IS NULL OR txn_ts IS NULL, seq, NULL) AS unmatchable")
+    content = ("card_id", "member_id", "amount", "pos_id", "postcode", "txn_ts")
+    return messages.withColumn("identity", F.struct(*content, unmatchable))
+
+
+def _first(deliveries: DataFrame) -> DataFrame:
+    return first_per_group(deliveries, ["identity"], ["seq"])

@@ -26,6 +26,7 @@ class StreamingJob(ABC):
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self.checkpoint = folder / "checkpoint"
         self.spark = folder.spark
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ class StreamingJob(ABC):
     def _launch(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.foreachBatch(lambda batch, batch_id: self.process(batch, f"{self.folder.name}-{batch_id}"))
-        return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+        return writer.start(checkpointLocation=self.checkpoint.path)
 
 
 @contextmanager

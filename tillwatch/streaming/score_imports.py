@@ -8,7 +8,7 @@ from tillwatch import schemas
 from tillwatch.operators import changes
 from tillwatch.rules import STANDARD_RULES, Rules
 from tillwatch.session import side_by_side
-from tillwatch.storage.tables import AppendTable, KeyedTable, no_rows
+from tillwatch.storage.tables import AppendTable, MergedCopy
 from tillwatch.storage.warehouse import Warehouse
 from tillwatch.streaming.job import StreamingJob
 from tillwatch.streaming.scorer import Scorer
@@ -25,23 +25,19 @@ class ScoreRefresh(StreamingJob):
         super().__init__(warehouse.job(name))
         self.lookup = warehouse.lookup
         self.holders = changes.card_holders(cards)
-        self.opening_scores = no_rows(self.spark, schemas.MEMBER_SCORE_CHANGE).unionByName(scores, True)
-        self.member_scores = KeyedTable(self.folder / "member_score", schemas.MEMBER_SCORE_CHANGE, ["member_id"])
+        self.member_scores = MergedCopy(self.folder / "member_score", schemas.MEMBER_SCORE_CHANGE, ["member_id"])
+        self.member_scores.start_from(scores)
 
     def process(self, batch: DataFrame, label: str) -> None:
         newest = changes.newest_change(changes.usable_score_changes(batch), ["member_id"])
+        merged = self.member_scores.changes
+        newer = changes.newer_changes(newest, merged.read(among=newest.select("member_id")), ["member_id"])
         side_by_side(
             self.spark,
-            partial(self._merge_member_scores, newest, label),
+            partial(merged.upsert, newer, label),
             partial(self.lookup.set_scores, changes.per_card(newest, self.holders), label),
         )
 
-    def _merge_member_scores(self, newest: DataFrame, label: str) -> None:
-        if self.member_scores.version() == 0:
-            self.member_scores.upsert(self.opening_scores, "opening")
-        known = self.member_scores.read(among=newest.select("member_id")).where("modified_at IS NOT NULL")
-        self.member_scores.upsert(changes.newer_changes(newest, known, ["member_id"]), label)
-
 
 class RefreshingScorer(Scorer):
     """A scorer that judges each message by the score that was in force when the message was received.

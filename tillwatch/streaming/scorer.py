@@ -63,7 +63,9 @@ def scorer_on_fresh_profiles(
 ) -> Scorer:
     """Build profiles from the warehouse's ledger, publish them, and return the scorer to run against them.
 
-    The publish is labelled with the scorer's name, so a restart skips it and keeps the positions reached.
+    Once that scorer has been started, the build is skipped, so a restart keeps the positions reached.
     """
-    warehouse.lookup.publish(card_profile(warehouse.ledger.read(), cards, scores, rules), f"before-{name}")
-    return Scorer(warehouse, postcodes, rules, name)
+    scorer = Scorer(warehouse, postcodes, rules, name)
+    if not scorer.checkpoint.exists():
+        warehouse.lookup.publish(card_profile(warehouse.ledger.read(), cards, scores, rules))
+    return scorer
