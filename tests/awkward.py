@@ -28,6 +28,7 @@ PLACES = [
     ("00507", 25.22, -179.97, "", None),
     ("00508", 89.97, 0.0, "Pole", "Isles"),
     ("00509", 89.97, 180.0, "Pole", "Isles"),
+    ("00505", float("nan"), float("-inf"), "Nowhere", "South"),
     ("51X", 1.0, 1.0, "Lettered", "South"),
     ("1234567890", 1.0, 1.0, "Too long", "South"),
 ]
@@ -171,7 +172,7 @@ def _as_line(values: tuple, null: str) -> str:
 
 def _history_lines(draw: random.Random) -> list[tuple]:
     header = ",".join(schemas.fields(schemas.TRANSACTION))
-    mangled = ["", header, "1;100;5.0", '1,100,"1,398.50",501,2,2024-01-01 00:00:00,GENUINE', " 1,+100,1e2,00501,2"]
+    mangled = ["", header, "1;\r5\r", '1,100,"1,398.50",501,2,2024-01-01 00:00:00,GENUINE', " 1,+100,1e2,00501,2"]
     lines = [_as_line(row[1:], "") for row in _ledger(draw, 400)] + mangled * 2
     draw.shuffle(lines)
     names = ("history/a b+%20.csv", "history/B.csv", "history/é.csv")

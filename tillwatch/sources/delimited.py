@@ -50,10 +50,13 @@ def dimension_csv_scan(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 def postcode_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the headerless postcode file, numbered, with their six fields.
 
-    Every distance rests on this file, so a line that lacks fields or numeric coordinates fails the job.
+    Every distance rests on this file, so a line that lacks fields or numeric coordinates fails the job. NaN and
+    Infinity count as numbers here; `postcode_dimension` leaves such lines out.
     """
-    rows = bind_fields(read_lines(spark, path).where("line_text != ''"), schemas.POSTCODE_LINE)
-    names = schemas.fields(schemas.POSTCODE_LINE)
+    names = list(schemas.fields(schemas.POSTCODE_LINE))
+    as_text = ", ".join(f"{name} STRING" for name in names)
+    rows = bind_fields(read_lines(spark, path).where("line_text != ''"), as_text)
+    rows = rows.withColumns({name: F.col(name).try_cast("double") for name in ("latitude", "longitude")})
     complete = F.expr(f"field_count >= {len(names)} AND latitude IS NOT NULL AND longitude IS NOT NULL")
     faulty = rows.where(~complete).orderBy("file_name", "line_no").first()
     if faulty is not None:

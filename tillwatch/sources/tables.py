@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.operators.postcodes import postcode_dimension
 from tillwatch.operators.screening import stored_lookup
-from tillwatch.session import scratch_folder
+from tillwatch.session import checkpoint, scratch_folder
 from tillwatch.sources.delimited import postcode_csv_scan
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.warehouse import Warehouse
@@ -26,9 +26,10 @@ def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
 
     It is marked for broadcast if the file is small enough. Otherwise joins with it shuffle.
     """
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    lines = read_table(spark, "zip_codes", path) if is_parquet else postcode_csv_scan(spark, path)
-    postcodes = postcode_dimension(lines)
+    if path.rstrip("/").endswith(".parquet"):
+        postcodes = postcode_dimension(read_table(spark, "zip_codes", path))
+    else:
+        postcodes = checkpoint(postcode_dimension(postcode_csv_scan(spark, path)))
     return F.broadcast(postcodes) if Folder(spark, path).size() <= MAX_BROADCAST_POSTCODE_BYTES else postcodes
 
 

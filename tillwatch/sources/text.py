@@ -14,19 +14,19 @@ MAX_BROADCAST_BLOCKS = 500_000
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under `path` as `file_name`, `line_no` (from 1) and `line_text`.
 
-    `file_name` is relative to `path`. A file may also come in pieces, as the files of a partition folder
-    `file_name=<name>`; their lines are numbered through in the order of the pieces' paths.
+    Lines end in LF or CRLF. `file_name` is relative to `path`. A file may also come in pieces, as the files of a
+    partition folder `file_name=<name>`; their lines are numbered through in the order of the pieces' paths.
 
     Spark splits large files into blocks. A running sum over the blocks' line counts tells each block where its
     numbering starts, so no task reads a whole file. The split depends on how many executors are alive, so the
     files are read only once.
     """
-    lines = spark.read.schema("value STRING").text(path, recursiveFileLookup=True)
+    lines = spark.read.schema("value STRING").text(path, lineSep="\n", recursiveFileLookup=True)
     lines = lines.select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
     )
     lines = checkpoint(lines)
     block = ["file_path", "file_block_start"]

@@ -149,7 +149,8 @@ class KeyedTable:
         return [] if last <= after else [*self._parts_between(after, last - _writes_held(last)), self._part(last)]
 
     def _load(self, parts: list[Folder]) -> DataFrame:
-        files = self.folder.spark.read.schema(self.schema).parquet(*(f"{part.path}/*" for part in parts))
+        paths = [part.path for part in parts]
+        files = self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
         return files.withColumn("_version", F.expr("bigint(split_part(_metadata.file_path, '/', -3))"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
