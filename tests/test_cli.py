@@ -1,5 +1,7 @@
 """The command line, from raw files to verdicts. All cards, files and the database login are made up."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from tests.building import AWAY, HOME, START, Inbox, frame, load_database_table, message_rows, payload, time_text
@@ -7,9 +9,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tillwatch import schemas
 from tillwatch.cli import main
 from tillwatch.plain_sql import statement
-from tillwatch.sources.tables import Tables
-from tillwatch.storage.folders import Folder
-from tillwatch.storage.tables import AppendTable, MergedCopy
+from tillwatch.sources.tables import Tables, read_table
 from tillwatch.storage.warehouse import Warehouse
 
 
@@ -39,17 +39,21 @@ def test_files_to_lookup_to_verdicts_and_back(spark, tmp_path, capsys):
 
     run("validate-history", tmp_path / "history", postcodes, tmp_path)
     assert "1 lines quarantined" in capsys.readouterr().out
+    run("load-members", tmp_path / "exports", tmp_path)
+    run("load-keyed-history", tmp_path / "history", tmp_path)
+    assert spark.read.parquet(str(tmp_path / "keyed_history")).count() == 1
     run("load-history", tmp_path / "history", store)
     run("run-batch-layer", tmp_path / "history", tmp_path / "exports", store)
     run("score", broker, "payments", "live", postcodes, store, "--once", "--min-score", 150)
     run("watch-verdicts", "verdict_windows", postcodes, store, "--once")
     assert "North" in capsys.readouterr().out
-    run("rebuild-profiles", store / "members/card_member", store / "members/member_score", store, "--sigmas", 1)
+    run("rebuild-profiles", tmp_path / "card_member", tmp_path / "member_score", store, "--sigmas", 1)
 
-    warehouse = Warehouse(spark, str(store))
-    ledger = warehouse.ledger.read().select("seq", "status")
+    Warehouse(spark, str(store)).create_views()
+    ledger = spark.sql("SELECT seq, status FROM card_transactions")
     assert_rows(ledger, [(None, "GENUINE"), (None, None), (1, "GENUINE"), (2, "FRAUD")])
-    assert_rows(warehouse.lookup.read().select("ucl", "transaction_dt"), [(75.0 + 25.0, time_text(60))])
+    assert_rows(spark.sql("SELECT seq FROM verdicts WHERE too_fast"), [(2,)])
+    assert_rows(spark.sql("SELECT ucl, transaction_dt FROM card_lookup"), [(75.0 + 25.0, time_text(60))])
 
 
 def test_full_and_incremental_imports_from_a_database(spark, tmp_path):
@@ -65,10 +69,8 @@ def test_full_and_incremental_imports_from_a_database(spark, tmp_path):
     since_may = ("--check-column", "modified_at", "--last-value", "2024-05-01")
     run("merge-changes", url, "score_changes", tmp_path / "merged", "--key", "member_id", *since_may, *reading)
 
-    appended = AppendTable(Folder(spark, str(tmp_path / "appended/rows")), schemas.MEMBER_SCORE)
-    assert_rows(appended.read(), [(7, 700), (8, 800), (9, 900)])
-    merged = MergedCopy(Folder(spark, str(tmp_path / "merged")), schemas.MEMBER_SCORE, ["member_id"])
-    assert_rows(merged.read(), [(7, 700), (8, 810), (9, 900)])
+    assert_rows(read_table(spark, "member_score", str(tmp_path / "appended")), [(7, 700), (8, 800), (9, 900)])
+    assert_rows(read_table(spark, "member_score", str(tmp_path / "merged")), [(7, 700), (8, 810), (9, 900)])
 
 
 def test_a_store_opened_from_tables_runs_both_layers(spark, awkward_dir, tmp_path):
@@ -89,3 +91,59 @@ def test_a_store_opened_from_tables_runs_both_layers(spark, awkward_dir, tmp_pat
 def test_a_query_can_be_written_to_a_folder(spark, awkward_dir, tmp_path):
     run("run-query", "member_exposure", awkward_dir, "--output", tmp_path)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "member_exposure")), statement("member_exposure"), awkward_dir)
+
+
+@pytest.fixture
+def paths(spark, awkward_dir):
+    """The awkward tables' paths, under the names that the commands give them."""
+    names = {"ledger": "card_transactions", "lookup": "card_lookup", "cards": "card_member", "scores": "member_score"}
+    names |= {"postcodes": "zip_codes", "backlog": "pos_messages", "imports": "member_score_changes"}
+    return SimpleNamespace(**{short: Tables(spark, awkward_dir).path(name) for short, name in names.items()})
+
+
+@pytest.mark.parametrize("variant", ["--dedup", "--adaptive", "--score-imports", "--model", "--state-store"])
+def test_each_kind_of_scorer(spark, awkward_dir, paths, tmp_path, variant):
+    values, expected = {
+        "--dedup": ((), f"({statement('stream_dedup_score')}) WHERE NOT redelivered"),
+        "--adaptive": ((), f"({statement('stream_adaptive_ucl')})"),
+        "--score-imports": ((paths.imports, paths.cards), f"({statement('stream_score_refresh')})"),
+        "--model": ((tmp_path,), f"({statement('stream_score')})"),
+        "--state-store": (("--batch-limit", 1), f"({statement('stream_score')})"),
+    }[variant]
+    if variant == "--model":
+        run("train-model", paths.ledger, paths.cards, paths.scores, paths.postcodes, tmp_path)
+    run("open-store", paths.ledger, paths.lookup, tmp_path)
+    run("score", awkward_dir, "pos_messages.parquet", "live", paths.postcodes, tmp_path, "--once", variant, *values)
+    verdicts = spark.read.parquet(str(tmp_path / "ledger/verdicts")).select("seq", "status")
+    assert_matches_sql(verdicts, f"SELECT seq, status FROM {expected}", awkward_dir)
+
+
+def test_commands_that_write_one_table(spark, awkward_dir, paths, tmp_path):
+    run("build-profiles", paths.ledger, paths.cards, paths.scores, tmp_path)
+    run("replay-backlog", paths.backlog, paths.lookup, paths.postcodes, tmp_path)
+    run("clean-retries", paths.ledger, tmp_path)
+    run("archive-ledger", paths.ledger, "2024-03-01", tmp_path)
+    for table, name, columns in [
+        ("card_profile", "card_profile", ("card_id", "ucl")),
+        ("verdicts", "replay_score", ("seq", "status")),
+        ("cleaned_ledger", "ledger_retry_cleanup", ("row_id", "copies")),
+        ("tiered_ledger", "ledger_archive", ("row_id", "tier")),
+    ]:
+        written = spark.read.parquet(str(tmp_path / table)).select(*columns)
+        assert_matches_sql(written, f"SELECT {', '.join(columns)} FROM ({statement(name)})", awkward_dir)
+
+
+def test_commands_that_share_a_store(spark, awkward_dir, paths, tmp_path, capsys):
+    members = (paths.cards, paths.scores)
+    run("open-store", paths.ledger, paths.lookup, tmp_path)
+    run("replay-cycles", paths.backlog, *members, paths.postcodes, tmp_path, "--rebuild-at", "2030-01-01")
+    run("refresh-scores", paths.imports, *members, tmp_path, "--once")
+    run("update-profiles", paths.ledger, *members, tmp_path, "--once")
+    run("watch-feed", "heavy_hitters", awkward_dir, "pos_messages.parquet", tmp_path, "--once")
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    one_cycle = f"SELECT seq, status FROM ({statement('build_publish_score')})"
+    assert_matches_sql(warehouse.ledger.verdicts.read().select("seq", "status"), one_cycle, awkward_dir)
+    assert not warehouse.lookup.read().where("score_modified_at IS NOT NULL").isEmpty()
+    printed = capsys.readouterr().out
+    assert "genuine_rows" in printed and "est_messages" in printed

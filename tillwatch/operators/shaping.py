@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tillwatch.session import checkpoint
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out a table that has fewer partitions than the cluster has cores, ahead of costly per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+def spread(rows: DataFrame, max_fan_out: int = 8) -> DataFrame:
+    """Share out a table that has fewer partitions than the cluster has cores, ahead of costly per-row work.
+
+    The fan-out is limited so that a small micro-batch does not become one task for every core of a large cluster.
+    """
+    partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, partitions * max_fan_out)) if 0 < partitions < cores else rows
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

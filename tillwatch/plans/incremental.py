@@ -29,7 +29,7 @@ def incremental_append(
         full_copy: the rows that the table starts with, if it does not exist yet.
     """
     folder = Folder(source.sparkSession, target_dir)
-    table = AppendTable(folder / "rows", schema_of(source))
+    table = AppendTable(folder, schema_of(source))
     if full_copy is not None:
         table.append(padded(full_copy, table.schema), "full-copy")
     mark = _Mark(folder, source, check_column)
@@ -78,7 +78,7 @@ class _Mark:
 
     def __init__(self, table_folder: Folder, source: DataFrame, check_column: str):
         self.spark: SparkSession = source.sparkSession
-        self.folder = table_folder / "last_value"
+        self.folder = table_folder / "_last_value"
         self.runs = sum(1 for _ in self.folder.names())
         column_type = dict(source.dtypes)[check_column]
         self.is_time = column_type not in _WHOLE_NUMBERS

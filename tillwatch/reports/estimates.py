@@ -39,7 +39,7 @@ def active_cards_between(sketches: DataFrame, first_day: date, last_day: date) -
     return sketches.where(F.col("txn_date").between(first_day, last_day)).groupBy("state_name").agg(*_combined())
 
 
-def amount_quantiles(ledger: DataFrame, accuracy: int = 5_000) -> DataFrame:
+def amount_quantiles(ledger: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Quantiles of the amounts per verdict and postcode; the row with a null postcode covers the whole verdict.
 
     Each quantile is a real amount whose rank is off by at most one part in `accuracy`.

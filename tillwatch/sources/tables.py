@@ -11,14 +11,17 @@ from tillwatch.operators.screening import stored_lookup
 from tillwatch.session import checkpoint, scratch_folder
 from tillwatch.sources.delimited import postcode_csv_scan
 from tillwatch.storage.folders import Folder
+from tillwatch.storage.tables import MergedCopy
 from tillwatch.storage.warehouse import Warehouse
 
 MAX_BROADCAST_POSTCODE_BYTES = 16 * 2**20
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The Parquet file or folder at `path`, read under the declared schema of the table `name`."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    """The table `name` under its declared schema, from Parquet or from a copy kept by incremental imports."""
+    schema = schemas.TABLES[name]
+    merged = MergedCopy.found_in(Folder(spark, path), schema)
+    return merged.read() if merged else spark.read.schema(schema).parquet(path).drop("batch")
 
 
 def read_postcodes(spark: SparkSession, path: str) -> DataFrame:

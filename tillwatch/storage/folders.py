@@ -85,7 +85,7 @@ class Folder:
     def read_note(self, name: str) -> str | None:
         """The text that `write_note` stored, or None."""
         note = self / name
-        if not note.exists():
+        if not self._files.isDirectory(self._location) or not note.exists():
             return None
         stream = self._files.open(note._location)
         try:

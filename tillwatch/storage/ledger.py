@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.ids import surrogate_row_id
+from tillwatch.operators.shaping import broadcast_if_small
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import AppendTable
 
 _ATTACHED = "_attached"
+_MAX_BROADCAST_FILES = 500_000
 
 
 class Ledger:
@@ -36,7 +38,10 @@ class Ledger:
         line = F.to_json(F.struct("file_name", "line_no", *schemas.fields(schemas.TRANSACTION)))
         rows = history.withColumn("row_id", surrogate_row_id(line))
         loads = sum(1 for _ in self.loaded.folder.names())
-        self.loaded.append(rows.join(self.loaded.read(), "row_id", "left_anti"), f"load-{loads + 1}")
+        if loads:
+            files = broadcast_if_small(history.select("file_name").distinct(), _MAX_BROADCAST_FILES)
+            rows = rows.join(self.loaded.read().join(files, "file_name", "left_semi"), "row_id", "left_anti")
+        self.loaded.append(rows, f"load-{loads + 1}")
 
     def record(self, verdicts: DataFrame, feed: str, label: str) -> DataFrame:
         """Append one batch of verdicts on messages from `feed`, once, and return the stored batch."""

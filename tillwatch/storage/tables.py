@@ -8,15 +8,19 @@ writer at a time.
 
 import re
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.shaping import skew_join
 from tillwatch.schemas import fields
 from tillwatch.storage.folders import Folder
 
+_KEY_NOTE = "_merged_by"
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
@@ -48,7 +52,7 @@ def _checked(label: str) -> str:
 
 
 class AppendTable:
-    """An append-only table: one sub-folder for each labelled batch of rows."""
+    """An append-only table. Each labelled batch is a partition, `batch=<label>/`, so any tool can read it."""
 
     def __init__(self, folder: Folder, schema: str, file_format: str = "parquet"):
         self.folder = folder
@@ -57,23 +61,23 @@ class AppendTable:
 
     def has(self, label: str) -> bool:
         """Whether the batch `label` has been appended."""
-        return (self.folder / _checked(label)).exists()
+        return self._partition(label).exists()
 
     def is_empty(self, without: str | None = None) -> bool:
         """Whether no batch has been appended, other than `without`."""
-        return all(label == without for label in self.folder.names())
+        return all(name.removeprefix("batch=") == without for name in self.folder.names())
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Store `rows` as the batch `label`, unless it is already there, and return the stored batch."""
         if not self.has(label):
             draft = self.folder.draft()
             rows.select(*fields(self.schema)).write.format(self.file_format).save(draft.path)
-            draft.move_to(self.folder / label)
+            draft.move_to(self._partition(label))
         return self.batch(label)
 
     def batch(self, label: str) -> DataFrame:
         """The rows of one batch."""
-        return self._load(self.folder.spark.read, self.folder / label)
+        return self._load(self.folder.spark.read, self._partition(label))
 
     def read(self, without: str | None = None) -> DataFrame:
         """All rows appended so far, except the batch `without`. Later appends do not show up in the result."""
@@ -82,7 +86,7 @@ class AppendTable:
         rows = self._load(self.folder.spark.read, self.folder)
         if without is None:
             return rows
-        return rows.where(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)) != without)
+        return rows.where(F.expr("split_part(_metadata.file_path, '/', -2)") != self._partition(without).name)
 
     def stream(self) -> DataFrame:
         """All rows as a stream that picks up each batch when it is appended."""
@@ -90,7 +94,10 @@ class AppendTable:
             self.folder.create()
         return self._load(self.folder.spark.readStream, self.folder)
 
-    def _load(self, reader, folder: Folder) -> DataFrame:
+    def _partition(self, label: str) -> Folder:
+        return self.folder / f"batch={_checked(label)}"
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
         return reader.load(folder.path, self.file_format, self.schema, recursiveFileLookup=True)
 
 
@@ -163,16 +170,23 @@ class MergedCopy:
     def __init__(self, folder: Folder, schema: str, key: list[str]):
         self.full_copy = AppendTable(folder / "full_copy", schema)
         self.changes = KeyedTable(folder / "changes", schema, key)
+        if not (folder / _KEY_NOTE).exists():
+            folder.write_note(_KEY_NOTE, ",".join(key))
+
+    @classmethod
+    def found_in(cls, folder: Folder, schema: str) -> Self | None:
+        """The merged copy that some job keeps in `folder`, or None if the path holds something else."""
+        key = folder.read_note(_KEY_NOTE)
+        return None if key is None else cls(folder, schema, key.split(","))
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the full copy, unless there is one. Columns that `rows` lack are null."""
-        self.full_copy.append(padded(rows, self.full_copy.schema), "rows")
+        self.full_copy.append(padded(rows, self.full_copy.schema), "all")
 
     def read(self) -> DataFrame:
         """The current rows. A key's change replaces all its rows in the full copy."""
         changes = self.changes.read()
-        unchanged = skew_join(self.full_copy.read(), changes, self.changes.key, "left_anti")
-        return changes.unionByName(unchanged)
+        return changes.unionByName(skew_join(self.full_copy.read(), changes, self.changes.key, "left_anti"))
 
 
 def _writes_held(version: int) -> int:

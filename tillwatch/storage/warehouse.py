@@ -27,6 +27,12 @@ class Warehouse:
             self.lookup.publish(lookup, "opening")
         return self
 
+    def create_views(self) -> None:
+        """Offer the store as it is now to `spark.sql`, as `card_transactions`, `verdicts` and `card_lookup`."""
+        self.ledger.read().createOrReplaceTempView("card_transactions")
+        self.ledger.verdicts.read().createOrReplaceTempView("verdicts")
+        self.lookup.read().createOrReplaceTempView("card_lookup")
+
     def staging(self, table: str) -> str:
         """The path of one of the batch layer's staging tables."""
         return f"{self.folder.path}/staging/{table}"

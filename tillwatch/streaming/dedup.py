@@ -30,10 +30,11 @@ class DedupScorer(Scorer):
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(parse_transactions(spread(batch))) as transactions:
             deliveries = _with_identity(transactions)
+            firsts = _first(deliveries)
             recorded = earlier_rows(self.warehouse.ledger.verdicts, label, transactions, "txn_ts")
-            earlier = _first(_with_identity(recorded))
-            with cached(_first(deliveries).join(earlier, "identity", "left_anti").drop("identity")) as unseen:
-                judged = earlier.union(_with_identity(self.record(unseen, label)))
+            earlier = _first(_with_identity(recorded).join(firsts, "identity", "left_semi"))
+            with cached(firsts.join(earlier, "identity", "left_anti").drop("identity")) as unseen:
+                judged = earlier.unionByName(_with_identity(self.record(unseen, label)))
             answers = deliveries.join(judged.selectExpr("identity", "seq AS first_seq", "status", "reason"), "identity")
             self.answers.append(answers.withColumn("redelivered", F.expr("seq != first_seq")), label)
 
