@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.shaping import skew_join
-from tillwatch.session import checkpoint
+from tillwatch.session import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         merged = skew_join(earlier, labels.toDF("leader", "final"), "leader", "left")
-        labels = checkpoint(merged.selectExpr("node", "coalesce(final, leader) AS leader"))
+        labels = scratch_table(merged.selectExpr("node", "coalesce(final, leader) AS leader"))
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return skew_join(labels, smallest, "leader").select("node", "component")
 
@@ -59,7 +59,7 @@ def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
 def _with_shortcuts(links: DataFrame, step: int) -> DataFrame:
     """The same connections, with the paths inside each Arrow batch flattened. This saves steps and costs no shuffle."""
     ranked = links.selectExpr("a", "b", _priority("a", step), _priority("b", step))
-    return checkpoint(ranked.mapInArrow(_flatten_paths, links.schema))
+    return scratch_table(ranked.mapInArrow(_flatten_paths, links.schema))
 
 
 def _flatten_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

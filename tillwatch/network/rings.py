@@ -23,7 +23,7 @@ def fraud_rings(ledger: DataFrame, min_frauds: int = 2) -> DataFrame:
     anchors = links.groupBy("pos_id").agg(F.min("card_id").alias("node"))
     rings = connected_components(skew_join(links, anchors, "pos_id").select("card_id", "node"))
     nodes = rings.selectExpr("'card' AS node_type", "node AS node_id", "component AS ring_id").union(
-        anchors.join(rings, "node").selectExpr("'terminal'", "pos_id", "component")
+        skew_join(anchors, rings, "node").selectExpr("'terminal'", "pos_id", "component")
     )
     nodes = checkpoint(nodes)
     sizes = nodes.groupBy("ring_id").agg(

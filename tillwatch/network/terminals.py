@@ -7,7 +7,7 @@ from tillwatch.functions.times import DAY
 from tillwatch.functions.verdicts import is_fraud, is_genuine
 from tillwatch.operators.event_time import card_uses
 from tillwatch.operators.shaping import skew_join
-from tillwatch.session import checkpoint
+from tillwatch.session import checkpoint, shuffle_partitions
 
 # A card's terminals are matched in shares of about this many, so that one card never fills a task alone.
 TERMINALS_PER_SHARE = 500
@@ -91,4 +91,6 @@ def _matched(prefixes: DataFrame) -> DataFrame:
     sized = skew_join(prefixes, sizes, "card_id")
     left = sized.selectExpr("card_id", "pmod(xxhash64(terminal.pos_id), shares) AS share", "terminal AS a")
     right = sized.selectExpr("card_id", "explode(sequence(0L, shares - 1)) AS share", "terminal AS b")
+    # The join's output is far larger than its input, so its partitions must not be merged for being small.
+    left = left.repartition(shuffle_partitions(left.sparkSession), "card_id", "share")
     return left.join(right, ["card_id", "share"]).where("a.pos_id < b.pos_id").groupBy("a", "b").count()

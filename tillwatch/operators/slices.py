@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ranking import top_per_group
-from tillwatch.session import checkpoint
+from tillwatch.session import checkpoint, shuffle_partitions
 
 MIN_ROWS_SETTING = "spark.tillwatch.slices.minRows"
 PER_PARTITION_SETTING = "spark.tillwatch.slices.perPartition"
@@ -46,10 +46,10 @@ class Slices:
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Slices:
         """Choose cuts for the rows `prepare(source)`. Only a sample goes through `prepare`, so it may be costly."""
-        settings = source.sparkSession.conf
-        max_cuts = int(settings.get("spark.sql.shuffle.partitions")) * int(settings.get(PER_PARTITION_SETTING, "4"))
+        spark = source.sparkSession
+        max_cuts = shuffle_partitions(spark) * int(spark.conf.get(PER_PARTITION_SETTING, "4"))
         row_count = source.count()
-        slice_rows = max(int(settings.get(MIN_ROWS_SETTING, "20000")), row_count // max_cuts)
+        slice_rows = max(int(spark.conf.get(MIN_ROWS_SETTING, "20000")), row_count // max_cuts)
         if row_count <= 2 * _BUSY_SLICES * slice_rows:
             return cls(key, tuple(order))
 

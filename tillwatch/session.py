@@ -35,6 +35,11 @@ def build_session(app_name: str = "tillwatch", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
@@ -63,6 +68,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose true size Spark then knows.
+
+    A checkpoint keeps the size estimated for its plan. In a loop that joins a table with itself, that estimate
+    is raised to a power with every step, until merely calculating it stalls the job.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache for the length of a block. Lost parts are computed again."""
