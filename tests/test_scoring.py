@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from unittest import mock
 
 import pytest
 
@@ -9,9 +10,10 @@ from tests.building import AWAY, HOME, SOUTH, frame, message_rows, payload, thre
 from tests.comparing import assert_rows
 from tillwatch import schemas
 from tillwatch.functions.geo import KM_PER_DEGREE
+from tillwatch.operators import scoring
 from tillwatch.operators.messages import parse_transactions
-from tillwatch.operators.scoring import replay_score, score_in_order
 from tillwatch.operators.screening import stored_lookup
+from tillwatch.operators.slices import MIN_ROWS_SETTING, PER_PARTITION_SETTING
 from tillwatch.rules import COMPUTED_LIMIT_RULES, NOISE_MARGIN
 
 # Each case: changes to the profile (limit 100, score 200, at HOME at second 0), messages, and their outcomes.
@@ -48,7 +50,7 @@ def outcomes(spark):
     cases = list(CASES.values())
     lookup = [profile(card, **changed) for card, (changed, _, _) in enumerate(cases)]
     payloads = [payload(card_id=card, **fields) for card, (_, messages, _) in enumerate(cases) for fields in messages]
-    verdicts = replay_score(
+    verdicts = scoring.replay_score(
         frame(spark, schemas.MESSAGE, message_rows(payloads)[::-1]),
         stored_lookup(frame(spark, schemas.LOOKUP, lookup)),
         three_postcodes(spark),
@@ -81,18 +83,14 @@ def judged_in_a_loop(uses: list[tuple], limit_moves: bool) -> list[tuple]:
 TRAFFIC = {
     "wandering": lambda n, draw: (200 * n + draw.randrange(-300, 300), draw.choice([HOME, AWAY])),
     # The card never has time to change places, so a wrong guess at where a slice starts is never forgotten.
-    "two places at once": lambda n, draw: (n, draw.choice([HOME, AWAY])),
+    "two places at once": lambda n, draw: (1000 + n, draw.choice([HOME, AWAY])),
     # Messages dated far ahead lock the card out for many slices, if they are accepted.
     "clocks running ahead": lambda n, draw: (20 * n + (2000 if n % 70 == 0 else 0), draw.choice([HOME] * 3 + [AWAY])),
 }
 
 
-@pytest.mark.parametrize("limit_moves", [False, True])
-@pytest.mark.parametrize("traffic", TRAFFIC)
-def test_a_card_cut_into_slices_is_judged_as_by_a_plain_loop(spark, tiny_slices, traffic, limit_moves):
-    draw = random.Random(3)
-    uses = [(*TRAFFIC[traffic](n, draw), float(draw.randrange(10, 115))) for n in range(1, 250)]
-    verdicts = score_in_order(
+def assert_judged_as_by_a_loop(spark, uses: list[tuple], limit_moves: bool) -> None:
+    verdicts = scoring.score_in_order(
         parse_transactions(frame(spark, schemas.MESSAGE, message_rows([payload(*use) for use in uses]))),
         stored_lookup(frame(spark, schemas.LOOKUP, [profile(1)])),
         three_postcodes(spark),
@@ -100,3 +98,36 @@ def test_a_card_cut_into_slices_is_judged_as_by_a_plain_loop(spark, tiny_slices,
         recent_amounts=spark.sql("SELECT 2L AS card_id, array(1D) AS amounts") if limit_moves else None,
     )
     assert_rows(verdicts.select("seq", "last_seq", "ucl", "status"), judged_in_a_loop(uses, limit_moves))
+
+
+def uses_of(traffic: str, count: int) -> list[tuple]:
+    draw = random.Random(3)
+    return [(*TRAFFIC[traffic](n, draw), float(draw.randrange(10, 115))) for n in range(1, count)]
+
+
+@pytest.fixture
+def stretch_widths():
+    """Calling it gives the width, in slices, of the stretches of every pass so far."""
+    with mock.patch.object(scoring, "_in_walking_order", wraps=scoring._in_walking_order) as ordering:
+        yield lambda: [call.args[1] for call in ordering.call_args_list if len(call.args) > 1]
+
+
+@pytest.mark.parametrize("limit_moves", [False, True])
+@pytest.mark.parametrize("traffic", TRAFFIC)
+def test_a_card_cut_into_slices_is_judged_as_by_a_plain_loop(spark, tiny_slices, traffic, limit_moves):
+    assert_judged_as_by_a_loop(spark, uses_of(traffic, 250), limit_moves)
+
+
+@pytest.mark.parametrize("limit_moves", [False, True])
+def test_a_card_that_never_travels_is_still_walked_slice_by_slice(spark, configure, stretch_widths, limit_moves):
+    configure({MIN_ROWS_SETTING: 200, PER_PARTITION_SETTING: 100})
+    assert_judged_as_by_a_loop(spark, uses_of("two places at once", 6000), limit_moves)
+    assert len(stretch_widths()) > 3
+    assert set(stretch_widths()) == {1}
+
+
+def test_widening_alone_reaches_the_same_verdicts(spark, tiny_slices, stretch_widths, monkeypatch):
+    monkeypatch.setattr(scoring, "_PASSES_BEFORE_STAYING_PUT", 0)
+    monkeypatch.setattr(scoring, "_PASSES_BEFORE_WIDENING", 1)
+    assert_judged_as_by_a_loop(spark, uses_of("two places at once", 250), limit_moves=False)
+    assert stretch_widths()[:4] == [1, 2, 4, 8]

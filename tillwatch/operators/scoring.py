@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.operators.messages import parse_transactions
+from tillwatch.operators.postcodes import COORDINATES
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.screening import (
     classify,
@@ -29,7 +30,8 @@ from tillwatch.operators.walk import walk_messages, walk_to_slice_ends
 from tillwatch.rules import STANDARD_RULES, Rules
 from tillwatch.session import checkpoint
 
-_PASSES_BEFORE_WIDENING = 3
+_PASSES_BEFORE_STAYING_PUT = 3
+_PASSES_BEFORE_WIDENING = 6
 
 
 def replay_score(
@@ -140,26 +142,45 @@ def _settled_entries(contenders: DataFrame, slices: Slices, rules: Rules) -> Dat
 
     All slices are walked at once from a guess. The states they end in give the next guess, until nothing
     changes; then every slice starts where the one before it ended, which is the sequential answer. Two walks
-    agree from the first message that both accept, so two or three passes are usual. If a card keeps depending
-    on its distant past, each further pass walks stretches twice as long, which bounds the number of passes.
+    agree from the first message that both accept, so two or three passes are usual. As a last resort, for a
+    card that keeps depending on its distant past, each further pass walks stretches twice as long.
     """
-    state = _state_columns(contenders)
-    entries = contenders.select("card_id", "slice", *state).limit(0)
-    exit_schema = entries.schema.toNullable()
-    every_slice = slices.replicate(slices.cuts.selectExpr("busy_key AS card_id"))
-    earlier_slices = Window.partitionBy("card_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    guess = contenders.select("card_id", "slice", *_state_columns(contenders)).limit(0)
     for pass_no in count(1):
         width = 2 ** max(0, pass_no - _PASSES_BEFORE_WIDENING)
-        walking = _in_walking_order(_entering(contenders, entries), width)
-        exits = walking.mapInArrow(partial(walk_to_slice_ends, rules), exit_schema)
-        # A card's time only rises, so the latest earlier exit is the one that reaches a slice.
-        latest_exit = F.max(F.struct("trusted.second", -F.col("slice"), F.struct(*state).alias("state"))).alias("exit")
-        states = every_slice.join(exits.groupBy("card_id", "slice").agg(latest_exit), ["card_id", "slice"], "left")
-        states = states.withColumn("exit", F.max("exit").over(earlier_slices)).where("exit IS NOT NULL")
-        guess, entries = entries, checkpoint(states.select("card_id", "slice", "exit.state.*"))
-        unconfirmed = guess.union(entries).groupBy(*entries.columns).count().where("count = 1")
-        if width > slices.most_cuts or unconfirmed.isEmpty():
+        walking = _in_walking_order(_entering(contenders, guess), width)
+        exits = walking.mapInArrow(partial(walk_to_slice_ends, rules), guess.schema.toNullable())
+        entries = checkpoint(_passed_on(exits, slices))
+        changed = guess.union(entries).groupBy(*entries.columns).count().where("count = 1")
+        if width > slices.most_cuts or changed.isEmpty():
             return entries
+        guess = _staying_put(entries, changed) if pass_no == _PASSES_BEFORE_STAYING_PUT else entries
+
+
+def _passed_on(exits: DataFrame, slices: Slices) -> DataFrame:
+    """Each slice's entry. A card's time only rises, so it is the latest of the exits from earlier slices."""
+    state = F.struct(*_state_columns(exits)).alias("state")
+    latest = exits.groupBy(*slices.group).agg(F.max(F.struct("trusted.second", -F.col("slice"), state)).alias("exit"))
+    every_slice = slices.replicate(slices.cuts.selectExpr("busy_key AS card_id"))
+    earlier_slices = Window.partitionBy("card_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    entries = every_slice.join(latest, slices.group, "left").withColumn("exit", F.max("exit").over(earlier_slices))
+    return entries.where("exit IS NOT NULL").select("card_id", "slice", "exit.state.*")
+
+
+def _staying_put(entries: DataFrame, changed: DataFrame) -> DataFrame:
+    """A guess for a card in such constant use, in places so far apart, that it never has time to travel.
+
+    A walk that starts such a card in the wrong place stays there and never meets the true one, and a moving
+    limit can get stuck in the same way. The first entry that changed is exact, so the later ones take its state
+    and keep only their own time.
+    """
+    frontier = changed.groupBy("card_id").agg(F.min("slice").alias("last_exact"))
+    state = {
+        name: F.expr(f"last(if(slice > last_exact, NULL, {name}), true) OVER (PARTITION BY card_id ORDER BY slice)")
+        for name in _state_columns(entries)
+    }
+    state["trusted"] = state["trusted"].withField("second", F.col("trusted.second"))
+    return checkpoint(entries.join(frontier, "card_id", "left").withColumns(state).drop("last_exact"))
 
 
 def _entering(rows: DataFrame, entries: DataFrame) -> DataFrame:
