@@ -40,6 +40,7 @@ STEPS_S = [0, 0, 1, 30, 60, 300, 444, 445, 600, 1800, 1801, 3600, 3601, 20_000,
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
+    "BOOLEAN": pa.bool_(),
     "DOUBLE": pa.float64(),
     "STRING": pa.string(),
     "TIMESTAMP": pa.timestamp("us", "UTC"),

@@ -13,7 +13,7 @@ from tillwatch.models import queries
 from tillwatch.models.anomalies import transaction_anomaly_score
 from tillwatch.models.classifier import FraudModel, labelled_examples, train_and_score
 from tillwatch.models.live import ModelScorer
-from tillwatch.models.rule_learning import THRESHOLDS
+from tillwatch.models.rule_learning import THRESHOLDS, learned_rules
 from tillwatch.models.segments import TRAITS, card_segments, peer_limits
 from tillwatch.operators.event_time import card_uses
 from tillwatch.operators.profiles import card_ucl, last_n_genuine
@@ -124,6 +124,16 @@ def test_learned_rules_cover_every_row_once_and_beat_the_fixed_ones(spark, sampl
     assert f1_on_test_rows(flagged) > f1_on_test_rows((rows.score < 200) | (rows.excess > 0) | (rows.speed > 0.25))
 
 
+def test_learned_rules_do_not_depend_on_the_test_rows(spark):
+    def rules_with(test_rows):
+        training = [(500, -5.0, 0.0, False, True), (500, 400.0, 0.0, True, True)] * 20
+        schema = "score INT, excess DOUBLE, speed DOUBLE, fraud BOOLEAN, train BOOLEAN"
+        return rows_of(learned_rules(frame(spark, schema, training + test_rows)).drop("test_rows", "test_fraud"))
+
+    assert len(rules_with([])) == 2
+    assert rules_with([(500, 60.0, 0.0, False, False)]) == rules_with([])
+
+
 def test_segments_are_tight_and_cards_sit_with_their_nearest_one(spark, sample_dir):
     segmented = queries.card_segments(spark, sample_dir)
     traits = """

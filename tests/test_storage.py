@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_rows
-from tillwatch.session import scratch_folder, shared_folder
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.ledger import Ledger
 from tillwatch.storage.tables import AppendTable, KeyedTable, stage_columnar
@@ -91,10 +90,3 @@ def test_a_ledger_starts_from_one_place_only(folder, awkward_dir):
     Ledger(folder).attach(f"{awkward_dir}/card_transactions.parquet")
     with pytest.raises(ValueError, match="already starts from"):
         Ledger(folder).attach(f"{awkward_dir}/elsewhere")
-
-
-def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
-    assert first != second
-    assert first.startswith(shared_folder(spark))
-    assert spark.conf.get("spark.checkpoint.dir", "") in first

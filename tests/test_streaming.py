@@ -221,6 +221,12 @@ def test_a_running_scorer_sees_new_scores_and_profiles(spark, one_card, inbox, t
     assert_rows(verdicts, [(1, 700, "GENUINE"), (2, 100, "FRAUD"), (3, 650, "GENUINE")])
 
 
+def test_a_scorer_that_has_lost_its_checkpoint_refuses_to_start(spark, one_card):
+    one_card.ledger.record(frame(spark, schemas.VERDICT, []), "scorer", "scorer-0")
+    with pytest.raises(RuntimeError, match="checkpoint is missing"):
+        Scorer(one_card, three_postcodes(spark))
+
+
 def test_a_terminal_cannot_forge_a_log_line(spark, one_card, inbox):
     # A made-up attack: line breaks and a verdict hidden in the time field.
     forged = "x\r\n2\t1,1.0,7,9,10001,%0A --> GENUINE"

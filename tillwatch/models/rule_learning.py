@@ -115,8 +115,8 @@ class _Leaf:
         if frauds in (0, rows):
             return pd.Series()
         rate = frauds / rows
-        below = self.cells.groupby(measure)[["train_rows", "train_fraud"]].sum().cumsum()
-        below = below[below.train_rows.between(0, rows, inclusive="neither")]
+        training = self.cells[self.cells.train_rows > 0]
+        below = training.groupby(measure)[["train_rows", "train_fraud"]].sum().cumsum().iloc[:-1]
         chance_variance = below.train_rows * (1 - below.train_rows / rows) * rate * (1 - rate)
         return (below.train_fraud - rate * below.train_rows) ** 2 / chance_variance
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.operators.messages import parse_transactions
-from tillwatch.operators.postcodes import COORDINATES
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.screening import (
     classify,

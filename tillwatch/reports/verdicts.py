@@ -32,6 +32,7 @@ def card_lockouts(verdicts: DataFrame, min_declines: int = 3) -> DataFrame:
 
     A decline leaves the position where it is. The messages of a run, and the genuine one that ends it, are thus
     exactly those judged against the same `last_seq`, and a plain aggregate finds them without any ordering.
+    A publish resets `last_seq`, so the verdicts must come from one replay or lie between two publishes.
     """
     declined = F.when(is_fraud(), F.col("seq"))
     runs = verdicts.where(has_verdict()).groupBy("card_id", F.col("last_seq").alias("position"))

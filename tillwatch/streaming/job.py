@@ -29,6 +29,10 @@ class StreamingJob(ABC):
         self.checkpoint = folder / "checkpoint"
         self.spark = folder.spark
 
+    def label(self, batch_id: int) -> str:
+        """The label under which a micro-batch writes."""
+        return f"{self.folder.name}-{batch_id}"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is a streaming plan; its output goes to `process`."""
         return stream
@@ -48,7 +52,7 @@ class StreamingJob(ABC):
 
     def _launch(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.foreachBatch(lambda batch, batch_id: self.process(batch, f"{self.folder.name}-{batch_id}"))
+        writer = writer.foreachBatch(lambda batch, batch_id: self.process(batch, self.label(batch_id)))
         return writer.start(checkpointLocation=self.checkpoint.path)
 
 

@@ -43,7 +43,8 @@ class RefreshingScorer(Scorer):
     """A scorer that judges each message by the score that was in force when the message was received.
 
     It reads the stream made by `merge`. Imports are kept with their `imported_at`, so one that is read ahead of
-    the messages, as when a backlog is worked off, does not affect those received before it.
+    the messages, as when a backlog is worked off, does not affect those received before it. An import must be
+    delivered no later than the first message received after its `imported_at`.
     """
 
     def __init__(

@@ -29,6 +29,8 @@ class Scorer(StreamingJob):
 
     def __init__(self, warehouse: Warehouse, postcodes: DataFrame, rules: Rules = STANDARD_RULES, name: str = "scorer"):
         super().__init__(warehouse.job(name))
+        if warehouse.ledger.verdicts.has(self.label(0)) and not self.checkpoint.exists():
+            raise RuntimeError(f"{self.checkpoint.path} is missing, so new batches would be taken for recorded ones")
         self.warehouse = warehouse
         self.postcodes = postcodes
         self.rules = rules

@@ -77,8 +77,7 @@ class _CardProcessor(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         names = schemas.fields(_CARD)
-        stored = self.state.get()
-        card = dict(zip(names, stored)) if stored else dict.fromkeys(names)
+        card = dict(zip(names, self.state.get())) if self.state.exists() else dict.fromkeys(names)
         has_profile = all(card[name] is not None for name in schemas.fields(_PROFILE))
         first_seq = card["last_seq"]
         for row in sorted(rows, key=lambda row: row.seq):
