@@ -73,8 +73,11 @@ def learned_rules(measures: DataFrame, max_rules: int = 16) -> DataFrame:
     while len(leaves) < max_rules and (clearest := max(leaves, key=lambda leaf: leaf.evidence)).evidence > MIN_EVIDENCE:
         place = leaves.index(clearest)
         leaves[place : place + 1] = clearest.halves()
-    rules = [{"rule_no": number, **leaf.bounds, **leaf.counts} for number, leaf in enumerate(leaves, start=1)]
-    _choose_flags(rules)
+    _choose_flags(leaves)
+    rules = [
+        {"rule_no": number, "flags_fraud": leaf.flags_fraud, **leaf.bounds, **leaf.counts}
+        for number, leaf in enumerate(_pruned(leaves), start=1)
+    ]
     return measures.sparkSession.createDataFrame(pa.Table.from_pylist(rules, _RULE))
 
 
@@ -93,6 +96,8 @@ class _Leaf:
 
     cells: pd.DataFrame
     bounds: dict[str, float] = field(default_factory=dict)
+    parent: _Leaf | None = None
+    flags_fraud: bool = False
 
     def __post_init__(self) -> None:
         self.counts = {name: int(self.cells[name].sum()) for name in _COUNTS}
@@ -106,8 +111,8 @@ class _Leaf:
     def halves(self) -> list[_Leaf]:
         threshold, below = THRESHOLDS[self.measure][self.index], self.cells[self.measure] <= self.index
         return [
-            _Leaf(self.cells[below], self.bounds | {f"{self.measure}_high": threshold}),
-            _Leaf(self.cells[~below], self.bounds | {f"{self.measure}_low": threshold}),
+            _Leaf(self.cells[below], self.bounds | {f"{self.measure}_high": threshold}, self),
+            _Leaf(self.cells[~below], self.bounds | {f"{self.measure}_low": threshold}, self),
         ]
 
     def _chi_squared(self, measure: str) -> pd.Series:
@@ -121,11 +126,23 @@ class _Leaf:
         return (below.train_fraud - rate * below.train_rows) ** 2 / chance_variance
 
 
-def _choose_flags(rules: list[dict]) -> None:
-    """Flag rules from the most fraudulent down, for as long as that raises the F1 score on the training rows."""
-    caught, flagged_and_frauds = 0, sum(rule["train_fraud"] for rule in rules)
-    for rule in sorted(rules, key=lambda rule: -rule["train_fraud"] / max(rule["train_rows"], 1)):
-        rule["flags_fraud"] = rule["train_fraud"] * flagged_and_frauds > caught * rule["train_rows"]
-        if rule["flags_fraud"]:
-            caught += rule["train_fraud"]
-            flagged_and_frauds += rule["train_rows"]
+def _choose_flags(leaves: list[_Leaf]) -> None:
+    """Flag leaves from the most fraudulent down, for as long as that raises the F1 score on the training rows."""
+    training = [(leaf.counts["train_fraud"], leaf.counts["train_rows"], leaf) for leaf in leaves]
+    caught, flagged_and_frauds = 0, sum(frauds for frauds, _, _ in training)
+    for frauds, rows, leaf in sorted(training, key=lambda counts: -counts[0] / max(counts[1], 1)):
+        if frauds * flagged_and_frauds <= caught * rows:
+            break
+        leaf.flags_fraud = True
+        caught, flagged_and_frauds = caught + frauds, flagged_and_frauds + rows
+
+
+def _pruned(leaves: list[_Leaf]) -> list[_Leaf]:
+    """Undo every split whose two sides reach the same verdict, which leaves fewer rules that flag the same rows."""
+    kept = []
+    for leaf in leaves:
+        while kept and kept[-1].parent is leaf.parent and kept[-1].flags_fraud == leaf.flags_fraud:
+            leaf = leaf.parent
+            leaf.flags_fraud = kept.pop().flags_fraud
+        kept.append(leaf)
+    return kept

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.network import hotspots, rings, terminals
+from tillwatch.operators.postcodes import postcode_dimension
 from tillwatch.sources.tables import Tables
 
 
@@ -24,15 +25,12 @@ def shared_victim_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure fraud within ten kilometres of every postcode and mark the areas well above average."""
-    tables = Tables(spark, data_dir)
-    areas = hotspots.fraud_hotspots(tables.ledger, tables.postcodes)
-    return areas.select("postcode", "area_postcodes", "txn_rows", "fraud_rows", "fraud_rate", "hot")
+    return _areas(spark, data_dir).select("postcode", "area_postcodes", "txn_rows", "fraud_rows", "fraud_rate", "hot")
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge neighbouring fraud hotspots into regions for investigators."""
-    tables = Tables(spark, data_dir)
-    return hotspots.hotspot_clusters(hotspots.fraud_hotspots(tables.ledger, tables.postcodes))
+    return hotspots.hotspot_clusters(_areas(spark, data_dir))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +41,8 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread suspicion from defrauded cards through shared terminals, to rank what is closest to known fraud."""
     return rings.fraud_risk_propagation(Tables(spark, data_dir).ledger)
+
+
+def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return hotspots.fraud_hotspots(tables.ledger, postcode_dimension(tables.read("zip_codes")))
