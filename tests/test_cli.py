@@ -60,6 +60,7 @@ def test_full_and_incremental_imports_from_a_database(spark, tmp_path):
     url = load_database_table(frame(spark, schemas.MEMBER_SCORE, [(7, 700), (8, 800)]), "member_score")
     changes = [(1, 7, 710, START.replace(month=4), START), (2, 8, 810, START, START), (3, 9, 900, START, START)]
     load_database_table(frame(spark, schemas.MEMBER_SCORE_CHANGE, changes), "score_changes", url)
+    # A made-up login; the embedded database accepts any.
     (tmp_path / "login").write_text("user=app\npassword=made=up\n")
     reading = ("--full-copy", tmp_path / "member_score", "--jdbc-options", tmp_path / "login")
 

@@ -3,6 +3,7 @@
 import random
 import re
 import sys
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -52,6 +53,24 @@ def test_only_exact_real_times_are_valid(spark):
     assert_maps(spark, "STRING", valid_time("value"), valid | dict.fromkeys(invalid))
 
 
+def test_randomly_damaged_times_are_valid_only_if_they_print_back_unchanged(spark):
+    def strictly(text):
+        for layout in ("%Y-%m-%d %H:%M:%S", "%d-%m-%Y %H:%M:%S"):
+            with suppress(ValueError):
+                moment = datetime.strptime(text, layout)
+                if moment.strftime(layout.replace("%Y", f"{moment.year:04d}")) == text:
+                    return moment
+        return None
+
+    draw, texts = random.Random(6), []
+    for _ in range(4000):
+        characters = list(draw.choice(["2024-02-28 23:59:59", "30-01-1900 00:00:00", "0001-10-31 12:30:00"]))
+        for _ in range(2):
+            characters[draw.randrange(19)] = draw.choice([*"0123456789" * 3, *"-: T+.Z", "", "00"])
+        texts.append("".join(characters))
+    assert_maps(spark, "STRING", valid_time("value"), {text: strictly(text) for text in texts})
+
+
 def test_days_months_and_hours_are_those_of_utc(spark):
     seconds = frame(spark, "text STRING", [("2024-03-01 00:10:00",), ("1969-12-31 23:59:59",)])
     seconds = seconds.select(epoch_seconds("text").alias("second"))

@@ -1,5 +1,7 @@
 """Parsing of terminal messages. The broken payloads are made up for these tests."""
 
+import json
+import random
 from datetime import datetime
 
 from tests.building import frame, message_rows, payload
@@ -67,3 +69,26 @@ def test_time_text_is_kept_whether_or_not_it_is_valid(spark):
         parsed(spark, payloads).select("transaction_dt", "txn_ts"),
         [("01-05-2024 00:01:00", datetime(2024, 5, 1, 0, 1)), ("", None), ("1709640000", None)],
     )
+
+
+def test_randomly_damaged_payloads_are_judged_as_by_a_strict_json_parser(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=refuse), dict)
+        except ValueError:
+            return False
+
+    draw = random.Random(4)
+    debris = [*'{}[]",:\\ \n\t\x00\x0c-+.e0/#é\ufeff', "", "null", "NaN", "/**/", "\\u12", '"x":']
+    payloads = []
+    for _ in range(5000):
+        text = draw.choice([payload(0), payload(0, receipt=[{"note": 'a "b"}', "amount": 1e-3}]), "{}"])
+        for _ in range(draw.randint(1, 2)):
+            place = draw.choice([0, len(text), *(draw.randrange(len(text) + 1) for _ in range(8))])
+            text = text[:place] + draw.choice(debris) + text[place + draw.randint(0, 1) :]
+        payloads.append(text)
+    expected = [(seq, is_object(text)) for seq, text in enumerate(payloads, 1)]
+    assert_rows(parsed(spark, payloads).select("seq", "well_formed"), expected)
