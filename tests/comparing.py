@@ -8,15 +8,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwatch import schemas
-
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for table in schemas.TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -50,6 +47,11 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
     return len(expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
 

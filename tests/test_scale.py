@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tillwatch.cli import QUERIES
 from tillwatch.operators.profiles import last_n_genuine, limit_and_position
 from tillwatch.operators.shaping import skew_join
@@ -13,10 +13,6 @@ from tillwatch.operators.slices import MIN_ROWS_SETTING, PER_PARTITION_SETTING,
 from tillwatch.sources.tables import Tables
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan)
 
