@@ -22,8 +22,10 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 _TERM_BITS = 40
 _SCREEN_BITS = 20
 _PRIOR = 0.1
-# The likelihood-ratio statistic that a term reaches by chance about once in a thousand times.
-_MIN_EVIDENCE = 10.8
+# The likelihood-ratio statistic that a term reaches by chance about once in ten thousand times.
+_MIN_EVIDENCE = 15
+# One text vouches for a term by how densely it uses it, up to this many times. Sixteenths keep the sums exact.
+_MOST_USES, _SIXTEENTHS = 4, 16
 # A term's count is damped as in the BM25 ranking function, with its usual constants and this typical length.
 _SATURATION, _LENGTH_EFFECT, _TYPICAL_WORDS = 1.2, 0.75, 300
 
@@ -50,7 +52,7 @@ def fit_toxicity_model(
     as many of the texts as hold `max_entries` of those terms between them. Without any label, no text is toxic.
     """
     texts = labelled_texts(docs, labels, max_rows)
-    examples = scratch_table(texts.groupBy("text", "label").agg(F.min("draw").alias("draw")))
+    examples = scratch_table(texts.groupBy(F.lower("text").alias("text"), "label").agg(F.min("draw").alias("draw")))
     terms = _telling_terms(examples, max_terms)
 
     @F.arrow_udf("array<struct<column: bigint, value: double>>")
@@ -74,7 +76,7 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(model.machine.probabilities(term_rows(texts, model.terms)))
 
-    return toxicity(text)
+    return toxicity(F.lower(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5) -> DataFrame:
@@ -114,23 +116,27 @@ def _term_counts(words: Words, screen: np.ndarray | None = None) -> tuple[np.nda
     return pairs >> _TERM_BITS, pairs & (2**_TERM_BITS - 1), counts
 
 
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean texts use each term, summed over a few megabytes of text at a time."""
+def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How much toxic and clean texts use each term, summed over a few megabytes of text at a time."""
     for rows in (batch[portion] for batch in batches for portion in text_portions(batch["text"], 2**22)):
-        labels, uses = rows["label"].to_numpy(), []
-        for portion in text_portions(rows["text"]):
-            owners, terms, _ = _term_counts(Words.of(rows["text"][portion], AT_PUNCTUATION))
-            uses.append(terms << 1 | labels[portion][owners])
-        uses, counts = np.unique(np.concatenate(uses), return_counts=True)
-        yield pa.record_batch({"term": uses >> 1, "toxic": counts * (uses & 1), "clean": counts * (~uses & 1)})
+        parts = []
+        for part in (rows[portion] for portion in text_portions(rows["text"])):
+            words = Words.of(part["text"], AT_PUNCTUATION)
+            owners, terms, counts = _term_counts(words)
+            density = 2 * counts / (1 + words.counts[owners] / _TYPICAL_WORDS)
+            uses = np.rint(np.minimum(density, _MOST_USES) * _SIXTEENTHS) / _SIXTEENTHS
+            toxic = uses * part["label"].to_numpy()[owners]
+            parts.append(pa.record_batch({"term": terms, "toxic": toxic, "clean": uses - toxic}))
+        by_term = pa.Table.from_batches(parts).group_by("term", use_threads=False)
+        yield from by_term.aggregate([("toxic", "sum"), ("clean", "sum")]).rename_columns(parts[0].schema.names).to_batches()
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose share of toxic documents is above the overall one, strongest evidence first."""
+    """The terms that toxic documents use more than their share, strongest evidence first."""
     toxic_share = examples.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
         return np.zeros(0, np.int64)
-    uses = examples.select("text", "label").mapInArrow(_count_documents, "term BIGINT, toxic BIGINT, clean BIGINT")
+    uses = examples.select("text", "label").mapInArrow(_count_uses, "term BIGINT, toxic DOUBLE, clean DOUBLE")
     counts = uses.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
 
