@@ -8,7 +8,7 @@ task that reads it, and nothing is shuffled.
 import math
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
-from itertools import accumulate
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,11 @@ from tillwatch.llm.tree_field import Forest, TreeField, fit_tree_field
 from tillwatch.session import scratch_table
 
 _RUNNING_TEXT = frozenset([TEXT, *"blockquote h1 h2 h3 h4 h5 h6 li ol p pre ul".split()])
+_LEAST_BELIEF = 0.02
 _TREE_COLUMNS = ("parents", "depths", "kinds", "feature_counts", "features", "states")
 
 
-def self_labelled_pages(pages: DataFrame, max_pages: int = 200, layouts: int = 1600) -> DataFrame:
+def self_labelled_pages(pages: DataFrame, max_pages: int = 200, layouts: int = 2400) -> DataFrame:
     """Training pages, as `html` and `main_text`, for a crawl that nobody has labelled.
 
     Of at most `max_pages` sampled pages, those whose markup leaves no doubt label themselves: they have one article
@@ -53,7 +54,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 5000, max_features: int
     """Learn from pages with their `html` and their `main_text`, which has one block in each line.
 
     At most `max_pages` are used, and of those as many as have `max_features` between their nodes. Rows with a null
-    are ignored. A model without any page to learn from extracts nothing.
+    are ignored. A model without any page to learn from keeps every block.
     """
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,10 +74,11 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 5000, max_features: int
 
 
 def extract_main_text(pages: DataFrame, model: TreeField) -> DataFrame:
-    """`pages` with the main `text` of their whole `html`: the blocks that are more likely on than off, one per line.
+    """`pages` with the main `text` of their whole `html`, one block per line.
 
-    A page that is null or has no such block gets an empty text. Every row is kept, repeats included, and a column
-    named `text` is replaced.
+    A block is kept if its marginal is over half that of the page's likeliest block, and not negligible. A page that
+    is null or has no such block gets an empty text. Every row is kept, repeats included, and a column named `text`
+    is replaced.
     """
 
     @F.arrow_udf("string")
@@ -90,11 +92,13 @@ def extract_main_text(pages: DataFrame, model: TreeField) -> DataFrame:
 def main_texts(htmls: list[str | None], model: TreeField) -> list[str]:
     """The main text of each page."""
     pages = list(map(parse, htmls))
-    on = np.split(model.marginals(forest_of(pages)) > 0.5, offsets_of([len(page.nodes) for page in pages])[1:-1])
-    return [
-        "\n".join(node.text for node, kept in zip(page.nodes, states.tolist()) if kept and node.text)
-        for page, states in zip(pages, on)
-    ]
+    texts = [node.text for page in pages for node in page.nodes]
+    beliefs = model.marginals(forest_of(pages)) * np.array(list(map(bool, texts)))
+    found = []
+    for start, end in pairwise(offsets_of([len(page.nodes) for page in pages])):
+        kept = beliefs[start:end] > max(_LEAST_BELIEF, beliefs[start:end].max() / 2)
+        found.append("\n".join(compress(texts[start:end], kept)))
+    return found
 
 
 def _marked_text(page: Page) -> str | None:

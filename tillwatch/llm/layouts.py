@@ -57,7 +57,7 @@ class Layout:
     def _page(self) -> str:
         site, headline = self._text(1, 3), self._take(self._random.randint(1, 12))
         title = self._random.choice((escape(headline), escape(headline), f"{escape(headline)} | {site}", site, ""))
-        article = self._article(headline)
+        article = self._some(0.97, lambda: self._article(headline))
         after = self._some(0.3, self._advert, self._teasers, self._form) + self._some(0.55, self._comments)
         column = self._perhaps("main", self._some(0.25, self._advert, self._menu, self._notice) + article + after)
         columns = [self._some(0.25, self._sidebar), column, self._some(0.45, self._sidebar)]

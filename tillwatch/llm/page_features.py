@@ -13,6 +13,9 @@ from tillwatch.llm.tree_field import Forest
 
 KINDS = ("box", "text")
 _ANCESTOR_MARKS = 10
+# The elements that declare their content to be the main one, and those that declare it to be something else.
+_MAIN = frozenset(["article", "main"])
+_SURROUNDING = frozenset(["aside", "dialog", "footer", "header", "nav"])
 # Words that are typical of short notices, forms and comment headings.
 _CUES = re.compile(
     r"©|\b(?:advertis|all rights|comment|cookie|copyright|log ?in|newsletter|privacy|related|reply|share|sign ?[iu]"
@@ -59,7 +62,9 @@ def node_features(page: Page) -> Iterator[list[str]]:
     for node in nodes:
         direct_text[node.parent] += len(node.text) - node.link_chars
     fullest = max(0, max(direct_text, key=direct_text.get))
-    headline, certainty = _headline(page)
+    zones = _zones(page)
+    declares_main = 1 in zones
+    headline, certainty = _headline(page, zones)
     spine = {node.parent: index for index, node in enumerate(nodes) if index <= headline < node.end}
 
     inherited = {-1: ((), [], False)}
@@ -86,6 +91,7 @@ def node_features(page: Page) -> Iterator[list[str]]:
             *(f"under {mark}" for mark in dict.fromkeys(marks)),
             *(f"named {name}" for name in node.names),
             f"tag {node.tag} {kind} in {nodes[parent].tag}",
+            f"zone {kind} {zones[index]} {declares_main}",
             f"length {kind} {min(9, (chars[index] // (blocks[index] or 1)).bit_length())}",
             f"links {kind} {links[index]} in {links[parent]}",
             f"share {kind} {(8 * plain[index] // (plain[0] or 1)).bit_length()}",
@@ -95,20 +101,36 @@ def node_features(page: Page) -> Iterator[list[str]]:
         ]
 
 
-def _headline(page: Page) -> tuple[int, int]:
+def _zones(page: Page) -> list[int]:
+    """For each node, 1 if the elements around it declare it main content, -1 if something else, and otherwise 0."""
+    zones = {-1: 0}
+    for index, node in enumerate(page.nodes):
+        zone = zones[node.parent]
+        if node.tag in _SURROUNDING and (node.tag, zone) != ("header", 1):
+            zone = -1
+        zones[index] = zone or int(node.tag in _MAIN)
+    return list(zones.values())[1:]
+
+
+def _headline(page: Page, zones: list[int]) -> tuple[int, int]:
     """The node that most likely heads the article, and how sure that is, from 0 to 2.
 
-    It is the longest heading that the title repeats, else the longest first-level heading, else the longest text.
+    A block's claim grows if the title repeats it, if it is a heading, lies in the main content or is followed by
+    running text. Where no block has much of a claim, the longest text stands in.
     """
-    title = page.title.casefold()
-
-    def claim(index: int) -> tuple[int, int]:
-        node = page.nodes[index]
-        certainty = int(node.tag == "h1")
-        if node.tag in ("h1", "h2", "h3") and title:
-            shorter, longer = sorted((node.text.casefold(), title), key=len)
-            certainty = 2 if shorter in longer and 3 * len(shorter) >= len(longer) else certainty
-        return certainty, len(node.text) - node.link_chars
-
-    best = max(range(len(page.nodes)), key=claim)
-    return best, claim(best)[0]
+    title, leaves = page.title.casefold(), [index for index, node in enumerate(page.nodes) if node.text]
+    plain = [len(page.nodes[leaf].text) - page.nodes[leaf].link_chars for leaf in leaves]
+
+    def claim(place: int) -> tuple[int, int, int]:
+        node, zone = page.nodes[leaves[place]], zones[leaves[place]]
+        shorter, longer = sorted((len(node.text), len(title)))
+        repeated = 3 * shorter >= longer and (node.text.casefold() in title or title in node.text.casefold())
+        points = 2 * repeated + {"h1": 3, "h2": 1}.get(node.tag, 0)
+        if points:
+            points += 3 * zone + (sum(plain[place + 1 : place + 3]) >= 80) - 2 * (plain[place] == 0) - (plain[place] < 16)
+        return points * (points >= 2), zone, plain[place]
+
+    if not leaves:
+        return 0, 0
+    best = max(range(len(leaves)), key=claim)
+    return leaves[best], min(2, (claim(best)[0] + 1) // 3)

@@ -69,10 +69,16 @@ def sum_product(parents: np.ndarray, levels: list[np.ndarray], evidence: np.ndar
     return Beliefs(on, given, log_partition + np.logaddexp(0, upward[roots]).sum())
 
 
-def fit_tree_field(forest: Forest, states: np.ndarray, kinds: int, penalty: float = 0.5, max_steps: int = 120) -> TreeField:
-    """The field under which the nodes' true `states` are likeliest, with a squared `penalty` on its parameters."""
-    features = np.unique(forest.features)
-    columns, owners = np.searchsorted(features, forest.features), owners_of(forest.feature_counts)
+def fit_tree_field(forest: Forest, states: np.ndarray, kinds: int, penalty: float = 0.5, max_steps: int = 80) -> TreeField:
+    """The field under which the nodes' true `states` are likeliest, with a squared `penalty` on its parameters.
+
+    A tree's nodes must follow one another. Features of a single tree are left out, as they could only memorise it.
+    """
+    owners = owners_of(forest.feature_counts)
+    trees = np.cumsum(forest.parents < 0)[owners]
+    features, first_use, columns = np.unique(forest.features, return_index=True, return_inverse=True)
+    shared = np.bincount(columns, trees != trees[first_use][columns], len(features)) > 0
+    features, owners, columns = features[shared], owners[shared[columns]], offsets_of(shared)[columns[shared[columns]]]
     levels, children = forest.levels(), np.flatnonzero(forest.parents >= 0)
     of_kind = np.eye(kinds)[:, forest.kinds[children]]
 
