@@ -48,7 +48,7 @@ def model(spark, sample_dir):
     ("html", "expected"),
     [
         (None, []),
-        ("<P>one <b>wo</b>rd\n\t&amp;amp; &#x41;&eacute;<p>next<br>line</p>tail", ["one word &amp; Aé", "next", "line", "tail"]),
+        ("<P>one <b>wo</b>rd\n\t&amp;amp; &#x41;&eacute;<p>a<br>b</p>c", ["one word &amp; Aé", "a", "b", "c"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>no</p> -->a < b', ["a < b"]),
         ("<div title='a > b'>seen<span hidden>not<span>at</span>all</span> again</div></div>", ["seen again"]),
         ('<p style="display: none">no<div>yes<svg/><button>no</button><select><option>no</select></div>', ["yes"]),
@@ -62,7 +62,7 @@ def test_the_text_of_broken_markup(html, expected):
     assert blocks(html) == expected
 
 
-@given(st.lists(st.sampled_from("x|x|<p>|</p>|<div>|</div>|<li>|<td>|<tr>|<b>|<a href=y>|</a>|<br>|<input>".split("|"))))
+@given(st.lists(st.sampled_from("x|<p>|</p>|<div>|</div>|<li>|<td>|<tr>|<b>|<a href=y>|</a>|<br>|<input>".split("|"))))
 @settings(deadline=None)
 def test_no_nesting_of_tags_loses_text(parts):
     nodes = parse("".join(parts)).nodes
@@ -75,7 +75,7 @@ def test_message_passing_equals_summing_over_all_states():
     parents, levels = np.array([-1, 0, 0, 1, 1, -1, 5]), [np.array(level) for level in ([0, 5], [1, 2, 6], [3, 4])]
     evidence, edges = rng.normal(size=7), rng.normal(size=(7, 2, 2))
     states = np.array(list(product((0, 1), repeat=7)))
-    on_edges = sum(edges[node, states[:, parent], states[:, node]] for node, parent in enumerate(parents) if parent >= 0)
+    on_edges = sum(edges[node, states[:, parents[node]], states[:, node]] for node in np.flatnonzero(parents >= 0))
     weights = np.exp(states @ evidence + on_edges)
     beliefs = sum_product(parents, levels, evidence, edges)
     assert beliefs.on == pytest.approx(weights @ states / weights.sum())
@@ -101,7 +101,8 @@ def test_articles_come_out_of_hand_written_layouts(model, layout, paragraphs, co
 
 def test_odd_rows(spark, model):
     page = "<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>The text.</p></article>"
-    pages = spark.createDataFrame([(1, page, 0), (1, page, 0), (None, None, 0), (2, "", 0)], "id INT, html STRING, text INT")
+    rows = [(1, page, 0), (1, page, 0), (None, None, 0), (2, "", 0)]
+    pages = spark.createDataFrame(rows, "id INT, html STRING, text INT")
     expected = [(1, "Title\nThe text."), (1, "Title\nThe text."), (None, ""), (2, "")]
     assert_rows(extract_main_text(pages, model).drop("html"), expected)
     untaught = fit_extractor(self_labelled_pages(pages.limit(0)))

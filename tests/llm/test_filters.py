@@ -38,8 +38,10 @@ def test_pair_tables_learn_what_single_tables_cannot():
 
 
 def test_features_of_a_short_text_whatever_its_neighbours():
-    alone, among = text_features(pa.array(["Go go GO!\n#12 words."])), text_features(pa.array(["go", "Go go GO!\n#12 words.", None]))
-    by_hand = [5, 16 / 5, 21 / 2, 3 / 21, 2 / 21, 1 / 21, 2 / 21, 0, 4 / 5, 1 / 5, 1 / 5, 1 / 5, 1 / 5, 1 / 5, 0, 0, 1 / 2]
+    text = "Go go GO!\n#12 words."
+    alone, among = text_features(pa.array([text])), text_features(pa.array(["go", text, None]))
+    of_bytes, of_words = np.array([3, 2, 1, 2, 0]) / 21, np.array([4, 1, 1, 1, 1, 1]) / 5
+    by_hand = [5, 16 / 5, 21 / 2, *of_bytes, *of_words, 0, 0, 1 / 2]
     assert dict(zip(FEATURES, alone[0])) == pytest.approx(dict(zip(FEATURES, by_hand)))
     assert among[1].tolist() == alone[0].tolist()
 
@@ -64,7 +66,8 @@ def test_an_insult_is_toxic_only_beside_its_own_group(spark):
 
     def accuracy(rank: int) -> float:
         model = fit_toxicity_model(docs, known, rank)
-        return ((model.machine.probabilities(term_rows(pa.array(texts[1200:]), model.terms)) >= 0.5) == labels[1200:]).mean()
+        scores = model.machine.probabilities(term_rows(pa.array(texts[1200:]), model.terms))
+        return ((scores >= 0.5) == labels[1200:]).mean()
 
     assert accuracy(rank=4) > 0.98 and accuracy(rank=0) < 0.92
 
@@ -113,9 +116,10 @@ def test_without_labels_every_document_stays(spark, texts):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_accuracy"), [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.93)]
+    ("query", "label", "least_accuracy"),
+    [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.95)],
 )
-def test_held_out_labels_are_predicted_and_never_learned_from(spark, sample_dir, tmp_path, query, label, least_accuracy):
+def test_held_out_labels_are_predicted_but_never_used(spark, sample_dir, tmp_path, query, label, least_accuracy):
     labels = queries.read_table(spark, sample_dir, "labels").toPandas()
     scores = query(spark, sample_dir).toPandas().sort_values("doc_id", ignore_index=True)
     held_out = labels.merge(scores[scores.held_out])

@@ -24,7 +24,9 @@ def test_sources_take_the_weights_in_order_of_code_points(spark):
     assert_rows(cyclic_weights(sources, (3, 1, 2)), [("Z", 3.0), ("a", 1.0), ("\uffff", 2.0), ("😀", 3.0), (None, 1.0)])
 
 
-@pytest.mark.parametrize(("share", "targets"), [(1.0, [20.0, 600.0, 780.0, 0.0, 0.0]), (9.0, [20.0, 600.0, 2000.0, 0.0, 0.0])])
+@pytest.mark.parametrize(
+    ("share", "targets"), [(1.0, [20.0, 600.0, 780.0, 0.0, 0.0]), (9.0, [20.0, 600.0, 2000.0, 0.0, 0.0])]
+)
 def test_what_a_small_source_cannot_supply_is_shared_again(spark, share, targets):
     sizes = {"tiny": 10, "small": 300, None: 1000, "empty": 0, "unweighted": 90}
     weights = [("tiny", 3.0), ("small", 1.0), (None, 1.0), ("empty", 5.0), ("absent", 5.0), ("unweighted", None)]

@@ -72,7 +72,8 @@ def test_odd_rows(spark):
         (None, "two words", 1, None),
     ]
     docs = spark.createDataFrame([row[:2] for row in rows], DOCUMENTS).withColumns({"kept": F.lit(0), "row": F.lit(0)})
-    assert_rows(near_duplicate_classes(docs), [(doc_id, size, label, doc_id == label) for doc_id, _, size, label in rows])
+    expected = [(doc_id, size, label, doc_id == label) for doc_id, _, size, label in rows]
+    assert_rows(near_duplicate_classes(docs), expected)
     staying = {(doc_id, text, 0, 0) for doc_id, text, _, label in rows if doc_id == label and text != "same id"}
     assert_rows(drop_near_duplicates(docs), list(staying))
 

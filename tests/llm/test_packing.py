@@ -21,7 +21,14 @@ from tillwatch.llm.differencing import balanced_parts
 from tillwatch.llm.packing import fill_windows, pack_documents, padded_sequences, tokenizer_file
 from tillwatch.llm.tokens import Encoder
 
-AWKWARD_TEXTS = [None, "", " \n\t", "It's ~ 12 ~~ ΟΔΟΣ e\u0301 \u0301x\x1cy\xa0z\x85", "a <|endoftext|> b<|endoftext|>", "字" * 300]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " \n\t",
+    "It's ~ 12 ~~ ΟΔΟΣ é ́x\x1cy\xa0z\x85",
+    "a <|endoftext|> b<|endoftext|>",
+    "字" * 300,
+]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +86,8 @@ def test_odd_rows_can_be_rebuilt_from_the_padded_sequences(spark, vocabulary):
         sequence = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
         rebuilt[piece.doc_id, piece.occurrence] += sequence[piece.offset : piece.offset + piece.length].tolist()
     found = [(doc_id, ids) for (doc_id, _), ids in rebuilt.items()]
-    assert sorted(found, key=repr) == sorted(((doc_id, [*ids_of(tokenizer, text), 1]) for doc_id, text in rows), key=repr)
+    expected = [(doc_id, [*ids_of(tokenizer, text), 1]) for doc_id, text in rows]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
 def test_the_order_of_rows_in_a_partition_does_not_matter(spark, vocabulary):

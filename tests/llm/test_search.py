@@ -28,7 +28,7 @@ def test_collision_search_finds_the_neighbours_among_vectors_of_any_length(spark
     table = embeddings(spark, vectors)
     found = rows_of(approximate_neighbours(table.where("vec_id % 20 = 0"), table, 10, block_size=600))
     assert len(found) == 750 and recall(found, brute_force(vectors, range(0, 1500, 20), 10)) >= 0.95
-    assert [score for *_, score in found] == pytest.approx([vectors[query] @ vectors[row] for query, _, row, _ in found])
+    assert [row[3] for row in found] == pytest.approx([vectors[query] @ vectors[row] for query, _, row, _ in found])
 
 
 def test_recall_on_the_sample_embeddings(spark, sample_dir):
@@ -55,7 +55,8 @@ def test_segment_search_is_exact_with_many_ties_and_copies(spark, dimensions):
 
 
 def test_segment_search_on_odd_rows(spark):
-    table = embeddings(spark, [[1.0, -0.001], [0.0, 0.0], [0.5, 0.5], [1e30, 0.0], None, [None, 1.0], [math.nan, 1.0], []])
+    unusable = [None, [None, 1.0], [math.nan, 1.0]]
+    table = embeddings(spark, [[1.0, -0.001], [0.0, 0.0], [0.5, 0.5], [1e30, 0.0], [], *unusable])
     whole = quantized(table.union(table).withColumn("rank", F.lit(0)), 256)
     found = exact_top_k(whole.where("vec_id = 0 OR vec_id > 3"), whole, 5)
     assert_rows(found, [(0, 1, 3, 2**63 - 1), (0, 2, 2, 256 * 128 - 128), (0, 3, 1, 0)])

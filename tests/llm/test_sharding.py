@@ -27,7 +27,8 @@ def test_unusable_tables_are_refused(shards, size):
 
 
 def test_rows_are_placed_by_one_broadcast_lookup(spark):
-    placed, table = assign_shards(spark.range(20_000).toDF("doc_id"), range(8), table_size=1009), lookup_table(range(8), 1009)
+    placed = assign_shards(spark.range(20_000).toDF("doc_id"), range(8), table_size=1009)
+    table = lookup_table(range(8), 1009)
     assert not any(node in plan_of(placed) for node in ("Python", "Arrow", "RDD", "hashpartitioning"))
     rows = placed.collect()
     assert all(row.shard == table[row.slot] for row in rows)
@@ -36,7 +37,8 @@ def test_rows_are_placed_by_one_broadcast_lookup(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "a"), (1, "a"), (1, ""), (None, None), (None, "x" * 2_000_000), (2, "b")]])
 def test_written_shards_hold_every_row(spark, tmp_path, rows):
-    docs = spark.createDataFrame([(*row, "old", "old") for row in rows], "doc_id BIGINT, text STRING, shard STRING, SLOT STRING")
+    schema = "doc_id BIGINT, text STRING, shard STRING, SLOT STRING"
+    docs = spark.createDataFrame([(*row, "old", "old") for row in rows], schema)
     stored = write_shards(docs, str(tmp_path / "shards"), range(4), table_size=101)
     assert stored.columns == ["doc_id", "text", "slot", "shard"]
     assert_rows(stored.select("doc_id", "text"), rows)

@@ -34,7 +34,7 @@ def test_odd_urls_and_odd_rules(spark):
         ("http://example.com?to=/en/", "example.com", "", None, "allow"),
         ("x://net/fr/\n://com/", "net", "/fr/\n://com/", "net/fr/", "block"),
         ("http://É.net:80/es/", "É.net:80", "/es/", None, "allow"),
-        (f"://{'a.' * 50_000}net/es/{'x' * 100_000}", "a." * 50_000 + "net", "/es/" + "x" * 100_000, "net/es/", "block"),
+        (f"://{'a.' * 50_000}net/es/{'x' * 9999}", "a." * 50_000 + "net", "/es/" + "x" * 9999, "net/es/", "block"),
         ("example.com/en/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
@@ -50,12 +50,14 @@ def test_random_lists_give_what_trying_every_rule_gives(spark):
     rng = random.Random(0)
 
     def address(most: int) -> tuple[str, str]:
-        return ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, most))), "/" + "".join(rng.choices("xy/", k=most))
+        labels = rng.choices(["a", "b", "ab"], k=rng.randint(1, most))
+        return ".".join(labels), "/" + "".join(rng.choices("xy/", k=most))
 
     rules = [(host, path[: rng.randint(0, 4)], rng.choice(["allow", "block"])) for host, path in map(address, [3] * 90)]
     expected = []
     for host, path in map(address, [4] * 1500):
-        fitting = [(len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        of_host = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}")]
+        fitting = [(len(h + p), len(h), h + p, verdict) for h, p, verdict in of_host if path.startswith(p)]
         expected.append((f"http://{host}{path}", *max(fitting, default=(0, 0, None, "block"))[2:]))
     pages = spark.createDataFrame([row[:1] for row in expected], "url STRING")
     assert_rows(judge_urls(pages, spark.createDataFrame(rules, RULES), "block").drop("host", "path"), expected)

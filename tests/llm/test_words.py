@@ -20,7 +20,7 @@ def test_shingle_sets_overlap_as_the_shingles_do(texts, width):
     hashes, offsets = shingle_sets(pa.array(["skipped", *texts], pa.string())[1:], width)
     found = [set(hashes[start:end].tolist()) for start, end in zip(offsets, offsets[1:])]
     split = [re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) for text in texts]
-    true = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
+    true = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in split]
     assert np.diff(offsets).tolist() == list(map(len, true))
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in true for b in true]
 

@@ -31,7 +31,8 @@ def signatures(texts: DataFrame, minhash: MinHash) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id BIGINT, n_shingles BIGINT, digest BIGINT, second_digest BIGINT, sketch BINARY")
+    schema = "doc_id BIGINT, n_shingles BIGINT, digest BIGINT, second_digest BIGINT, sketch BINARY"
+    return texts.mapInArrow(sign, schema)
 
 
 def shingle_uses(texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -10,7 +10,8 @@ TEXT = "#text"
 # The HTML elements that begin a new line, those whose content is not running text, and those without an end tag.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table td th tr ul".split()
+    "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table td th tr "
+    "ul".split()
 )
 _UNREAD = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -120,7 +121,7 @@ class _TreeBuilder:
         if parent is None or tag in _UNREAD or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
             self._open(tag, None)
         elif is_block:
-            words = _NAME_WORD.findall(" ".join(attributes[name] for name in ("class", "id", "role") if name in attributes))
+            words = _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
             self._open(tag, len(self.nodes))
             self.nodes.append(Node(tag, parent, tuple(word.lower().removesuffix("s")[:6] for word in words)))
         elif tag == "a" and "href" in attributes:

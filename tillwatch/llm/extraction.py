@@ -62,11 +62,13 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 5000, max_features: int
             trees = []
             for row in rows.to_pylist():
                 page = parse(row["html"])
-                trees.append({"draw": row["draw"], **vars(forest_of([page])), "states": _states(page, row["main_text"])})
+                states = _states(page, row["main_text"])
+                trees.append({"draw": row["draw"], **vars(forest_of([page])), "states": states})
             yield pa.RecordBatch.from_pylist(trees)
 
     schema = "draw BIGINT, " + ", ".join(f"{name} ARRAY<BIGINT>" for name in _TREE_COLUMNS)
-    trees = bounded_sample(labelled.select("html", "main_text").dropna(), "html", max_pages).mapInArrow(describe, schema)
+    chosen = bounded_sample(labelled.select("html", "main_text").dropna(), "html", max_pages)
+    trees = chosen.mapInArrow(describe, schema)
     sample = collect_within(trees, F.size("features"), max_features)
     parents, *others, states = (sample[name].combine_chunks().flatten().to_numpy() for name in _TREE_COLUMNS)
     roots = np.maximum.accumulate(np.where(parents < 0, np.arange(len(parents)), 0))

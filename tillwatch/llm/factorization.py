@@ -44,7 +44,7 @@ class FactorizationMachine:
         return sigmoid(self.evaluate(data)[0])
 
     def evaluate(self, data: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each row's log odds and factor sums. The squared sum holds all pairs, so the cost is linear in the entries."""
+        """Each row's log odds and factor sums. A squared sum holds all pairs, so the cost is linear in the entries."""
         sums = [data.times(factor) for factor in self.factors]
         with_itself = data.row_sums(np.square(data.values) * np.square(self.factors).sum(axis=0)[data.columns])
         pairs = (sum(map(np.square, sums)) - with_itself) / 2
@@ -61,7 +61,7 @@ def fit_factorization_machine(
     factor_penalty: float = 0.2,
     max_steps: int = 150,
 ) -> FactorizationMachine:
-    """Fit a machine over `width` columns to the logistic loss, with squared penalties. Without rows it gives `prior`."""
+    """Fit a machine over `width` columns to the penalised logistic loss. Without rows it gives `prior`."""
     base = base_log_odds(labels, prior)
 
     def machine(parameters: np.ndarray) -> FactorizationMachine:
@@ -77,7 +77,9 @@ def fit_factorization_machine(
         errors = sigmoid(log_odds) - labels
         pull = errors[data.rows] * data.values
         with_itself = column_sums(pull * data.values)
-        by_factor = [column_sums(pull * s[data.rows]) - factor * with_itself for s, factor in zip(sums, current.factors)]
+        by_factor = [
+            column_sums(pull * total[data.rows]) - factor * with_itself for total, factor in zip(sums, current.factors)
+        ]
         loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum() + penalties @ np.square(parameters) / 2
         return loss, np.concatenate([[errors.sum()], column_sums(pull), *by_factor]) + penalties * parameters
 

@@ -61,7 +61,8 @@ class Layout:
         after = self._some(0.3, self._advert, self._teasers, self._form) + self._some(0.55, self._comments)
         column = self._perhaps("main", self._some(0.25, self._advert, self._menu, self._notice) + article + after)
         columns = [self._some(0.25, self._sidebar), column, self._some(0.45, self._sidebar)]
-        middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>" if self._chance(0.1) else "".join(columns)
+        frame = "<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>" if self._chance(0.1) else "{}{}{}"
+        middle = frame.format(*columns)
         top = self._some(0.25, self._notice) + self._some(0.7, lambda: self._header(site), self._menu)
         bottom = self._some(0.15, self._advert, self._form, self._comments) + self._some(0.9, self._footer)
         body = top + self._some(0.3, self._advert) + self._perhaps("wrapper", middle) + bottom
@@ -81,7 +82,9 @@ class Layout:
             sections = [f"<{tag}>{section}</{tag}>{self._some(0.2, self._inset)}" for section in sections]
         body = self._perhaps("body", "".join(sections), 0.3)
         end = self._some(0.1, self._inset, lambda: self._footer(True), lambda: self._comments(self._chance(0.7)))
-        return head + self._box("article", body + end) if self._chance(0.07) else self._box("article", head + body + end)
+        if self._chance(0.07):
+            return head + self._box("article", body + end)
+        return self._box("article", head + body + end)
 
     def _section(self, paragraph: str) -> str:
         def cells(tag: str, words: int) -> str:
@@ -105,7 +108,8 @@ class Layout:
         )
 
     def _inset(self) -> str:
-        return self._random.choice((lambda: self._advert(True), lambda: self._notice(True), self._teasers, self._form))()
+        insets = (lambda: self._advert(True), lambda: self._notice(True), self._teasers, self._form)
+        return self._random.choice(insets)()
 
     def _header(self, site: str) -> str:
         name = self._random.choice(("<h1>{}</h1>", "<h1><a href=/>{}</a></h1>", "<div>{}</div>", "<a href=#>{}</a>"))

@@ -33,7 +33,8 @@ class MinHash:
     @property
     def bands(self) -> int:
         """How many bands it takes for a pair on the threshold to agree in one."""
-        return math.ceil(math.log(self.miss_probability / 2) / math.log1p(-((self.min_percent / 100) ** self.band_rows)))
+        agreement = (self.min_percent / 100) ** self.band_rows
+        return math.ceil(math.log(self.miss_probability / 2) / math.log1p(-agreement))
 
     @property
     def hashes(self) -> int:
@@ -41,7 +42,7 @@ class MinHash:
         return self.batch * math.ceil(self.bands * self.band_rows / self.batch)
 
     def sketches(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each set of shingles, 16 bits that stand for its least shingle under each hash. An empty set has zeros."""
+        """For each set of shingles, 16 bits that stand for its least one under each hash. An empty set has zeros."""
         multipliers = scramble(np.arange(1, self.hashes + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
         values, filled = shingles.astype(np.uint32), np.flatnonzero(np.diff(offsets))
         starts, hashed = offsets[filled], np.empty_like(values)

@@ -90,7 +90,8 @@ def _similarity_links(originals: DataFrame, texts: DataFrame, minhash: MinHash,
     # Those that failed to join their hub travel together, so that the others are sent to few tiles to meet them.
     parcels = _cut(labelled.withColumn("joined", F.expr("label = hub")), ["hub", "joined"], "parcel", block_size)
     members = members.select("bucket", "doc_id").join(parcels.select("doc_id", "label", "block", "parcel"), "doc_id")
-    sketched = skew_join(_open_tiles(scratch_table(members), block_size), originals.select("doc_id", "sketch"), "doc_id")
+    meetings = _open_tiles(scratch_table(members), block_size)
+    sketched = skew_join(meetings, originals.select("doc_id", "sketch"), "doc_id")
     last_links = link_tiles(skew_join(screen_tiles(sketched, minhash), texts, "doc_id"), minhash)
     return first_links.union(last_links).select("label", "root")
 

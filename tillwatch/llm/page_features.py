@@ -127,7 +127,9 @@ def _headline(page: Page, zones: list[int]) -> tuple[int, int]:
         repeated = 3 * shorter >= longer and (node.text.casefold() in title or title in node.text.casefold())
         points = 2 * repeated + {"h1": 3, "h2": 1}.get(node.tag, 0)
         if points:
-            points += 3 * zone + (sum(plain[place + 1 : place + 3]) >= 80) - 2 * (plain[place] == 0) - (plain[place] < 16)
+            leads_to_text = sum(plain[place + 1 : place + 3]) >= 80
+            is_link, is_short = plain[place] == 0, plain[place] < 16
+            points += 3 * zone + leads_to_text - 2 * is_link - is_short
         return points * (points >= 2), zone, plain[place]
 
     if not leaves:

@@ -34,7 +34,7 @@ FEATURES = (
 _PASSAGE_WORDS = 10
 _PRIOR = 0.9
 
-_SYMBOL, _LOWER, _CAPITAL, _DIGIT, _MARK, _SPACE, _LINE_END, _BEYOND_ASCII = _KINDS = range(8)
+_SYMBOL, _LOWER, _CAPITAL, _DIGIT, _MARK, _SPACE, _LINE_END, _BEYOND_ASCII = range(8)
 _ASCII_KINDS = {
     **dict.fromkeys(string.ascii_lowercase, _LOWER),
     **dict.fromkeys(string.ascii_uppercase, _CAPITAL),

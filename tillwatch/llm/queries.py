@@ -48,7 +48,8 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     """`docs` packed into sequences of 2,048 tokens: each piece with its `ids` and their checksum, `ids_crc32`."""
     pieces = packing.pack_documents(docs, packing.tokenizer_file(VOCABULARY_FILE, tokenizer_dir), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "occurrence", "ids")
+    placement = ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, *placement, "occurrence", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents written to 64 shards, and read back with their slot and shard."""
-    return write_shards(read_table(spark, data_dir, "documents"), f"{scratch_folder(spark, 'shards')}/documents", SHARDS)
+    docs = read_table(spark, data_dir, "documents")
+    return write_shards(docs, f"{scratch_folder(spark, 'shards')}/documents", SHARDS)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int, block_size: int
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
-    """For each vector, its segments' means and deviations, scaled so that their inner product bounds that of vectors."""
+    """Each vector's segment means and deviations, scaled so that their inner product bounds that of the vectors."""
     count, dimensions = vectors.shape
     padded = np.zeros((count, math.ceil(dimensions / length) * length))
     padded[:, :dimensions] = vectors

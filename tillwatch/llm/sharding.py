@@ -18,7 +18,7 @@ MAX_TABLE_SIZE = 2**21
 
 
 def lookup_table(shards: Iterable[int], size: int = TABLE_SIZE) -> list[int]:
-    """The shard that owns each slot. `size` should be a hundred times the number of shards or more, and never change."""
+    """The shard that owns each slot. `size` should be a hundred times the shards or more, and never change."""
     shards = sorted(set(shards))
     if not 2 <= size <= MAX_TABLE_SIZE or any(size % factor == 0 for factor in range(2, math.isqrt(size) + 1)):
         raise ValueError(f"the table size must be a prime up to {MAX_TABLE_SIZE}, got {size}")

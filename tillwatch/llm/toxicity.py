@@ -128,7 +128,8 @@ def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             toxic = uses * part["label"].to_numpy()[owners]
             parts.append(pa.record_batch({"term": terms, "toxic": toxic, "clean": uses - toxic}))
         by_term = pa.Table.from_batches(parts).group_by("term", use_threads=False)
-        yield from by_term.aggregate([("toxic", "sum"), ("clean", "sum")]).rename_columns(parts[0].schema.names).to_batches()
+        sums = by_term.aggregate([("toxic", "sum"), ("clean", "sum")])
+        yield from sums.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"}).to_batches()
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:

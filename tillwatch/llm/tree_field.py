@@ -69,7 +69,9 @@ def sum_product(parents: np.ndarray, levels: list[np.ndarray], evidence: np.ndar
     return Beliefs(on, given, log_partition + np.logaddexp(0, upward[roots]).sum())
 
 
-def fit_tree_field(forest: Forest, states: np.ndarray, kinds: int, penalty: float = 0.5, max_steps: int = 80) -> TreeField:
+def fit_tree_field(
+    forest: Forest, states: np.ndarray, kinds: int, penalty: float = 0.5, max_steps: int = 80
+) -> TreeField:
     """The field under which the nodes' true `states` are likeliest, with a squared `penalty` on its parameters.
 
     A tree's nodes must follow one another. Features of a single tree are left out, as they could only memorise it.
