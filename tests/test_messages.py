@@ -92,3 +92,25 @@ def test_randomly_damaged_payloads_are_judged_as_by_a_strict_json_parser(spark):
         payloads.append(text)
     expected = [(seq, is_object(text)) for seq, text in enumerate(payloads, 1)]
     assert_rows(parsed(spark, payloads).select("seq", "well_formed"), expected)
+
+
+def test_no_size_or_depth_of_one_field_spoils_the_others(spark):
+    deep = "[" * 20_000 + "]" * 20_000
+    members = [
+        '"pos_id":' + "9" * 1100,
+        '"receipt":[0.' + "1" * 1100 + "]",
+        f'"receipt":{deep}',
+        f'"pos_id":5,"pos_id" : {deep}',
+        '"pos_id":' + '{"pos_id":' * 1100 + "5" + "}" * 1100,
+        '"' + "n\\u00e9" * 30_000 + '":"a: [1, \\"x\\""',
+    ]
+    valid = [f'{{"card_id":1,{member},"amount":2}}' for member in members]
+    broken = [text[:-1] + tail for text in valid for tail in ("", ',"x":01}', ',"x":[1:[]]}', "}}")]
+    expected = [(True, 1, None, 2.0)] * len(valid) + [(False, None, None, None)] * len(broken)
+    assert_rows(parsed(spark, valid + broken).select("well_formed", "card_id", "pos_id", "amount"), expected)
+
+
+def test_a_bare_number_in_the_time_field_keeps_its_spelling(spark):
+    numbers = ["1.50", "-0", "1E400", "2e-3"]
+    payloads = [f'{{"note":"a:1","transaction_dt": {number},"card_id":7,"amount":1e1}}' for number in numbers]
+    assert_rows(parsed(spark, payloads).select("transaction_dt", "card_id", "amount"), [(n, 7, 10.0) for n in numbers])

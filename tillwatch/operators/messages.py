@@ -1,6 +1,6 @@
 """Raw terminal messages to typed transactions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
@@ -13,7 +13,25 @@ _FIELDS = schemas.fields(schemas.PAYLOAD)
 # Terminals send numbers both bare and quoted, so every field is bound as text and converted afterwards.
 _OBJECT = f"STRUCT<{', '.join(f'{name}: STRING' for name in _FIELDS)}, broken: STRING>"
 _ENVELOPE = f"STRUCT<items: ARRAY<{_OBJECT}>, broken: STRING>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+
+# Three rewrites that keep a payload exactly as valid as it was, for what no option of the JSON parser mends. Each
+# pattern steps over whole strings from where the last match ended, so it never matches inside one.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_LONG_NAME = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\[u]\p{XDigit}{4}){1000,}+"(?=\s*+:)'
+# The parser spells a bare number in its own way, 1.50 as 1.5.
+_QUOTE_NUMBERS = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})', '$1"$2"'
+# It gives up on a field that holds a very deeply nested value. Under the empty name that value is only checked.
+_DETACH_NESTED = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[\[{{]))*+:)', '$1null,"":'
+# It gives up on a very long name.
+_SHORTEN_NAMES = rf'\G((?:[^"]++|(?!{_LONG_NAME}){_STRING})*+){_LONG_NAME}', '$1""'
+_ALWAYS_WITHIN_LIMITS_BYTES = 1000
 
 
 def parse_transactions(messages: DataFrame) -> DataFrame:
@@ -30,20 +48,36 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
 def _with_field_texts(messages: DataFrame) -> DataFrame:
     """Add `_texts`, the payload's fields as text, or null if it is not exactly one object.
 
+    The rare payloads that the parser may have refused for their size, or whose time it may have respelled, are
+    rewritten and parsed a second time.
+    """
+    rewritten = "payload"
+    for pattern, replacement in (_QUOTE_NUMBERS, _DETACH_NESTED, _SHORTEN_NAMES):
+        rewritten = f"regexp_replace({rewritten}, r'{pattern}', '{replacement}')"
+
+    def confirmed(texts: Column) -> Column:
+        refused = texts.isNull() & F.expr(f"octet_length(payload) > {_ALWAYS_WITHIN_LIMITS_BYTES}")
+        time = texts["transaction_dt"]
+        numeric_time = ~time.contains(" ") & time.rlike(r'\A"?-?(\d|Infinity)')
+        return F.when(refused | numeric_time, _field_texts(rewritten)).otherwise(texts)
+
+    return messages.withColumn("_texts", F.explode(F.transform(F.array(_field_texts("payload")), confirmed)))
+
+
+def _field_texts(payload: str) -> Column:
+    """The fields of `payload` as text, or null.
+
     `from_json` stops after the first value and ignores what follows. Nothing can follow if the payload's only
     closing brace is its last character, which is the usual case. Any other payload is parsed inside an envelope,
     `{"items": [<payload>, <seal>]}`, where only a single value leaves its hash, the seal, as the second of two items.
     """
-    ends_at_first_brace = F.expr("octet_length(substring_index(payload, '}', 1)) + 1 >= octet_length(payload)")
-    envelope = F.expr("""concat('{"items":[', payload, ',{"card_id":', xxhash64(payload), '}]}')""")
-    parsed = F.struct(
-        F.when(ends_at_first_brace, F.from_json("payload", _OBJECT, _STRICT_JSON)).alias("plain"),
-        F.when(~ends_at_first_brace, F.from_json(envelope, _ENVELOPE, _STRICT_JSON)).alias("sealed"),
-    )
-    texts = F.expr(
-        """CASE WHEN _json.sealed IS NULL AND _json.plain.broken IS NULL THEN _json.plain
-                WHEN _json.sealed.broken IS NULL AND size(_json.sealed.items) = 2
-                     AND get(_json.sealed.items, 1).card_id = CAST(xxhash64(payload) AS STRING)
-                THEN get(_json.sealed.items, 0) END"""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_JSON.items())
+    seal = "CAST(xxhash64(payload) AS STRING)"
+    envelope = f"""concat('{{"items":[', {payload}, ',{{"card_id":', {seal}, '}}]}}')"""
+    return F.expr(
+        f"""if(octet_length(substring_index(payload, '}}', 1)) + 1 >= octet_length(payload),
+               get(filter(array(from_json({payload}, '{_OBJECT}', map({options}))), p -> p.broken IS NULL), 0),
+               get(get(filter(array(from_json({envelope}, '{_ENVELOPE}', map({options}))),
+                              e -> e.broken IS NULL AND size(e.items) = 2 AND get(e.items, 1).card_id = {seal}),
+                       0).items, 0))"""
     )
-    return with_costly_column(messages, "_json", parsed).withColumn("_texts", texts).drop("_json")
