@@ -8,6 +8,7 @@ from tillwatch.functions.numbers import finite, sql_double
 from tillwatch.functions.times import DAY, HOUR, period_start
 from tillwatch.operators.event_time import card_uses
 from tillwatch.operators.postcodes import with_place
+from tillwatch.operators.shaping import skew_join
 
 # What is assumed of a card before its own rows say otherwise: five rows' worth of log amounts with this variance,
 # trips of some 100 km, and a second use within the hour about one time in three.
@@ -24,7 +25,8 @@ def transaction_anomaly_score(ledger: DataFrame, postcodes: DataFrame) -> DataFr
     log(1 + d) over the three, where d is how far the row departs from the habit in units of the card's own
     spread. The logarithm keeps any single departure from drowning the others.
 
-    Habits are sums over one row per card and hour, so a very busy card is never gathered in one task.
+    Copies of a row, which retried writes leave behind, count once. Habits are sums over one row per card and
+    hour, so a very busy card is never gathered in one task.
     """
     rows = card_uses(ledger.drop("status").where(F.isnotnull(finite("amount"))))
     rows = with_place(rows, postcodes).withColumns(
@@ -41,7 +43,8 @@ def transaction_anomaly_score(ledger: DataFrame, postcodes: DataFrame) -> DataFr
         "(uses - 1) / usual_uses",
     )
     score = " + ".join(f"log1p({departure})" for departure in departures)
-    return rows.join(_habits(rows), ["card_id", "hour"]).selectExpr("row_id", "card_id", f"{score} AS anomaly_score")
+    habits = _habits(rows.select("card_id", "txn_s", "pos_id", "hour", "log_amount", *POINT_IN_SPACE).distinct())
+    return skew_join(rows, habits, ["card_id", "hour"]).selectExpr("row_id", "card_id", f"{score} AS anomaly_score")
 
 
 def _habits(rows: DataFrame) -> DataFrame:
