@@ -14,13 +14,15 @@ def postcode_dimension(lines: DataFrame) -> DataFrame:
     """One row per known postcode, from the numbered lines of the postcode file.
 
     Transactions carry postcodes as integers, so '00501' and '501' are the same one, and its last line wins
-    whole. Codes that are not one to nine digits, and lines without finite coordinates, are left out.
+    whole, of several files that with the last name. Codes that are not one to nine digits, and lines without
+    finite coordinates, are left out.
     """
     usable = lines.where(
         F.col("zip").rlike(r"\A\d{1,9}\z") & F.isnotnull(finite("latitude")) & F.isnotnull(finite("longitude"))
     )
     usable = usable.withColumn("postcode", F.expr("try_cast(zip AS INT)"))
-    return first_per_group(usable, ["postcode"], [F.desc("line_no")]).select(
+    last_first = [F.desc(name) for name in ("file_name", "line_no") if name in lines.columns]
+    return first_per_group(usable, ["postcode"], last_first).select(
         "postcode", *COORDINATES, "city", "state_name", "post_id"
     )
 

@@ -43,7 +43,7 @@ def history_csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
 def dimension_csv_scan(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The `card_member` and `member_score` tables in the export folder `path`, by name."""
-    lines = read_lines(spark, path)
+    lines = read_lines(spark, path, f"^({'|'.join(MEMBER_TABLES)})/part")
     return {table: parse_member_export(lines, table) for table in MEMBER_TABLES}
 
 
@@ -63,4 +63,4 @@ def postcode_csv_scan(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(
             f"line {faulty.line_no} of {faulty.file_name} needs six fields and numeric coordinates: {faulty.line_text}"
         )
-    return rows.select("line_no", *names)
+    return rows.select("file_name", "line_no", *names)

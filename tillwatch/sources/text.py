@@ -4,34 +4,38 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.shaping import broadcast_if_small
-from tillwatch.session import checkpoint
+from tillwatch.session import scratch_table
 from tillwatch.storage.folders import Folder
 
 # At some 200 bytes each, this many file blocks (60 TB of text) make a broadcast of 100 MB.
 MAX_BROADCAST_BLOCKS = 500_000
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, name_pattern: str | None = None) -> DataFrame:
     """Every line of the files under `path` as `file_name`, `line_no` (from 1) and `line_text`.
 
     Lines end in LF or CRLF. `file_name` is relative to `path`. A file may also come in pieces, as the files of a
     partition folder `file_name=<name>`; their lines are numbered through in the order of the pieces' paths.
+    With `name_pattern`, a regular expression, files whose name does not match it are never opened.
 
     Spark splits large files into blocks. A running sum over the blocks' line counts tells each block where its
     numbering starts, so no task reads a whole file. The split depends on how many executors are alive, so the
-    files are read only once.
+    files are read only once, into a compressed table.
     """
     lines = spark.read.schema("value STRING").text(path, lineSep="\n", recursiveFileLookup=True)
+    root_depth = Folder(spark, path).depth()
+    if name_pattern is not None:
+        lines = lines.where(_file_name("_metadata.file_path", root_depth).rlike(name_pattern))
     lines = lines.select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),
         F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
     )
-    lines = checkpoint(lines)
+    lines = scratch_table(lines)
     block = ["file_path", "file_block_start"]
     blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-    blocks = blocks.withColumn("file_name", _file_name("file_path", Folder(spark, path).depth()))
+    blocks = blocks.withColumn("file_name", _file_name("file_path", root_depth))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*block))
     shifts = blocks.select(*block, "file_name", (lines_so_far - F.col("last_position")).alias("shift"))
     numbered = lines.join(broadcast_if_small(shifts, MAX_BROADCAST_BLOCKS), block)
