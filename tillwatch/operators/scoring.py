@@ -5,6 +5,7 @@ card that sends a large share of all messages is cut into slices that are walked
 state each slice starts from, which `_settled_entries` finds exactly.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import count
 
@@ -25,12 +26,13 @@ from tillwatch.operators.screening import (
 )
 from tillwatch.operators.shaping import spread
 from tillwatch.operators.slices import Slices
-from tillwatch.operators.walk import walk_messages, walk_to_slice_ends
+from tillwatch.operators.walk import FixedLimit, MovingLimit, RenewedLimit, walk_messages, walk_to_slice_ends
 from tillwatch.rules import STANDARD_RULES, Rules
 from tillwatch.session import checkpoint
 
 _PASSES_BEFORE_STAYING_PUT = 3
 _PASSES_BEFORE_WIDENING = 6
+_RENEWAL_BASIS = "STRUCT<renewal_no: INT, ucl: DOUBLE, recent: ARRAY<STRUCT<second: BIGINT, amount: DOUBLE>>>"
 
 
 def replay_score(
@@ -48,6 +50,7 @@ def score_in_order(
     rules: Rules = STANDARD_RULES,
     slices: Slices | None = None,
     recent_amounts: DataFrame | None = None,
+    recent_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Judge each card's transactions in `seq` order, starting from `lookup`. Returns `schemas.VERDICT` rows.
 
@@ -57,15 +60,24 @@ def score_in_order(
         slices: cuts of busy cards by `seq`; by default they are fitted to `transactions`.
         recent_amounts: `card_id` and `amounts`, oldest first. If given, the limit moves with every genuine
             verdict, and the lookup's limit applies only while a card has no amounts.
+        recent_rows: `card_id`, its `recent` genuine rows as `second` and `amount`, oldest first, and the
+            `renewed_ucl` that they give. If given, limits are renewed whenever the transactions' `renewal_no`
+            rises, which counts from 0.
     """
     slices = slices or Slices.fit(transactions, "card_id", ["seq"])
-    rows = _with_starting_state(transactions, lookup, postcodes, rules, slices, recent_amounts)
+    profiles, limit_kind = profile_columns(lookup).withColumn("listed", F.lit(True)), FixedLimit
+    if recent_amounts is not None:
+        profiles, limit_kind = profiles.join(recent_amounts, "card_id", "left"), MovingLimit
+    elif recent_rows is not None:
+        profiles, limit_kind = profiles.join(recent_rows, "card_id", "left"), RenewedLimit
+    rows = _with_starting_state(transactions, profiles, postcodes, rules, slices, limit_kind)
     if slices.cuts is not None:
-        rows = checkpoint(rows)
-        contenders = _contenders(slices.busy(rows), rules, limit_moves=recent_amounts is not None)
-        rows = _entering(rows, _settled_entries(checkpoint(contenders), slices, rules))
+        busy = _with_starting_state(*map(slices.busy, (transactions, profiles)), postcodes, rules, slices, limit_kind)
+        contenders = checkpoint(_contenders(busy, rules, limit_moves=limit_kind is not FixedLimit))
+        rows = _entering(rows, _settled_entries(contenders, slices, partial(walk_to_slice_ends, rules, limit_kind)))
     rows = _in_walking_order(rows)
-    walked = rows.mapInArrow(partial(walk_messages, rules), rows.drop("amounts").schema.toNullable()).withColumns(
+    walked = rows.mapInArrow(partial(walk_messages, rules, limit_kind), rows.drop("basis").schema.toNullable())
+    walked = walked.withColumns(
         {
             "last_postcode": F.col("trusted.postcode"),
             "last_ts": F.timestamp_seconds("trusted.second"),
@@ -77,19 +89,22 @@ def score_in_order(
 
 def _with_starting_state(
     transactions: DataFrame,
-    lookup: DataFrame,
+    profiles: DataFrame,
     postcodes: DataFrame,
     rules: Rules,
     slices: Slices,
-    recent_amounts: DataFrame | None,
+    limit_kind: type[FixedLimit],
 ) -> DataFrame:
     """The rows that the walk takes, each with its card's state as the lookup holds it."""
-    profiles = profile_columns(lookup).withColumn("listed", F.lit(True))
-    amounts = []
-    if recent_amounts is not None:
-        profiles = profiles.join(recent_amounts, "card_id", "left")
-        amounts = [F.expr("coalesce(amounts, array()) AS amounts")]
     rows = slices.assign(transactions).join(slices.replicate(profiles), slices.group, "left")
+    followed, renewal_no, basis = "reason IS NULL", "0", []
+    if limit_kind is MovingLimit:
+        basis = [F.expr("CAST(coalesce(amounts, array()) AS ARRAY<DOUBLE>) AS basis")]
+    elif limit_kind is RenewedLimit:
+        # A renewal can fill a missing limit, and even unscored messages are told the limit in force.
+        rows = rows.withColumn("ucl", F.expr("if(renewal_no > 0, coalesce(renewed_ucl, ucl), ucl)"))
+        followed, renewal_no = "listed IS NOT NULL", "renewal_no"
+        basis = [F.expr(f"CAST(struct(0, NULL, coalesce(recent, array())) AS {_RENEWAL_BASIS}) AS basis")]
     if "imported_score" in transactions.columns:
         rows = rows.withColumn("score", F.expr("if(listed, coalesce(imported_score, score), NULL)"))
     rows = geocode(rows, postcodes).withColumn("reason", unscored_reason())
@@ -102,12 +117,14 @@ def _with_starting_state(
         "score",
         "reason",
         "slice",
-        # The walk skips unscored messages, so they are spread evenly instead of following their card.
-        F.expr("if(reason IS NULL, card_id, seq) AS lane"),
+        F.expr(f"{renewal_no} AS renewal_no"),
+        F.expr(f"{followed} AS followed"),
+        # Messages that the walk passes over are spread evenly instead of staying with their card.
+        F.expr(f"if({followed}, card_id, seq) AS lane"),
         rule_low_score(rules).alias("low_score"),
         _position("txn_ts").alias("here"),
         _position("last_ts", "last_").alias("trusted"),
-        *amounts,
+        *basis,
         F.expr("CAST(NULL AS DOUBLE) AS distance_km"),
     )
 
@@ -136,7 +153,7 @@ def _contenders(rows: DataFrame, rules: Rules, limit_moves: bool) -> DataFrame:
     return rows.drop("received_at", "member_id", "pos_id", "postcode", "transaction_dt", "txn_ts", "score")
 
 
-def _settled_entries(contenders: DataFrame, slices: Slices, rules: Rules) -> DataFrame:
+def _settled_entries(contenders: DataFrame, slices: Slices, walk: Callable) -> DataFrame:
     """The exact state in which the walk enters each slice of the busy cards.
 
     All slices are walked at once from a guess. The states they end in give the next guess, until nothing
@@ -148,7 +165,7 @@ def _settled_entries(contenders: DataFrame, slices: Slices, rules: Rules) -> Dat
     for pass_no in count(1):
         width = 2 ** max(0, pass_no - _PASSES_BEFORE_WIDENING)
         walking = _in_walking_order(_entering(contenders, guess), width)
-        exits = walking.mapInArrow(partial(walk_to_slice_ends, rules), guess.schema.toNullable())
+        exits = walking.mapInArrow(walk, guess.schema.toNullable())
         entries = checkpoint(_passed_on(exits, slices))
         changed = guess.union(entries).groupBy(*entries.columns).count().where("count = 1")
         if width > slices.most_cuts or changed.isEmpty():
@@ -190,4 +207,4 @@ def _entering(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _state_columns(rows: DataFrame) -> list[str]:
-    return [name for name in ("trusted", "amounts") if name in rows.columns]
+    return [name for name in ("trusted", "basis") if name in rows.columns]

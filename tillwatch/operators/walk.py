@@ -5,8 +5,8 @@ Spark sorts the rows by `lane` and `seq`; the walk follows them, holding only th
 notes what each message was judged against. The verdicts are then written by the ordinary rules.
 """
 
-from collections import deque
-from collections.abc import Iterable, Iterator
+from bisect import insort
+from collections.abc import Iterable
 from itertools import pairwise
 from math import asin, cos, dist, radians, sin, sqrt
 
@@ -16,6 +16,8 @@ import pyarrow as pa
 from tillwatch.functions.geo import EARTH_RADIUS_KM
 from tillwatch.rules import Rules
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def arc_km(latitude_a: float, longitude_a: float, latitude_b: float, longitude_b: float) -> float:
     """`functions.geo.great_circle_km` for one pair of points."""
@@ -30,46 +32,97 @@ def within_limits(rules: Rules, amount: float, ucl: float, distance_km: float, e
     return not (too_fast or amount - ucl * rules.ucl_factor > rules.ucl_margin)
 
 
+class FixedLimit:
+    """A spending limit that stays as the lookup has it. The other kinds work theirs out from a `basis`."""
+
+    def __init__(self, rules: Rules, basis=None):
+        self.rules, self.basis = rules, basis
+        self.ucl: float | None = None
+
+    def advance_to(self, renewal_no: int) -> None:
+        """Take note that a message follows this many renewals."""
+
+    def accept(self, second: int, amount: float) -> None:
+        """Take note of a genuine message."""
+
+    def _work_out(self, amounts: list[float]) -> None:
+        if count := len(amounts):
+            mean = sum(amounts) / count
+            self.ucl = mean + self.rules.sigmas * dist(amounts, [mean] * count) / sqrt(count)
+
+
+class MovingLimit(FixedLimit):
+    """A limit that follows every genuine message. Its basis is the last genuine amounts, oldest first."""
+
+    def __init__(self, rules: Rules, basis: list[float]):
+        super().__init__(rules, basis)
+        self._work_out(basis)
+
+    def accept(self, second: int, amount: float) -> None:
+        self.basis = [*self.basis, amount][-self.rules.history_size :]
+        self._work_out(self.basis)
+
+
+class RenewedLimit(FixedLimit):
+    """A limit that changes only at renewals.
+
+    Its basis is the `ucl` set by renewal `renewal_no`, and the `recent` genuine rows in the order of their times.
+    """
+
+    def __init__(self, rules: Rules, basis: dict):
+        super().__init__(rules, basis)
+        self.ucl = basis["ucl"]
+
+    def advance_to(self, renewal_no: int) -> None:
+        if renewal_no != self.basis["renewal_no"]:
+            self._work_out([row["amount"] for row in self.basis["recent"] if row["amount"] is not None])
+            self.basis |= {"renewal_no": renewal_no, "ucl": self.ucl}
+
+    def accept(self, second: int, amount: float) -> None:
+        insort(self.basis["recent"], {"second": int(second), "amount": amount}, key=lambda row: row["second"])
+        del self.basis["recent"][: -self.rules.history_size]
+
+
 class Walk:
     """Follows sorted messages across batches.
 
     A row holds the message's position, `here`, and the state that its `stretch` of the lane starts from: the
-    position `trusted` and, if the limit moves, the recent genuine `amounts`.
+    position `trusted` and, unless the limit is fixed, its `basis`. Rows that are not `followed` are passed over.
     """
 
-    def __init__(self, rules: Rules):
-        self.rules = rules
+    def __init__(self, rules: Rules, limit_kind: type[FixedLimit]):
+        self.rules, self.limit_kind = rules, limit_kind
         self.stretch: tuple[int, int] | None = None
         self.position: pa.StructArray | None = None
-        self.amounts: deque[float] = deque()
+        self.limit = FixedLimit(rules)
         self.moved = False
 
     def advance(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Set each row's `trusted`, `ucl` and `distance_km` to what was in force when its turn came."""
-        rules, size, limit_moves = self.rules, batch.num_rows, "amounts" in batch.schema.names
+        rules, size, limit_changes = self.rules, batch.num_rows, "basis" in batch.schema.names
         carried = [] if self.position is None else [self.position]
         places = pa.concat_arrays([batch["here"], batch["trusted"], *carried])
         second, north, east = (_numbers(places.field(name)).tolist() for name in ("second", "latitude", "longitude"))
         amount, ucl, low_score = (_numbers(batch[name]).tolist() for name in ("amount", "ucl", "low_score"))
         stretch = list(zip(_numbers(batch["lane"]).tolist(), _numbers(batch["stretch"]).tolist()))
+        renewal_no, scored = _numbers(batch["renewal_no"]).tolist(), _numbers(batch["reason"].is_null()).tolist()
 
-        against, distance = [None] * size, [None] * size
-        at, limit = 2 * size, self._moving_limit()
-        for row in np.flatnonzero(_numbers(batch["reason"].is_null())).tolist():
+        against, distance, at = [None] * size, [None] * size, 2 * size
+        for row in np.flatnonzero(_numbers(batch["followed"])).tolist():
             if stretch[row] != self.stretch:
                 self.stretch, at = stretch[row], size + row
-                if limit_moves:
-                    self.amounts = deque(batch["amounts"][row].as_py(), rules.history_size)
-                    limit = self._moving_limit()
-            if limit is not None:
-                ucl[row] = limit
+                if limit_changes:
+                    self.limit = self.limit_kind(rules, batch["basis"][row].as_py())
+            if limit_changes:
+                self.limit.advance_to(renewal_no[row])
+                ucl[row] = ucl[row] if self.limit.ucl is None else self.limit.ucl
+            if not scored[row]:
+                continue
             against[row], distance[row] = at, arc_km(north[row], east[row], north[at], east[at])
             elapsed = second[row] - second[at]
             if not low_score[row] and within_limits(rules, amount[row], ucl[row], distance[row], elapsed):
                 at = row
-                if limit_moves:
-                    self.amounts.append(amount[row])
-                    limit = self._moving_limit()
+                self.limit.accept(second[row], amount[row])
 
         self.position, self.moved = places.slice(at, 1), at < size
         found = {
@@ -77,31 +130,26 @@ class Walk:
             "ucl": pa.array(ucl, pa.float64(), mask=_numbers(batch["ucl"].is_null())),
             "distance_km": pa.array(distance, pa.float64()),
         }
-        return pa.record_batch({name: found.get(name, batch[name]) for name in batch.schema.names if name != "amounts"})
-
-    def _moving_limit(self) -> float | None:
-        if not self.amounts:
-            return None
-        count = len(self.amounts)
-        mean = sum(self.amounts) / count
-        return mean + self.rules.sigmas * dist(self.amounts, [mean] * count) / sqrt(count)
+        return pa.record_batch({name: found.get(name, batch[name]) for name in batch.schema.names if name != "basis"})
 
 
-def walk_messages(rules: Rules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def walk_messages(rules: Rules, limit_kind: type[FixedLimit], batches: Batches) -> Batches:
     """Every message with the state it was judged against."""
-    return map(Walk(rules).advance, batches)
+    return map(Walk(rules, limit_kind).advance, batches)
 
 
-def walk_to_slice_ends(rules: Rules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def walk_to_slice_ends(rules: Rules, limit_kind: type[FixedLimit], batches: Batches) -> Batches:
     """Only the state after each slice, or each batch's part of a slice, in which a message was accepted."""
-    walk = Walk(rules)
+    walk = Walk(rules, limit_kind)
     for batch in batches:
         changes = np.diff(_numbers(batch["lane"])) | np.diff(_numbers(batch["slice"]))
         for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]):
             walk.advance(batch.slice(start, end - start))
             if walk.moved:
                 state = batch.slice(start, 1).select(["card_id", "slice"]).append_column("trusted", walk.position)
-                yield state.append_column("amounts", pa.array([list(walk.amounts)])) if walk.amounts else state
+                if "basis" in batch.schema.names:
+                    state = state.append_column("basis", pa.array([walk.limit.basis], batch["basis"].type))
+                yield state
 
 
 def _numbers(column: pa.Array) -> np.ndarray:
