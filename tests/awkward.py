@@ -62,7 +62,7 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
-    """Write all ten tables, in shuffled row order. One card has a third of the transactions and messages."""
+    """Write all tables, in shuffled row order. One card has a third of the transactions and messages."""
     draw = random.Random(seed)
     ledger = _ledger(draw, 1200)
     cards = [_card_row(draw, card) for card in [*CARDS[:-2], *draw.choices([*CARDS[:-2], None], k=8)]]
@@ -81,7 +81,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     }
     for rows in tables.values():
         draw.shuffle(rows)
-    return write_tables(folder, **tables)
+    return write_tables(folder, **tables, message_outcomes=_outcomes(draw, tables["pos_messages"]))
 
 
 def _skewed(draw: random.Random, values: list):
@@ -137,6 +137,16 @@ def _messages(draw: random.Random, size: int) -> list[tuple]:
     return [(3 * place - 10, start + delay, payload) for place, (delay, payload) in enumerate(zip(delays, payloads))]
 
 
+def _outcomes(draw: random.Random, messages: list[tuple]) -> list[tuple]:
+    subjects = [*(seq for seq, _, _ in messages), 10**9]
+    outcomes = ["GENUINE"] * 8 + ["FRAUD"] * 3 + ["fraud", "PENDING", None]
+    decided = [datetime(2024, 6, day, tzinfo=UTC) for day in (1, 1, 2, 20)]
+    return [
+        (2 * place, _skewed(draw, subjects), draw.choice(outcomes), "statement", draw.choice(decided))
+        for place in range(2 * len(messages))
+    ]
+
+
 def _lookup(draw: random.Random) -> list[tuple]:
     april = "30-04-2024 23:00:00"
     return [

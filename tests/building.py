@@ -69,6 +69,11 @@ def ledger_row(
     return row_id, card_id, 7, amount, postcode, pos_id, time_text(second), status
 
 
+def stored_rows(tables: Tables, name: str) -> list[tuple]:
+    """The rows of a data folder's table, in the order of its file."""
+    return [tuple(row.values()) for row in pq.read_table(tables.path(name)).to_pylist()]
+
+
 def load_database_table(rows: DataFrame, table: str, url: str | None = None) -> str:
     """Put `rows` in a Derby database that lives in the session's own memory, and return its JDBC address."""
     rows.sparkSession._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
@@ -105,9 +110,9 @@ class Inbox:
         self.spark, self.folder, self.table = spark, folder, table
         folder.mkdir(parents=True)
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The delivered rows as a stream."""
-        return parquet_stream(self.spark, str(self.folder), schemas.TABLES[self.table])
+        return parquet_stream(self.spark, str(self.folder), schemas.TABLES[self.table], files_per_batch)
 
     def deliver(self, rows: list[tuple]) -> None:
         """Add one file, which appears all at once."""
@@ -117,7 +122,7 @@ class Inbox:
 
     def deliver_in_parts(self, tables: Tables, run: Callable[[], object], in_order: bool = True):
         """Deliver a data folder's table in thirds and call `run` after each, with stops during the second."""
-        rows = [tuple(row.values()) for row in pq.read_table(tables.path(self.table)).to_pylist()]
+        rows = stored_rows(tables, self.table)
         if in_order:
             rows.sort(key=lambda row: row[0])
         third = len(rows) // 3

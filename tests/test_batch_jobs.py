@@ -5,17 +5,32 @@ from unittest import mock
 
 import pytest
 
-from tests.building import HOME, START, despite_stops, frame, three_postcodes
+from tests.awkward import write_tables
+from tests.building import (
+    AWAY,
+    HOME,
+    START,
+    despite_stops,
+    frame,
+    ledger_row,
+    message_rows,
+    payload,
+    three_postcodes,
+    time_text,
+)
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tillwatch import schemas
 from tillwatch.operators.profiles import card_profile
+from tillwatch.operators.scoring import replay_score
 from tillwatch.plain_sql import statement
-from tillwatch.plans import ingest
+from tillwatch.plans import ingest, queries, sql_tables
 from tillwatch.plans.batch_layer import run_batch_layer
 from tillwatch.plans.incremental import incremental_append, incremental_lastmodified
 from tillwatch.plans.maintenance import archive_ledger, without_retries
 from tillwatch.plans.queries import WEEKLY_REBUILDS
+from tillwatch.plans.repair import repair_profiles
 from tillwatch.plans.replay import feedback_replay
+from tillwatch.plans.score_import import import_scores
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.folders import Folder
 
@@ -78,6 +93,18 @@ def test_the_batch_layer_gives_the_same_lookup_twice(spark, history_dir, tmp_pat
     assert staged == {"card_score", "last_n_genuine", "card_ucl", "last_location"}
 
 
+def test_a_day_that_the_julian_calendar_skipped_survives_staging(spark, tmp_path):
+    use = (1, 7, 10.0, HOME, 9, "1582-10-10 00:00:00", "GENUINE")
+    files = {"history/a": f"header\n{','.join(map(str, use))}", "card_member/part": "1,7", "member_score/part": "7,650"}
+    for name, text in files.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True)
+        (tmp_path / "files" / name).write_text(text)
+    data_dir = write_tables(tmp_path / "data", card_transactions=[("a", *use)])
+    lookup = run_batch_layer(spark, f"{tmp_path}/files/history", f"{tmp_path}/files", f"{tmp_path}/store")
+    for staged in (queries.last_n_genuine(spark, data_dir), queries.last_location(spark, data_dir), lookup):
+        assert_rows(staged.select("txn_ts"), [(datetime(1582, 10, 10),)])
+
+
 def test_appending_resumes_from_the_saved_value_and_doubles_nothing(spark, tmp_path):
     def run(ids):
         source = frame(spark, "id BIGINT", [(value,) for value in ids])
@@ -116,6 +143,66 @@ def test_merging_keeps_the_newest_version_across_runs_and_stops(spark, tmp_path)
     assert_rows(run(), [(1, "second"), (2, "changed"), (3, "new"), (None, "old")])
 
 
+def test_imports_run_one_by_one_give_what_running_them_together_gives(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    warehouse, source = tables.scratch_warehouse(), tables.read("member_score_changes")
+
+    def run(until=None):
+        return import_scores(source, "modified_at", None, warehouse, tables.cards, tables.scores, until)
+
+    run("2024-05-08 13:00:00")
+    despite_stops(lambda: run("2024-05-20"))
+    for _ in range(2):
+        assert_matches_sql(run(), statement("score_import_run"), awkward_dir)
+    assert_rows(warehouse.score_imports.read().select("import_seq"), rows_of(source.select("import_seq")))
+    lookup = warehouse.lookup.read().select(*schemas.fields(schemas.LOOKUP), "score_modified_at")
+    assert_matches_sql(lookup, statement("lookup_score_refresh"), awkward_dir)
+
+
+def test_a_chargeback_repairs_its_card_until_it_is_overturned(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        card_transactions=[ledger_row("a", 0, 20.0)],
+        card_lookup=[(card, 100.0, HOME, time_text(0), 700) for card in (1, 2)],
+        pos_messages=message_rows([payload(1000, AWAY, 80.0), payload(1000, AWAY, card_id=2)]),
+    )
+    tables = Tables(spark, data_dir)
+    warehouse = tables.scratch_warehouse()
+    ledger, lookup = warehouse.ledger, warehouse.lookup
+    verdicts = replay_score(tables.messages, tables.lookup, three_postcodes(spark))
+    lookup.move_positions(ledger.record(verdicts, "feed", "all"), "all")
+    rescored = frame(spark, "card_id BIGINT, score INT, modified_at TIMESTAMP, import_seq BIGINT", [(1, 650, START, 1)])
+    lookup.set_scores(rescored, "import")
+    reports = [(1, 1, "FRAUD", "chargeback", START), (2, 2, "GENUINE", "statement", START)]
+
+    repaired = repair_profiles(warehouse, frame(spark, schemas.OUTCOME_REPORT, reports))
+    for result in (repaired, repair_profiles(warehouse, frame(spark, schemas.OUTCOME_REPORT, reports * 2))):
+        assert_rows(result, [(1, 1, 0, 140.0, 20.0, HOME, datetime(2024, 5, 1))])
+    assert_rows(lookup.read().select("ucl", "postcode", "score"), [(20.0, HOME, 650), (100.0, AWAY, 700)])
+    assert_rows(ledger.read().where("seq = 1").select("status"), [("FRAUD",)])
+    assert_rows(ledger.as_recorded().where("seq = 1").select("status"), [("GENUINE",)])
+
+    reports.append((3, 1, "GENUINE", "holder_call", START))
+    assert_rows(repair_profiles(warehouse, frame(spark, schemas.OUTCOME_REPORT, reports)), [])
+    assert_rows(lookup.read().select("ucl", "postcode", "score"), [(140.0, AWAY, 650), (100.0, AWAY, 700)])
+
+
+def test_named_tables_are_replaced_and_can_be_attached_again(spark, tmp_path):
+    def publish(*rows):
+        members = (frame(spark, schema, []) for schema in (schemas.CARD_MEMBER, schemas.MEMBER_SCORE))
+        sql_tables.publish_tables(frame(spark, schemas.LEDGER, list(rows)), *members, "issuer", str(tmp_path))
+
+    publish()
+    assert_rows(sql_tables.describe_tables(spark, "issuer").select("row_count"), [(0,)] * 33)
+    publish(ledger_row("a", 0, 20.0))
+    assert_rows(spark.sql("SELECT * FROM issuer.card_ucl"), [(1, 20.0)])
+    with pytest.raises(ValueError, match="already exists"):
+        sql_tables.attach_tables(spark, "issuer", str(tmp_path / "elsewhere"))
+    spark.sql("DROP DATABASE issuer CASCADE")
+    sql_tables.attach_tables(spark, "issuer", str(tmp_path))
+    assert_rows(spark.sql("SELECT postcode FROM issuer.card_zipcode"), [(HOME,)])
+
+
 def test_feedback_replay_resumes_after_any_write(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     warehouse = tables.scratch_warehouse()

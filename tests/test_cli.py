@@ -4,7 +4,20 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.building import AWAY, HOME, START, Inbox, frame, load_database_table, message_rows, payload, time_text
+from tests.awkward import write_tables
+from tests.building import (
+    AWAY,
+    HOME,
+    START,
+    ZIP_CODES,
+    Inbox,
+    frame,
+    ledger_row,
+    load_database_table,
+    message_rows,
+    payload,
+    time_text,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 from tillwatch import schemas
 from tillwatch.cli import main
@@ -74,6 +87,35 @@ def test_full_and_incremental_imports_from_a_database(spark, tmp_path):
     assert_rows(read_table(spark, "member_score", str(tmp_path / "merged")), [(7, 700), (8, 810), (9, 900)])
 
 
+def test_a_changed_database_score_gets_a_message_declined_and_survives_a_rebuild(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        card_transactions=[ledger_row("a", 0)],
+        card_lookup=[(1, 100.0, HOME, time_text(0), 700)],
+        card_member=[(1, 7, None, None, None, None)],
+        member_score=[(7, 700)],
+        zip_codes=ZIP_CODES,
+    )
+    path, store = Tables(spark, data_dir).path, tmp_path / "store"
+    inbox = Inbox(spark, tmp_path / "payments", "pos_messages")
+    members = (path("card_member"), path("member_score"))
+    scoring = (tmp_path, "payments", "live", path("zip_codes"), store)
+    changes = frame(spark, f"{schemas.MEMBER_SCORE}, changed STRING", [(7, 150, time_text(-9))])
+    url = load_database_table(changes, "scores")
+
+    run("open-store", path("card_transactions"), path("card_lookup"), store)
+    run("import-scores", url, "scores", *members, store, "--check-column", "changed")
+    inbox.deliver(message_rows([payload(60)]))
+    run("score", *scoring, "--once")
+    run("rebuild-profiles", *members, store)
+    run("refresh-scores", store / "score_imports", *members, store, "--once")
+    run("compact-store", store)
+    inbox.deliver(message_rows([payload(120)], first_seq=2))
+    run("score", *scoring, "--once")
+    verdicts = Warehouse(spark, str(store)).ledger.verdicts.read()
+    assert_rows(verdicts.select("seq", "score", "status"), [(1, 150, "FRAUD"), (2, 150, "FRAUD")])
+
+
 def test_a_store_opened_from_tables_runs_both_layers(spark, awkward_dir, tmp_path):
     path = Tables(spark, awkward_dir).path
     run("open-store", path("card_transactions"), path("card_lookup"), tmp_path)
@@ -148,3 +190,21 @@ def test_commands_that_share_a_store(spark, awkward_dir, paths, tmp_path, capsys
     assert not warehouse.lookup.read().where("score_modified_at IS NOT NULL").isEmpty()
     printed = capsys.readouterr().out
     assert "genuine_rows" in printed and "est_messages" in printed
+
+
+def test_the_whole_system_on_stored_imports_and_its_outcomes(spark, awkward_dir, paths, tmp_path, capsys):
+    warehouse, tables = Warehouse(spark, str(tmp_path)), Tables(spark, awkward_dir)
+    run("open-store", paths.ledger, paths.lookup, tmp_path)
+    warehouse.score_imports.write(tables.read("member_score_changes"), "all")
+    warehouse.score_imports.compact()
+    scoring = (awkward_dir, "pos_messages.parquet", "live", paths.postcodes, tmp_path, "--once")
+    run("operate", tmp_path / "score_imports", paths.cards, *scoring)
+    expected = f"SELECT seq, score, status FROM ({statement('continuous_operation')})"
+    assert_matches_sql(warehouse.ledger.verdicts.read().select("seq", "score", "status"), expected, awkward_dir)
+
+    run("watch-accuracy", tables.path("message_outcomes"), tmp_path, "--once")
+    run("repair-profiles", tables.path("message_outcomes"), tmp_path)
+    printed = capsys.readouterr().out
+    assert "2024-05-" in printed and "to_genuine" in printed
+    run("publish-tables", paths.ledger, paths.cards, paths.scores, "analysis", tmp_path / "database")
+    assert spark.table("analysis.card_member").count() == tables.cards.count()

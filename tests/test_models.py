@@ -1,17 +1,22 @@
 """Learned jobs: accuracy on held-out rows, and no use of what they must not see."""
 
+from math import exp, log1p
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tests.building import AWAY, Inbox, frame, ledger_row, three_postcodes
+from tests.awkward import write_tables
+from tests.building import AWAY, HOME, Inbox, frame, ledger_row, message_rows, payload, three_postcodes, time_text
 from tests.comparing import assert_matches_sql, assert_rows, duck, rows_of
 from tillwatch import schemas
 from tillwatch.functions.times import utc
 from tillwatch.models import queries
 from tillwatch.models.anomalies import transaction_anomaly_score
-from tillwatch.models.classifier import FraudModel, labelled_examples, train_and_score
+from tillwatch.models.classifier import FEATURES, FraudModel, labelled_examples, train_and_score
 from tillwatch.models.live import ModelScorer
 from tillwatch.models.rule_learning import THRESHOLDS, learned_rules
 from tillwatch.models.segments import TRAITS, card_segments, peer_limits
@@ -92,6 +97,36 @@ def test_the_saved_model_gives_the_same_opinions_across_restarts_and_slices(spar
     assert_rows(scorer.assessments.read(), rows_of(at_once))
 
 
+def test_live_probabilities_equal_those_worked_out_by_hand(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        card_transactions=[ledger_row("a", -20, 10.0), ledger_row("b", -10, 30.0)],
+        card_lookup=[(1, 100.0, HOME, time_text(0), 700)],
+        pos_messages=message_rows([payload(100, AWAY, 80.0), payload(1000, HOME, 2.0), payload(30_000, HOME, 20.0)]),
+    )
+    tables, weights = Tables(spark, data_dir), {name: 0.05 * place for place, name in enumerate(FEATURES, 1)}
+    model = FraudModel(SimpleNamespace(coefficients=Vectors.dense(list(weights.values())), intercept=-3.0))
+    scorer = ModelScorer(tables.scratch_warehouse(), three_postcodes(spark), model).drain(tables.stream("pos_messages"))
+    # The first message is too fast and declined. The second is accepted, and lowers the mean from 20 to 14.
+    declined = {"above_mean": log1p(80) - log1p(20), "above_limit": 2 * (log1p(80) - log1p(50)), "too_fast": 1}
+    soon_after = {"fraud_within_hour": 1, "fraud_within_week": 1}
+    features = [
+        {"log_amount": log1p(80), "history_rows": 2, "at_night": 1, **declined},
+        {"log_amount": log1p(2), "history_rows": 2, "at_night": 1, "tiny_amount": 1, **soon_after},
+        {"log_amount": log1p(20), "history_rows": 3, "above_mean": log1p(20) - log1p(14), "fraud_within_week": 1},
+    ]
+    expected = [1 / (1 + exp(3 - sum(weights[name] * value for name, value in row.items()))) for row in features]
+    assert_rows(scorer.assessments.read().select("seq", "probability"), list(enumerate(expected, 1)))
+
+
+def test_live_probabilities_rank_later_chargebacks_better_than_the_rules(spark, sample_dir):
+    findings = duck(sample_dir).sql(statement("findings")).df()
+    assessed = queries.stream_model_score(spark, sample_dir).dropna(subset="probability").toArrow().to_pandas()
+    rows = assessed.merge(findings)
+    fraud = rows.finding == "FRAUD"
+    assert area_under_roc(rows.probability, fraud) > max(0.75, area_under_roc(rows.status == "FRAUD", fraud))
+
+
 def test_learned_rules_cover_every_row_once_and_beat_the_fixed_ones(spark, sample_dir):
     rows = duck(sample_dir).sql(f"""
         SELECT coalesce(score, 500) AS score, t.status = 'FRAUD' AS fraud, txn_ts < '2024-04-01' AS train,
@@ -166,9 +201,11 @@ def test_segments_of_fewer_cards_than_segments(spark, amounts, segments):
 def test_thin_limits_are_raised_towards_the_median_of_their_peers(spark):
     cards = [(1, 0, 10, 100.0), (2, 0, 10, 200.0), (3, 0, 10, 900.0)]
     cards += [(4, 0, 2, 50.0), (5, 0, 5, 700.0), (6, 0, 0, None), (7, 1, 1, 5.0)]
+    cards += [(8, None, 0, None), (9, 2, 10, 300.0), (10, None, 10, 400.0)]
     cards = frame(spark, "card_id BIGINT, segment INT, amount_count INT, ucl DOUBLE", cards)
-    suggested = peer_limits(cards.drop("segment"), cards).select("card_id", "peer_ucl", "suggested_ucl")
-    assert_rows(suggested, [(4, 200.0, 170.0), (5, 200.0, 700.0), (6, 200.0, 200.0), (7, None, 5.0)])
+    suggested = peer_limits(cards.drop("segment"), cards.where("segment IS NOT NULL"))
+    expected = [(4, 200.0, 170.0), (5, 200.0, 700.0), (6, 200.0, 200.0), (7, 300.0, 270.5), (8, 300.0, 300.0)]
+    assert_rows(suggested.select("card_id", "peer_ucl", "suggested_ucl"), expected)
 
 
 def test_peer_limits_decline_fewer_of_the_next_genuine_purchases(spark, sample_dir):
@@ -199,3 +236,11 @@ def test_anomaly_scores_ignore_statuses_and_row_ids(spark, awkward_dir):
     content = [name for name in tables.ledger.columns if name not in ("row_id", "status")]
     copies = tables.ledger.join(scores, ["row_id", "card_id"]).groupBy(*content)
     assert_rows(copies.agg(F.count_distinct("anomaly_score").alias("scores")).select("scores").distinct(), [(1,)])
+
+
+def test_copies_of_rows_change_no_anomaly_score(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    copies = tables.ledger.where("startswith(row_id, '0')").withColumn("copy", F.explode(F.expr("sequence(1, 8)")))
+    flooded = tables.ledger.union(copies.withColumn("row_id", F.concat("row_id", "copy")).drop("copy"))
+    scores = transaction_anomaly_score(flooded, tables.postcodes).withColumn("row_id", F.substring("row_id", 1, 32))
+    assert_rows(scores.distinct(), rows_of(transaction_anomaly_score(tables.ledger, tables.postcodes)))

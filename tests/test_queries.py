@@ -22,6 +22,7 @@ ESTIMATED_OR_LEARNED = {
     "transaction_anomaly_score",
 }
 CUTTING_BUSY_KEYS = [
+    "continuous_operation",
     "impossible_travel_audit",
     "moving_ucl",
     "replay_score",

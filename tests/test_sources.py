@@ -1,20 +1,24 @@
 """Text files, the database and the topic. All file contents and records are made up for these tests."""
 
 import gzip
+import re
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import START, frame, load_database_table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tillwatch import schemas
+from tillwatch.plans.incremental import incremental_append
 from tillwatch.plans.ingest import import_table
 from tillwatch.sources.database import jdbc_import
 from tillwatch.sources.delimited import dimension_csv_scan, history_csv_scan
 from tillwatch.sources.tables import read_postcodes
 from tillwatch.sources.text import read_lines
 from tillwatch.sources.topic import kafka_messages, kafka_options
+from tillwatch.storage.tables import AppendTable
 
 CARD_ROWS = [
     (2**53 + 1, 10, "0000-00-00 00:00:00", None, "", " Berry, Öld "),
@@ -88,6 +92,12 @@ def test_the_last_line_of_a_postcode_wins(spark, tmp_path):
     assert_rows(read_postcodes(spark, str(file)), [(501, 3.5, -4.0, None, "South", "3")])
 
 
+def test_of_several_postcode_files_the_last_wins(spark, tmp_path):
+    (tmp_path / "2023.csv").write_text("9X,1,2,Lettered,North,1\n501,1,2,Old,North,2\n")
+    (tmp_path / "2024.csv").write_text("501,3,4,New,North,3\n")
+    assert_rows(read_postcodes(spark, str(tmp_path)).select("city"), [("New",)])
+
+
 @pytest.mark.parametrize("line", ["502,1,2,Short,North", "9X,north,2,Aston,North,2"])
 def test_a_faulty_postcode_line_stops_the_load(spark, tmp_path, line):
     file = tmp_path / "postcodes.csv"
@@ -96,10 +106,24 @@ def test_a_faulty_postcode_line_stops_the_load(spark, tmp_path, line):
         read_postcodes(spark, str(file))
 
 
-@pytest.mark.parametrize("connections", [1, 3, 16])
-def test_a_database_table_reads_the_same_however_it_is_divided(spark, connections):
+@pytest.mark.parametrize(("connections", "few_rows"), [(1, False), (3, False), (16, False), (3, True)])
+def test_a_database_table_reads_the_same_however_it_is_divided(spark, connections, few_rows):
     url = load_database_table(frame(spark, schemas.CARD_MEMBER, CARD_ROWS), "card_member")
-    assert_rows(jdbc_import(spark, url, "card_member", "member_id", connections), CARD_ROWS)
+    assert_rows(jdbc_import(spark, url, "card_member", "member_id", connections, few_rows=few_rows), CARD_ROWS)
+
+
+def test_the_database_itself_filters_on_a_check_column_of_text(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": 5000})
+    older = ["2024-04-30 23:59:59", "2024-05-01 00:00:00", "30-04-2024 12:00:00", "31-12-2023 00:00:00", "soon", None]
+    newer = ["2024-05-01 00:00:01", "01-05-2024 00:00:01", "31-01-2025 00:00:00"]
+    url = load_database_table(frame(spark, "id BIGINT, bought STRING", list(enumerate(older + newer))), "cards")
+    source = jdbc_import(spark, url, "cards", connections=2, few_rows=True)
+    with mock.patch.object(AppendTable, "append", autospec=True, side_effect=AppendTable.append) as append:
+        appended = incremental_append(source, str(tmp_path), "bought", "2024-05-01")
+    assert_rows(appended.select("bought"), [(text,) for text in newer])
+    pushed = plan_of(append.call_args.args[1]).split("PushedFilters")[1]
+    beginnings = tuple(re.findall(r"StringStartsWith\(BOUGHT,([\d-]+)\)", pushed))
+    assert [text.startswith(beginnings) for text in (older[0], "soon", *newer)] == [False, False, True, True, True]
 
 
 def test_ids_in_narrow_bands_are_shared_evenly_among_connections(spark):

@@ -1,13 +1,22 @@
 """Stored tables: writes take effect once, whole or not at all."""
 
+import shutil
+from datetime import date
+from pathlib import Path
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame
-from tests.comparing import assert_rows
+from tests.building import despite_stops, frame, ledger_row
+from tests.comparing import assert_rows, plan_of, rows_of
+from tillwatch import schemas
+from tillwatch.functions.times import DAY
+from tillwatch.operators.event_time import normalize_event_time
+from tillwatch.plans.maintenance import compact_ledger
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.ledger import Ledger
-from tillwatch.storage.tables import AppendTable, KeyedTable, stage_columnar
+from tillwatch.storage.tables import AppendTable, KeyedTable, padded, stage_columnar
 
 PAIR = "key BIGINT, value STRING"
 
@@ -53,13 +62,73 @@ def test_upserts_behave_like_a_dictionary_while_parts_are_merged(spark, folder):
         table.upsert(frame(spark, PAIR, rows), f"step-{step}")
         table.upsert(frame(spark, PAIR, [(99, "retry")]), f"step-{step}")
         expected.update(rows)
+        if step in (4, 5, 9, 16):
+            table.compact()
         if step in (3, 4, 11, 15, 17):
             assert_rows(table.read(), list(expected.items()))
-    assert [int(part.name) for part in table.live_parts()] == [16, 17]
+    assert len(table.live_parts()) == 2
     among = frame(spark, "key BIGINT", [(1,), (1,), (8,), (50,)])
     assert_rows(table.read(among), [(1, "step 16"), (8, "step 8")])
 
 
+def test_a_lookup_by_key_scans_one_bucket_of_each_run(spark, folder, monkeypatch):
+    monkeypatch.setattr("tillwatch.storage.tables.BUCKET_BYTES", 20_000)
+    table = KeyedTable(folder, PAIR, ["key"])
+    for keys, value in ((100_000, "old"), (8000, "new")):
+        table.upsert(spark.range(keys).selectExpr("id AS key", f"'{value}' AS value"))
+        table.compact()
+    assert len(table.live_parts()) == 2
+    among = frame(spark, "key INT", [(5,), (50_000,), (None,)])
+    assert_rows(table.read(among), [(5, "new"), (50_000, "old")])
+    assert "PartitionFilters: [coalesce(bucket" in plan_of(table.read(among))
+    assert_rows(table.read(among.limit(0)), [])
+
+
+def test_a_thousand_batches_are_read_from_one_folder(spark, folder):
+    table = AppendTable(folder, PAIR)
+    table.write(frame(spark, PAIR, [(1, "row")]).coalesce(1), "first")
+    for number in range(2, 1001):
+        shutil.copytree(Path(folder.path, "write_no=1"), Path(folder.path, f"write_no={number}"))
+    assert table.needs_compaction()
+    table.compact()
+    table.write(frame(spark, PAIR, [(1, "retry")]), "first")
+    assert len(table.live_parts()) == 1 and len(table.read().inputFiles()) < 5
+    assert [table.read(**choice).count() for choice in ({}, {"without": "first"}, {"since": 990})] == [1000, 999, 10]
+
+
+def test_compaction_changes_no_row_and_lets_readers_skip_days(spark, folder, tmp_path, configure):
+    def record(seq: int, day: int, status: str = "GENUINE") -> None:
+        rows = normalize_event_time(frame(spark, schemas.LEDGER, [ledger_row("", day * DAY, status=status)]))
+        ledger.record(padded(rows.withColumn("seq", F.lit(seq)), schemas.VERDICT), "feed", f"batch-{seq}")
+
+    history = [ledger_row("a", 0, float("nan")), ("b", 1, 7, 5.0, None, None, "never", None)]
+    frame(spark, schemas.LEDGER, history).coalesce(1).write.parquet(str(tmp_path / "history"))
+    ledger = Ledger(folder)
+    ledger.attach(str(tmp_path / "history"))
+    for seq, day in enumerate([0, 1, 1, 0]):
+        record(seq, day)
+    rows = rows_of(ledger.read())
+    with mock.patch.object(Folder, "write_note", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        ledger.compact()
+    assert_rows(ledger.read(), rows)
+    despite_stops(ledger.compact)
+    assert_rows(ledger.read(), rows)
+
+    record(4, 0, "FRAUD")
+    assert_rows(
+        compact_ledger(ledger),
+        [
+            ("2024-05-01", 1, 3, 3, 1, 150.0, 3, 2),
+            ("2024-05-02", 0, 2, 2, 0, 100.0, 1, 1),
+            ("unknown", 1, 0, 0, 0, 5.0, 1, 1),
+        ],
+    )
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    one_day = ledger.read().where(F.col("txn_date") == date(2024, 5, 2))
+    assert one_day.count() == 2
+    assert plan_of(one_day).count("PartitionFilters: [isnotnull(txn_date") == plan_of(one_day).count("FileScan") == 2
+
+
 @pytest.mark.parametrize("earlier_writes", [1, 3])
 def test_a_failed_upsert_loses_no_row(spark, folder, failing_rows, earlier_writes):
     table = KeyedTable(folder, PAIR, ["key"])

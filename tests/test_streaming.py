@@ -3,20 +3,37 @@
 import re
 from collections import Counter
 from datetime import timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import HOME, START, Inbox, despite_stops, frame, message_rows, payload, three_postcodes, time_text
+from tests.building import (
+    HOME,
+    START,
+    Inbox,
+    despite_stops,
+    frame,
+    ledger_row,
+    message_rows,
+    payload,
+    stored_rows,
+    three_postcodes,
+    time_text,
+)
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tillwatch import schemas
+from tillwatch.functions.times import DAY
 from tillwatch.operators.screening import OUTCOME, stored_lookup
 from tillwatch.plain_sql import statement
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.folders import Folder
+from tillwatch.storage.tables import AppendTable
 from tillwatch.storage.warehouse import Warehouse
+from tillwatch.streaming.accuracy import VerdictAccuracy
 from tillwatch.streaming.adaptive import AdaptiveScorer
 from tillwatch.streaming.bursts import TerminalBursts
+from tillwatch.streaming.continuous import ContinuousScorer
 from tillwatch.streaming.dedup import DedupScorer
 from tillwatch.streaming.heavy_hitters import HeavyHitters
 from tillwatch.streaming.hourly import FeedHealth, VerdictWindows
@@ -79,6 +96,9 @@ def test_scorer_and_the_monitors_that_follow_it(tables, inbox):
     row_ids = [row_id for (row_id,) in rows_of(ledger.read().select("row_id"))]
     assert len(set(row_ids)) == len(row_ids) == tables.ledger.count() + tables.messages.count()
     assert all(re.fullmatch("[0-9a-f]{32}", row_id) for row_id in row_ids)
+    origins = tables.ledger.selectExpr("'history'", "row_id")
+    origins = origins.union(tables.messages.selectExpr("'stream'", "string(seq)"))
+    assert_rows(ledger.with_origin().select("origin", "source_id"), rows_of(origins))
 
 
 def test_the_state_store_scorer_gives_the_same_verdicts_and_evidence(tables, inbox):
@@ -100,7 +120,7 @@ def test_a_restart_of_both_layers_does_not_publish_again(tables, inbox):
 def test_redeliveries_are_recognised_across_restarts_and_stay_out_of_the_ledger(tables, inbox):
     warehouse = tables.scratch_warehouse()
     scorer = inbox.deliver_in_parts(tables, lambda: DedupScorer(warehouse, tables.postcodes).drain(inbox.stream()))
-    answers = scorer.answers.read()
+    answers = scorer.result()
     assert_is_result_of("stream_dedup_score", answers, tables)
     assert_rows(warehouse.ledger.verdicts.read().select("seq"), rows_of(answers.where("NOT redelivered").select("seq")))
 
@@ -124,14 +144,57 @@ def test_imports_apply_by_their_time_whichever_batch_brings_them(spark, tables,
         if due := [tuple(change.values()) for change in waiting if change["imported_at"] <= now]:
             imports.deliver(due)
         waiting[:] = [change for change in waiting if change["imported_at"] > now]
-        scorer = RefreshingScorer(warehouse, tables.postcodes, tables.cards)
-        scorer.drain(scorer.merge(inbox.stream(), imports.stream()))
+        RefreshingScorer(warehouse, tables.postcodes, tables.cards, imports.stream()).drain(inbox.stream())
 
     inbox.deliver_in_parts(tables, run)
     verdicts = warehouse.ledger.verdicts.read().select("seq", "card_id", "score", *OUTCOME)
     assert_is_result_of("stream_score_refresh", verdicts, tables)
 
 
+@pytest.mark.parametrize(
+    ("scorer", "name", "columns"),
+    [
+        (RefreshingScorer, "stream_score_refresh", ["score"]),
+        (ContinuousScorer, "continuous_operation", ["ucl", "score"]),
+    ],
+)
+def test_messages_never_overtake_imports_read_file_by_file(spark, tables, inbox, tmp_path, scorer, name, columns):
+    warehouse, imports = tables.scratch_warehouse(), Inbox(spark, tmp_path / "imports", "member_score_changes")
+    changes = stored_rows(tables, "member_score_changes")
+    imports.deliver(changes[:50])
+    imports.deliver(changes[50:])
+    inputs = (tables.postcodes, tables.cards, imports.stream(files_per_batch=1))
+    inbox.deliver_in_parts(tables, lambda: scorer(warehouse, *inputs).drain(inbox.stream()))
+    assert_is_result_of(name, warehouse.ledger.verdicts.read().select("seq", "card_id", *columns, *OUTCOME), tables)
+
+
+def test_renewals_scores_and_positions_all_reach_the_lookup(spark, one_card, inbox, tmp_path):
+    cards = frame(spark, schemas.CARD_MEMBER, [(1, 7, None, None, None, None)])
+    imports = Inbox(spark, tmp_path / "imports", "member_score_changes")
+    imports.deliver([(1, 7, 650, START, START + timedelta(hours=4))])
+    for seq, (second, amount) in enumerate([(60, 10.0), (120, 30.0), (DAY, 51.0), (DAY + 60, 50.0)], 1):
+        inbox.deliver([(seq, START + timedelta(seconds=second), payload(second, amount=amount))])
+        ContinuousScorer(one_card, three_postcodes(spark), cards, imports.stream()).drain(inbox.stream())
+    assert_rows(
+        one_card.ledger.verdicts.read().select("seq", "ucl", "score", "status"),
+        [(1, 100.0, 700, "GENUINE"), (2, 100.0, 700, "GENUINE"), (3, 50.0, 650, "FRAUD"), (4, 50.0, 650, "GENUINE")],
+    )
+    assert_rows(one_card.lookup.read().select("ucl", "score", "last_seq"), [(50.0, 650, 4)])
+
+
+def test_outcomes_count_whether_they_come_before_their_verdicts_or_overturn_others(spark, tables, inbox, tmp_path):
+    warehouse, reports = tables.scratch_warehouse(), Inbox(spark, tmp_path / "reports", "message_outcomes")
+
+    def run():
+        job = VerdictAccuracy(warehouse.job("accuracy"))
+        if job.days.version() and not warehouse.ledger.verdicts.version():
+            inbox.deliver(stored_rows(tables, "pos_messages"))
+        Scorer(warehouse, tables.postcodes).drain(inbox.stream())
+        return job.drain(job.merge(warehouse.ledger.verdicts.stream(), reports.stream()))
+
+    assert_is_result_of("stream_verdict_accuracy", reports.deliver_in_parts(tables, run).result(), tables)
+
+
 def test_late_score_imports_never_replace_newer_scores(spark, tables, tmp_path):
     warehouse = tables.scratch_warehouse()
     imports = Inbox(spark, tmp_path / "imports", "member_score_changes")
@@ -156,6 +219,47 @@ def test_profiles_follow_ledger_rows_that_arrive_in_any_order(spark, tables, tmp
     assert_is_result_of("stream_profile_update", job.result(), tables)
 
 
+def test_updated_limits_and_new_cards_reach_the_scorer(spark, one_card, inbox, tmp_path, job_folder):
+    cards = frame(spark, schemas.CARD_MEMBER, [(card, 7, None, None, None, None) for card in (1, 2)])
+    rows = Inbox(spark, tmp_path / "ledger", "card_transactions")
+    rows.deliver([ledger_row("a", -60, 20.0), ledger_row("b", 0, 80.0, card_id=2)])
+    scores = frame(spark, schemas.MEMBER_SCORE, [(7, 300)])
+    despite_stops(lambda: ProfileUpdater(job_folder, cards, scores, lookup=one_card.lookup).drain(rows.stream()))
+    inbox.deliver(message_rows([payload(60), payload(60, card_id=2)]))
+    Scorer(one_card, three_postcodes(spark)).drain(inbox.stream())
+    verdicts = one_card.ledger.verdicts.read().select("ucl", "score", "elapsed_s", "status")
+    assert_rows(verdicts, [(20.0, 700, 60, "FRAUD"), (80.0, 300, 60, "GENUINE")])
+
+
+@pytest.mark.parametrize("kind", ["dedup", "bursts", "probes", "sessions"])
+def test_a_late_message_reads_only_the_buckets_of_its_own_keys(spark, one_card, inbox, job_folder, monkeypatch, kind):
+    def run():
+        if kind == "dedup":
+            return DedupScorer(one_card, three_postcodes(spark)).drain(inbox.stream()).deliveries
+        if kind == "bursts":
+            Scorer(one_card, three_postcodes(spark)).drain(inbox.stream())
+            return TerminalBursts(job_folder).drain(one_card.ledger.verdicts.stream()).tallies
+        if kind == "probes":
+            return ProbeThenSpend(job_folder).drain(inbox.stream()).charges
+        return CardSessions(job_folder).drain(inbox.stream()).visits
+
+    inbox.deliver(message_rows([payload(day * DAY, amount=100.0) for day in range(1, 1001)]))
+    history = run()
+    with monkeypatch.context() as small:
+        small.setattr("tillwatch.storage.tables.BUCKET_BYTES", history.folder.size() // 31)
+        history.compact()
+    inbox.deliver(message_rows([payload(500 * DAY, amount=100.0)], first_seq=2000))
+    scans, load = [], AppendTable._load
+
+    def noting(table, *arguments):
+        scans.append((table.folder.path, load(table, *arguments)))
+        return scans[-1][1]
+
+    with mock.patch.object(AppendTable, "_load", noting):
+        run()
+    assert 0 < sum(rows.count() for path, rows in scans if path == history.folder.path) < 150
+
+
 @pytest.mark.parametrize(
     ("monitor", "name"),
     [
@@ -199,32 +303,57 @@ def test_heavy_hitters_stay_within_their_bounds_with_few_counters(inbox, job_fol
     assert all(len(row.counters) < size for row in job.summaries.read().collect())
 
 
-def test_a_running_scorer_sees_new_scores_and_profiles(spark, one_card, inbox, tmp_path):
+@pytest.mark.parametrize("scorer", [Scorer, StateStoreScorer])
+def test_a_running_scorer_sees_new_scores_profiles_and_limits(spark, one_card, inbox, tmp_path, scorer):
     cards = frame(spark, schemas.CARD_MEMBER, [(1, 7, None, None, None, None)])
     imports = Inbox(spark, tmp_path / "imports", "member_score_changes")
-    running = Scorer(one_card, three_postcodes(spark)).start(inbox.stream())
+    running = scorer(one_card, three_postcodes(spark)).start(inbox.stream())
     try:
         inbox.deliver(message_rows([payload(60)], first_seq=1))
         running.processAllAvailable()
 
         imports.deliver([(1, 7, 100, START, START + timedelta(hours=4))])
         ScoreRefresh(one_card, cards, frame(spark, schemas.MEMBER_SCORE, [(7, 700)])).drain(imports.stream())
+        running.processAllAvailable()
         inbox.deliver(message_rows([payload(120)], first_seq=2))
         running.processAllAvailable()
 
         one_card.lookup.publish(stored_lookup(frame(spark, schemas.LOOKUP, [(1, 900.0, HOME, time_text(10), 650)])))
+        running.processAllAvailable()
         inbox.deliver(message_rows([payload(30, amount=500.0)], first_seq=3))
         running.processAllAvailable()
+
+        one_card.lookup.set_limits(frame(spark, "card_id BIGINT, ucl DOUBLE", [(1, 5.0)]), "lowered")
+        running.processAllAvailable()
+        inbox.deliver(message_rows([payload(90)], first_seq=4))
+        running.processAllAvailable()
     finally:
         running.stop()
     verdicts = one_card.ledger.verdicts.read().select("seq", "score", "status")
-    assert_rows(verdicts, [(1, 700, "GENUINE"), (2, 100, "FRAUD"), (3, 650, "GENUINE")])
+    assert_rows(verdicts, [(1, 700, "GENUINE"), (2, 100, "FRAUD"), (3, 650, "GENUINE"), (4, 650, "FRAUD")])
+
+
+def test_a_running_scorer_compacts_its_tables_unnoticed_by_the_monitors(spark, one_card, inbox, monkeypatch):
+    monkeypatch.setattr("tillwatch.storage.tables.WRITES_BEFORE_COMPACTION", 2)
+    verdicts, windows = one_card.ledger.verdicts, VerdictWindows(one_card.job("windows"), three_postcodes(spark))
+    for seq in range(1, 6):
+        inbox.deliver(message_rows([payload(60 * seq)], first_seq=seq))
+        Scorer(one_card, three_postcodes(spark)).drain(inbox.stream())
+        if seq in (1, 5):
+            windows.drain(verdicts.stream())
+    assert [len(table.live_parts()) for table in (verdicts, one_card.log.lines, one_card.lookup.positions)] == [2, 2, 2]
+    assert_rows(verdicts.read().select("seq", "last_seq"), [(seq, seq - 1 or None) for seq in range(1, 6)])
+    assert_rows(one_card.log.read().select("seq"), [(seq,) for seq in range(1, 6)])
+    assert_rows(windows.result().select("genuine"), [(5,)])
 
 
-def test_a_scorer_that_has_lost_its_checkpoint_refuses_to_start(spark, one_card):
+def test_a_job_that_has_lost_its_checkpoint_refuses_to_start(spark, one_card, inbox, job_folder):
     one_card.ledger.record(frame(spark, schemas.VERDICT, []), "scorer", "scorer-0")
-    with pytest.raises(RuntimeError, match="checkpoint is missing"):
-        Scorer(one_card, three_postcodes(spark))
+    monitor = FeedHealth(job_folder)
+    monitor.table.upsert(monitor.result(), monitor.label(0))
+    for job in (Scorer(one_card, three_postcodes(spark)), monitor):
+        with pytest.raises(RuntimeError, match="checkpoint is missing"):
+            job.drain(inbox.stream())
 
 
 def test_a_terminal_cannot_forge_a_log_line(spark, one_card, inbox):

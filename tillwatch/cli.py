@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tillwatch.models.live import ModelScorer
 from tillwatch.network import queries as network_queries
 from tillwatch.operators import queries as operator_queries
 from tillwatch.operators.screening import stored_lookup
-from tillwatch.plans import batch_layer, incremental, ingest, maintenance, replay
+from tillwatch.plans import batch_layer, incremental, ingest, maintenance, repair, replay, score_import, sql_tables
 from tillwatch.plans import queries as plan_queries
 from tillwatch.reports import queries as report_queries
 from tillwatch.rules import COMPUTED_LIMIT_RULES, STANDARD_RULES, Rules
@@ -26,8 +27,10 @@ from tillwatch.sources.topic import transaction_stream
 from tillwatch.storage.tables import stage_columnar
 from tillwatch.storage.warehouse import Warehouse
 from tillwatch.streaming import queries as streaming_queries
+from tillwatch.streaming.accuracy import VerdictAccuracy
 from tillwatch.streaming.adaptive import AdaptiveScorer
 from tillwatch.streaming.bursts import TerminalBursts
+from tillwatch.streaming.continuous import ContinuousScorer
 from tillwatch.streaming.dedup import DedupScorer
 from tillwatch.streaming.heavy_hitters import HeavyHitters
 from tillwatch.streaming.hourly import FeedHealth, VerdictWindows
@@ -66,7 +69,9 @@ _ARGUMENTS = {
     "cards": {"help": "Parquet table of cards and their members"},
     "scores": {"help": "Parquet table of members' credit scores"},
     "backlog": {"help": "Parquet table of stored messages"},
-    "imports": {"help": "folder that receives credit score changes as Parquet files"},
+    "imports": {"help": "folder that receives credit score changes as Parquet files, such as STORE/score_imports"},
+    "outcomes": {"help": "Parquet table or folder of chargebacks and other reports on messages"},
+    "database": {"help": "name of the SQL database"},
     "postcodes": {"help": "the postcode file, or its lines as a table whose name ends in .parquet"},
     "store": {"help": "warehouse folder holding the ledger, the lookup and each job's progress"},
     "broker": {"help": "Kafka bootstrap servers, or a folder in which TOPIC/ receives Parquet files of messages"},
@@ -150,6 +155,14 @@ def merge_changes(spark: SparkSession, args: Args) -> None:
     incremental.incremental_lastmodified(key=args.key, **_increment(spark, args))
 
 
+@_command("url", "table", "cards", "scores", "store", "--check-column", "--last-value", *_JDBC, "--min-score")
+def import_scores(spark: SparkSession, args: Args) -> None:
+    """Run the score imports that are due, from a database table into the store's scores and its lookup."""
+    source, now = jdbc_import(spark, args.url, args.table, **_jdbc_reading(args), few_rows=True), datetime.now(UTC)
+    inputs = (args.check_column, args.last_value, Warehouse(spark, args.store), *_members(spark, args))
+    score_import.import_scores(source, *inputs, now.isoformat(), _rules(args)).groupBy("effect").count().show()
+
+
 @_command("exports", "target")
 def load_members(spark: SparkSession, args: Args) -> None:
     """Load the text exports of cards and credit scores into typed tables."""
@@ -211,10 +224,10 @@ def score(spark: SparkSession, args: Args) -> None:
     elif args.model:
         scorer = ModelScorer(warehouse, postcodes, classifier.FraudModel.load(args.model), _rules(args), args.group)
     elif args.score_imports:
-        imports, cards_path = args.score_imports
-        cards = read_table(spark, "card_member", cards_path)
-        scorer = RefreshingScorer(warehouse, postcodes, cards, _rules(args), args.group)
-        stream = scorer.merge(stream, parquet_stream(spark, imports, schemas.MEMBER_SCORE_CHANGE))
+        imports, cards = args.score_imports
+        changes = parquet_stream(spark, imports, schemas.MEMBER_SCORE_CHANGE)
+        cards = read_table(spark, "card_member", cards)
+        scorer = RefreshingScorer(warehouse, postcodes, cards, changes, _rules(args), args.group)
     elif args.state_store:
         if args.batch_limit is None:
             _parser.error("--state-store needs --batch-limit")
@@ -224,6 +237,16 @@ def score(spark: SparkSession, args: Args) -> None:
     _run(scorer, stream, args)
 
 
+@_command("imports", "cards", *_SCORER)
+def operate(spark: SparkSession, args: Args) -> None:
+    """Run the whole system: judge live messages, apply score imports, and renew the limits every night."""
+    warehouse, postcodes = Warehouse(spark, args.store), read_postcodes(spark, args.postcodes)
+    cards, rules = read_table(spark, "card_member", args.cards), _rules(args, COMPUTED_LIMIT_RULES)
+    imports = parquet_stream(spark, args.imports, schemas.MEMBER_SCORE_CHANGE)
+    scorer = ContinuousScorer(warehouse, postcodes, cards, imports, rules, args.group)
+    _run(scorer, transaction_stream(spark, args.broker, args.topic, args.group, args.batch_limit), args)
+
+
 @_command("cards", "scores", *_SCORER)
 def build_and_score(spark: SparkSession, args: Args) -> None:
     """Build and publish profiles from the store's ledger, then run the scorer against them."""
@@ -242,8 +265,10 @@ def refresh_scores(spark: SparkSession, args: Args) -> None:
 
 @_command("ledger", "cards", "scores", "store", *_RUNNING, *_LIMIT)
 def update_profiles(spark: SparkSession, args: Args) -> None:
-    """Keep a table of profiles current as files are added to a ledger folder."""
-    job = ProfileUpdater(Warehouse(spark, args.store).job("profile_updates"), *_members(spark, args), _rules(args))
+    """Keep the profiles, and the limits in the lookup, current as files are added to a ledger folder."""
+    warehouse, (cards, scores) = Warehouse(spark, args.store), _members(spark, args)
+    scores = warehouse.current_scores(scores)
+    job = ProfileUpdater(warehouse.job("profile_updates"), cards, scores, _rules(args), warehouse.lookup)
     _run(job, parquet_stream(spark, args.ledger, schemas.LEDGER), args)
     job.result().show(truncate=False)
 
@@ -269,6 +294,23 @@ def watch_verdicts(spark: SparkSession, args: Args) -> None:
     job.result().show(truncate=False)
 
 
+@_command("outcomes", "store", *_RUNNING)
+def watch_accuracy(spark: SparkSession, args: Args) -> None:
+    """Keep daily figures of fraud caught, fraud missed and false declines as outcomes arrive."""
+    warehouse = Warehouse(spark, args.store)
+    job = VerdictAccuracy(warehouse.job("verdict_accuracy"))
+    reports = parquet_stream(spark, args.outcomes, schemas.OUTCOME_REPORT)
+    _run(job, job.merge(warehouse.ledger.verdicts.stream(), reports), args)
+    job.result().show(truncate=False)
+
+
+@_command("outcomes", "store", *_LIMIT)
+def repair_profiles(spark: SparkSession, args: Args) -> None:
+    """Correct the verdicts that outcomes overturn, and repair those cards' limits and positions."""
+    reports = read_table(spark, "message_outcomes", args.outcomes)
+    repair.repair_profiles(Warehouse(spark, args.store), reports, _rules(args)).show()
+
+
 @_command("backlog", "lookup", "postcodes", "target", *_THRESHOLDS)
 def replay_backlog(spark: SparkSession, args: Args) -> None:
     """Judge a stored backlog of messages as one batch job, into TARGET/verdicts."""
@@ -296,6 +338,21 @@ def archive_ledger(spark: SparkSession, args: Args) -> None:
     maintenance.archive_ledger(spark, args.ledger, args.cutoff, args.target, _rules(args))
 
 
+@_command("store")
+def compact_store(spark: SparkSession, args: Args) -> None:
+    """Merge the store's ledger and log into few files per day, and its lookup by card. The scorer may keep running."""
+    warehouse = Warehouse(spark, args.store)
+    for table in (warehouse.ledger, warehouse.log.lines, *warehouse.lookup.tables):
+        table.compact()
+
+
+@_command("ledger", "cards", "scores", "database", "target", *_LIMIT)
+def publish_tables(spark: SparkSession, args: Args) -> None:
+    """Store the ledger, member, staging and lookup data under TARGET as named SQL tables."""
+    ledger = read_table(spark, "card_transactions", args.ledger)
+    sql_tables.publish_tables(ledger, *_members(spark, args), args.database, args.target, _rules(args))
+
+
 @_command("store", "data")
 def export_store(spark: SparkSession, args: Args) -> None:
     """Write the store's ledger and lookup as plain tables into a data folder that lacks them."""
@@ -337,7 +394,7 @@ def _jdbc_reading(args: Args) -> dict:
 
 def _increment(spark: SparkSession, args: Args) -> dict:
     return {
-        "source": jdbc_import(spark, args.url, args.table, **_jdbc_reading(args)),
+        "source": jdbc_import(spark, args.url, args.table, **_jdbc_reading(args), few_rows=True),
         "target_dir": args.target,
         "check_column": args.check_column,
         "last_value": args.last_value,

@@ -43,8 +43,8 @@ class ModelScorer(Scorer):
     ):
         super().__init__(warehouse, postcodes, rules, name)
         self.model, self.alert_above = model, alert_above
-        self.behaviour = KeyedTable(self.folder / "behaviour", _BEHAVIOUR, ["card_id"])
-        self.assessments = AppendTable(self.folder / "assessments", _ASSESSMENT)
+        self.behaviour = self.keep(KeyedTable(self.folder / "behaviour", _BEHAVIOUR, ["card_id"]))
+        self.assessments = self.keep(AppendTable(self.folder / "assessments", _ASSESSMENT))
         self.follow_ups.append(self._assess)
         if self.behaviour.version() == 0:
             self.behaviour.upsert(_remembered(card_uses(warehouse.ledger.read()), "txn_s", "row_id"), "opening")
@@ -59,7 +59,7 @@ class ModelScorer(Scorer):
         messages = timeline.where("NOT lead_in AND row_id IS NOT NULL")
         assessed = self.model.score(with_features(messages, "seq", "card_id", *OUTCOME, complete))
         assessed = assessed.withColumn("probability", F.expr("if(complete, probability, NULL)"))
-        self.assessments.append(assessed.withColumn("model_alert", F.col("probability") > self.alert_above), label)
+        self.assessments.write(assessed.withColumn("model_alert", F.col("probability") > self.alert_above), label)
         self.behaviour.upsert(_remembered(events, "seq"), label)
 
 

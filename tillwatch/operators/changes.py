@@ -1,11 +1,12 @@
 """Changes delivered by incremental imports, which may arrive late or twice."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.shaping import skew_join
 from tillwatch.operators.slices import Slices
+from tillwatch.rules import Rules
 from tillwatch.session import checkpoint
 
 
@@ -27,6 +28,17 @@ def usable_score_changes(changes: DataFrame) -> DataFrame:
     return changes.dropna(subset=["member_id", "score"])
 
 
+def score_effect(new_score: str, rules: Rules) -> Column:
+    """What going from `old_score` to `new_score` does to a card: blocked, cleared, none, or unknown given a null."""
+    was_blocked, is_blocked = F.col("old_score") < rules.min_score, F.col(new_score) < rules.min_score
+    return (
+        F.when(was_blocked == is_blocked, "none")
+        .when(is_blocked & ~was_blocked, "blocked")
+        .when(was_blocked & ~is_blocked, "cleared")
+        .otherwise("unknown")
+    )
+
+
 def card_holders(cards: DataFrame) -> DataFrame:
     """The distinct pairs of `card_id` and `member_id`."""
     return cards.select("card_id", "member_id").dropna().distinct()

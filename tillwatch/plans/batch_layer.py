@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import valid_time
 from tillwatch.operators import profiles
 from tillwatch.plans.ingest import load_member_files
 from tillwatch.rules import STANDARD_RULES, Rules
@@ -14,6 +15,17 @@ from tillwatch.storage.tables import stage_columnar
 from tillwatch.storage.warehouse import Warehouse
 
 
+def stage_orc(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite a staging table as ORC with Snappy and return its stored rows.
+
+    ORC's calendar lacks ten days of October 1582, so `txn_ts` is not stored but read again from `transaction_dt`.
+    """
+    stored = stage_columnar(rows.drop("txn_ts"), path)
+    if "txn_ts" not in rows.columns:
+        return stored
+    return stored.withColumn("txn_ts", valid_time("transaction_dt")).select(rows.columns)
+
+
 def run_batch_layer(
     spark: SparkSession, history_dir: str, export_dir: str, warehouse_dir: str, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
@@ -26,11 +38,12 @@ def run_batch_layer(
     warehouse = Warehouse(spark, warehouse_dir)
 
     def stage(rows: DataFrame, table: str) -> DataFrame:
-        return stage_columnar(rows, warehouse.staging(table))
+        return stage_orc(rows, warehouse.staging(table))
 
     def stage_scores() -> DataFrame:
         members = load_member_files(spark, export_dir, (warehouse.folder / "members").path)
-        return stage(profiles.lowest_card_score(members["card_member"], members["member_score"]), "card_score")
+        scores = warehouse.current_scores(members["member_score"])
+        return stage(profiles.lowest_card_score(members["card_member"], scores), "card_score")
 
     def stage_limits_and_positions() -> list[DataFrame]:
         warehouse.ledger.load(history_csv_scan(spark, history_dir))
@@ -79,6 +92,6 @@ def profile_upsert(lookup: Lookup, rebuilt: DataFrame) -> DataFrame:
 def profile_rebuild(
     warehouse: Warehouse, cards: DataFrame, scores: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Build profiles from the loaded and streamed rows of the ledger together, and stage them for publishing."""
-    rebuilt = profiles.card_profile(warehouse.ledger.read(), cards, scores, rules)
+    """Build profiles from the whole ledger and the current scores, and stage them for publishing."""
+    rebuilt = profiles.card_profile(warehouse.ledger.read(), cards, warehouse.current_scores(scores), rules)
     return stage_columnar(rebuilt, warehouse.staging("card_profile"), "parquet")

@@ -1,13 +1,17 @@
 """Keep an imported copy of a database table current without importing all of it again."""
 
+import string
 from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc, valid_time
 from tillwatch.operators.changes import newest_change
-from tillwatch.storage.folders import Folder
+from tillwatch.storage.folders import Folder, Notebook
 from tillwatch.storage.tables import AppendTable, MergedCopy, padded, schema_of
 
 _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
@@ -32,10 +36,10 @@ def incremental_append(
     table = AppendTable(folder, schema_of(source))
     if full_copy is not None:
         table.append(padded(full_copy, table.schema), "full-copy")
-    mark = _Mark(folder, source, check_column)
+    mark = ImportMark(folder, source, check_column)
     start = mark.start(last_value)
     start = mark.latest(table.read()) if start is None else start
-    new_rows = source.where(F.isnotnull(mark.value) if start is None else mark.value > mark.literal(start))
+    new_rows = source.where(mark.reaches(start) & (start is None or mark.value != mark.literal(start)))
     # A run that stopped before saving is repeated under the same label, so it finds its rows already there.
     appended = table.append(new_rows, f"run-{mark.runs + 1}")
     mark.save(start, mark.latest(appended))
@@ -60,10 +64,9 @@ def incremental_lastmodified(
     table = MergedCopy(folder, schema_of(source), list(key))
     if full_copy is not None:
         table.start_from(full_copy)
-    mark = _Mark(folder, source, check_column)
+    mark = ImportMark(folder, source, check_column)
     start = mark.start(last_value)
-    changed = source.dropna(subset=list(key))
-    changed = changed if start is None else changed.where(mark.value >= mark.literal(start))
+    changed = source.dropna(subset=list(key)).where(mark.reaches(start))
     reached = mark.latest(changed)
     if reached is not None:
         # The source is live, so the merge stops at the value that is about to be saved.
@@ -73,22 +76,23 @@ def incremental_lastmodified(
     return table.read()
 
 
-class _Mark:
+class ImportMark:
     """How far a table has been imported, kept as a whole number: the value itself, or a time in microseconds."""
 
     def __init__(self, table_folder: Folder, source: DataFrame, check_column: str):
         self.spark: SparkSession = source.sparkSession
-        self.folder = table_folder / "_last_value"
-        self.runs = sum(1 for _ in self.folder.names())
+        self.saved = Notebook(table_folder / "_last_value")
+        self.runs = self.saved.count()
         column_type = dict(source.dtypes)[check_column]
         self.is_time = column_type not in _WHOLE_NUMBERS
-        self.value = valid_time(check_column) if column_type == "string" else F.col(check_column)
+        self.text = F.col(check_column) if column_type == "string" else None
+        self.value = F.col(check_column) if self.text is None else valid_time(check_column)
 
     def start(self, last_value: str | None) -> int | None:
         """The value saved by the last run, else `last_value`, else None."""
-        saved = self.folder.read_note(str(self.runs))
-        if saved or last_value is None:
-            return int(saved) if saved else None
+        saved = self.saved.last()
+        if saved is not None or last_value is None:
+            return saved
         if not self.is_time:
             return int(last_value)
         return self.spark.sql("SELECT 1").select(F.unix_micros(utc(last_value))).first()[0]
@@ -97,6 +101,19 @@ class _Mark:
         """`mark` in the check column's own type, so that the comparison can be pushed to the source."""
         return F.timestamp_micros(F.lit(mark)) if self.is_time else F.lit(mark)
 
+    def reaches(self, mark: int | None) -> Column:
+        """Whether a row has a check value, and one at or past `mark` if that is given.
+
+        No source can apply the strict reading of a time text. It is therefore also given the beginnings that such a
+        text can have, which any database can look for, whatever the column's type and collation.
+        """
+        if mark is None:
+            return self.value.isNotNull()
+        reached = self.value >= self.literal(mark)
+        if self.text is None:
+            return reached
+        return reduce(or_, map(self.text.startswith, _beginnings_from(mark))) & reached
+
     def latest(self, rows: DataFrame) -> int | None:
         """The greatest check value among `rows`."""
         greatest = F.max(self.value)
@@ -105,4 +122,11 @@ class _Mark:
     def save(self, start: int | None, reached: int | None) -> None:
         """End the run, leaving the further of the two values for the next one."""
         known = [mark for mark in (start, reached) if mark is not None]
-        self.folder.write_note(str(self.runs + 1), str(max(known, default="")))
+        self.saved.add(max(known, default=None))
+
+
+def _beginnings_from(microseconds: int) -> list[str]:
+    """How a time text begins if it is year-first and of that day or a later one, or if it is day-first."""
+    day = (date(1970, 1, 1) + timedelta(microseconds=microseconds)).isoformat()
+    later = [day[:place] + digit for place, own in enumerate(day) for digit in string.digits if "0" <= own < digit]
+    return [day, *later, *(f"{number:02}-" for number in range(1, 32))]

@@ -1,15 +1,17 @@
-"""Housekeeping for the ledger. The jobs write new tables and leave their input as it is."""
+"""Housekeeping for the ledger. The jobs write new files and leave the existing ones as they are."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
+from tillwatch.functions.numbers import finite, total
 from tillwatch.functions.times import epoch_seconds, utc, valid_time
-from tillwatch.functions.verdicts import is_genuine
+from tillwatch.functions.verdicts import is_fraud, is_genuine
 from tillwatch.operators.profiles import last_n_genuine
 from tillwatch.rules import STANDARD_RULES, Rules
 from tillwatch.sources.tables import Tables, read_table
 from tillwatch.storage.folders import Folder
+from tillwatch.storage.ledger import Ledger
 from tillwatch.storage.tables import stage_columnar
 from tillwatch.storage.warehouse import Warehouse
 
@@ -56,11 +58,32 @@ def archive_ledger(
     return stage_columnar(tiered, target, "parquet", ["tier"])
 
 
-def export_store(warehouse: Warehouse, data_dir: str) -> None:
-    """Write a store's ledger and lookup as two plain tables of a data folder, in files of even size.
+def compact_ledger(ledger: Ledger) -> DataFrame:
+    """Merge the ledger's many small appends into few files per day, and describe each day as it is read back.
 
-    Reports read them there, and a new store opened from them is rid of the scorer's many small files.
+    A day has its loaded and streamed rows, its verdicts, the sum of its finite amounts, and the number of files
+    that held it before and hold it now. Rows without a valid time make up the day 'unknown'.
     """
+
+    def days_and_files() -> DataFrame:
+        day = F.coalesce(F.col("txn_date").cast("string"), F.lit("unknown"))
+        return ledger.as_recorded().withColumns({"txn_day": day, "file": F.input_file_name()})
+
+    before = days_and_files().groupBy("txn_day").agg(F.count_distinct("file").alias("files_before"))
+    ledger.compact()
+    after = days_and_files().groupBy("txn_day").agg(
+        F.count_if(F.isnull("seq")).alias("history_rows"),
+        F.count("seq").alias("streamed_rows"),
+        F.count_if(is_genuine()).alias("genuine_rows"),
+        F.count_if(is_fraud()).alias("fraud_rows"),
+        total(finite("amount")).alias("total_amount"),
+        F.count_distinct("file").alias("files_after"),
+    )
+    return after.join(before, "txn_day", "left").select(*after.columns[:-1], "files_before", "files_after")
+
+
+def export_store(warehouse: Warehouse, data_dir: str) -> None:
+    """Write a store's ledger and lookup as two plain tables of a data folder, where reports can read them."""
     tables = Tables(warehouse.spark, data_dir)
     for name, rows in (("card_transactions", warehouse.ledger.read()), ("card_lookup", warehouse.lookup.read())):
         rows.select(*schemas.fields(schemas.TABLES[name])).hint("rebalance").write.parquet(tables.path(name))

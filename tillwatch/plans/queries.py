@@ -1,15 +1,16 @@
 """The batch jobs over a data folder. Each writes into a new scratch folder and returns what it stored."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
 from tillwatch.functions.times import valid_time
-from tillwatch.operators import profiles
+from tillwatch.operators import profiles, scoring
 from tillwatch.operators.screening import OUTCOME
-from tillwatch.plans import batch_layer, incremental, maintenance, replay
+from tillwatch.plans import batch_layer, incremental, maintenance, repair, replay, score_import, sql_tables
 from tillwatch.session import scratch_folder
 from tillwatch.sources.tables import Tables
-from tillwatch.storage import tables as storage
 
 FULL_IMPORT_TIME = "2024-05-01 00:00:00"
 WEEKLY_REBUILDS = ("2024-05-08", "2024-05-15", "2024-05-22")
@@ -76,6 +77,29 @@ def incremental_lastmodified(spark: SparkSession, data_dir: str, last_value: str
     return after.select(*_CARD_COLUMNS, "modified_at")
 
 
+def score_import_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take changed credit scores through the four-hourly imports into the lookup, and list what each one changed."""
+    tables = Tables(spark, data_dir)
+    source, warehouse = tables.read("member_score_changes"), tables.scratch_warehouse()
+    return score_import.import_scores(source, "modified_at", None, warehouse, tables.cards, tables.scores)
+
+
+def chargeback_profile_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the stored messages, correct the verdicts that later outcomes overturn, and repair the cards' profiles."""
+    tables = Tables(spark, data_dir)
+    warehouse = tables.scratch_warehouse()
+    verdicts = scoring.replay_score(tables.messages, tables.lookup, tables.postcodes)
+    warehouse.lookup.move_positions(warehouse.ledger.record(verdicts, "replay", "backlog"), "backlog")
+    return repair.repair_profiles(warehouse, tables.outcomes)
+
+
+def warehouse_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ledger, member, staging and lookup data as the tables of a new SQL database, and describe them."""
+    tables, database = Tables(spark, data_dir), f"tillwatch_{uuid.uuid4().hex}"
+    sql_tables.publish_tables(tables.ledger, tables.cards, tables.scores, database, scratch_folder(spark, "database"))
+    return sql_tables.describe_tables(spark, database)
+
+
 def replay_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the stored messages in arrival order as one batch job, with the evidence behind each verdict."""
     inputs = map(Tables(spark, data_dir).path, ("pos_messages", "card_lookup", "zip_codes"))
@@ -107,4 +131,4 @@ def ledger_archive(spark: SparkSession, data_dir: str, cutoff: str = ARCHIVE_CUT
 
 
 def _staged(rows: DataFrame, table: str) -> DataFrame:
-    return storage.stage_columnar(rows, f"{scratch_folder(rows.sparkSession, 'staging')}/{table}")
+    return batch_layer.stage_orc(rows, f"{scratch_folder(rows.sparkSession, 'staging')}/{table}")

@@ -52,7 +52,7 @@ def feedback_replay(
     """
     ledger, lookup = warehouse.ledger, warehouse.lookup
     card_scores = checkpoint(lowest_card_score(cards, scores))
-    history = ledger.read().drop("member_id", "pos_id")
+    history = ledger.read().drop("member_id", "pos_id", "txn_date")
     cycles = []
     for cycle_no, received_in_cycle in enumerate(_cycle_filters(rebuild_times), start=1):
         label = f"cycle-{cycle_no}"
@@ -63,8 +63,7 @@ def feedback_replay(
             recorded = ledger.record(judged, "replay", label)
             history = recent.unionByName(recorded, allowMissingColumns=True).select(*history.columns)
         verdicts = ledger.verdicts.batch(label)
-        if not ledger.verdicts.has(f"cycle-{cycle_no + 1}"):
-            lookup.move_positions(verdicts, label)
+        lookup.move_positions(verdicts, label)
         cycles.append(verdicts.withColumn("cycle_no", F.lit(cycle_no)))
     return reduce(DataFrame.union, cycles)
 

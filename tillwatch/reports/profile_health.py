@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, positive
-from tillwatch.operators.changes import card_holders
+from tillwatch.operators.changes import card_holders, score_effect
 from tillwatch.operators.postcodes import with_place
 from tillwatch.operators.profiles import last_n_genuine, limit_and_position, lowest_member_score
 from tillwatch.operators.screening import geocode, profile_columns, travel_distance
@@ -17,19 +17,12 @@ def profile_drift(
 ) -> DataFrame:
     """For each card in both tables, how publishing `rebuilt` would change its limit, standing and position."""
     stored = profile_columns(lookup).withColumnsRenamed({"ucl": "old_ucl", "score": "old_score"})
-    was_blocked, is_blocked = F.col("old_score") < rules.min_score, F.col("score") < rules.min_score
-    score_change = (
-        F.when(was_blocked == is_blocked, "none")
-        .when(is_blocked & ~was_blocked, "blocked")
-        .when(was_blocked & ~is_blocked, "cleared")
-        .otherwise("unknown")
-    )
     return travel_distance(geocode(rebuilt.join(stored, "card_id"), postcodes)).select(
         "card_id",
         "old_ucl",
         F.col("ucl").alias("new_ucl"),
         (finite("ucl") / positive("old_ucl")).alias("ucl_ratio"),
-        score_change.alias("score_change"),
+        score_effect("score", rules).alias("score_change"),
         F.col("distance_km").alias("moved_km"),
         F.expr("unix_seconds(txn_ts) - unix_seconds(last_ts) AS time_shift_s"),
     )

@@ -28,6 +28,9 @@ VERDICT = (
     "speed_kmps DOUBLE, low_score BOOLEAN, over_ucl BOOLEAN, too_fast BOOLEAN, status STRING, reason STRING"
 )
 
+# A later report on what the message `seq` turned out to be; `report_id` is the order of delivery.
+OUTCOME_REPORT = "report_id BIGINT, seq BIGINT, outcome STRING, source STRING, decided_at TIMESTAMP"
+
 # Field order of a line in the postcode file.
 POSTCODE_LINE = "zip STRING, latitude DOUBLE, longitude DOUBLE, city STRING, state_name STRING, post_id STRING"
 TEXT_LINE = "file_name STRING, line_no BIGINT, line_text STRING"
@@ -36,6 +39,7 @@ TEXT_LINE = "file_name STRING, line_no BIGINT, line_text STRING"
 TABLES = {
     "card_transactions": LEDGER,
     "pos_messages": MESSAGE,
+    "message_outcomes": OUTCOME_REPORT,
     "card_lookup": LOOKUP,
     "card_member": CARD_MEMBER,
     "member_score": MEMBER_SCORE,

@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The table `name` under its declared schema, from Parquet or from a copy kept by incremental imports."""
     schema = schemas.TABLES[name]
     merged = MergedCopy.found_in(Folder(spark, path), schema)
-    return merged.read() if merged else spark.read.schema(schema).parquet(path).drop("batch")
+    return merged.read() if merged else spark.read.schema(schema).parquet(path).select(*schemas.fields(schema))
 
 
 def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
@@ -37,11 +37,11 @@ def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at `path` as a stream, those present now and those added later.
+    """The Parquet files at or under `path` as a stream, those present now and those added later.
 
     With `files_per_batch`, older files come first. Without it a micro-batch takes all waiting files.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder. Written as a glob, the path may also be a single file.
@@ -82,6 +82,11 @@ class Tables:
         """Raw terminal messages."""
         return self.read("pos_messages")
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """Chargebacks and other later reports on the messages."""
+        return self.read("message_outcomes")
+
     @property
     def cards(self) -> DataFrame:
         """Cards and the members who hold them."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import shortest_text
+from tillwatch.functions.times import utc_date
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import AppendTable
 
@@ -25,15 +26,17 @@ def _replace_each(text: Column, pairs) -> Column:
 
 
 class DecisionLog:
-    """A folder of text files. Each line starts with the message's `seq` and a tab, as files have no order."""
+    """Text files by day of arrival. Each line starts with the message's `seq` and a tab, as files have no order."""
 
     def __init__(self, folder: Folder):
-        self.lines = AppendTable(folder, "value STRING", "text")
+        schema = "value STRING, received_date DATE"
+        self.lines = AppendTable(folder, schema, "text", partition_by="received_date", partition_writes=True)
 
     def write(self, verdicts: DataFrame, label: str) -> None:
         """Log one batch of verdicts, once."""
         line = F.concat_ws("\t", "seq", _replace_each(log_line(), _ESCAPES))
-        self.lines.append(verdicts.select(line.alias("value")), label)
+        day = utc_date(F.unix_seconds("received_at"))
+        self.lines.write(verdicts.select(line.alias("value"), day.alias("received_date")), label)
 
     def read(self) -> DataFrame:
         """The log as `seq` and `log_line`."""

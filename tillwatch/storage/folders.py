@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -72,14 +74,18 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def write_note(self, name: str, text: str) -> None:
-        """Store a short text in a new file of this folder."""
-        draft = self.draft()
-        stream = self._files.create(draft._location)
+    def write_text(self, text: str) -> None:
+        """Make this path a file that holds `text`. A stop can leave it incomplete."""
+        stream = self._files.create(self._location)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Store a short text in a new file of this folder, which appears whole or not at all."""
+        draft = self.draft()
+        draft.write_text(text)
         draft.move_to(self / name)
 
     def read_note(self, name: str) -> str | None:
@@ -92,3 +98,36 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def last_numbered(entry: Callable[[int], Folder], known: int = 0) -> int:
+    """The last of the entries 1, 2, 3, ... that exists, or 0. The search gallops on from `known` and lists nothing."""
+    step = 1
+    while step:
+        if entry(known + step).exists():
+            known, step = known + step, 2 * step
+        else:
+            step //= 2
+    return known
+
+
+class Notebook:
+    """A value that changes now and then, kept as numbered notes of which the last one counts."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self._known = 0
+
+    def count(self) -> int:
+        """How many notes have been added."""
+        self._known = last_numbered(lambda number: self.folder / str(number), self._known)
+        return self._known
+
+    def last(self, default: Any = None) -> Any:
+        """The value noted last, or `default`."""
+        count = self.count()
+        return json.loads(self.folder.read_note(str(count))) if count else default
+
+    def add(self, value: Any) -> None:
+        """Note a value that JSON can hold."""
+        self.folder.write_note(str(self.count() + 1), json.dumps(value))

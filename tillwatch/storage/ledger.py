@@ -5,27 +5,35 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.ids import surrogate_row_id
+from tillwatch.functions.times import epoch_seconds, utc_date
 from tillwatch.operators.shaping import broadcast_if_small
 from tillwatch.storage.folders import Folder
-from tillwatch.storage.tables import AppendTable
+from tillwatch.storage.tables import AppendTable, KeyedTable, padded
 
 _ATTACHED = "_attached"
+_ATTACHED_COPY = "attached"
 _MAX_BROADCAST_FILES = 500_000
 
 
 class Ledger:
     """Loaded history and the scorer's verdicts, stored apart and read as one table.
 
-    Loaded rows remember their `file_name` and `line_no`. Verdicts keep their `seq` and their evidence.
+    Loaded rows remember their `file_name` and `line_no`. Verdicts keep their `seq` and their evidence, and stay as
+    they were given even when `corrections` overturn them. Loads, and verdicts once compacted, are partitioned by
+    `txn_date`, the UTC date of the row's valid time, so a filter on it reads only those days.
     """
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self.loaded = AppendTable(folder / "loaded", f"{schemas.LEDGER}, file_name STRING, line_no BIGINT")
-        self.verdicts = AppendTable(folder / "verdicts", f"row_id STRING, {schemas.VERDICT}")
+        loaded = f"{schemas.LEDGER}, txn_date DATE, file_name STRING, line_no BIGINT"
+        verdict = f"row_id STRING, {schemas.VERDICT}, txn_date DATE"
+        self.loaded = AppendTable(folder / "loaded", loaded, partition_by="txn_date", partition_writes=True)
+        self.verdicts = AppendTable(folder / "verdicts", verdict, partition_by="txn_date")
+        correction = "row_id STRING, card_id BIGINT, verdict STRING, status STRING"
+        self.corrections = KeyedTable(folder / "corrections", correction, ["row_id"])
 
     def attach(self, path: str) -> None:
-        """Make an existing Parquet ledger the start of this one. Its files are read in place, never copied."""
+        """Make an existing Parquet ledger the start of this one. Its files are read in place until `compact`."""
         address = Folder(self.folder.spark, path).absolute()
         attached = self.folder.read_note(_ATTACHED)
         if attached is None:
@@ -36,26 +44,41 @@ class Ledger:
     def load(self, history: DataFrame) -> None:
         """Append parsed history lines under ids of their own, leaving out lines that were loaded before."""
         line = F.to_json(F.struct("file_name", "line_no", *schemas.fields(schemas.TRANSACTION)))
-        rows = history.withColumn("row_id", surrogate_row_id(line))
-        loads = sum(1 for _ in self.loaded.folder.names())
+        rows = _dated(history.withColumn("row_id", surrogate_row_id(line)))
+        loads = self.loaded.version()
         if loads:
             files = broadcast_if_small(history.select("file_name").distinct(), _MAX_BROADCAST_FILES)
             rows = rows.join(self.loaded.read().join(files, "file_name", "left_semi"), "row_id", "left_anti")
-        self.loaded.append(rows, f"load-{loads + 1}")
+        self.loaded.write(rows, f"load-{loads + 1}")
 
     def record(self, verdicts: DataFrame, feed: str, label: str) -> DataFrame:
         """Append one batch of verdicts on messages from `feed`, once, and return the stored batch."""
-        return self.verdicts.append(verdicts.withColumn("row_id", surrogate_row_id(F.lit(feed), "seq")), label)
+        keys = {"row_id": surrogate_row_id(F.lit(feed), "seq"), "txn_date": utc_date(F.unix_seconds("txn_ts"))}
+        return self.verdicts.append(verdicts.withColumns(keys), label)
+
+    def compact(self) -> None:
+        """Bring all rows into few files per day. The scorer may go on appending, and an attached table is only read."""
+        if (attached := self._attached()) is not None:
+            self.loaded.write(padded(attached, self.loaded.schema), _ATTACHED_COPY)
+        self.verdicts.compact()
+
+    def as_recorded(self) -> DataFrame:
+        """All rows: the ledger columns and `txn_date`, plus `file_name`, `line_no` and `seq` where a row has them."""
+        attached, loaded = self._attached(), self.loaded.read()
+        if attached is not None and self._attached() is None:
+            # It was copied just now, and `loaded` may or may not hold the copy.
+            return self.as_recorded()
+        judged = self.verdicts.read().select(*schemas.fields(schemas.LEDGER), "txn_date", "seq")
+        rows = loaded.unionByName(judged, allowMissingColumns=True)
+        return rows if attached is None else rows.unionByName(attached, allowMissingColumns=True)
 
     def read(self) -> DataFrame:
-        """All rows: the ledger columns, plus `file_name`, `line_no` and `seq` where a row has them."""
-        judged = self.verdicts.read().select(*schemas.fields(schemas.LEDGER), "seq")
-        rows = self.loaded.read().unionByName(judged, allowMissingColumns=True)
-        attached = self.folder.read_note(_ATTACHED)
-        if attached is None:
+        """The rows `as_recorded`, with the corrected `status` where there is one."""
+        rows = self.as_recorded()
+        if self.corrections.version() == 0:
             return rows
-        opening = self.folder.spark.read.schema(schemas.LEDGER).parquet(attached)
-        return rows.unionByName(opening, allowMissingColumns=True)
+        corrected = rows.join(self.corrections.read().selectExpr("row_id", "status AS corrected"), "row_id", "left")
+        return corrected.withColumn("status", F.coalesce("corrected", "status")).drop("corrected")
 
     def with_origin(self) -> DataFrame:
         """All rows with their `origin`, history or stream, and their `source_id` there: the row id or the `seq`."""
@@ -64,3 +87,15 @@ class Ledger:
             "coalesce(CAST(seq AS STRING), row_id) AS source_id",
             *schemas.fields(schemas.LEDGER),
         )
+
+    def _attached(self) -> DataFrame | None:
+        """The rows of the attached table, unless there is none or they have been copied."""
+        address = self.folder.read_note(_ATTACHED)
+        if address is None or self.loaded.has(_ATTACHED_COPY):
+            return None
+        rows = self.folder.spark.read.schema(schemas.LEDGER).parquet(address)
+        return _dated(rows.select(*schemas.fields(schemas.LEDGER)))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("txn_date", utc_date(epoch_seconds("transaction_dt")))

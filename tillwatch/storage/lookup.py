@@ -10,59 +10,73 @@ from tillwatch.operators.ranking import first_per_group
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import KeyedTable
 
-_PROFILE = f"{schemas.LOOKUP}, txn_ts TIMESTAMP"
-_POSITION = "card_id BIGINT, postcode INT, transaction_dt STRING, txn_ts TIMESTAMP, last_seq BIGINT"
-_SCORE = "card_id BIGINT, score INT, modified_at TIMESTAMP, import_seq BIGINT"
+_TABLES = {
+    "profiles": f"{schemas.LOOKUP}, txn_ts TIMESTAMP, score_publish_no BIGINT",
+    "positions": "card_id BIGINT, postcode INT, transaction_dt STRING, txn_ts TIMESTAMP, last_seq BIGINT",
+    "limits": "card_id BIGINT, ucl DOUBLE",
+    "scores": "card_id BIGINT, score INT, modified_at TIMESTAMP, import_seq BIGINT",
+}
 
 
 class Lookup:
-    """One row per card, written by three jobs that may run at the same time.
+    """One row per card, written by jobs that may run at the same time.
 
-    The batch layer publishes whole profiles, the scorer moves positions, and the score refresh sets scores.
-    Each writes a table of its own. Every row notes how many publishes preceded it, so that for each cell of
-    the combined view the latest write wins.
+    The batch layer publishes whole profiles, the scorer moves positions, and other jobs renew limits and refresh
+    scores. Each writes a table of its own, so none undoes another. Every row notes how many publishes preceded it,
+    so that for each cell of the combined view the latest write wins.
     """
 
     def __init__(self, folder: Folder):
-        self.profiles, self.positions, self.scores = (
-            KeyedTable(folder / name, f"{schema}, publish_no BIGINT", ["card_id"])
-            for name, schema in (("profiles", _PROFILE), ("positions", _POSITION), ("scores", _SCORE))
-        )
+        self.tables = [
+            KeyedTable(folder / name, f"{schema}, publish_no BIGINT", ["card_id"]) for name, schema in _TABLES.items()
+        ]
+        self.profiles, self.positions, self.limits, self.scores = self.tables
 
     def publish(self, profiles: DataFrame, label: str | None = None) -> None:
         """Replace the listed cards whole, in one step, and keep all others."""
-        self.profiles.upsert(self._stamped(profiles, ahead=1), label)
+        stamped = self._stamped(profiles, ahead=1)
+        self.profiles.upsert(stamped.withColumn("score_publish_no", F.col("publish_no")), label)
+
+    def publish_keeping_scores(self, profiles: DataFrame) -> None:
+        """Replace the limit and position of those listed cards that the lookup has, in one step."""
+        scores = self.profiles.read(profiles.select("card_id")).select("card_id", "score", "score_publish_no")
+        self.profiles.upsert(self._stamped(profiles.join(scores, "card_id"), ahead=1))
 
     def move_positions(self, verdicts: DataFrame, label: str) -> None:
         """Move each card to its last genuine message among `verdicts`."""
         last = first_per_group(verdicts.where(is_genuine()), ["card_id"], [F.desc("seq")])
         self.positions.upsert(self._stamped(last.withColumn("last_seq", F.col("seq"))), label)
 
+    def set_limits(self, limits: DataFrame, label: str) -> None:
+        """Give each card its new `ucl`, unless that is null. No card is added."""
+        self.limits.upsert(self._stamped(limits.where("ucl IS NOT NULL")), label)
+
     def set_scores(self, card_changes: DataFrame, label: str) -> None:
-        """Give each card its newest score change, unless it already has a newer one."""
+        """Give each card its newest score change, unless it already has a newer one. No card is added."""
         known = self.scores.read(among=card_changes.select("card_id").distinct())
         self.scores.upsert(self._stamped(newer_changes(card_changes, known, ["card_id"])), label)
 
-    def read(self, cards: DataFrame | None = None) -> DataFrame:
-        """The current lookup, or only the rows of `cards`, a table of `card_id`s.
+    def read(self, cards: DataFrame | None = None, refreshed_scores: bool = True) -> DataFrame:
+        """The current lookup, or only the rows of `cards`, a table of `card_id`s, read from their buckets alone.
 
-        Besides the profile it holds `last_seq`, the message that set the position, and `score_modified_at`,
-        the time of the change that set the score. Both are null while the published value stands.
+        Besides the profile it holds `last_seq`, the message that set the position, and `score_modified_at`, the
+        time of the change that set the score. Both are null while the published value stands. Without
+        `refreshed_scores`, every score is the published one.
         """
-        positions = self.positions.read(cards).select("card_id", F.struct("*").alias("moved"))
-        scores = self.scores.read(cards).select("card_id", F.struct("*").alias("rescored"))
-        cells = self.profiles.read(cards).join(positions, "card_id", "left").join(scores, "card_id", "left")
-        moved, rescored = "moved.publish_no >= publish_no", "rescored.publish_no >= publish_no"
-        return cells.selectExpr(
-            "card_id",
-            "ucl",
-            f"if({moved}, moved.postcode, postcode) AS postcode",
-            f"if({moved}, moved.transaction_dt, transaction_dt) AS transaction_dt",
-            f"if({moved}, moved.txn_ts, txn_ts) AS txn_ts",
-            f"if({moved}, moved.last_seq, NULL) AS last_seq",
-            f"if({rescored}, rescored.score, score) AS score",
-            f"if({rescored}, rescored.modified_at, NULL) AS score_modified_at",
-        )
+        rows = self.profiles.read(cards)
+        cells = {name: name for name in ("card_id", "ucl", "postcode", "transaction_dt", "txn_ts")}
+        cells |= {"last_seq": "bigint(NULL)", "score": "score", "score_modified_at": "timestamp(NULL)"}
+        position = {name: name for name in ("postcode", "transaction_dt", "txn_ts", "last_seq")}
+        overlays = [(self.positions, "publish_no", position), (self.limits, "publish_no", {"ucl": "ucl"})]
+        if refreshed_scores:
+            overlays.append((self.scores, "score_publish_no", {"score": "score", "score_modified_at": "modified_at"}))
+        for table, published, replaced in overlays:
+            if table.version():
+                later = table.folder.name
+                rows = rows.join(table.read(cards).selectExpr("card_id", f"struct(*) AS {later}"), "card_id", "left")
+                for cell, source in replaced.items():
+                    cells[cell] = f"if({later}.publish_no >= {published}, {later}.{source}, {cells[cell]})"
+        return rows.selectExpr(*(f"{value} AS {cell}" for cell, value in cells.items()))
 
     def _stamped(self, rows: DataFrame, ahead: int = 0) -> DataFrame:
         return rows.withColumn("publish_no", F.lit(self.profiles.version() + ahead).cast("bigint"))

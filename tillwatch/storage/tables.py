@@ -1,24 +1,29 @@
 """Three ways to store a DataFrame: overwrite it, append it once, or upsert it by key.
 
-Appends and upserts write to a hidden draft and then rename it under a label chosen by the caller. A job
-that stops half-way therefore leaves nothing visible, and its retry finds the label and writes nothing
-twice. Stored files are never changed, so a reader is not disturbed by a later write. A table has one
-writer at a time.
+Appends and upserts write to a hidden draft and then rename it, under the next number and a label chosen by the
+caller. A job that stops half-way therefore leaves nothing visible, and its retry finds the label and writes nothing
+twice. Stored files are never changed, so a reader is not disturbed by a later write or by compaction. A table has
+one writer at a time, and may be compacted beside it.
 """
 
+import math
 import re
+import uuid
 from collections.abc import Sequence
-from typing import Self
+from contextlib import suppress
+from functools import reduce
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.shaping import skew_join
 from tillwatch.schemas import fields
-from tillwatch.storage.folders import Folder
+from tillwatch.storage.folders import Folder, Notebook, last_numbered
 
+BUCKET_BYTES = 2**21
+WRITES_BEFORE_COMPACTION = 16
 _KEY_NOTE = "_merged_by"
 
 
@@ -51,117 +56,214 @@ def _checked(label: str) -> str:
     return label
 
 
+class _Run(NamedTuple):
+    """Consecutive writes, up to number `last`, compacted into one folder."""
+
+    name: str
+    last: int
+    size: int
+    buckets: int
+
+
 class AppendTable:
-    """An append-only table. Each labelled batch is a partition, `batch=<label>/`, so any tool can read it."""
+    """An append-only table. Each write is a partition, `write_no=<n>/write_label=<label>/`, that any tool can read.
+
+    `compact` copies the writes into runs, whose number grows only with the logarithm of the table's size. A reader
+    opens the runs and the writes since, and never lists the table's folder.
+
+    Args:
+        partition_by: a column by which runs are partitioned; with `partition_writes`, single writes are too.
+        find_by: the columns by which rows are looked up. Runs are partitioned by a hash of them into buckets of
+            about `BUCKET_BYTES`, so what `read(among)` scans follows the keys asked for and not the table's size.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+        partition_writes: bool = False,
+        find_by: Sequence[str] = (),
+    ):
+        self.folder, self.schema, self.file_format, self.find_by = folder, schema, file_format, list(find_by)
+        self._run_partitions = [partition_by] if partition_by else []
+        self._write_partitions = self._run_partitions if partition_writes else []
+        self._run_lists = Notebook(folder / "_compactions")
+        self._opened_runs: dict[_Run, DataFrame] = {}
+        self._known_version = 0
+
+    def version(self) -> int:
+        """How many writes the table has had."""
+        return self._state()[1].stop - 1
 
-    def __init__(self, folder: Folder, schema: str, file_format: str = "parquet"):
-        self.folder = folder
-        self.schema = schema
-        self.file_format = file_format
+    def number_of(self, label: str) -> int | None:
+        """The number of the write `label`, or None if there has been none."""
+        number = (self.folder / "_labels").read_note(_checked(label))
+        return int(number) if number and (self._write(int(number)) / f"write_label={label}").exists() else None
 
     def has(self, label: str) -> bool:
-        """Whether the batch `label` has been appended."""
-        return self._partition(label).exists()
+        """Whether the write `label` has been made."""
+        return self.number_of(label) is not None
 
-    def is_empty(self, without: str | None = None) -> bool:
-        """Whether no batch has been appended, other than `without`."""
-        return all(name.removeprefix("batch=") == without for name in self.folder.names())
+    def has_seen(self, label: str) -> bool:
+        """Whether a write `label` was ever attempted, even if its files have been expired since."""
+        return (self.folder / f"_labels/{_checked(label)}").exists()
+
+    def write(self, rows: DataFrame, label: str) -> None:
+        """Store `rows` as the write `label`, unless it is already there."""
+        if self.has(label):
+            return
+        draft = self.folder.draft()
+        rows = rows.select(*fields(self.schema))
+        rows = rows.hint("rebalance", *self._write_partitions) if self._write_partitions else rows
+        rows.write.partitionBy(self._write_partitions).save((draft / f"write_label={label}").path, self.file_format)
+        number = self.version() + 1
+        (self.folder / f"_labels/{label}").write_text(str(number))
+        draft.move_to(self._write(number))
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Store `rows` as the batch `label`, unless it is already there, and return the stored batch."""
-        if not self.has(label):
-            draft = self.folder.draft()
-            rows.select(*fields(self.schema)).write.format(self.file_format).save(draft.path)
-            draft.move_to(self._partition(label))
+        """`write` the rows and return them as they are stored under that label."""
+        self.write(rows, label)
         return self.batch(label)
 
     def batch(self, label: str) -> DataFrame:
-        """The rows of one batch."""
-        return self._load(self.folder.spark.read, self._partition(label))
-
-    def read(self, without: str | None = None) -> DataFrame:
-        """All rows appended so far, except the batch `without`. Later appends do not show up in the result."""
-        if self.is_empty(without):
-            return no_rows(self.folder.spark, self.schema)
-        rows = self._load(self.folder.spark.read, self.folder)
-        if without is None:
-            return rows
-        return rows.where(F.expr("split_part(_metadata.file_path, '/', -2)") != self._partition(without).name)
+        """The rows of one write."""
+        return self._load_writes([self.number_of(label)]).drop("write_no")
+
+    def read(self, among: DataFrame | None = None, without: str | None = None, since: int = 0) -> DataFrame:
+        """The rows stored so far. Later writes do not show up in the result.
+
+        Args:
+            among: only rows that match one of these, which have at least the columns `find_by`.
+            without: not the rows of the write with this label.
+            since: only the rows of writes after this `version`.
+        """
+        runs, writes = self._state()
+        left_out = without and self.number_of(without)
+        wanted = [number for number in writes if number > since and number != left_out]
+        rows = self._load([run for run in runs if run.last > since], wanted, among)
+        if since or left_out:
+            rows = rows.where(f"write_no > {since} AND write_no != {left_out or 0}")
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return (self._current(rows) if len(runs) + len(writes) > 1 else rows).select(*fields(self.schema))
 
     def stream(self) -> DataFrame:
-        """All rows as a stream that picks up each batch when it is appended."""
+        """All rows, with their `write_no`, as a stream that picks up each write once and never sees a run."""
         if not self.folder.exists():
             self.folder.create()
-        return self._load(self.folder.spark.readStream, self.folder)
-
-    def _partition(self, label: str) -> Folder:
-        return self.folder / f"batch={_checked(label)}"
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
-        return reader.load(folder.path, self.file_format, self.schema, recursiveFileLookup=True)
-
+        reader = self.folder.spark.readStream.option("recursiveFileLookup", True)
+        write_no = F.regexp_extract("_metadata.file_path", r".*/write_no=(\d+)/", 1).cast("bigint")
+        return reader.load(self.folder.path, self.file_format, self.schema).withColumn("write_no", write_no)
 
-class KeyedTable:
-    """A table with one row per key, whose rows are replaced by key.
-
-    Write number n goes to `<n>/<label>/` and holds only its own rows, which readers lay over the earlier ones.
-    Every 4th write also takes in the three before it, every 16th the fifteen before it, and so on. A reader thus
-    opens a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
+    def live_parts(self) -> list[Folder]:
+        """The folders that a reader opens. Other runs can be expired, as can other writes that every job has read."""
+        runs, writes = self._state()
+        return [*(self._run(run.name) for run in runs), *map(self._write, writes)]
+
+    def needs_compaction(self) -> bool:
+        """Whether readers have to open many writes, or lookups to scan large ones."""
+        writes = self._state()[1]
+        if len(writes) >= WRITES_BEFORE_COMPACTION:
+            return True
+        return bool(self.find_by) and self._size(writes) > WRITES_BEFORE_COMPACTION * BUCKET_BYTES
+
+    def compact(self) -> None:
+        """Copy the writes since the last run into a new one, along with any runs that are not much larger.
+
+        The new run counts only once a note lists it, so a stop at any point leaves the table as it was.
+        """
+        runs, writes = self._state()
+        if not writes:
+            return
+        size, taken_in = self._size(writes), []
+        while runs and runs[-1].size <= max(2 * size, BUCKET_BYTES):
+            taken_in.append(runs.pop())
+            size += taken_in[-1].size
+        rows, partitions, buckets = self._current(self._load(taken_in, writes)), list(self._run_partitions), 1
+        if self.find_by and size > BUCKET_BYTES:
+            buckets = 2 ** math.ceil(math.log2(size / BUCKET_BYTES))
+            rows = rows.withColumn("bucket", self._bucket(buckets))
+            partitions.append("bucket")
+        if self.file_format == "text":
+            rows = rows.drop("write_no")
+        folder = self._run(uuid.uuid4().hex)
+        rows.hint("rebalance", *partitions).write.partitionBy(partitions).save(folder.path, self.file_format)
+        # If another job has compacted the table in this very moment, its runs serve as well.
+        with suppress(FileExistsError):
+            self._run_lists.add([*runs, _Run(folder.name, writes[-1], folder.size(), buckets)])
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows of several writes that no later write has replaced."""
+        return rows
+
+    def _state(self) -> tuple[list[_Run], range]:
+        """The runs, oldest first, and the numbers of the writes after them."""
+        runs = [_Run(*run) for run in self._run_lists.last([])]
+        compacted = runs[-1].last if runs else 0
+        self._known_version = version = last_numbered(self._write, max(compacted, self._known_version))
+        return runs, range(compacted + 1, version + 1)
+
+    def _write(self, number: int) -> Folder:
+        return self.folder / f"write_no={number}"
+
+    def _run(self, name: str) -> Folder:
+        return self.folder / f"_runs/{name}"
+
+    def _size(self, writes: range) -> int:
+        return sum(self._write(number).size() for number in writes)
+
+    def _bucket(self, buckets: int) -> Column:
+        key = ", ".join(f"CAST({name} AS {fields(self.schema)[name]})" for name in self.find_by)
+        return F.expr(f"int(pmod(xxhash64({key}), {buckets}))")
+
+    def _load(self, runs: list[_Run], writes: Sequence[int], among: DataFrame | None = None) -> DataFrame:
+        """The rows with their `write_no`, but for buckets without any of `among`. A run is listed only once."""
+        self._opened_runs = opened = {run: self._opened_runs.get(run) or self._load_run(run) for run in runs}
+        parts = list(opened.values())
+        most_buckets = max((run.buckets for run in runs), default=1)
+        if among is not None and most_buckets > 1:
+            wanted = [bucket for (bucket,) in among.select(self._bucket(most_buckets)).distinct().collect()]
+            lists = (", ".join(map(str, {-1, *(bucket % run.buckets for bucket in wanted)})) for run in runs)
+            parts = [part.where(f"coalesce(bucket, 0) IN ({buckets})") for part, buckets in zip(parts, lists)]
+        parts = [part.drop("bucket") if self.find_by else part for part in parts]
+        if writes:
+            parts.append(self._load_writes(writes))
+        return reduce(DataFrame.unionByName, parts or [no_rows(self.folder.spark, f"{self.schema}, write_no BIGINT")])
+
+    def _load_run(self, run: _Run) -> DataFrame:
+        reader, path = self.folder.spark.read, self._run(run.name).path
+        if self.file_format == "text":
+            return reader.load(path, "text", self.schema).withColumn("write_no", F.lit(run.last))
+        added = "write_no BIGINT, bucket INT" if self.find_by else "write_no BIGINT"
+        return reader.load(path, self.file_format, f"{self.schema}, {added}")
+
+    def _load_writes(self, writes: Sequence[int]) -> DataFrame:
+        paths, schema = [self._write(number).path for number in writes], f"{self.schema}, write_no BIGINT"
+        rows = self.folder.spark.read.load(paths, self.file_format, schema, basePath=self.folder.path)
+        if "write_label" not in rows.columns:
+            # Partitioned writes without rows have no files, and so no partitions.
+            return no_rows(self.folder.spark, schema)
+        return rows.select(*fields(schema))
+
+
+class KeyedTable(AppendTable):
+    """A table with one row per `key`: a write holds only its own rows, which readers lay over the earlier ones.
+
+    Rows are looked up by the whole key, or by the part of it given as `find_by`.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: list[str]):
-        self.folder = folder
-        self.schema = schema
+    def __init__(self, folder: Folder, schema: str, key: list[str], find_by: Sequence[str] = ()):
+        super().__init__(folder, schema, find_by=find_by or key)
         self.key = key
-        self._seen_version = int(max(folder.names(), default=0))
-
-    def version(self) -> int:
-        """How many writes the table has had."""
-        version = self._seen_version
-        while self._part(version + 1).exists():
-            version += 1
-        self._seen_version = version
-        return version
-
-    def live_parts(self) -> list[Folder]:
-        """The folders that make up the current rows, oldest first. All others can be expired."""
-        return self._parts_between(0, self.version())
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows. `among`, which holds key columns, narrows them before anything is shuffled."""
-        parts = self.live_parts()
-        if not parts:
-            return no_rows(self.folder.spark, self.schema)
-        rows = self._load(parts)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        return self._newest(rows) if len(parts) > 1 else rows.select(*fields(self.schema))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Let `rows`, one per key, replace the stored rows with those keys, unless a live part has this `label`."""
-        if label is not None and any((part / _checked(label)).exists() for part in self.live_parts()):
-            return
-        version = self.version() + 1
-        rows = rows.select(*fields(self.schema))
-        if taken_in := self._parts_between(version - _writes_held(version), version - 1):
-            rows = self._newest(self._load(taken_in).union(rows.withColumn("_version", F.lit(version))))
-        draft = self.folder.draft()
-        rows.write.parquet((draft / (label or "rows")).path)
-        draft.move_to(self._part(version))
-
-    def _part(self, version: int) -> Folder:
-        return self.folder / f"{version:012d}"
+        """Let `rows`, one per key, replace the stored rows with those keys, unless a write has this `label`."""
+        self.write(rows, label or uuid.uuid4().hex)
 
-    def _parts_between(self, after: int, last: int) -> list[Folder]:
-        return [] if last <= after else [*self._parts_between(after, last - _writes_held(last)), self._part(last)]
-
-    def _load(self, parts: list[Folder]) -> DataFrame:
-        paths = [part.path for part in parts]
-        files = self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-        return files.withColumn("_version", F.expr("bigint(split_part(_metadata.file_path, '/', -3))"))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.key, [F.desc("_version")]).select(*fields(self.schema))
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.key, [F.desc("write_no")])
 
 
 class MergedCopy:
@@ -187,8 +289,3 @@ class MergedCopy:
         """The current rows. A key's change replaces all its rows in the full copy."""
         changes = self.changes.read()
         return changes.unionByName(skew_join(self.full_copy.read(), changes, self.changes.key, "left_anti"))
-
-
-def _writes_held(version: int) -> int:
-    """How many writes the part `version` holds: the largest power of four that divides its number."""
-    return 4 * _writes_held(version // 4) if version % 4 == 0 else 1

@@ -4,10 +4,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch import schemas
+from tillwatch.operators.shaping import skew_join
 from tillwatch.storage.decision_log import DecisionLog
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.ledger import Ledger
 from tillwatch.storage.lookup import Lookup
+from tillwatch.storage.tables import AppendTable, MergedCopy
 
 
 class Warehouse:
@@ -19,6 +22,19 @@ class Warehouse:
         self.ledger = Ledger(self.folder / "ledger")
         self.lookup = Lookup(self.folder / "lookup")
         self.log = DecisionLog(self.folder / "decision_log")
+        self.score_imports = AppendTable(self.folder / "score_imports", schemas.MEMBER_SCORE_CHANGE)
+
+    def member_scores(self) -> MergedCopy:
+        """The store's copy of the members' credit scores, into which imports are merged."""
+        return MergedCopy(self.folder / "member_score", schemas.MEMBER_SCORE_CHANGE, ["member_id"])
+
+    def current_scores(self, scores: DataFrame) -> DataFrame:
+        """A full copy of the `scores` under the changes imported since, so that a rebuild undoes none of them."""
+        merged = MergedCopy.found_in(self.folder / "member_score", schemas.MEMBER_SCORE_CHANGE)
+        if merged is None:
+            return scores
+        changed = merged.changes.read().select("member_id", "score")
+        return changed.unionByName(skew_join(scores.select("member_id", "score"), changed, "member_id", "left_anti"))
 
     def open_from(self, ledger_path: str, lookup: DataFrame) -> Self:
         """Start from an existing Parquet ledger and lookup, changing neither. Doing it again has no effect."""

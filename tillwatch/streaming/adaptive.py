@@ -13,6 +13,8 @@ from tillwatch.storage.tables import KeyedTable
 from tillwatch.storage.warehouse import Warehouse
 from tillwatch.streaming.scorer import Scorer
 
+_AMOUNTS = "card_id BIGINT, amounts ARRAY<DOUBLE>"
+
 
 class AdaptiveScorer(Scorer):
     """A scorer that works out a card's limit again after each of its genuine verdicts.
@@ -24,7 +26,7 @@ class AdaptiveScorer(Scorer):
         self, warehouse: Warehouse, postcodes: DataFrame, rules: Rules = COMPUTED_LIMIT_RULES, name: str = "scorer"
     ):
         super().__init__(warehouse, postcodes, rules, name)
-        self.amounts = KeyedTable(self.folder / "amounts", "card_id BIGINT, amounts ARRAY<DOUBLE>", ["card_id"])
+        self.amounts = self.keep(KeyedTable(self.folder / "amounts", _AMOUNTS, ["card_id"]))
         self.follow_ups.append(self._remember_amounts)
         if self.amounts.version() == 0:
             self.amounts.upsert(_oldest_first(last_n_genuine(warehouse.ledger.read(), rules.history_size)), "opening")

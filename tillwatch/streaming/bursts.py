@@ -7,7 +7,7 @@ from tillwatch.functions.times import period_start
 from tillwatch.functions.verdicts import has_verdict, is_fraud
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import AppendTable, KeyedTable
-from tillwatch.streaming.job import StreamingJob, earlier_rows
+from tillwatch.streaming.job import StreamingJob
 
 _TALLY = "pos_id BIGINT, step_s BIGINT, declined_card BIGINT, messages BIGINT, declines BIGINT"
 _ALERT = "pos_id BIGINT, window_start TIMESTAMP, messages BIGINT, declines BIGINT, declined_cards BIGINT"
@@ -17,8 +17,8 @@ class TerminalBursts(StreamingJob):
     """Keeps one alert per terminal and sliding window of event time that holds `min_declines` FRAUD verdicts.
 
     Verdicts are tallied per terminal, slide step and declined card, and the windows that a batch touches are
-    counted again from the tallies. So a late verdict corrects its alerts, and the distinct cards of a very busy
-    terminal are counted by a shuffle instead of being held in one set.
+    counted again from their own tallies. So a late verdict corrects its alerts, and the distinct cards of a very
+    busy terminal are counted by a shuffle instead of being held in one set.
     """
 
     def __init__(self, folder: Folder, window_s: int = 600, slide_s: int = 300, min_declines: int = 3):
@@ -26,8 +26,8 @@ class TerminalBursts(StreamingJob):
             raise ValueError("the window must be a whole number of slide steps")
         super().__init__(folder)
         self.window_s, self.slide_s, self.min_declines = window_s, slide_s, min_declines
-        self.tallies = AppendTable(folder / "tallies", _TALLY)
-        self.alerts = KeyedTable(folder / "alerts", _ALERT, ["pos_id", "window_start"])
+        self.tallies = self.keep(AppendTable(folder / "tallies", _TALLY, find_by=["pos_id", "step_s"]))
+        self.alerts = self.keep(KeyedTable(folder / "alerts", _ALERT, ["pos_id", "window_start"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(has_verdict() & F.isnotnull("pos_id")).select(
@@ -41,7 +41,9 @@ class TerminalBursts(StreamingJob):
             F.count("*").alias("messages"), F.count("declined_card").alias("declines")
         )
         fresh = self.tallies.append(counted, label)
-        earlier = earlier_rows(self.tallies, label, fresh, "step_s", self.window_s)
+        reach_s = self.window_s - self.slide_s
+        steps = F.expr(f"explode(sequence(step_s - {reach_s}, step_s + {reach_s}, {self.slide_s})) AS step_s")
+        earlier = self.tallies.read(fresh.select("pos_id", steps).distinct(), without=label)
         key = self.alerts.key
         touched = self._per_window(fresh)
         tallies = touched.unionByName(self._per_window(earlier).join(touched.select(*key).distinct(), key, "left_semi"))

@@ -5,45 +5,50 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.messages import parse_transactions
 from tillwatch.operators.ranking import first_per_group
-from tillwatch.operators.shaping import spread
+from tillwatch.operators.shaping import skew_join, spread
 from tillwatch.rules import STANDARD_RULES, Rules
+from tillwatch.schemas import fields
 from tillwatch.session import cached
 from tillwatch.storage.tables import AppendTable
 from tillwatch.storage.warehouse import Warehouse
-from tillwatch.streaming.job import earlier_rows
 from tillwatch.streaming.scorer import Scorer
 
 _ANSWER = "seq BIGINT, first_seq BIGINT, redelivered BOOLEAN, card_id BIGINT, status STRING, reason STRING"
+_CONTENT = "member_id BIGINT, amount DOUBLE, pos_id BIGINT, postcode INT, txn_ts TIMESTAMP"
 
 
 class DedupScorer(Scorer):
     """A scorer that answers a redelivery with the first verdict, where the plain one would decline it.
 
-    Only first deliveries are judged and reach the ledger. The ledger is also how redeliveries are recognised,
-    so that works across restarts and however far apart they arrive. `answers` has a row for every message.
+    Only first deliveries are judged and reach the ledger. Every delivery is stored by its card and time, and a
+    batch looks up just those of its own messages, so this works across restarts and however far apart they arrive.
     """
 
     def __init__(self, warehouse: Warehouse, postcodes: DataFrame, rules: Rules = STANDARD_RULES, name: str = "scorer"):
         super().__init__(warehouse, postcodes, rules, name)
-        self.answers = AppendTable(self.folder / "answers", _ANSWER)
+        deliveries = AppendTable(self.folder / "deliveries", f"{_ANSWER}, {_CONTENT}", find_by=["card_id", "txn_ts"])
+        self.deliveries = self.keep(deliveries)
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(parse_transactions(spread(batch))) as transactions:
             deliveries = _with_identity(transactions)
-            firsts = _first(deliveries)
-            recorded = earlier_rows(self.warehouse.ledger.verdicts, label, transactions, "txn_ts")
-            earlier = _first(_with_identity(recorded).join(firsts, "identity", "left_semi"))
-            with cached(firsts.join(earlier, "identity", "left_anti").drop("identity")) as unseen:
-                judged = earlier.unionByName(_with_identity(self.record(unseen, label)))
-            answers = deliveries.join(judged.selectExpr("identity", "seq AS first_seq", "status", "reason"), "identity")
-            self.answers.append(answers.withColumn("redelivered", F.expr("seq != first_seq")), label)
+            moments = transactions.select(*self.deliveries.find_by).dropna().distinct()
+            earlier = _with_identity(self.deliveries.read(moments, without=label).where("NOT redelivered"))
+            with cached(_first(deliveries).join(earlier, "identity", "left_anti").drop("identity")) as unseen:
+                judged = earlier.unionByName(_with_identity(self.record(unseen, label)), allowMissingColumns=True)
+            verdicts = judged.selectExpr("identity", "seq AS first_seq", "status", "reason")
+            answers = skew_join(deliveries, verdicts, "identity")
+            self.deliveries.write(answers.withColumn("redelivered", F.expr("seq != first_seq")), label)
+
+    def result(self) -> DataFrame:
+        """The answer to every message so far, with the `first_seq` under which its transaction was judged."""
+        return self.deliveries.read().select(*fields(_ANSWER))
 
 
 def _with_identity(messages: DataFrame) -> DataFrame:
     """Add what makes two messages the same transaction. One without a card or a time matches only itself."""
     unmatchable = F.expr("if(card_id IS NULL OR txn_ts IS NULL, seq, NULL) AS unmatchable")
-    content = ("card_id", "member_id", "amount", "pos_id", "postcode", "txn_ts")
-    return messages.withColumn("identity", F.struct(*content, unmatchable))
+    return messages.withColumn("identity", F.struct("card_id", *fields(_CONTENT), unmatchable))
 
 
 def _first(deliveries: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ class HeavyHitters(StreamingJob):
     def __init__(self, folder: Folder, size: int = 1000):
         super().__init__(folder)
         self.size = size
-        self.summaries = KeyedTable(folder / "summaries", _SUMMARY, ["key_type"])
+        self.summaries = self.keep(KeyedTable(folder / "summaries", _SUMMARY, ["key_type"]))
 
     def process(self, batch: DataFrame, label: str) -> None:
         keys = parse_transactions(spread(batch)).selectExpr(_KEYS).dropna()

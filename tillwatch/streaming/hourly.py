@@ -31,7 +31,7 @@ class _HourlyFigures(StreamingJob):
 
     def __init__(self, folder: Folder, schema: str, key: list[str]):
         super().__init__(folder)
-        self.table = KeyedTable(folder / "hours", schema, key)
+        self.table = self.keep(KeyedTable(folder / "hours", schema, key))
 
     def process(self, batch: DataFrame, label: str) -> None:
         with computed_batch(batch) as changed:

@@ -2,11 +2,11 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.session import cached
@@ -19,6 +19,8 @@ class StreamingJob(ABC):
 
     After a failure Spark delivers the unfinished batch again, with the same rows and the same label. Jobs pass
     that label to every write, so each write takes effect exactly once.
+
+    The job's `tables` are compacted in the background, so no micro-batch waits for a merge or opens many folders.
     """
 
     interval = "1 minute"
@@ -28,6 +30,13 @@ class StreamingJob(ABC):
         self.folder = folder
         self.checkpoint = folder / "checkpoint"
         self.spark = folder.spark
+        self.tables: list[AppendTable] = []
+        self._compaction: Future | None = None
+
+    def keep[Table: AppendTable](self, table: Table) -> Table:
+        """Count `table` among the job's `tables`, and return it."""
+        self.tables.append(table)
+        return table
 
     def label(self, batch_id: int) -> str:
         """The label under which a micro-batch writes."""
@@ -48,12 +57,31 @@ class StreamingJob(ABC):
     def drain(self, stream: DataFrame) -> Self:
         """Process everything that has arrived so far, then stop."""
         self._launch(stream, availableNow=True).awaitTermination()
+        if self._compaction is not None:
+            self._compaction.result()
         return self
 
     def _launch(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        if not self.checkpoint.exists() and any(table.has_seen(self.label(0)) for table in self.tables):
+            raise RuntimeError(f"{self.checkpoint.path} is missing, so new batches would be taken for recorded ones")
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.foreachBatch(lambda batch, batch_id: self.process(batch, self.label(batch_id)))
-        return writer.start(checkpointLocation=self.checkpoint.path)
+        return writer.foreachBatch(self._take).start(checkpointLocation=self.checkpoint.path)
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        self._start_compaction()
+        self.process(batch, self.label(batch_id))
+
+    def _start_compaction(self) -> None:
+        """Compact the tables that need it, unless the last compaction is still running. Its failure stops the job."""
+        if self._compaction is not None:
+            if not self._compaction.done():
+                return
+            finished, self._compaction = self._compaction, None
+            finished.result()
+        if due := [table for table in self.tables if table.needs_compaction()]:
+            background = ThreadPoolExecutor(1)
+            self._compaction = background.submit(_compact, due)
+            background.shutdown(wait=False)
 
 
 @contextmanager
@@ -68,15 +96,6 @@ def computed_batch(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
 
 
-def earlier_rows(table: AppendTable, label: str, fresh: DataFrame, time: str, reach_s: int = 0) -> DataFrame:
-    """What batches other than `label` stored in `table` within `reach_s` of the time that `fresh` spans.
-
-    No message is dropped for lateness, so a job keeps its past in a table. A micro-batch usually spans little
-    time, and the filter on `time`, a timestamp or epoch seconds, lets the scan skip the rest by file statistics.
-    """
-    stored = table.read(without=label)
-    if table.is_empty(without=label):
-        return stored
-    first_s, last_s = fresh.selectExpr(f"bigint(min({time})) - {reach_s}", f"bigint(max({time})) + {reach_s}").first()
-    time_type = stored.schema[time].dataType
-    return stored.where(F.col(time).between(F.lit(first_s).cast(time_type), F.lit(last_s).cast(time_type)))
+def _compact(tables: list[AppendTable]) -> None:
+    for table in tables:
+        table.compact()

@@ -9,48 +9,49 @@ from tillwatch.operators.shaping import spread
 from tillwatch.operators.trailing import trailing
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import AppendTable, KeyedTable
-from tillwatch.streaming.job import StreamingJob, earlier_rows
+from tillwatch.streaming.job import StreamingJob
 
-_CHARGE = "seq BIGINT, card_id BIGINT, amount DOUBLE, txn_s BIGINT, is_probe BOOLEAN"
+_CHARGE = "seq BIGINT, card_id BIGINT, amount DOUBLE, txn_s BIGINT, period BIGINT, is_probe BOOLEAN"
 _ALERT = "seq BIGINT, card_id BIGINT, amount DOUBLE, probes BIGINT, probe_seq BIGINT, gap_s BIGINT"
 
 
 class ProbeThenSpend(StreamingJob):
     """Keeps one alert per purchase that is dated 1 to `within_s` seconds after a probe on the same card.
 
-    Either of the two may arrive first. Probes and purchases are stored, and each batch matches again the
-    purchases it could affect. Matching counts along the card's timeline and never pairs up its charges.
+    Either of the two may arrive first. Probes and purchases are stored by card and period, and each batch looks up
+    and matches again only the purchases it could affect. Matching counts along the card's timeline and never pairs
+    up its charges.
     """
 
     def __init__(self, folder: Folder, max_probe: float = 2.0, min_purchase: float = 100.0, within_s: int = HOUR):
         super().__init__(folder)
         self.max_probe, self.min_purchase, self.within_s = max_probe, min_purchase, within_s
-        self.charges = AppendTable(folder / "charges", _CHARGE)
-        self.alerts = KeyedTable(folder / "alerts", _ALERT, ["seq"])
+        self.charges = self.keep(AppendTable(folder / "charges", _CHARGE, find_by=["card_id", "period"]))
+        self.alerts = self.keep(KeyedTable(folder / "alerts", _ALERT, ["seq"]))
 
     def process(self, batch: DataFrame, label: str) -> None:
         amount = F.col("amount")
         charges = parse_transactions(spread(batch)).dropna(subset=["card_id", "txn_ts"]).withColumns(
-            {"txn_s": F.unix_seconds("txn_ts"), "is_probe": (amount > 0) & (amount <= self.max_probe)}
+            {
+                "txn_s": F.unix_seconds("txn_ts"),
+                "period": period_start("unix_seconds(txn_ts)", self.within_s),
+                "is_probe": (amount > 0) & (amount <= self.max_probe),
+            }
         )
         fresh = self.charges.append(charges.where(F.col("is_probe") | (amount >= self.min_purchase)), label)
-        # A purchase matched again lies within two periods of a new probe, and its own probes one period further.
-        earlier = earlier_rows(self.charges, label, fresh, "txn_s", 3 * self.within_s)
-
         new_probes, new_purchases = fresh.where("is_probe"), fresh.where("NOT is_probe")
-        purchases = new_purchases.unionByName(self._beside(earlier.where("NOT is_probe"), new_probes, self.within_s))
-        probes = new_probes.unionByName(self._beside(earlier.where("is_probe"), purchases, -self.within_s))
+        purchases = new_purchases.unionByName(self._beside(new_probes, self.within_s, label).where("NOT is_probe"))
+        probes = new_probes.unionByName(self._beside(purchases, -self.within_s, label).where("is_probe"))
         self.alerts.upsert(self._matches(purchases, probes), label)
 
     def result(self) -> DataFrame:
         """The alerts so far, each with its number of probes and the latest of them."""
         return self.alerts.read()
 
-    def _beside(self, charges: DataFrame, others: DataFrame, offset_s: int) -> DataFrame:
-        """The `charges` whose card has one of `others` in the same period, or `offset_s` before that period."""
-        period = period_start("txn_s", self.within_s)
-        periods = others.select("card_id", F.explode(F.array(period, period + offset_s)).alias("period")).distinct()
-        return charges.withColumn("period", period).join(periods, ["card_id", "period"], "left_semi").drop("period")
+    def _beside(self, charges: DataFrame, offset_s: int, label: str) -> DataFrame:
+        """What earlier batches stored for the cards of `charges`, in their own periods or `offset_s` from them."""
+        periods = charges.selectExpr("card_id", f"explode(array(period, period + {offset_s})) AS period")
+        return self.charges.read(periods.distinct(), without=label)
 
     def _matches(self, purchases: DataFrame, probes: DataFrame) -> DataFrame:
         events = probes.selectExpr("card_id", "txn_s", "1 AS probes", "struct(txn_s, seq) AS latest").unionByName(

@@ -8,6 +8,7 @@ from tillwatch.functions.verdicts import is_genuine
 from tillwatch.operators.profiles import PROFILE_COLUMNS, last_n_genuine, limit_and_position, lowest_card_score
 from tillwatch.rules import STANDARD_RULES, Rules
 from tillwatch.storage.folders import Folder
+from tillwatch.storage.lookup import Lookup
 from tillwatch.storage.tables import KeyedTable
 from tillwatch.streaming.job import StreamingJob
 
@@ -21,12 +22,27 @@ class ProfileUpdater(StreamingJob):
 
     Each profile is stored with the few rows it rests on. New rows are ranked together with those, so they may
     arrive in any order and the result is always that of a full build.
+
+    Given a `lookup`, each batch also sets the changed limits there and adds the cards that it lacks, so a running
+    scorer uses them. The positions and scores of known cards are left to the jobs that keep them.
     """
 
-    def __init__(self, folder: Folder, cards: DataFrame, scores: DataFrame, rules: Rules = STANDARD_RULES):
+    def __init__(
+        self,
+        folder: Folder,
+        cards: DataFrame,
+        scores: DataFrame,
+        rules: Rules = STANDARD_RULES,
+        lookup: Lookup | None = None,
+    ):
         super().__init__(folder)
-        self.cards, self.scores, self.rules = cards, scores, rules
-        self.table = KeyedTable(folder / "profiles", _CARD, ["card_id"])
+        self.rules, self.lookup = rules, lookup
+        self.table = self.keep(KeyedTable(folder / "profiles", _CARD, ["card_id"]))
+        self.card_scores = self.keep(KeyedTable(folder / "card_scores", "card_id BIGINT, score INT", ["card_id"]))
+        # The member tables are read once at each start, so that a batch only has to look up its own cards.
+        unknown = lowest_card_score(cards, scores).subtract(self.card_scores.read())
+        if self.card_scores.version() == 0 or not unknown.isEmpty():
+            self.card_scores.upsert(unknown)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_genuine() & F.isnotnull("card_id")).select("card_id", *_KEPT)
@@ -39,9 +55,14 @@ class ProfileUpdater(StreamingJob):
         counts = counts.agg(F.sum("genuine_rows").alias("genuine_rows"))
         recent = last_n_genuine(batch.union(known.select("card_id", F.inline("recent"))), self.rules.history_size)
         changed = limit_and_position(recent, self.rules.sigmas, F.collect_list(F.struct(*_KEPT)).alias("recent"))
-        scores = lowest_card_score(self.cards.join(touched, "card_id", "left_semi"), self.scores)
-        scores = scores.withColumn("has_score_row", F.lit(True))
+        scores = self.card_scores.read(touched).withColumn("has_score_row", F.lit(True))
         self.table.upsert(changed.join(counts, "card_id").join(scores, "card_id", "left"), label)
+        if self.lookup is not None:
+            profiles = self.table.batch(label)
+            unlisted = profiles.where("has_score_row").join(self.lookup.profiles.read(touched), "card_id", "left_anti")
+            if not unlisted.isEmpty():
+                self.lookup.publish(unlisted, label)
+            self.lookup.set_limits(profiles, label)
 
     def result(self) -> DataFrame:
         """The current profiles, each with the number of `genuine_rows` seen for its card."""

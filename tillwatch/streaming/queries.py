@@ -7,11 +7,14 @@ from tillwatch.operators.screening import OUTCOME
 from tillwatch.plans import batch_layer
 from tillwatch.reports import verdicts as verdict_reports
 from tillwatch.session import scratch_folder
+from tillwatch.sources import topic
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.warehouse import Warehouse
+from tillwatch.streaming.accuracy import VerdictAccuracy
 from tillwatch.streaming.adaptive import AdaptiveScorer
 from tillwatch.streaming.bursts import TerminalBursts
+from tillwatch.streaming.continuous import ContinuousScorer
 from tillwatch.streaming.dedup import DedupScorer
 from tillwatch.streaming.heavy_hitters import HeavyHitters
 from tillwatch.streaming.hourly import FeedHealth, VerdictWindows
@@ -78,17 +81,23 @@ def lookup_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge live messages while credit score imports reach the running scorer."""
     tables = Tables(spark, data_dir)
-    scorer = RefreshingScorer(tables.scratch_warehouse(), tables.postcodes, tables.cards)
-    scorer.drain(scorer.merge(_messages(spark, data_dir), tables.stream("member_score_changes")))
-    return scorer.warehouse.ledger.verdicts.read().select("seq", "card_id", "score", *OUTCOME)
+    warehouse, imports = tables.scratch_warehouse(), tables.stream("member_score_changes")
+    RefreshingScorer(warehouse, tables.postcodes, tables.cards, imports).drain(_messages(spark, data_dir))
+    return warehouse.ledger.verdicts.read().select("seq", "card_id", "score", *OUTCOME)
+
+
+def continuous_operation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge live messages while score imports, and limits renewed each night from the ledger, reach the scorer."""
+    tables = Tables(spark, data_dir)
+    warehouse, imports = tables.scratch_warehouse(), tables.stream("member_score_changes")
+    ContinuousScorer(warehouse, tables.postcodes, tables.cards, imports).drain(_messages(spark, data_dir))
+    return warehouse.ledger.verdicts.read().select("seq", "card_id", "ucl", "score", *OUTCOME)
 
 
 def stream_dedup_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each live transaction once, and answer its redeliveries with the first verdict."""
     tables = Tables(spark, data_dir)
-    scorer = DedupScorer(tables.scratch_warehouse(), tables.postcodes)
-    scorer.drain(_messages(spark, data_dir))
-    return scorer.answers.read()
+    return DedupScorer(tables.scratch_warehouse(), tables.postcodes).drain(_messages(spark, data_dir)).result()
 
 
 def stream_adaptive_ucl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +130,14 @@ def stream_terminal_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TerminalBursts(warehouse.job("terminal_bursts")).drain(warehouse.ledger.verdicts.stream()).result()
 
 
+def stream_verdict_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the scorer's verdicts with later outcomes: fraud caught, fraud missed and false declines per day."""
+    warehouse = _after_scoring(spark, data_dir)
+    job = VerdictAccuracy(warehouse.job("verdict_accuracy"))
+    reports = Tables(spark, data_dir).stream("message_outcomes")
+    return job.drain(job.merge(warehouse.ledger.verdicts.stream(), reports)).result()
+
+
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each card's live transactions into sessions separated by half an hour of silence."""
     return CardSessions(_job_folder(spark)).drain(_messages(spark, data_dir)).result()
@@ -142,7 +159,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).stream("pos_messages")
+    """The message table as a topic, with the data folder in place of a broker."""
+    return topic.transaction_stream(spark, f"{data_dir}/", "pos_messages.parquet", "queries")
 
 
 def _job_folder(spark: SparkSession) -> Folder:

@@ -1,50 +1,74 @@
-"""The four-hourly credit score imports, carried into the stored lookup or straight into the scorer."""
+"""The four-hourly credit score imports, carried into the stored lookup and into the scorer."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillwatch import schemas
 from tillwatch.operators import changes
+from tillwatch.operators.scoring import score_in_order
 from tillwatch.rules import STANDARD_RULES, Rules
 from tillwatch.session import side_by_side
-from tillwatch.storage.tables import AppendTable, MergedCopy
+from tillwatch.storage.tables import AppendTable
 from tillwatch.storage.warehouse import Warehouse
 from tillwatch.streaming.job import StreamingJob
 from tillwatch.streaming.scorer import Scorer
 
+_CARD_CHANGE = "card_id BIGINT, score INT, import_seq BIGINT, modified_at TIMESTAMP, imported_at TIMESTAMP"
 
-class ScoreRefresh(StreamingJob):
-    """Merges a stream of score changes into a stored score table and into the scores of the lookup.
+
+def apply_score_changes(warehouse: Warehouse, imported: DataFrame, cards: DataFrame, label: str) -> None:
+    """Merge `imported` changes into the store's score table and into the scores of its lookup, once.
 
     The newest change wins, so a late or repeated delivery changes nothing. Limits and positions are left alone.
-    A `Scorer` on the same warehouse uses the new scores from its next micro-batch on.
+    """
+    newest = changes.newest_change(changes.usable_score_changes(imported), ["member_id"])
+    merged = warehouse.member_scores().changes
+    newer = changes.newer_changes(newest, merged.read(among=newest.select("member_id")), ["member_id"])
+    side_by_side(
+        warehouse.spark,
+        partial(merged.upsert, newer, label),
+        partial(warehouse.lookup.set_scores, changes.per_card(newest, changes.card_holders(cards)), label),
+    )
+
+
+class ScoreRefresh(StreamingJob):
+    """Applies a stream of score changes. A `Scorer` on the same warehouse uses them from its next micro-batch on.
+
+    `scores` is the full copy that the store's score table starts from, if it has none yet.
     """
 
-    def __init__(self, warehouse: Warehouse, cards: DataFrame, scores: DataFrame, name: str = "score_refresh"):
+    def __init__(self, warehouse: Warehouse, cards: DataFrame, scores: DataFrame | None, name: str = "score_refresh"):
         super().__init__(warehouse.job(name))
-        self.lookup = warehouse.lookup
-        self.holders = changes.card_holders(cards)
-        self.member_scores = MergedCopy(self.folder / "member_score", schemas.MEMBER_SCORE_CHANGE, ["member_id"])
-        self.member_scores.start_from(scores)
+        self.warehouse, self.cards = warehouse, cards
+        self.member_scores = warehouse.member_scores()
+        self.tables += [self.member_scores.changes, warehouse.lookup.scores]
+        if scores is not None:
+            self.member_scores.start_from(scores)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        newest = changes.newest_change(changes.usable_score_changes(batch), ["member_id"])
-        merged = self.member_scores.changes
-        newer = changes.newer_changes(newest, merged.read(among=newest.select("member_id")), ["member_id"])
-        side_by_side(
-            self.spark,
-            partial(merged.upsert, newer, label),
-            partial(self.lookup.set_scores, changes.per_card(newest, self.holders), label),
-        )
+        apply_score_changes(self.warehouse, batch, self.cards, label)
+
+
+class _TimedScoreRefresh(ScoreRefresh):
+    """Also keeps, for each card, what every import brought."""
+
+    def __init__(self, warehouse: Warehouse, cards: DataFrame, name: str):
+        super().__init__(warehouse, cards, None, name)
+        self.card_changes = self.keep(AppendTable(self.folder / "card_changes", _CARD_CHANGE, find_by=["card_id"]))
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        newest = changes.newest_change(changes.usable_score_changes(batch), ["member_id", "imported_at"])
+        per_card = changes.per_card(newest, changes.card_holders(self.cards))
+        remember = partial(self.card_changes.write, per_card, label)
+        side_by_side(self.spark, remember, partial(super().process, batch, label))
 
 
 class RefreshingScorer(Scorer):
     """A scorer that judges each message by the score that was in force when the message was received.
 
-    It reads the stream made by `merge`. Imports are kept with their `imported_at`, so one that is read ahead of
-    the messages, as when a backlog is worked off, does not affect those received before it. An import must be
-    delivered no later than the first message received after its `imported_at`.
+    Before a micro-batch is judged, the stream of `imports` is read to its end, in however many batches of its own
+    that takes. So messages never overtake an import that has been delivered. Imports are kept with their
+    `imported_at`, so one that is ahead of the messages, as in a backlog, does not affect those received before it.
     """
 
     def __init__(
@@ -52,24 +76,19 @@ class RefreshingScorer(Scorer):
         warehouse: Warehouse,
         postcodes: DataFrame,
         cards: DataFrame,
+        imports: DataFrame,
         rules: Rules = STANDARD_RULES,
         name: str = "scorer",
     ):
         super().__init__(warehouse, postcodes, rules, name)
-        self.holders = changes.card_holders(cards)
-        self.imports = AppendTable(self.folder / "score_imports", schemas.MEMBER_SCORE_CHANGE)
-
-    @staticmethod
-    def merge(messages: DataFrame, score_changes: DataFrame) -> DataFrame:
-        """The two input streams as one, so that a single checkpoint covers both."""
-        return messages.unionByName(score_changes, allowMissingColumns=True)
+        self.imports, self.refresh = imports, _TimedScoreRefresh(warehouse, cards, f"{name}.imports")
+        self.keep(self.refresh.card_changes)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        imported = changes.usable_score_changes(batch)
-        if not imported.isEmpty():
-            self.imports.append(changes.newest_change(imported, ["member_id", "imported_at"]), label)
-        super().process(batch.where("seq IS NOT NULL").select(*schemas.fields(schemas.MESSAGE)), label)
-
-    def judge(self, transactions: DataFrame, cards: DataFrame) -> DataFrame:
-        card_changes = changes.per_card(self.imports.read(), self.holders.join(cards, "card_id", "left_semi"))
-        return super().judge(changes.with_imported_score(transactions, card_changes), cards)
+        self.refresh.drain(self.imports)
+        super().process(batch, label)
+
+    def judge(self, transactions: DataFrame, cards: DataFrame, recent_rows: DataFrame | None = None) -> DataFrame:
+        transactions = changes.with_imported_score(transactions, self.refresh.card_changes.read(cards))
+        lookup = self.warehouse.lookup.read(cards, refreshed_scores=False)
+        return score_in_order(transactions, lookup, self.postcodes, self.rules, recent_rows=recent_rows)

@@ -17,9 +17,9 @@ from tillwatch.streaming.job import StreamingJob
 class Scorer(StreamingJob):
     """Judges a stream of messages against a warehouse's lookup. A card's messages must arrive in `seq` order.
 
-    The stored lookup is the scorer's only state. Each micro-batch reads the rows of its own cards, so newly
-    published profiles and refreshed scores apply at once, other jobs can read the positions, and a very busy
-    card is split across tasks as it is in a batch replay.
+    The stored lookup is the scorer's only state. Each micro-batch reads the buckets of its own cards, so its cost
+    does not grow with the number of cards. Newly published profiles and refreshed scores apply at once, other jobs
+    can read the positions, and a very busy card is split across tasks as it is in a batch replay.
 
     The verdicts go to the ledger first, and everything else is derived from the stored verdicts. A repeated
     batch is therefore never judged against positions that it has moved itself.
@@ -29,8 +29,7 @@ class Scorer(StreamingJob):
 
     def __init__(self, warehouse: Warehouse, postcodes: DataFrame, rules: Rules = STANDARD_RULES, name: str = "scorer"):
         super().__init__(warehouse.job(name))
-        if warehouse.ledger.verdicts.has(self.label(0)) and not self.checkpoint.exists():
-            raise RuntimeError(f"{self.checkpoint.path} is missing, so new batches would be taken for recorded ones")
+        self.tables += [warehouse.ledger.verdicts, warehouse.log.lines, *warehouse.lookup.tables]
         self.warehouse = warehouse
         self.postcodes = postcodes
         self.rules = rules
@@ -69,5 +68,5 @@ def scorer_on_fresh_profiles(
     """
     scorer = Scorer(warehouse, postcodes, rules, name)
     if not scorer.checkpoint.exists():
-        warehouse.lookup.publish(card_profile(warehouse.ledger.read(), cards, scores, rules))
+        warehouse.lookup.publish(card_profile(warehouse.ledger.read(), cards, warehouse.current_scores(scores), rules))
     return scorer

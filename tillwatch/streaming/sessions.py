@@ -10,9 +10,11 @@ from tillwatch.operators.shaping import spread
 from tillwatch.session import cached
 from tillwatch.storage.folders import Folder
 from tillwatch.storage.tables import AppendTable, KeyedTable
-from tillwatch.streaming.job import StreamingJob, earlier_rows
+from tillwatch.streaming.job import StreamingJob
 
 _SPAN = "card_id BIGINT, start_s BIGINT, end_s BIGINT, messages BIGINT, spend DOUBLE"
+_VISIT = f"{_SPAN}, cell BIGINT, pos_id BIGINT"
+_SESSION = f"{_SPAN}, terminals BIGINT"
 
 
 class CardSessions(StreamingJob):
@@ -26,8 +28,9 @@ class CardSessions(StreamingJob):
     def __init__(self, folder: Folder, gap_s: int = 1800):
         super().__init__(folder)
         self.gap_s = gap_s
-        self.visits = AppendTable(folder / "visits", f"{_SPAN}, cell BIGINT, pos_id BIGINT")
-        self.sessions = KeyedTable(folder / "sessions", f"{_SPAN}, terminals BIGINT", ["card_id", "start_s"])
+        self.visits = self.keep(AppendTable(folder / "visits", _VISIT, find_by=["card_id", "cell"]))
+        sessions = KeyedTable(folder / "sessions", _SESSION, ["card_id", "start_s"], find_by=["card_id"])
+        self.sessions = self.keep(sessions)
 
     def process(self, batch: DataFrame, label: str) -> None:
         fresh = self.visits.append(self._visits(parse_transactions(spread(batch))), label)
@@ -69,7 +72,8 @@ class CardSessions(StreamingJob):
         """Count each session's distinct terminals, from the visits in its cells."""
         covered = F.sequence(period_start("start_s", self.gap_s), "end_s", F.lit(self.gap_s))
         cells = sessions.withColumn("cell", F.explode(covered))
-        visits = fresh.union(earlier_rows(self.visits, label, cells, "cell")).select("card_id", "cell", "pos_id")
+        earlier = self.visits.read(cells.select("card_id", "cell"), without=label)
+        visits = fresh.unionByName(earlier).select("card_id", "cell", "pos_id")
         per_session = cells.join(visits, ["card_id", "cell"]).groupBy(*sessions.columns)
         return per_session.agg(F.count_distinct("pos_id").alias("terminals"))
 

@@ -1,8 +1,10 @@
 """A scorer for many small micro-batches, which keeps each card's profile in Spark's state store."""
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -10,61 +12,96 @@ from tillwatch import schemas
 from tillwatch.functions.numbers import finite
 from tillwatch.operators.messages import parse_transactions
 from tillwatch.operators.postcodes import with_place
-from tillwatch.operators.screening import classify, profile_columns, travel_speed, unscored_reason
+from tillwatch.operators.screening import classify, travel_speed, unscored_reason
 from tillwatch.operators.walk import arc_km, within_limits
 from tillwatch.rules import Rules
+from tillwatch.storage.folders import Notebook
 from tillwatch.streaming.job import computed_batch
 from tillwatch.streaming.scorer import Scorer
 
-_MESSAGE = f"seq BIGINT, received_us BIGINT, {schemas.PAYLOAD}, txn_s BIGINT, latitude DOUBLE, longitude DOUBLE"
-_PROFILE = "ucl DOUBLE, score INT, last_s BIGINT, last_latitude DOUBLE, last_longitude DOUBLE, last_postcode INT"
-_CARD = f"{_PROFILE}, last_seq BIGINT"
-_NEEDED_TO_JUDGE = ("amount", "latitude", "txn_s")
+_POSITION = ("second", "latitude", "longitude", "place")
+_PROFILE = ("ucl", "score", *_POSITION)
+# Ids travel as text, because pandas would round a column of them that holds a null.
+_CARD = ", ".join([*(f"{name} DOUBLE" for name in _PROFILE), "last_seq STRING"])
+_MESSAGE = schemas.fields(f"seq BIGINT, received_us BIGINT, txn_s BIGINT, {schemas.PAYLOAD}")
+# The cells of the profile that each kind of update sets. Within one publish, updates apply in this order.
+_UPDATES = (_PROFILE, ("ucl", *_POSITION), ("ucl",), ("score",))
+_PUBLISH, _PUBLISH_KEEPING_SCORE, _LIMIT, _SCORE, _JUDGE = range(5)
 
 
 class StateStoreScorer(Scorer):
-    """Gives the same verdicts and stores the same tables as `Scorer`, without reading the lookup for each batch.
+    """Gives the same verdicts and stores the same tables as `Scorer`, without reading any file of the lookup twice.
 
-    The lookup is loaded into the state store once, at the first start, so a micro-batch costs the same however
-    many cards there are. In exchange, it does not see later publishes or score refreshes, and a card's messages
-    in one micro-batch are judged by one task. Give its source a batch limit to bound those.
+    The lookup is loaded into the state store at the first start. Its later publishes, limits and scores are read as
+    streams, and reach a card's state ahead of the messages of the same micro-batch. A card's messages in one
+    micro-batch are judged by one task, so give the source a batch limit, and leave backlogs to `Scorer`.
 
     The session must use the RocksDB state store, as those from `build_session` do.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = with_place(parse_transactions(stream), self.postcodes).withColumns(
-            {"received_us": F.unix_micros("received_at"), "txn_s": F.unix_seconds("txn_ts")}
+        lookup, loaded = self.warehouse.lookup, Notebook(self.folder / "loaded_versions")
+        followed = (lookup.profiles, lookup.limits, lookup.scores)
+        if loaded.count() == 0:
+            loaded.add([table.version() for table in followed])
+        profiles, limits, scores = (
+            table.stream().where(F.col("write_no") > version) for table, version in zip(followed, loaded.last())
         )
-        cards = with_place(profile_columns(self.warehouse.lookup.read()), self.postcodes, prefix="last_")
-        cards = cards.withColumns({"ucl": finite("ucl"), "last_s": F.unix_seconds("last_ts")})
-        # Messages without a card have no state, and are spread over 64 keys of their own.
-        messages = messages.selectExpr(*schemas.fields(_MESSAGE), "if(card_id IS NULL, hash(seq) & 63, -1) AS share")
-        cards = cards.selectExpr(*schemas.fields(_CARD), "card_id", "-1 AS share")
-        return messages.groupBy("card_id", "share").transformWithState(
+        messages = self._placed(parse_transactions(stream)).withColumns(
+            {"received_us": F.unix_micros("received_at"), "txn_s": F.unix_seconds("txn_ts"), "kind": F.lit(_JUDGE)}
+        )
+        published = F.expr(f"if(score_publish_no = publish_no, {_PUBLISH}, {_PUBLISH_KEEPING_SCORE})")
+        events = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            [
+                messages.withColumn("message", F.array(*(F.col(name).cast("string") for name in _MESSAGE))),
+                self._placed(profiles).withColumn("kind", published),
+                limits.withColumn("kind", F.lit(_LIMIT)),
+                scores.withColumn("kind", F.lit(_SCORE)),
+            ],
+        )
+        order = (f"coalesce(publish_no, {2**63 - 1}) AS era", "kind", "coalesce(write_no, seq) AS turn")
+        return _by_card(events, *order, "amount", "message").transformWithStateInPandas(
             _CardProcessor(self.rules),
-            f"{_MESSAGE}, {_CARD}, distance_km DOUBLE",
+            f"{_CARD}, message ARRAY<STRING>, distance_km DOUBLE",
             outputMode="append",
             timeMode="none",
-            initialState=cards.groupBy("card_id", "share"),
+            initialState=_by_card(self._placed(lookup.read()), "string(last_seq) AS last_seq"),
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
         position = ("last_postcode", "last_ts", "last_seq")
         with computed_batch(batch) as walked:
-            evidence = walked.withColumns(
-                {
-                    "received_at": F.timestamp_micros("received_us"),
-                    "txn_ts": F.timestamp_seconds("txn_s"),
-                    "last_ts": F.timestamp_seconds("last_s"),
-                }
-            ).withColumn("reason", unscored_reason())
+            evidence = walked.selectExpr(
+                *(f"CAST(message[{place}] AS {kind}) AS {name}" for place, (name, kind) in enumerate(_MESSAGE.items())),
+                "timestamp_micros(received_us) AS received_at",
+                "timestamp_seconds(txn_s) AS txn_ts",
+                "ucl",
+                "int(score) AS score",
+                "int(place) AS last_postcode",
+                "timestamp_seconds(bigint(second)) AS last_ts",
+                "bigint(last_seq) AS last_seq",
+                "latitude AS last_latitude",
+                "distance_km",
+            )
+            evidence = with_place(evidence, self.postcodes).withColumn("reason", unscored_reason())
             only_if_scored = {name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in position}
             self.store(classify(travel_speed(evidence.withColumns(only_if_scored)), self.rules), label)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        position = {"second": F.unix_seconds("txn_ts"), "place": F.col("postcode")}
+        return with_place(rows, self.postcodes).withColumns(position)
+
+
+def _by_card(rows: DataFrame, *others: str) -> GroupedData:
+    """Messages without a card have no state, and are spread over 64 keys of their own."""
+    key = "coalesce(string(card_id), concat('none ', hash(*) & 63)) AS card"
+    profile = (f"double({name}) AS {name}" for name in _PROFILE)
+    return rows.withColumn("ucl", finite("ucl")).selectExpr(key, *profile, *others).groupBy("card")
+
 
 class _CardProcessor(StatefulProcessor):
-    """Emits each message of a card, in arrival order, beside the card's state when its turn came."""
+    """Applies a card's updates, then emits each of its messages, in arrival order, beside the state it met."""
 
     def __init__(self, rules: Rules):
         self.rules = rules
@@ -72,25 +109,36 @@ class _CardProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("card", _CARD)
 
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
-        self.state.update(tuple(initialState[name] for name in schemas.fields(_CARD)))
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        names = schemas.fields(_CARD)
-        card = dict(zip(names, self.state.get())) if self.state.exists() else dict.fromkeys(names)
-        has_profile = all(card[name] is not None for name in schemas.fields(_PROFILE))
-        first_seq = card["last_seq"]
-        for row in sorted(rows, key=lambda row: row.seq):
-            message = row.asDict()
-            del message["share"]
-            km = None
-            if has_profile and all(message[name] is not None for name in _NEEDED_TO_JUDGE):
-                km = arc_km(row.latitude, row.longitude, card["last_latitude"], card["last_longitude"])
-            yield Row(**message, **card, distance_km=km)
-            if km is None or card["score"] < self.rules.min_score:
-                continue
-            if within_limits(self.rules, row.amount, card["ucl"], km, row.txn_s - card["last_s"]):
-                card.update({f"last_{name}": message[name] for name in ("latitude", "longitude", "postcode", "seq")})
-                card["last_s"] = row.txn_s
-        if card["last_seq"] != first_seq:
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues) -> None:
+        self.state.update(tuple(_plain(initialState.at[0, name]) for name in schemas.fields(_CARD)))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        names, stored = list(schemas.fields(_CARD)), self.state.get()
+        card, listed = dict(zip(names, stored or [None] * len(names))), stored is not None
+        judged = []
+        for event in pd.concat(rows).sort_values(["era", "kind", "turn"]).itertuples(index=False):
+            if event.kind == _JUDGE:
+                judged.append((*card.values(), event.message, self._judge(event, card)))
+            elif listed := listed or event.kind == _PUBLISH:
+                card |= {name: _plain(getattr(event, name)) for name in _UPDATES[event.kind]}
+                if event.kind in (_PUBLISH, _PUBLISH_KEEPING_SCORE):
+                    card["last_seq"] = None
+        if listed and tuple(card.values()) != stored:
             self.state.update(tuple(card.values()))
+        if judged:
+            yield pd.DataFrame(judged, columns=[*names, "message", "distance_km"])
+
+    def _judge(self, message, card: dict) -> float | None:
+        """Move `card` if the message is genuine. Returns the distance, if the message can be judged at all."""
+        needed = [message.amount, message.latitude, message.second, *(card[name] for name in _PROFILE)]
+        if any(map(pd.isna, needed)):
+            return None
+        km = arc_km(message.latitude, message.longitude, card["latitude"], card["longitude"])
+        trusted = card["score"] >= self.rules.min_score
+        if trusted and within_limits(self.rules, message.amount, card["ucl"], km, message.second - card["second"]):
+            card |= {name: getattr(message, name) for name in _POSITION} | {"last_seq": str(message.turn)}
+        return km
+
+
+def _plain(value: float | str | None) -> float | str | None:
+    return None if pd.isna(value) else value if isinstance(value, str) else float(value)
