@@ -110,6 +110,12 @@ def test_odd_rows(spark, model):
     assert extract_main_text(pages.limit(0), model).count() == 0
 
 
+def test_missing_pages_and_copies_do_not_crowd_the_others_out_of_the_sample(spark):
+    htmls = [None] * 50 + ["<br>"] * 50 + [f"<article><h1>Page</h1><p>Number {n}</p></article>" for n in range(5)]
+    labelled = self_labelled_pages(spark.createDataFrame([(html,) for html in htmls], "html STRING"), 7, layouts=0)
+    assert_rows(labelled.select("main_text"), [(f"Page\nNumber {n}",) for n in range(5)])
+
+
 def test_the_model_follows_the_labels_it_is_given(spark):
     rng = random.Random(0)
     pairs = [(prose(rng, 40), prose(rng, 10)) for _ in range(30)]

@@ -16,11 +16,12 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 def bounded_sample(rows: DataFrame, key: Column | str, max_rows: int) -> DataFrame:
     """At most `max_rows` of `rows`, the same ones in every run: those with the smallest `draw`, a hash of `key`.
 
-    A threshold on the hash first leaves little more than that many rows, so only those are sorted.
+    A threshold on the hash first leaves little more than that many rows, so only those are sorted. Of rows that
+    share a key only one is taken, so copies and nulls cannot crowd out the others.
     """
     share = (1.1 * max_rows + 100) / max(1, rows.count())
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(key), 1))
-    return drawn.where(F.col("draw") < share * 2.0**63).orderBy("draw").limit(max_rows)
+    return drawn.where(F.col("draw") < share * 2.0**63).dropDuplicates(["draw"]).orderBy("draw").limit(max_rows)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
