@@ -158,18 +158,22 @@ def _settled_entries(contenders: DataFrame, slices: Slices, walk: Callable) -> D
 
     All slices are walked at once from a guess. The states they end in give the next guess, until nothing
     changes; then every slice starts where the one before it ended, which is the sequential answer. Two walks
-    agree from the first message that both accept, so two or three passes are usual. As a last resort, for a
-    card that keeps depending on its distant past, each further pass walks stretches twice as long.
+    agree from the first message that both accept, so two or three passes are usual, and a moving limit takes a
+    few more. As a last resort, for a card that keeps depending on its distant past, the stretches that are walked
+    double whenever several passes have not even halved the number of unsettled slices.
     """
     guess = contenders.select("card_id", "slice", *_state_columns(contenders)).limit(0)
+    width, unsettled = 1, []
     for pass_no in count(1):
-        width = 2 ** max(0, pass_no - _PASSES_BEFORE_WIDENING)
         walking = _in_walking_order(_entering(contenders, guess), width)
         exits = walking.mapInArrow(walk, guess.schema.toNullable())
         entries = checkpoint(_passed_on(exits, slices))
         changed = guess.union(entries).groupBy(*entries.columns).count().where("count = 1")
-        if width > slices.most_cuts or changed.isEmpty():
+        unsettled.append(changed.select(*slices.group).distinct().count())
+        if width > slices.most_cuts or unsettled[-1] == 0:
             return entries
+        if pass_no >= _PASSES_BEFORE_WIDENING and 2 * unsettled[-1] > unsettled[-_PASSES_BEFORE_WIDENING]:
+            width *= 2
         guess = _staying_put(entries, changed) if pass_no == _PASSES_BEFORE_STAYING_PUT else entries
 
 
