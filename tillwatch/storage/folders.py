@@ -128,6 +128,6 @@ class Notebook:
         count = self.count()
         return json.loads(self.folder.read_note(str(count))) if count else default
 
-    def add(self, value: Any) -> None:
-        """Note a value that JSON can hold."""
-        self.folder.write_note(str(self.count() + 1), json.dumps(value))
+    def add(self, value: Any, after: int | None = None) -> None:
+        """Note a value that JSON can hold. Given the `count` it follows, fail if another note has been added since."""
+        self.folder.write_note(str((self.count() if after is None else after) + 1), json.dumps(value))

@@ -174,6 +174,7 @@ class AppendTable:
 
         The new run counts only once a note lists it, so a stop at any point leaves the table as it was.
         """
+        compactions = self._run_lists.count()
         runs, writes = self._state()
         if not writes:
             return
@@ -190,9 +191,9 @@ class AppendTable:
             rows = rows.drop("write_no")
         folder = self._run(uuid.uuid4().hex)
         rows.hint("rebalance", *partitions).write.partitionBy(partitions).save(folder.path, self.file_format)
-        # If another job has compacted the table in this very moment, its runs serve as well.
+        # If another job has compacted the table meanwhile, its runs stay in force.
         with suppress(FileExistsError):
-            self._run_lists.add([*runs, _Run(folder.name, writes[-1], folder.size(), buckets)])
+            self._run_lists.add([*runs, _Run(folder.name, writes[-1], folder.size(), buckets)], after=compactions)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         """Those of the rows of several writes that no later write has replaced."""

@@ -31,7 +31,7 @@ class StreamingJob(ABC):
         self.checkpoint = folder / "checkpoint"
         self.spark = folder.spark
         self.tables: list[AppendTable] = []
-        self._compaction: Future | None = None
+        self._compactions: dict[AppendTable, Future] = {}
 
     def keep[Table: AppendTable](self, table: Table) -> Table:
         """Count `table` among the job's `tables`, and return it."""
@@ -57,8 +57,8 @@ class StreamingJob(ABC):
     def drain(self, stream: DataFrame) -> Self:
         """Process everything that has arrived so far, then stop."""
         self._launch(stream, availableNow=True).awaitTermination()
-        if self._compaction is not None:
-            self._compaction.result()
+        while self._compactions:
+            self._compactions.popitem()[1].result()
         return self
 
     def _launch(self, stream: DataFrame, **trigger) -> StreamingQuery:
@@ -68,20 +68,18 @@ class StreamingJob(ABC):
         return writer.foreachBatch(self._take).start(checkpointLocation=self.checkpoint.path)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        self._start_compaction()
+        self._start_compactions()
         self.process(batch, self.label(batch_id))
 
-    def _start_compaction(self) -> None:
-        """Compact the tables that need it, unless the last compaction is still running. Its failure stops the job."""
-        if self._compaction is not None:
-            if not self._compaction.done():
-                return
-            finished, self._compaction = self._compaction, None
-            finished.result()
-        if due := [table for table in self.tables if table.needs_compaction()]:
-            background = ThreadPoolExecutor(1)
-            self._compaction = background.submit(_compact, due)
-            background.shutdown(wait=False)
+    def _start_compactions(self) -> None:
+        """Compact each table that needs it, unless that is under way. A compaction that has failed stops the job."""
+        background = ThreadPoolExecutor()
+        for table in self.tables:
+            if table in self._compactions and self._compactions[table].done():
+                self._compactions.pop(table).result()
+            if table not in self._compactions and table.needs_compaction():
+                self._compactions[table] = background.submit(table.compact)
+        background.shutdown(wait=False)
 
 
 @contextmanager
@@ -94,8 +92,3 @@ def computed_batch(batch: DataFrame) -> Iterator[DataFrame]:
     with cached(batch):
         batch.count()
         yield batch
-
-
-def _compact(tables: list[AppendTable]) -> None:
-    for table in tables:
-        table.compact()
