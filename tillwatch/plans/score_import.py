@@ -42,7 +42,8 @@ def import_scores(
         until: leave out the imports that are not yet due at this UTC time.
     """
     imports, folder = warehouse.score_imports, warehouse.job("score_import")
-    mark, steps = ImportMark(folder, source, check_column), AppendTable(folder / "steps", _STEP)
+    staged, steps = AppendTable(folder / "staged", imports.schema), AppendTable(folder / "steps", _STEP)
+    mark = ImportMark(folder, source, check_column)
     if not mark.is_time:
         raise ValueError(f"the check column must hold the time of a change, which {check_column} does not")
     start, run_no = mark.start(last_value), mark.runs + 1
@@ -52,12 +53,14 @@ def import_scores(
     due = F.timestamp_seconds(period_start("unix_seconds(modified_at)", IMPORT_INTERVAL_S) + IMPORT_INTERVAL_S)
     fetched = fetched.withColumn("imported_at", due).where(F.lit(True) if until is None else due <= utc(until))
     fetched = _unseen(fetched, imports, start)
-    if not imports.has(label) and fetched.isEmpty():
+    if not staged.has(label) and fetched.isEmpty():
         return _effects(steps.read(), rules)
 
-    imported = imports.append(_numbered(fetched, imports), label)
-    warehouse.member_scores().start_from(scores)
+    # The steps are noted before a running scorer can see the rows and change the lookup itself.
+    imported = staged.append(_numbered(fetched, imports), label)
     steps.write(_score_steps(imported, cards, warehouse.lookup).withColumn("run_no", F.lit(run_no)), label)
+    imports.write(imported, label)
+    warehouse.member_scores().start_from(scores)
     apply_score_changes(warehouse, imported, cards, label)
     mark.save(start, imported.agg(F.unix_micros(F.max("modified_at"))).first()[0])
     for table in (imports, steps, warehouse.member_scores().changes, warehouse.lookup.scores):

@@ -68,7 +68,7 @@ def attach_tables(spark: SparkSession, database: str, warehouse_dir: str) -> Non
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"a database name may hold only letters, digits and '_', got {database!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=f"{warehouse_dir}/_managed")
     for name, (schema, file_format) in SQL_TABLES.items():
         table, location = f"`{database}`.{name}", Folder(spark, f"{warehouse_dir}/{name}").absolute()
         if not spark.catalog.tableExists(table):
