@@ -61,14 +61,16 @@ def pack_documents(
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding must not be negative")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A worker keeps a broadcast's value from task to task, and with it the encoder and the words it has met.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        kept = per_worker.value
         next_row = next_sequence = TaskContext.get().partitionId() * _NUMBERS_PER_TASK
         for pool in (batch[portion] for batch in batches for portion in text_portions(batch["text"], pool_bytes)):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(pool["text"])
+            if "encoder" not in kept:
+                kept["encoder"] = Encoder(kept["definition"])
+            ids, offsets = kept["encoder"].encode(pool["text"])
             ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             windows = fill_windows(doc_tokens.tolist(), capacity, max_padding)
             yield from _pieces(pool["doc_id"], ids, doc_tokens, windows, next_row, next_sequence)

@@ -11,7 +11,7 @@ _IDS = pa.large_list(pa.uint32())
 _DIVIDER = "~"
 _PROBE = " One  word,\tthen\nanother's 12 \r\n (three).\x0b\x0cEnd "
 _WORDS_PER_CALL = 256
-_MAX_REMEMBERED_WORDS = 1_000_000
+_MAX_REMEMBERED_WORDS = 400_000
 
 
 class Encoder:
@@ -29,7 +29,7 @@ class Encoder:
         self._divider = self._encode_each([_DIVIDER]).values.to_numpy()
         whole, in_words = self._encode_each([_PROBE]), self._encode_each(_PROBE.split())
         self.by_word = len(self._divider) == 1 and whole.values.equals(in_words.values)
-        self._forget()
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and each text's offset. A null text is empty."""
@@ -42,20 +42,21 @@ class Encoder:
         ids = self._look_up(coded.dictionary.cast(pa.large_string())).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
-            self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new = words.take(unknown)
+        """The ids of distinct `words`, which become the most recently used of those remembered."""
+        places = pc.index_in(self._words, words)
+        unknown = np.ones(len(words), bool)
+        unknown[known := places.drop_null().to_numpy()] = False
+        new = words.filter(unknown)
         calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        return self._ids.take(places)
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), *map(self._encode_words, calls)])
+        ids = found.take(np.argsort(np.append(known, np.flatnonzero(unknown))))
+        others = pc.indices_nonzero(places.is_null())[:_MAX_REMEMBERED_WORDS]
+        self._words, self._ids = (
+            pa.concat_arrays([words, self._words.take(others)]),
+            pa.concat_arrays([ids, self._ids.take(others)]),
+        )
+        return ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words as one text with dividers, which is faster, unless a word yields the divider's id itself."""
