@@ -20,6 +20,7 @@ _HALF_WINDOW = 1.6
 _FIRST_RADIUS = 0.5
 _RADIUS_GROWTH = 2.0
 _DIAMETER = 2.0
+_PAGES = 255
 
 
 def approximate_neighbours(
@@ -56,7 +57,8 @@ class CollisionIndex:
     """Sorted projections of a block of vectors.
 
     One more component lifts all vectors onto the unit sphere, where the nearest to a query is the one with the
-    largest inner product (Neyshabur and Srebro, 2015).
+    largest inner product (Neyshabur and Srebro, 2015). Windows grow by whole pages of a sorted array, and each
+    vector notes its page in every array, so counting its collisions takes one byte per projection.
     """
 
     def __init__(self, vectors: np.ndarray, projections: int, threshold: int, seed: int):
@@ -68,8 +70,10 @@ class CollisionIndex:
         self.directions = np.random.default_rng(seed).standard_normal((projections, dimensions + 1))
         projected = self.directions @ lifted.T
         order = projected.argsort(axis=1)
-        self.ranks = np.empty(order.shape, np.min_scalar_type(count))
-        np.put_along_axis(self.ranks, order, np.arange(count), axis=1)
+        self.page_size = math.ceil(count / _PAGES)
+        self.pages = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self.pages, order, np.arange(count) // self.page_size, axis=1)
+        self.scratch = np.empty_like(self.pages)
         # The sorted arrays lie end to end, each shifted beyond the reach of the last, so one search serves them all.
         reach = np.linalg.norm(self.directions, axis=1).max() + _HALF_WINDOW * _DIAMETER
         self.shifts = 2 * reach * np.arange(projections)
@@ -96,13 +100,14 @@ class CollisionIndex:
         return rows, scores
 
     def _collides_often(self, centres: np.ndarray, radius: float) -> np.ndarray | bool:
-        """Which vectors reach the threshold. A rank below its window wraps around, and so is too large as well."""
+        """Which vectors reach the threshold. A page below its window wraps around, and so is too large as well."""
         if radius >= _DIAMETER:
             return True
-        first = self.sorted.searchsorted(centres - _HALF_WINDOW * radius)
-        size = self.sorted.searchsorted(centres + _HALF_WINDOW * radius, "right") - first
-        first, size = (part.astype(self.ranks.dtype)[:, None] for part in (first - self.array_starts, size))
-        inside = (self.ranks - first < size).view(np.uint8)
+        start = self.sorted.searchsorted(centres - _HALF_WINDOW * radius) - self.array_starts
+        end = self.sorted.searchsorted(centres + _HALF_WINDOW * radius, "right") - self.array_starts
+        first, after = (np.array([start, end + self.page_size - 1]) // self.page_size).astype(np.uint8)[:, :, None]
+        inside = np.subtract(self.pages, first, out=self.scratch)
+        np.less(inside, after - first, out=inside.view(bool))
         return inside.sum(axis=0, dtype=np.min_scalar_type(len(inside))) >= self.threshold
 
 
