@@ -6,11 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # 2^64 over the golden ratio, and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python at most 4 MB at a time, unless it has a limit of its own.
+
+    Both sides hold a batch several times over and outside the heap. With Spark's default, long texts cost an
+    executor a few hundred megabytes for each core.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2**22))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

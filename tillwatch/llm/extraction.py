@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import offsets_of, text_portions
+from tillwatch.llm.arrays import limit_arrow_batches, offsets_of, text_portions
 from tillwatch.llm.dom import TEXT, Page, parse
 from tillwatch.llm.layouts import Layout
 from tillwatch.llm.page_features import KINDS, forest_of
@@ -88,6 +88,7 @@ def extract_main_text(pages: DataFrame, model: TreeField) -> DataFrame:
         texts = (text for portion in text_portions(htmls) for text in main_texts(htmls[portion].to_pylist(), model))
         return pa.array(texts, pa.string())
 
+    limit_arrow_batches(pages.sparkSession)
     return pages.withColumn("text", extracted("html"))
 
 

@@ -14,6 +14,7 @@ are never listed, and a large group of copies costs about as much as the same nu
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.llm.arrays import limit_arrow_batches
 from tillwatch.llm.comparisons import link_tiles, screen_tiles, shingle_uses, signatures
 from tillwatch.llm.minhash import MinHash
 from tillwatch.network.components import connected_components
@@ -38,6 +39,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash(), block_
     `component_id` and is kept. Rows that share an id are one document, linked wherever one of their texts is.
     Other columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     signed = scratch_table(signatures(spread(texts), minhash))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import binary_array, offsets_of, owners_of, portions, text_portions
+from tillwatch.llm.arrays import binary_array, limit_arrow_batches, offsets_of, owners_of, portions, text_portions
 from tillwatch.llm.differencing import balanced_parts
 from tillwatch.llm.tokens import Encoder
 
@@ -61,13 +61,14 @@ def pack_documents(
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding must not be negative")
+    limit_arrow_batches(docs.sparkSession)
     # A worker keeps a broadcast's value from task to task, and with it the encoder and the words it has met.
     per_worker = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = per_worker.value
         next_row = next_sequence = TaskContext.get().partitionId() * _NUMBERS_PER_TASK
-        for pool in (batch[portion] for batch in batches for portion in text_portions(batch["text"], pool_bytes)):
+        for pool in _pools(batches, pool_bytes):
             if "encoder" not in kept:
                 kept["encoder"] = Encoder(kept["definition"])
             ids, offsets = kept["encoder"].encode(pool["text"])
@@ -75,6 +76,7 @@ def pack_documents(
             windows = fill_windows(doc_tokens.tolist(), capacity, max_padding)
             yield from _pieces(pool["doc_id"], ids, doc_tokens, windows, next_row, next_sequence)
             next_row, next_sequence = next_row + len(pool), next_sequence + len(windows)
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
@@ -117,6 +119,17 @@ def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> Da
     return sequences.withColumn("ids", F.when(F.bit_count("tokens") == 1, F.col("ids")).otherwise(padded))
 
 
+def _pools(batches: Iterable[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in pools of at most `pool_bytes` of text, wherever the batches end."""
+    last = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*last, batch])
+        pools = [rows[portion] for portion in text_portions(rows["text"], pool_bytes)]
+        yield from pools[:-1]
+        last = pools[-1:]
+    yield from last
+
+
 def _tokens(spans: list[Span]) -> int:
     return sum(span.length for span in spans)
 

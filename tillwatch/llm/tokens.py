@@ -11,6 +11,7 @@ _IDS = pa.large_list(pa.uint32())
 _DIVIDER = "~"
 _PROBE = " One  word,\tthen\nanother's 12 \r\n (three).\x0b\x0cEnd "
 _WORDS_PER_CALL = 256
+_WORDS_PER_COPY = 2**16
 _MAX_REMEMBERED_WORDS = 400_000
 
 
@@ -37,10 +38,14 @@ class Encoder:
         if not self.by_word:
             ids = pa.concat_arrays([self._encode_each(texts[portion].to_pylist()) for portion in text_portions(texts)])
             return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.values.dictionary_encode()
-        ids = self._look_up(coded.dictionary.cast(pa.large_string())).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
+        words, word_offsets = _coded_words(texts)
+        spellings = self._look_up(words.dictionary.cast(pa.large_string()))
+        id_offsets = offsets_of(spellings.value_lengths().to_numpy()[words.indices.to_numpy()])
+        ids = np.empty(id_offsets[-1], np.uint32)
+        for start in range(0, len(words), _WORDS_PER_COPY):
+            part = spellings.take(words.indices[start : start + _WORDS_PER_COPY]).values
+            ids[id_offsets[start] : id_offsets[start] + len(part)] = part
+        return ids, id_offsets[word_offsets]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct `words`, which become the most recently used of those remembered."""
@@ -70,3 +75,8 @@ class Encoder:
     def _encode_each(self, texts: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    words = pc.ascii_split_whitespace(texts)
+    return words.values.dictionary_encode(), words.offsets.to_numpy()

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.llm.arrays import limit_arrow_batches
 from tillwatch.session import scratch_table
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -30,6 +31,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     `labels` has a `doc_id` and a `label`. Labels other than 0 and 1 are ignored, as are those of absent documents.
     Where an id has several labels or several texts, the greatest counts.
     """
+    limit_arrow_batches(docs.sparkSession)
     known = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
     ids = known.unionByName(docs.select("doc_id", F.lit(True).alias("present")), allowMissingColumns=True)
     per_id = ids.groupBy("doc_id").agg(F.max("label").alias("label"), F.max("present").alias("present"))
