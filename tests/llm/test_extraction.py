@@ -52,11 +52,12 @@ def model(spark, sample_dir):
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>no</p> -->a < b', ["a < b"]),
         ("<div title='a > b'>seen<span hidden>not<span>at</span>all</span> again</div></div>", ["seen again"]),
         ('<p style="display: none">no<div>yes<svg/><button>no</button><select><option>no</select></div>', ["yes"]),
+        ("<body style='display:none'><iframe src='x'/>shown by a script", ["shown by a script"]),
         ("<![if x]><?php ?>text<a href='cut off", ["text"]),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["\ufffdA"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_the_text_of_broken_markup(html, expected):
     assert blocks(html) == expected

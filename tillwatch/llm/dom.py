@@ -15,6 +15,7 @@ _BLOCKS = frozenset(
 )
 _UNREAD = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_WHOLE_PAGE = frozenset(["body", "html"])
 _CONTROLS = frozenset("button input select textarea".split())
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -115,7 +116,7 @@ class _TreeBuilder:
         parent = self.open[-1][1]
         if tag in _CONTROLS and parent is not None:
             self.nodes[parent].controls += 1
-        if tag in _VOID or (tag == "svg" or parent is None) and attribute_text.endswith("/"):
+        if tag in _VOID or tag in _WHOLE_PAGE or (tag in _UNREAD or parent is None) and attribute_text.endswith("/"):
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         if parent is None or tag in _UNREAD or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):

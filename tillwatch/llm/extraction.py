@@ -12,7 +12,7 @@ from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import limit_arrow_batches, offsets_of, text_portions
@@ -35,7 +35,7 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 200, layouts: int = 2
     element, with a headline and nothing but running text. The words of all of them are also set in about `layouts`
     random pages, whose main text is known.
     """
-    sample = bounded_sample(pages.select("html"), "html", max_pages)
+    sample = bounded_sample(pages.select(_valid("html")), "html", max_pages)
     layouts_per_page = math.ceil(layouts / max(1, min(max_pages, pages.count())))
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +67,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 5000, max_features: int
             yield pa.RecordBatch.from_pylist(trees)
 
     schema = "draw BIGINT, " + ", ".join(f"{name} ARRAY<BIGINT>" for name in _TREE_COLUMNS)
-    chosen = bounded_sample(labelled.select("html", "main_text").dropna(), "html", max_pages)
+    chosen = bounded_sample(labelled.select(_valid("html"), _valid("main_text")).dropna(), "html", max_pages)
     trees = chosen.mapInArrow(describe, schema)
     sample = collect_within(trees, F.size("features"), max_features)
     parents, *others, states = (sample[name].combine_chunks().flatten().to_numpy() for name in _TREE_COLUMNS)
@@ -89,7 +89,7 @@ def extract_main_text(pages: DataFrame, model: TreeField) -> DataFrame:
         return pa.array(texts, pa.string())
 
     limit_arrow_batches(pages.sparkSession)
-    return pages.withColumn("text", extracted("html"))
+    return pages.withColumn("text", extracted(_valid("html")))
 
 
 def main_texts(htmls: list[str | None], model: TreeField) -> list[str]:
@@ -104,6 +104,10 @@ def main_texts(htmls: list[str | None], model: TreeField) -> list[str]:
     return found
 
 
+def _valid(text: str) -> Column:
+    return F.make_valid_utf8(text).alias(text)
+
+
 def _marked_text(page: Page) -> str | None:
     articles = [page.nodes[index + 1 : node.end] for index, node in enumerate(page.nodes) if node.tag == "article"]
     if len(articles) != 1 or all(node.tag != "h1" for node in articles[0]):

@@ -66,6 +66,8 @@ class Layout:
         top = self._some(0.25, self._notice) + self._some(0.7, lambda: self._header(site), self._menu)
         bottom = self._some(0.15, self._advert, self._form, self._comments) + self._some(0.9, self._footer)
         body = top + self._some(0.3, self._advert) + self._perhaps("wrapper", middle) + bottom
+        if self._chance(0.04):
+            body = f"<form><input>{body}</form>"
         return f"<title>{title}</title><body>{self._perhaps('wrapper', body)}{self._some(0.15, self._notice)}</body>"
 
     def _article(self, headline: str) -> str:

@@ -26,7 +26,7 @@ def bounded_sample(rows: DataFrame, key: Column | str, max_rows: int) -> DataFra
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The `text`, `label` and `draw` of at most `max_rows` labelled documents. No text is shuffled to find them.
+    """The `text`, `label` and `draw` of at most `max_rows` labelled documents. Only their texts are shuffled.
 
     `labels` has a `doc_id` and a `label`. Labels other than 0 and 1 are ignored, as are those of absent documents.
     Where an id has several labels or several texts, the greatest counts.
