@@ -97,6 +97,11 @@ def test_the_order_of_rows_in_a_partition_does_not_matter(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary, 1).count() == 0
 
 
+def test_tiny_partitions_and_invalid_bytes_do_no_harm(spark, vocabulary):
+    docs = spark.range(0, 20, 1, 20).selectExpr("id AS doc_id", "string(X'61FF62') AS text")
+    assert pack_documents(docs, vocabulary, 1).select("sequence_id").distinct().count() == 1
+
+
 def test_the_sample_corpus_packs_tightly_with_no_shuffle(spark, sample_dir, vocabulary):
     tokenizer, result = Tokenizer.from_file(vocabulary), queries.packed_pieces(spark, sample_dir)
     texts = rows_of(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text"))

@@ -25,6 +25,7 @@ PIECES = (
     "sequence_id BIGINT, offset BIGINT, ids BINARY"
 )
 _NUMBERS_PER_TASK = 2**33
+_MIN_TASK_BYTES = 2**19
 _TOKENS_PER_BATCH = 2**20
 
 
@@ -78,8 +79,8 @@ def pack_documents(
             next_row, next_sequence = next_row + len(pool), next_sequence + len(windows)
             pa.default_memory_pool().release_unused()
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    return _without_tiny_partitions(rows).sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
 
 
 def fill_windows(doc_tokens: list[int], capacity: int, max_padding: float) -> list[list[Span]]:
@@ -119,6 +120,12 @@ def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> Da
     return sequences.withColumn("ids", F.when(F.bit_count("tokens") == 1, F.col("ids")).otherwise(padded))
 
 
+def _without_tiny_partitions(rows: DataFrame) -> DataFrame:
+    """Each task leaves up to a window of padding, which only counts if it has very few documents."""
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.coalesce(min(max(1, estimated_bytes // _MIN_TASK_BYTES), 2**31 - 1))
+
+
 def _pools(batches: Iterable[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows in pools of at most `pool_bytes` of text, wherever the batches end."""
     last = []
