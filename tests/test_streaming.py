@@ -241,14 +241,17 @@ def test_a_late_message_reads_only_the_buckets_of_its_own_keys(spark, one_card,
             return TerminalBursts(job_folder).drain(one_card.ledger.verdicts.stream()).tallies
         if kind == "probes":
             return ProbeThenSpend(job_folder).drain(inbox.stream()).charges
-        return CardSessions(job_folder).drain(inbox.stream()).visits
+        return CardSessions(job_folder).drain(inbox.stream()).sessions
 
-    inbox.deliver(message_rows([payload(day * DAY, amount=100.0) for day in range(1, 1001)]))
+    def purchase(day: int) -> str:
+        return payload(day * DAY, amount=100.0, card_id=day if kind == "sessions" else 1)
+
+    inbox.deliver(message_rows([purchase(day) for day in range(1, 1001)]))
     history = run()
     with monkeypatch.context() as small:
         small.setattr("tillwatch.storage.tables.BUCKET_BYTES", history.folder.size() // 31)
         history.compact()
-    inbox.deliver(message_rows([payload(500 * DAY, amount=100.0)], first_seq=2000))
+    inbox.deliver(message_rows([purchase(500)], first_seq=2000))
     scans, load = [], AppendTable._load
 
     def noting(table, *arguments):

@@ -14,7 +14,6 @@ from tillwatch.streaming.job import StreamingJob
 
 _SPAN = "card_id BIGINT, start_s BIGINT, end_s BIGINT, messages BIGINT, spend DOUBLE"
 _VISIT = f"{_SPAN}, cell BIGINT, pos_id BIGINT"
-_SESSION = f"{_SPAN}, terminals BIGINT"
 
 
 class CardSessions(StreamingJob):
@@ -22,15 +21,15 @@ class CardSessions(StreamingJob):
 
     Time is cut into cells of `gap_s` seconds. A card's messages in one cell always share a session, so they are
     summed up first, and the ordered step sees one row per cell however busy the card is. A late message may
-    extend a stored session or join two; a session that was absorbed stays behind with no messages.
+    extend a stored session or join two; a session that was absorbed stays behind with no messages. Distinct
+    terminals are counted when the result is read, so a batch never goes back over a session that lasts for months.
     """
 
     def __init__(self, folder: Folder, gap_s: int = 1800):
         super().__init__(folder)
         self.gap_s = gap_s
-        self.visits = self.keep(AppendTable(folder / "visits", _VISIT, find_by=["card_id", "cell"]))
-        sessions = KeyedTable(folder / "sessions", _SESSION, ["card_id", "start_s"], find_by=["card_id"])
-        self.sessions = self.keep(sessions)
+        self.visits = self.keep(AppendTable(folder / "visits", _VISIT))
+        self.sessions = self.keep(KeyedTable(folder / "sessions", _SPAN, ["card_id", "start_s"], find_by=["card_id"]))
 
     def process(self, batch: DataFrame, label: str) -> None:
         fresh = self.visits.append(self._visits(parse_transactions(spread(batch))), label)
@@ -38,14 +37,15 @@ class CardSessions(StreamingJob):
         stored = self.sessions.read(fresh.select("card_id").distinct()).where("messages > 0")
         with cached(self._with_session_start(cells, stored)) as spans:
             merged = spans.groupBy("card_id", "session_s").agg(*_merged_span(), F.count("cell").alias("new_cells"))
-            changed = self._with_terminals(merged.where("new_cells > 0").drop("session_s", "new_cells"), fresh, label)
+            changed = merged.where("new_cells > 0")
             absorbed = spans.where("cell IS NULL AND start_s != session_s").withColumn("messages", F.lit(0))
             self.sessions.upsert(changed.unionByName(absorbed, allowMissingColumns=True), label)
 
     def result(self) -> DataFrame:
         """The sessions so far, those still open included."""
         ends = ("timestamp_seconds(start_s) AS session_start", "timestamp_seconds(end_s) AS session_end")
-        return self.sessions.read().where("messages > 0").selectExpr("card_id", *ends, "messages", "terminals", "spend")
+        sessions = self._with_terminals(self.sessions.read().where("messages > 0"))
+        return sessions.selectExpr("card_id", *ends, "messages", "terminals", "spend")
 
     def _visits(self, transactions: DataFrame) -> DataFrame:
         """The messages summed up per card, cell and terminal."""
@@ -65,15 +65,14 @@ class CardSessions(StreamingJob):
         in_order = Window.partitionBy("card_id").orderBy("start_s", "cell")
         reached = F.max("end_s").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opening = F.when(F.col("start_s") - reached <= self.gap_s, None).otherwise(F.col("start_s"))
-        spans = cells.unionByName(stored.drop("terminals"), allowMissingColumns=True).withColumn("session_s", opening)
+        spans = cells.unionByName(stored, allowMissingColumns=True).withColumn("session_s", opening)
         return spans.withColumn("session_s", F.max("session_s").over(in_order))
 
-    def _with_terminals(self, sessions: DataFrame, fresh: DataFrame, label: str) -> DataFrame:
+    def _with_terminals(self, sessions: DataFrame) -> DataFrame:
         """Count each session's distinct terminals, from the visits in its cells."""
         covered = F.sequence(period_start("start_s", self.gap_s), "end_s", F.lit(self.gap_s))
         cells = sessions.withColumn("cell", F.explode(covered))
-        earlier = self.visits.read(cells.select("card_id", "cell"), without=label)
-        visits = fresh.unionByName(earlier).select("card_id", "cell", "pos_id")
+        visits = self.visits.read().select("card_id", "cell", "pos_id")
         per_session = cells.join(visits, ["card_id", "cell"]).groupBy(*sessions.columns)
         return per_session.agg(F.count_distinct("pos_id").alias("terminals"))
 
