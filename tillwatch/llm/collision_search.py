@@ -70,15 +70,16 @@ class CollisionIndex:
         self.directions = np.random.default_rng(seed).standard_normal((projections, dimensions + 1))
         projected = self.directions @ lifted.T
         order = projected.argsort(axis=1)
-        self.page_size = math.ceil(count / _PAGES)
+        page_size = math.ceil(count / _PAGES)
         self.pages = np.empty(order.shape, np.uint8)
-        np.put_along_axis(self.pages, order, np.arange(count) // self.page_size, axis=1)
-        self.scratch = np.empty_like(self.pages)
+        np.put_along_axis(self.pages, order, np.arange(count) // page_size, axis=1)
+        self.into_window, self.inside = np.empty_like(self.pages), np.empty(order.shape, bool)
+        page_breaks = np.take_along_axis(projected, order[:, page_size::page_size], axis=1)
         # The sorted arrays lie end to end, each shifted beyond the reach of the last, so one search serves them all.
         reach = np.linalg.norm(self.directions, axis=1).max() + _HALF_WINDOW * _DIAMETER
         self.shifts = 2 * reach * np.arange(projections)
-        self.sorted = (np.take_along_axis(projected, order, axis=1) + self.shifts[:, None]).ravel()
-        self.array_starts = count * np.arange(projections)
+        self.page_breaks = (page_breaks + self.shifts[:, None]).ravel()
+        self.array_starts = page_breaks.shape[1] * np.arange(projections)
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Widen the windows until `k` verified vectors lie within the radius, and return those."""
@@ -103,12 +104,10 @@ class CollisionIndex:
         """Which vectors reach the threshold. A page below its window wraps around, and so is too large as well."""
         if radius >= _DIAMETER:
             return True
-        start = self.sorted.searchsorted(centres - _HALF_WINDOW * radius) - self.array_starts
-        end = self.sorted.searchsorted(centres + _HALF_WINDOW * radius, "right") - self.array_starts
-        first, after = (np.array([start, end + self.page_size - 1]) // self.page_size).astype(np.uint8)[:, :, None]
-        inside = np.subtract(self.pages, first, out=self.scratch)
-        np.less(inside, after - first, out=inside.view(bool))
-        return inside.sum(axis=0, dtype=np.min_scalar_type(len(inside))) >= self.threshold
+        ends = centres + _HALF_WINDOW * np.array([[-radius], [radius]])
+        first, last = (self.page_breaks.searchsorted(ends) - self.array_starts).astype(np.uint8)[:, :, None]
+        np.less_equal(np.subtract(self.pages, first, out=self.into_window), last - first, out=self.inside)
+        return self.inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres))) >= self.threshold
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
