@@ -1,6 +1,7 @@
 """Streaming jobs give their one-batch result however the input is delivered, and wherever they are stopped."""
 
 import re
+import time
 from collections import Counter
 from datetime import timedelta
 from unittest import mock
@@ -168,6 +169,20 @@ def test_messages_never_overtake_imports_read_file_by_file(spark, tables, inbox,
     assert_is_result_of(name, warehouse.ledger.verdicts.read().select("seq", "card_id", *columns, *OUTCOME), tables)
 
 
+def test_messages_wait_for_an_overdue_import_but_not_for_ever(spark, one_card, inbox, tmp_path):
+    def score(seq: int, wait_s: float) -> None:
+        inbox.deliver([(seq, START + timedelta(hours=5 * seq), payload(60 * seq))])
+        RefreshingScorer(one_card, three_postcodes(spark), cards, imports.stream(), wait_s=wait_s).drain(inbox.stream())
+
+    cards = frame(spark, schemas.CARD_MEMBER, [(1, 7, None, None, None, None)])
+    imports = Inbox(spark, tmp_path / "imports", "member_score_changes")
+    with mock.patch("tillwatch.streaming.score_imports.time", wraps=time) as clock:
+        clock.sleep.side_effect = lambda _: imports.deliver([(1, 7, 100, START, START + timedelta(hours=4))])
+        score(1, wait_s=60)
+    score(2, wait_s=0.1)
+    assert_rows(one_card.ledger.verdicts.read().select("seq", "score"), [(1, 100), (2, 100)])
+
+
 def test_renewals_scores_and_positions_all_reach_the_lookup(spark, one_card, inbox, tmp_path):
     cards = frame(spark, schemas.CARD_MEMBER, [(1, 7, None, None, None, None)])
     imports = Inbox(spark, tmp_path / "imports", "member_score_changes")

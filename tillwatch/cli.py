@@ -104,6 +104,7 @@ _ARGUMENTS = {
     "--state-store": {"action": "store_true", "help": "keep profiles in Spark's state store; needs --batch-limit"},
     "--model": {"help": "folder of a saved fraud model to run beside the rules"},
     "--score-imports": {"nargs": 2, "metavar": ("IMPORTS", "CARDS"), "help": "apply score imports as they arrive"},
+    "--import-wait": {"type": float, "default": 0, "help": "seconds that messages wait for an overdue score import"},
 }
 _JDBC = ("--split-column", "--connections", "--jdbc-options")
 _INCREMENT = ("--check-column", "--last-value", "--full-copy", *_JDBC)
@@ -214,7 +215,7 @@ def rebuild_profiles(spark: SparkSession, args: Args) -> None:
     batch_layer.profile_upsert(warehouse.lookup, rebuilt).groupBy("outcome").count().show()
 
 
-@_command(*_SCORER, one_of=("--dedup", "--adaptive", "--model", "--score-imports", "--state-store"))
+@_command(*_SCORER, "--import-wait", one_of=("--dedup", "--adaptive", "--model", "--score-imports", "--state-store"))
 def score(spark: SparkSession, args: Args) -> None:
     """Judge live messages, append the verdicts to the ledger, move positions and write the log."""
     warehouse, postcodes = Warehouse(spark, args.store), read_postcodes(spark, args.postcodes)
@@ -227,7 +228,7 @@ def score(spark: SparkSession, args: Args) -> None:
         imports, cards = args.score_imports
         changes = parquet_stream(spark, imports, schemas.MEMBER_SCORE_CHANGE)
         cards = read_table(spark, "card_member", cards)
-        scorer = RefreshingScorer(warehouse, postcodes, cards, changes, _rules(args), args.group)
+        scorer = RefreshingScorer(warehouse, postcodes, cards, changes, _rules(args), args.group, args.import_wait)
     elif args.state_store:
         if args.batch_limit is None:
             _parser.error("--state-store needs --batch-limit")
@@ -237,13 +238,13 @@ def score(spark: SparkSession, args: Args) -> None:
     _run(scorer, stream, args)
 
 
-@_command("imports", "cards", *_SCORER)
+@_command("imports", "cards", *_SCORER, "--import-wait")
 def operate(spark: SparkSession, args: Args) -> None:
     """Run the whole system: judge live messages, apply score imports, and renew the limits every night."""
     warehouse, postcodes = Warehouse(spark, args.store), read_postcodes(spark, args.postcodes)
     cards, rules = read_table(spark, "card_member", args.cards), _rules(args, COMPUTED_LIMIT_RULES)
     imports = parquet_stream(spark, args.imports, schemas.MEMBER_SCORE_CHANGE)
-    scorer = ContinuousScorer(warehouse, postcodes, cards, imports, rules, args.group)
+    scorer = ContinuousScorer(warehouse, postcodes, cards, imports, rules, args.group, args.import_wait)
     _run(scorer, transaction_stream(spark, args.broker, args.topic, args.group, args.batch_limit), args)
 
 

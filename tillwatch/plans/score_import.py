@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import HOUR, period_start, utc
+from tillwatch.functions.times import period_start, utc
 from tillwatch.operators import changes
 from tillwatch.plans.incremental import ImportMark
 from tillwatch.rules import STANDARD_RULES, Rules
 from tillwatch.storage.lookup import Lookup
 from tillwatch.storage.tables import AppendTable
 from tillwatch.storage.warehouse import Warehouse
-from tillwatch.streaming.score_imports import apply_score_changes
+from tillwatch.streaming.score_imports import IMPORT_INTERVAL_S, apply_score_changes
 
-IMPORT_INTERVAL_S = 4 * HOUR
 _STEP = "run_no INT, imported_at TIMESTAMP, card_id BIGINT, member_id BIGINT, old_score INT, new_score INT"
 
 

@@ -36,8 +36,9 @@ class ContinuousScorer(RefreshingScorer):
         imports: DataFrame,
         rules: Rules = COMPUTED_LIMIT_RULES,
         name: str = "scorer",
+        wait_s: float = 0,
     ):
-        super().__init__(warehouse, postcodes, cards, imports, rules, name)
+        super().__init__(warehouse, postcodes, cards, imports, rules, name, wait_s)
         self.recent = AppendTable(self.folder / "recent_rows", _RECENT)
         self.renewals = Notebook(self.folder / "renewals")
 

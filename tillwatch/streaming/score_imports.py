@@ -1,18 +1,23 @@
 """The four-hourly credit score imports, carried into the stored lookup and into the scorer."""
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwatch.functions.times import HOUR, period_start
 from tillwatch.operators import changes
 from tillwatch.operators.scoring import score_in_order
 from tillwatch.rules import STANDARD_RULES, Rules
 from tillwatch.session import side_by_side
+from tillwatch.storage.folders import Notebook
 from tillwatch.storage.tables import AppendTable
 from tillwatch.storage.warehouse import Warehouse
 from tillwatch.streaming.job import StreamingJob
 from tillwatch.streaming.scorer import Scorer
 
+IMPORT_INTERVAL_S = 4 * HOUR
 _CARD_CHANGE = "card_id BIGINT, score INT, import_seq BIGINT, modified_at TIMESTAMP, imported_at TIMESTAMP"
 
 
@@ -50,17 +55,24 @@ class ScoreRefresh(StreamingJob):
 
 
 class _TimedScoreRefresh(ScoreRefresh):
-    """Also keeps, for each card, what every import brought."""
+    """Also keeps, for each card, what every import brought, and the time up to which imports have come."""
 
     def __init__(self, warehouse: Warehouse, cards: DataFrame, name: str):
         super().__init__(warehouse, cards, None, name)
         self.card_changes = self.keep(AppendTable(self.folder / "card_changes", _CARD_CHANGE, find_by=["card_id"]))
+        self.reached = Notebook(self.folder / "reached")
+
+    def has_reached(self, second: int | None) -> bool:
+        return second is None or second <= self.reached.last(second - 1)
 
     def process(self, batch: DataFrame, label: str) -> None:
         newest = changes.newest_change(changes.usable_score_changes(batch), ["member_id", "imported_at"])
         per_card = changes.per_card(newest, changes.card_holders(self.cards))
         remember = partial(self.card_changes.write, per_card, label)
         side_by_side(self.spark, remember, partial(super().process, batch, label))
+        latest = batch.agg(F.max(F.unix_seconds("imported_at"))).first()[0]
+        if not self.has_reached(latest):
+            self.reached.add(latest)
 
 
 class RefreshingScorer(Scorer):
@@ -69,6 +81,9 @@ class RefreshingScorer(Scorer):
     Before a micro-batch is judged, the stream of `imports` is read to its end, in however many batches of its own
     that takes. So messages never overtake an import that has been delivered. Imports are kept with their
     `imported_at`, so one that is ahead of the messages, as in a backlog, does not affect those received before it.
+
+    An import that was due before a message but has not been delivered is waited for, up to `wait_s` seconds. After
+    that it is taken to have been empty.
     """
 
     def __init__(
@@ -79,16 +94,30 @@ class RefreshingScorer(Scorer):
         imports: DataFrame,
         rules: Rules = STANDARD_RULES,
         name: str = "scorer",
+        wait_s: float = 0,
     ):
         super().__init__(warehouse, postcodes, rules, name)
         self.imports, self.refresh = imports, _TimedScoreRefresh(warehouse, cards, f"{name}.imports")
+        self.wait_s = wait_s
         self.keep(self.refresh.card_changes)
 
     def process(self, batch: DataFrame, label: str) -> None:
         self.refresh.drain(self.imports)
+        if self.wait_s:
+            self._await_due_import(batch)
         super().process(batch, label)
 
     def judge(self, transactions: DataFrame, cards: DataFrame, recent_rows: DataFrame | None = None) -> DataFrame:
         transactions = changes.with_imported_score(transactions, self.refresh.card_changes.read(cards))
         lookup = self.warehouse.lookup.read(cards, refreshed_scores=False)
         return score_in_order(transactions, lookup, self.postcodes, self.rules, recent_rows=recent_rows)
+
+    def _await_due_import(self, messages: DataFrame) -> None:
+        due = messages.agg(F.max(period_start("unix_seconds(received_at)", IMPORT_INTERVAL_S))).first()[0]
+        deadline = time.monotonic() + self.wait_s
+        while not self.refresh.has_reached(due):
+            if time.monotonic() >= deadline:
+                self.refresh.reached.add(due)
+            else:
+                time.sleep(1)
+                self.refresh.drain(self.imports)
