@@ -35,15 +35,16 @@ def families(rng: random.Random) -> list[str]:
         chain.append(edited(chain[-1], 2))
     texts = chain + [star] * 5 + [edited(star, rng.randint(1, 4)) for _ in range(150)]
     texts += [template + words(rng, rng.randint(5, 40)) for _ in range(80)]
-    for base in (words(rng, rng.randint(8, 120)) for _ in range(40)):
+    for base in (template * rng.randrange(2) + words(rng, rng.randint(8, 120)) for _ in range(40)):
         texts += [edited(base, rng.randint(0, 3)) for _ in range(4)]
     rng.shuffle(texts)
     return [" ".join(text) for text in texts]
 
 
-@pytest.mark.parametrize("block_size", [8, 256])
-def test_classes_equal_those_of_all_pairs(spark, configure, block_size):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 500})
+@pytest.mark.parametrize(("block_size", "broadcast_keys"), [(8, 0), (256, 10_000)])
+def test_classes_equal_those_of_all_pairs(spark, configure, monkeypatch, block_size, broadcast_keys):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 500, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("tillwatch.llm.near_duplicates._MAX_BROADCAST_KEYS", broadcast_keys)
     texts = families(random.Random(block_size))
     assert_rows(near_duplicate_classes(documents(spark, texts), block_size=block_size), brute_force(texts))
 

@@ -9,7 +9,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tillwatch.llm.arrays import binary_rows, owners_of, portions, ranges, raw_bytes, run_sums, scramble, text_portions
+from tillwatch.llm.arrays import (
+    binary_rows,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    raw_bytes,
+    run_sums,
+    scramble,
+    text_portions,
+)
 from tillwatch.llm.minhash import MinHash
 from tillwatch.llm.words import shingle_sets
 
@@ -35,21 +45,33 @@ def signatures(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return texts.mapInArrow(sign, schema)
 
 
-def shingle_uses(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """A row for each distinct `shingle` of each text, with the text's `doc_id` and `digest`."""
+def shingle_uses(texts: DataFrame, minhash: MinHash, limit: int) -> DataFrame:
+    """Each `shingle` of a portion of the texts, with its `uses` there and, if those are within `limit`, its `holders`.
+
+    A holder is a `doc_id` with the `n_shingles` and `digest` of its text. `mark` is the exclusive or of their hashes.
+    """
 
     def list_uses(batches: Batches) -> Batches:
         for rows, shingles, offsets in _with_shingles(batches, minhash):
-            owners = owners_of(np.diff(offsets))
-            owner = {"doc_id": rows["doc_id"].take(owners), "digest": _digests(shingles, offsets)[owners]}
-            yield pa.record_batch({"shingle": shingles.view(np.int64), **owner})
+            ids, sizes, digests = rows["doc_id"].to_numpy(), np.diff(offsets), _digests(shingles, offsets)
+            distinct, uses = np.unique(shingles, return_counts=True)
+            owners = owners_of(sizes)[np.argsort(shingles)]
+            marks = np.bitwise_xor.reduceat(scramble((ids + digests).view(np.uint64))[owners], offsets_of(uses)[:-1])
+            sets = pa.StructArray.from_arrays([ids, sizes, digests], ["doc_id", "n_shingles", "digest"])
+            listed = uses <= limit
+            holders = pa.ListArray.from_arrays(offsets_of(uses * listed), sets.take(owners[np.repeat(listed, uses)]))
+            yield pa.record_batch(
+                {"shingle": distinct.view(np.int64), "uses": uses, "mark": marks.view(np.int64), "holders": holders}
+            )
 
-    return texts.mapInArrow(list_uses, "shingle BIGINT, doc_id BIGINT, digest BIGINT")
+    holder = "STRUCT<doc_id: BIGINT, n_shingles: BIGINT, digest: BIGINT>"
+    return texts.mapInArrow(list_uses, f"shingle BIGINT, uses BIGINT, mark BIGINT, holders ARRAY<{holder}>")
 
 
 def screen_tiles(sketched: DataFrame, minhash: MinHash) -> DataFrame:
     """Run the Bayesian test in each `tile` of `sketched`, on the pairs of different `label` and different `block`.
 
+    Pairs whose `reach`, the most shingles they can have in common, is too small for their `n_shingles` are skipped.
     Both documents of a pair that survives are returned, as `doc_id` and `label`, under a new `tile` that stands for
     their two `parcel`s. A document is returned once for all its partners in a parcel.
     """
@@ -58,15 +80,15 @@ def screen_tiles(sketched: DataFrame, minhash: MinHash) -> DataFrame:
     def screen(batches: Batches) -> Batches:
         for rows in _whole_tiles(batches):
             sketches = np.frombuffer(raw_bytes(rows["sketch"])[0], "<u2").reshape(len(rows), -1)
-            parcels = rows["parcel"].to_numpy()
-            for pairs in _pairs(rows, unlike=["label", "block"]):
-                left, right = minhash.survivors(sketches, *pairs, required)
+            parcels, sizes, reach = (rows[name].to_numpy() for name in ("parcel", "n_shingles", "reach"))
+            for left, right in _pairs(rows, unlike=["label", "block"]):
+                possible = minhash.suffices(np.minimum(reach[left], reach[right]), sizes[left], sizes[right])
+                left, right = minhash.survivors(sketches, left[possible], right[possible], required)
                 needed = pa.table({"tile": np.tile(parcels[left] + parcels[right], 2), "row": np.append(left, right)})
                 for part in needed.group_by(["tile", "row"], use_threads=False).aggregate([]).to_batches():
                     yield rows.select(["doc_id", "label"]).take(part["row"]).append_column("tile", part["tile"])
 
-    rows = _by_tile(sketched).select("tile", "doc_id", "label", "block", "parcel", "sketch")
-    return rows.mapInArrow(screen, "doc_id BIGINT, label BIGINT, tile BIGINT").distinct()
+    return _by_tile(sketched).mapInArrow(screen, "doc_id BIGINT, label BIGINT, tile BIGINT").distinct()
 
 
 def link_tiles(texts: DataFrame, minhash: MinHash, order: Column | str = "label") -> DataFrame:

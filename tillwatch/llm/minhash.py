@@ -79,10 +79,14 @@ class MinHash:
             left, right, matches = left[plausible], right[plausible], matches[plausible]
         return left, right
 
+    def suffices(self, common, left_size, right_size):
+        """Whether `common` shingles make sets of these sizes similar. They may be numbers, arrays or columns."""
+        return 100 * common >= self.min_percent * (left_size + right_size - common)
+
     def similar(self, left: np.ndarray, right: np.ndarray) -> bool:
         """Whether two whole sets of shingles reach the threshold. An empty set is similar to none."""
         common = len(np.intersect1d(left, right, assume_unique=True))
-        return common > 0 and 100 * common >= self.min_percent * (len(left) + len(right) - common)
+        return common > 0 and self.suffices(common, len(left), len(right))
 
 
 def _binomial(trials: int, chance: float) -> list[float]:

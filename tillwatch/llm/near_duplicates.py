@@ -4,9 +4,10 @@ Documents that share a band's bucket are candidates. A class only needs enough l
 are never listed, and a large group of copies costs about as much as the same number of other documents:
 
 1. Documents with equal sets are linked by their digest, and one of them goes on.
-2. Crowded buckets are rid of the documents that provably have too much text of their own to be anyone's copy.
-3. Each candidate is compared, in a block of bounded size, with the most central document that it shares a bucket
-   with, its hub, and with the rest of that block. This settles nearly all links.
+2. A crowded bucket keeps only the documents that its frequent shingles alone could make similar. Documents that
+   share a rare shingle meet in a small bucket instead.
+3. Each candidate is compared, in a block of bounded size, with the most central document near it, its hub, and
+   with the rest of that block. This settles nearly all links.
 4. Every pair of candidates that has neither been compared nor connected is then tested on its sketches, and the
    texts of the survivors are compared in turn. No bucket is capped.
 """
@@ -80,7 +81,7 @@ def _similarity_links(originals: DataFrame, texts: DataFrame, minhash: MinHash,
     members = _bucket_members(originals, minhash)
     candidates = broadcast_if_small(members.select("doc_id").distinct(), _MAX_BROADCAST_KEYS)
     texts = scratch_table(skew_join(texts, candidates, "doc_id", "left_semi").distinct())
-    members = _without_loners(members, originals, texts, minhash, block_size)
+    members = _uncrowded(members, originals, texts, minhash, block_size)
 
     blocks = scratch_table(_cut(_hubs(members), ["hub"], "block", block_size))
     seats = blocks.select(F.col("block").alias("tile"), "hub", F.explode(F.array("doc_id", "hub")).alias("doc_id"))
@@ -89,13 +90,14 @@ def _similarity_links(originals: DataFrame, texts: DataFrame, minhash: MinHash,
 
     roots = first_links.selectExpr("tile AS block", "label AS doc_id", "root")
     labelled = blocks.join(roots, ["block", "doc_id"], "left").withColumn("label", F.coalesce("root", "doc_id"))
-    # Those that failed to join their hub travel together, so that the others are sent to few tiles to meet them.
-    parcels = _cut(labelled.withColumn("joined", F.expr("label = hub")), ["hub", "joined"], "parcel", block_size)
-    members = members.select("bucket", "doc_id").join(parcels.select("doc_id", "label", "block", "parcel"), "doc_id")
+    # Strays of crowded buckets travel together, so that the many who joined the hub go to few tiles to meet them.
+    kinds = {"joined": F.expr("label = hub"), "crowded": F.col("fullest") > block_size}
+    parcels = _cut(labelled.withColumns(kinds), ["hub", *kinds], "parcel", block_size)
+    members = members.drop("size").join(parcels.select("doc_id", "label", "block", "parcel"), "doc_id")
     meetings = _open_tiles(scratch_table(members), block_size)
     sketched = skew_join(meetings, originals.select("doc_id", "sketch"), "doc_id")
     last_links = link_tiles(skew_join(screen_tiles(sketched, minhash), texts, "doc_id"), minhash)
-    return first_links.union(last_links).select("label", "root")
+    return first_links.union(scratch_table(last_links)).select("label", "root")
 
 
 def _bucket_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
@@ -105,33 +107,40 @@ def _bucket_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
     return scratch_table(skew_join(bands, broadcast_if_small(buckets.where("size > 1"), _MAX_BROADCAST_KEYS), "bucket"))
 
 
-def _without_loners(
-    members: DataFrame, originals: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int
-) -> DataFrame:
-    """Take documents out of the buckets larger than a block in which they cannot have a similar one.
+def _uncrowded(members: DataFrame, originals: DataFrame, texts: DataFrame, minhash: MinHash, limit: int) -> DataFrame:
+    """Relieve the buckets of more than `limit` documents, losing no similar pair, and give each member its `reach`.
 
-    Such buckets come from a passage or template that many documents share. A shingle that no other document of any
-    crowded bucket has is in no intersection, and that bounds a document's similarity from above, exactly.
+    Such buckets come from a passage or template that many documents share. A shingle is rare if at most `limit` of
+    their documents have it, and those that do get a further bucket. That leaves to a crowded bucket only the pairs
+    with no rare shingle in common. Their intersection is at most `reach`, the number of a document's other shingles,
+    and a document for which that is too little, even beside the bucket's shortest, can leave.
     """
-    crowded = members.where(F.col("size") > block_size).select("doc_id")
+    columns = ("bucket", "size", "doc_id", "n_shingles")
+    is_crowded, whole_set = F.col("size") > limit, F.col("n_shingles").alias("reach")
+    small, crowded = members.where(~is_crowded).select(*columns, whole_set), members.where(is_crowded)
     if crowded.isEmpty():
-        return members
-    uses = shingle_uses(texts.join(crowded, "doc_id", "left_semi"), minhash).groupBy("shingle")
-    owners = uses.agg(F.count("*").alias("uses"), F.first("doc_id").alias("doc_id"), F.first("digest").alias("digest"))
-    own = owners.where("uses = 1").groupBy("doc_id", "digest").agg(F.count("*").alias("own"))
-    shared = originals.join(own, ["doc_id", "digest"], "left").groupBy("doc_id")
-    shared = shared.agg(F.expr("max(n_shingles - coalesce(own, 0)) AS shared"))
-    within_reach = f"100 * shared >= {minhash.min_percent} * (n_shingles + greatest(fewest - shared, 0))"
-    return scratch_table(members.join(shared, "doc_id").where(f"size <= {block_size} OR {within_reach}").drop("shared"))
+        return small
+    uses = scratch_table(shingle_uses(texts.join(crowded, "doc_id", "left_semi"), minhash, limit))
+    totals = uses.groupBy("shingle").agg(F.sum("uses").alias("size"), F.bit_xor("mark").alias("bucket"))
+    rare = skew_join(uses, totals.where(~is_crowded), "shingle").select("bucket", "size", F.inline("holders"))
+    further = scratch_table(rare.groupBy(*columns, "digest").count())
+    per_text = further.groupBy("doc_id", "digest").agg(F.sum("count").alias("rare"))
+    reaches = originals.join(per_text, ["doc_id", "digest"], "left").groupBy("doc_id")
+    reaches = reaches.agg(F.expr("max(n_shingles - coalesce(rare, 0)) AS reach"))
+    in_reach = minhash.suffices(F.col("reach"), F.col("n_shingles"), F.greatest("fewest", "reach"))
+    staying = crowded.join(reaches, "doc_id").where(in_reach).select(*columns, "reach")
+    return scratch_table(small.union(staying).union(further.where("size > 1").select(*columns, whole_set)))
 
 
 def _hubs(members: DataFrame) -> DataFrame:
-    """Each document's `hub`: of all that it shares a bucket with, itself included, the one in the fullest buckets."""
+    """Each document's `hub`: two steps, each to the bucket mate, or the document itself, in the fullest buckets."""
     centrality = F.sum("size").over(Window.partitionBy("doc_id"))
     ranked = members.select("bucket", F.struct((-centrality).alias("rank"), "doc_id").alias("centre"))
     centres = ranked.groupBy("bucket").agg(F.min("centre").alias("centre"))
     documents = skew_join(members, centres, "bucket").groupBy("doc_id")
-    return scratch_table(documents.agg(F.min("centre")["doc_id"].alias("hub"), F.max("n_shingles").alias("n_shingles")))
+    sizes = F.max("n_shingles").alias("n_shingles"), F.max("size").alias("fullest")
+    steps = scratch_table(documents.agg(F.min("centre")["doc_id"].alias("mate"), *sizes))
+    return skew_join(steps, steps.selectExpr("doc_id AS mate", "mate AS hub"), "mate").drop("mate")
 
 
 def _cut(documents: DataFrame, group: list[str], name: str, block_size: int) -> DataFrame:
@@ -167,7 +176,7 @@ def _open_tiles(members: DataFrame, block_size: int) -> DataFrame:
     last_met = F.when(in_core, slices).otherwise(slices + F.col("core_slices")) - 1
     meetings = skew_join(members, plans, "bucket").withColumn("other", F.explode(F.sequence(F.lit(0), last_met)))
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    return meetings.select(tile.alias("tile"), "doc_id", "label", "block", "parcel")
+    return meetings.select(tile.alias("tile"), "doc_id", "n_shingles", "reach", "label", "block", "parcel")
 
 
 def _one_of(parts: str) -> Column:
