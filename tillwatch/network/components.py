@@ -57,8 +57,11 @@ def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _with_shortcuts(links: DataFrame, step: int) -> DataFrame:
-    """The same connections, with the paths inside each Arrow batch flattened. This saves steps and costs no shuffle."""
-    ranked = links.selectExpr("a", "b", _priority("a", step), _priority("b", step))
+    """The same connections, with the paths inside each Arrow batch flattened. This saves steps and costs no shuffle.
+
+    The links are stored first. Read back, few links make few, full batches, which flatten far more.
+    """
+    ranked = scratch_table(links).selectExpr("a", "b", _priority("a", step), _priority("b", step))
     return scratch_table(ranked.mapInArrow(_flatten_paths, links.schema))
 
 
