@@ -64,23 +64,23 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """
     ids = near_duplicate_classes(docs, minhash).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     affected = scratch_table(ids.where("NOT kept OR count > 1"))
-
-    def matched(rows: DataFrame, how: str) -> DataFrame:
-        wrapped = docs.select("doc_id", F.struct("*").alias("row"))
-        return skew_join(wrapped, broadcast_if_small(rows.select("doc_id"), _MAX_BROADCAST_KEYS), "doc_id", how)
-
-    kept, repeated = matched(affected, "left_anti"), affected.where("kept")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept, repeated = _matched(rows, affected, "left_anti"), affected.where("kept")
     if not repeated.isEmpty():
         greatest = F.max_by("row", F.struct("row.text")).alias("row")
-        kept = kept.union(matched(repeated, "left_semi").groupBy("doc_id").agg(greatest))
+        kept = kept.union(_matched(rows, repeated, "left_semi").groupBy("doc_id").agg(greatest))
     return kept.select("row.*")
 
 
+def _matched(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The `rows` whose id is `listed`, or is not. They are only shuffled if the ids are too many to broadcast."""
+    return skew_join(rows, broadcast_if_small(listed.select("doc_id").distinct(), _MAX_BROADCAST_KEYS), "doc_id", how)
+
+
 def _similarity_links(originals: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     """Pairs of ids that connect all similar `originals`."""
     members = _bucket_members(originals, minhash)
-    candidates = broadcast_if_small(members.select("doc_id").distinct(), _MAX_BROADCAST_KEYS)
-    texts = scratch_table(skew_join(texts, candidates, "doc_id", "left_semi").distinct())
+    texts = scratch_table(_matched(texts, members, "left_semi").distinct())
     members = _uncrowded(members, originals, texts, minhash, block_size)
 
     blocks = scratch_table(_cut(_hubs(members), ["hub"], "block", block_size))
@@ -120,7 +120,7 @@ def _uncrowded(members: DataFrame, originals: DataFrame, texts: DataFrame, minha
     small, crowded = members.where(~is_crowded).select(*columns, whole_set), members.where(is_crowded)
     if crowded.isEmpty():
         return small
-    uses = scratch_table(shingle_uses(texts.join(crowded, "doc_id", "left_semi"), minhash, limit))
+    uses = scratch_table(shingle_uses(_matched(texts, crowded, "left_semi"), minhash, limit))
     totals = uses.groupBy("shingle").agg(F.sum("uses").alias("size"), F.bit_xor("mark").alias("bucket"))
     rare = skew_join(uses, totals.where(~is_crowded), "shingle").select("bucket", "size", F.inline("holders"))
     further = scratch_table(rare.groupBy(*columns, "digest").count())
