@@ -13,7 +13,7 @@ _BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table td th tr "
     "ul".split()
 )
-_UNREAD = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
+_UNREAD = frozenset("audio button canvas datalist iframe label noscript object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _WHOLE_PAGE = frozenset(["body", "html"])
 _CONTROLS = frozenset("button input select textarea".split())
@@ -69,7 +69,7 @@ def parse(html: str | None) -> Page:
     """Read all of `html`, however broken, in linear time. Null is an empty page.
 
     Character references are decoded, and white space in a block becomes one space. A line break ends a block.
-    Scripts, styles, comments, controls and hidden elements give no text.
+    Scripts, styles, comments, controls, their labels and hidden elements give no text.
     """
     html, tree, title, position = html or "", _TreeBuilder(), "", 0
     for markup in _MARKUP.finditer(html):
@@ -81,6 +81,8 @@ def parse(html: str | None) -> Page:
             tree.end(tag.lower())
         elif tag:
             tree.start(tag.lower(), attributes)
+        elif raw and raw.lower() in _CONTROLS:
+            tree.add_control()
         elif raw and raw.lower() == "title":
             title = title or " ".join(_decoded(raw_text).split())
     tree.add_text(html[position:])
@@ -107,6 +109,10 @@ class _TreeBuilder:
             if self.link_depth:
                 self.run_link_chars += len(self.run[-1].strip())
 
+    def add_control(self) -> None:
+        if (parent := self.open[-1][1]) is not None:
+            self.nodes[parent].controls += 1
+
     def start(self, tag: str, attribute_text: str) -> None:
         is_block = tag in _BLOCKS or "-" in tag
         if is_block or tag in ("br", "hr"):
@@ -114,8 +120,8 @@ class _TreeBuilder:
         while is_block and (self.open[-1][0] == "p" or self.open[-1][0] in _IMPLIED_ENDS.get(tag, ())):
             self._close()
         parent = self.open[-1][1]
-        if tag in _CONTROLS and parent is not None:
-            self.nodes[parent].controls += 1
+        if tag in _CONTROLS:
+            self.add_control()
         if tag in _VOID or tag in _WHOLE_PAGE or (tag in _UNREAD or parent is None) and attribute_text.endswith("/"):
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}

@@ -24,11 +24,11 @@ from tillwatch.llm.tree_field import Forest, TreeField, fit_tree_field
 from tillwatch.session import scratch_table
 
 _RUNNING_TEXT = frozenset([TEXT, *"blockquote h1 h2 h3 h4 h5 h6 li ol p pre ul".split()])
-_LEAST_BELIEF = 0.02
+_LEAST_BELIEF = 0.002
 _TREE_COLUMNS = ("parents", "depths", "kinds", "feature_counts", "features", "states")
 
 
-def self_labelled_pages(pages: DataFrame, max_pages: int = 200, layouts: int = 2400) -> DataFrame:
+def self_labelled_pages(pages: DataFrame, max_pages: int = 200, layouts: int = 3000) -> DataFrame:
     """Training pages, as `html` and `main_text`, for a crawl that nobody has labelled.
 
     Of at most `max_pages` sampled pages, those whose markup leaves no doubt label themselves: they have one article

@@ -5,6 +5,7 @@ meaningless ones or none, they teach the extractor to go by structure where the
 """
 
 import random
+import re
 import string
 from html import escape
 from itertools import cycle, islice
@@ -28,6 +29,7 @@ _PARTS = {
     "footer": ("footer", "footer site-footer foot bottom copyright legal colophon ftr"),
 }
 _MARKUPS = ("elements", "both", "names", "meaningless", "meaningless", "none")
+_BLOCK_TAG = re.compile("<(?!/|a |b>|button|input|label)")
 # Stock phrases of the parts around an article.
 _PHRASES = {
     "notice": ("We use cookies.", "See our privacy policy."),
@@ -49,7 +51,7 @@ class Layout:
         self._markup = self._random.choice(_MARKUPS)
         self._uses_phrases = self._chance(0.5)
         self._paragraph_words = self._random.choice((4, 15, 40, 40, 80))
-        self._tags: dict[tuple[str, bool], tuple[str, str]] = {}
+        self._tags: dict[tuple[str, bool, bool], tuple[str, str]] = {}
         self._lines: list[str] = []
         self.html = self._page()
         self.main_text = "\n".join(self._lines)
@@ -60,18 +62,23 @@ class Layout:
         article = self._some(0.97, lambda: self._article(headline))
         after = self._some(0.3, self._advert, self._teasers, self._form) + self._some(0.55, self._comments)
         column = self._perhaps("main", self._some(0.25, self._advert, self._menu, self._notice) + article + after)
-        columns = [self._some(0.25, self._sidebar), column, self._some(0.45, self._sidebar)]
-        frame = "<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>" if self._chance(0.1) else "{}{}{}"
-        middle = frame.format(*columns)
+        if self._chance(0.15):
+            sides = (self._sidebar, self._advert, lambda: self._links(2), lambda: self._prose(3, 25, "advert"), str)
+            left, right = (side() for side in self._random.choices(sides, k=2))
+            middle = f"<table><tr><td>{left}</td><td>{column}</td><td>{right}</td></tr></table>"
+        else:
+            middle = self._some(0.25, self._sidebar) + column + self._some(0.45, self._sidebar)
         top = self._some(0.25, self._notice) + self._some(0.7, lambda: self._header(site), self._menu)
         bottom = self._some(0.15, self._advert, self._form, self._comments) + self._some(0.9, self._footer)
         body = top + self._some(0.3, self._advert) + self._perhaps("wrapper", middle) + bottom
-        if self._chance(0.04):
+        if self._chance(0.03):
+            body = article
+        elif self._chance(0.04):
             body = f"<form><input>{body}</form>"
         return f"<title>{title}</title><body>{self._perhaps('wrapper', body)}{self._some(0.15, self._notice)}</body>"
 
     def _article(self, headline: str) -> str:
-        level = self._random.choice(("h1",) * 6 + ("h2", "h2", "div", None))
+        level = self._random.choice(("h1",) * 6 + ("h2", "h2", "div", None, None, None))
         head = f"<{level}>{self._kept(headline)}</{level}>" if level else ""
         if self._chance(0.15):
             head = self._box("title", head + self._some(0.4, lambda: f"<p>{self._line(10)}</p>"))
@@ -83,10 +90,11 @@ class Layout:
             tag = self._random.choice(("section", "div"))
             sections = [f"<{tag}>{section}</{tag}>{self._some(0.2, self._inset)}" for section in sections]
         body = self._perhaps("body", "".join(sections), 0.3)
-        end = self._some(0.1, self._inset, lambda: self._footer(True), lambda: self._comments(self._chance(0.7)))
+        end = self._some(0.15, self._inset, self._inset)
+        end += self._some(0.1, lambda: self._footer(True), lambda: self._comments(self._chance(0.7)))
         if self._chance(0.07):
             return head + self._box("article", body + end)
-        return self._box("article", head + body + end)
+        return self._perhaps("article", head + body + end, 0.85)
 
     def _section(self, paragraph: str) -> str:
         def cells(tag: str, words: int) -> str:
@@ -139,13 +147,17 @@ class Layout:
 
     def _form(self) -> str:
         fields = f"<label>{self._text(1, 3)}</label><input><button>OK</button>"
-        return self._box("form", self._some(0.7, lambda: self._prose(4, 25, "form")) + f"<form>{fields}</form>")
+        invitation = self._some(0.6, lambda: self._prose(4, 25, "form"))
+        if self._chance(0.5):
+            return f"<form>{invitation}{fields}</form>"
+        return self._box("form", f"{invitation}<form>{fields}</form>")
 
     def _comments(self, marked: bool = False) -> str:
         author = self._random.choice(("", "<b>{}</b>", "<div>{}</div>", "<h4>{}</h4>", "<p><a href=#>{}</a></p>"))
         reply = self._random.choice(("", "", "<a href=#>Reply</a>"))
+        tag = self._random.choice(("p", "p", "p", "div", "blockquote"))
         texts = [
-            f"{author.format(self._text(1, 3, 'comment'))}<p>{self._text(3, 80)}</p>{reply}"
+            f"{author.format(self._text(1, 3, 'comment'))}<{tag}>{self._text(3, 80)}</{tag}>{reply}"
             for _ in range(self._about(3))
         ]
         if self._chance(0.15):
@@ -172,15 +184,19 @@ class Layout:
 
     def _box(self, part: str, inner: str, marked: bool = False) -> str:
         """`inner` in the page's element for `part`. A `marked` one could not be told from the article otherwise."""
-        if (part, marked) not in self._tags:
+        is_one_line = part not in ("wrapper", "main") and not _BLOCK_TAG.search(inner)
+        if (kind := (part, marked, is_one_line)) not in self._tags:
             markup = self._markup if self._chance(0.85) else self._random.choice(_MARKUPS)
             element, names = _PARTS[part]
-            tag = element if markup in ("elements", "both") else "div"
+            if marked:
+                markup = self._random.choice(("names", "names", "both", "both" if element == "section" else "elements"))
+            plain = self._random.choice(["div"] * 4 + (["p", "p", "p", "center"] if is_one_line else ["section"]))
+            tag = element if markup in ("elements", "both") else plain
             name = self._meaningless_name() if markup == "meaningless" else None
-            if marked or markup in ("both", "names"):
+            if markup in ("both", "names"):
                 name = self._random.choice(names.split())
-            self._tags[part, marked] = f'<{tag} class="{name}">' if name else f"<{tag}>", f"</{tag}>"
-        return inner.join(self._tags[part, marked])
+            self._tags[kind] = f'<{tag} class="{name}">' if name else f"<{tag}>", f"</{tag}>"
+        return inner.join(self._tags[kind])
 
     def _perhaps(self, part: str, inner: str, chance: float = 0.5) -> str:
         return self._box(part, inner) if self._chance(chance) else inner

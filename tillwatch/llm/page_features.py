@@ -91,6 +91,7 @@ def node_features(page: Page) -> Iterator[list[str]]:
             *(f"under {mark}" for mark in dict.fromkeys(marks)),
             *(f"named {name}" for name in node.names),
             f"tag {node.tag} {kind} in {nodes[parent].tag}",
+            f"unlike {kind} {bool(node.names)} {series} {node.parent == fullest}",
             f"zone {kind} {zones[index]} {declares_main}",
             f"length {kind} {min(9, (chars[index] // (blocks[index] or 1)).bit_length())}",
             f"links {kind} {links[index]} in {links[parent]}",

@@ -70,7 +70,7 @@ def sum_product(parents: np.ndarray, levels: list[np.ndarray], evidence: np.ndar
 
 
 def fit_tree_field(
-    forest: Forest, states: np.ndarray, kinds: int, penalty: float = 0.5, max_steps: int = 80
+    forest: Forest, states: np.ndarray, kinds: int, penalty: float = 1.0, max_steps: int = 100
 ) -> TreeField:
     """The field under which the nodes' true `states` are likeliest, with a squared `penalty` on its parameters.
 
